@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from onefold.operators.frames import union_all
 from onefold.operators.joins import lookup
-from onefold.sources.scratch import stage, stage_counted
+from onefold.sources.scratch import stage_counted
 
 
 def failed_items(needs: DataFrame, offers: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from onefold.functions.logic import add_up, first_that_holds
 from onefold.functions.phonetics import sound_code, sound_masks, sound_similarity
 from onefold.functions.text import full_name
 from onefold.operators.components import linked_by_keys
-from onefold.operators.frames import melt, named, spread, union_all
+from onefold.operators.frames import melt, named, spread
 from onefold.operators.joins import lookup, pairs_in_blocks
 from onefold.operators.matching import KEY, KEY_TYPES, with_groups
 from onefold.operators.numbering import numbered

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from onefold.session import build_session
+from tests.odd_data import write_odd_tables
 from tests.support import settings
 
 
@@ -36,6 +37,17 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the realistic tables and on the edge cases."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

@@ -10,5 +10,5 @@ DEFINED = [name for name in defined_names() if name in QUERIES]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_same(QUERIES[name](spark, data_dir), defined_result(data_dir, name))
+def test_query_matches_its_definition(spark, any_dir, name):
+    assert_same(QUERIES[name](spark, any_dir), defined_result(any_dir, name))
