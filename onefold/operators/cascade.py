@@ -7,6 +7,7 @@ with it: files that rely on a refused file, or rows that wait for a refused row
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -19,6 +20,9 @@ from onefold.operators.frames import union_all
 from onefold.operators.joins import lookup
 from onefold.sources.scratch import stage_counted
 
+# The number of needs and offers that one task settles.
+RANGE_EVENTS = 500_000
+
 
 def failed_items(needs: DataFrame, offers: DataFrame) -> DataFrame:
     """The ``item`` numbers that fail, given ``needs (item, thing)`` and ``offers (item, thing)``.
@@ -29,22 +33,23 @@ def failed_items(needs: DataFrame, offers: DataFrame) -> DataFrame:
     """
     wanted = lookup(offers, needs.select("thing").distinct(), ["thing"], "left_semi", by="item")
     events = union_all([needs.withColumn("is_need", F.lit(True)), wanted.withColumn("is_need", F.lit(False))])
-    events, unsettled = stage_counted(events, "cascade")
-    failed = events.select("item").limit(0)
-    while unsettled:
-        alive = events.join(failed, "item", "left_anti")
-        offered = alive.where("NOT is_need")
+    failures = []
+    while True:
+        events, remaining = stage_counted(events, "cascade")
+        ranges = max(math.ceil(remaining / RANGE_EVENTS), 1)
+        offered = events.where("NOT is_need")
         earliest = offered.groupBy("thing").agg(F.min("item").alias("first_offer"))
         ordered = (
-            union_all([lookup(alive.where("is_need"), earliest, ["thing"], by="item"), offered])
+            union_all([lookup(events.where("is_need"), earliest, ["thing"], by="item"), offered])
             .select("item", "thing", "is_need", "first_offer")
-            .repartitionByRange("item")
+            .repartitionByRange(ranges, "item")
             .sortWithinPartitions("item")
         )
-        newly_failed, unsettled = stage_counted(ordered.mapInArrow(_settler(), "item bigint"), "failed")
-        if unsettled:
-            failed = failed.unionByName(newly_failed)
-    return failed
+        failed, count = stage_counted(ordered.mapInArrow(_settler(), "item bigint"), "failed")
+        failures.append(failed)
+        if not count or ranges == 1:
+            return union_all(failures)
+        events = events.join(failed, "item", "left_anti")
 
 
 def _settler() -> Callable:

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from onefold.operators.frames import estimated_bytes
 from onefold.sources.scratch import stage_measured
 
-# A key is salted from this share of the rows on, so there are at most 1 / HOT_SHARE such keys.
-HOT_SHARE = 0.005
+# A key is hot if its rows alone fill this much of an average partition.
+HOT_LOAD = 0.5
+# Only the hottest keys are salted. Any other has under a thousandth of the rows, and adaptive
+# execution splits its partition if need be.
+MAX_HOT_KEYS = 1000
+# Pieces land in partitions at random, so they have to be much smaller than one to even out.
+SALTS_PER_PARTITION = 256
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 500
 # Row combinations that one task of a many-to-many join should look at.
@@ -29,18 +34,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left",
     """Join many ``rows`` to a ``table`` that has one row per key; ``how`` is an inner or left join type.
 
     A table within Spark's broadcast threshold needs no care. Beyond it, one pass over the key finds
-    the hot values. Their rows are spread over all partitions by the column ``by``, which should
+    the hot values. Their rows are spread over many partitions by the column ``by``, which should
     vary within a key, and their one table row is repeated to meet them.
     """
-    if fits_broadcast(table):
+    hot = {} if fits_broadcast(table) else _salts_of_hot_keys(rows, on)
+    if not hot:
         return rows.join(table, on, how)
     key_hash = f"xxhash64({', '.join(on)})"
-    hot = rows.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(by), F.lit(salts))).otherwise(0))
-    repeated = table.withColumn("salt", _each_below(F.when(is_hot, salts).otherwise(1)))
-    return salted.join(repeated, [*on, "salt"], how).drop("salt")
+    listed = ", ".join(f"{key}L" for key in hot)
+    entries = ", ".join(f"{key}L, {count}" for key, count in hot.items())
+    salts = F.expr(f"if({key_hash} IN ({listed}), map({entries})[{key_hash}], 1)")
+    salted = rows.withColumn("salt", F.pmod(F.hash(by), salts))
+    return salted.join(table.withColumn("salt", _each_below(salts)), [*on, "salt"], how).drop("salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -76,6 +81,15 @@ def pairs_in_blocks(rows: DataFrame, block: list[str], row_id: str) -> DataFrame
     return pairs.where(f"a.{row_id} < b.{row_id}")
 
 
+def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> dict[int, int]:
+    """For the hash of each hot key, the number of pieces to cut it into, from a sketch of fixed size."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    top = f"approx_top_k(xxhash64({', '.join(on)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
+    total, frequent = rows.selectExpr("count(*)", top).first()
+    loads = {key: count / total * partitions for key, count in frequent}
+    return {key: math.ceil(load * SALTS_PER_PARTITION) for key, load in loads.items() if load >= HOT_LOAD}
+
+
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 

@@ -54,6 +54,9 @@ LINEAGE_LABEL = "mapeos_clientes"
 QUALITY_LABEL = "errores_transformacion"
 # The entities of one wave do not depend on each other and are loaded at the same time.
 WAVES = ((CUSTOMERS, PRODUCTS), (INVOICES,), (LINES,))
+# Where the load keeps its state among the target's notes.
+PROGRESS_NOTE = "load"
+LAST_RUN_NOTE = "last_run_id"
 
 Counts = dict[str, Any]
 
@@ -82,6 +85,7 @@ def upsert_table(store: TableStore, table: Table, incoming: DataFrame, stored: D
 class Progress:
     """What a run has done so far. ``origin`` says what it loads, so that a restart can recognise it."""
 
+    run_id: int
     base_version: int
     started_at: str
     origin: dict[str, Any] = field(default_factory=dict)
@@ -96,17 +100,18 @@ class Load:
     def __init__(self, target: TableStore, progress: Progress | None = None):
         self.target = target
         self.spark = target.spark
-        self.progress = progress or Progress(target.version, utc_now().isoformat())
+        next_run_id = target.notes.get(LAST_RUN_NOTE, 0) + 1
+        self.progress = progress or Progress(next_run_id, target.version, utc_now().isoformat())
 
     @classmethod
     def latest(cls, target: TableStore) -> Load:
         """The last run in the target, finished or not; a new one if there has been none."""
-        noted = target.notes.get("load")
+        noted = target.notes.get(PROGRESS_NOTE)
         return cls(target, noted and Progress(**noted))
 
     @property
     def run_id(self) -> int:
-        return self.progress.base_version + 1
+        return self.progress.run_id
 
     @property
     def refused(self) -> int:
@@ -161,6 +166,10 @@ class Load:
         """An upserted table as it stands, with the ``action`` that this run took on each row."""
         return self.target.read(with_action(table))
 
+    def accepted(self, table: Table) -> DataFrame:
+        """The rows of an upserted table that this run inserted or updated."""
+        return self.stored(table).where(F.col("action") != KEPT)
+
     def recorded(self, table: Table) -> DataFrame:
         """This run's rows of the rejects, the load audit or the reconciliations."""
         return self.target.read(table).where(F.col("run_id") == self.run_id)
@@ -197,7 +206,7 @@ class Load:
             self._commit()
 
     def _commit(self) -> None:
-        self.target.notes["load"] = asdict(self.progress)
+        self.target.notes |= {PROGRESS_NOTE: asdict(self.progress), LAST_RUN_NOTE: self.run_id}
         self.target.commit()
 
     def _now(self) -> Column:
@@ -206,15 +215,12 @@ class Load:
     def _record(self, table: Table, rows: DataFrame) -> None:
         self.target.append(table, rows.withColumns({"run_id": F.lit(self.run_id), "run_at": self._now()}))
 
-    def _accepted(self, entity: Entity) -> DataFrame:
-        return self.stored(entity.target).where(F.col("action") != KEPT)
-
     def _judge(self, entity: Entity, incoming: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
         """The incoming rows with their parents' keys and the ``reason`` to refuse them, and their number."""
         for parent in entity.parents:
             if parent.label not in self.progress.counts:
                 raise ValueError(f"Load {parent.plural} before {entity.plural}.")
-            keys = self._accepted(parent).select(parent.id, parent.key)
+            keys = self.accepted(parent.target).select(parent.id, parent.key)
             incoming = lookup(incoming, keys, [parent.id], by=entity.id)
         judged = incoming.withColumn("reason", constraints.own_defect(entity))
         judged, rows_read = stage_counted(judged, f"judged-{entity.plural}")
@@ -250,7 +256,7 @@ class Load:
         return {"rows_read": rows_read, **counts}
 
     def _upsert_lineage(self, masters: DataFrame) -> Counts:
-        accepted = self._accepted(CUSTOMERS)
+        accepted = self.accepted(CUSTOMERS.target)
         upsert_table(self.target, CONSOLIDATIONS, consolidation_rows(accepted))
         members = masters.agg(F.sum(F.size("source_ids"))).first()[0] or 0
         return {"rows_read": members, **upsert_table(self.target, LINEAGE, lineage_rows(accepted), self.lineage_before())}

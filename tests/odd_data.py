@@ -19,6 +19,25 @@ AMOUNTS = ["0.00", "1.00", "1.00", "1.01", "2.00", "2.02", "-0.05", "9999999999.
 # Ids as far apart as their type allows, next to ordinary ones.
 IDS = [-(2**63), -7, 0, *range(1, 116), 70_000, 2**63 - 1]
 
+# A made-up shop: one customer typed in three ways, one product in two, and nothing the target would refuse.
+SHOP = {
+    "src_customers": [
+        {"customer_id": 1, "doc_no": "170-000-0001", "first_name": "ana"},
+        {"customer_id": 2, "doc_no": "1700000001", "email": "ANA@x.example ", "birth_text": "7/4/1990"},
+        {"customer_id": 3, "email": "ana@x.example", "city": " Loja"},
+        {"customer_id": 4, "email": "none", "birth_text": "2999-01-01"},
+    ],
+    "src_products": [{"product_id": 1, "product_code": "a-1"}, {"product_id": 2, "product_code": "A-1", "price": 5}],
+    "src_invoices": [
+        {"invoice_id": n, "invoice_no": f"F{n}", "customer_id": n, "subtotal": 5, "tax": "0.75", "total": "5.75"}
+        for n in (1, 3, 4)
+    ],
+    "src_lines": [
+        {"line_id": n, "invoice_id": n, "product_id": 1, "quantity": 1, "unit_price": 5, "discount": 0, "line_total": 5}
+        for n in (1, 3, 4)
+    ],
+}
+
 
 def _record(entity: Entity, row_id: int, chance: random.Random) -> Record:
     def contact(layouts: list[str], oddities: list[str]) -> str | None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -15,11 +13,10 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import onefold.queries
 from onefold.model import BATCH_FILES, CUSTOMER_FEED, ENTITIES, LOAD_LOG, PAIR_REVIEWS, Table
 from onefold.queries.definitions import definition
 from onefold.sources.tables import small_table
@@ -108,18 +105,10 @@ def assert_same(actual: DataFrame | Iterable[Record], expected: DataFrame | Iter
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    modules = [
-        importlib.import_module(f"onefold.queries.{module.name}")
-        for module in pkgutil.iter_modules(onefold.queries.__path__)
-        if module.name not in ("inputs", "definitions")
-    ]
-    return {
-        name: query
-        for module in modules
-        for name, query in vars(module).items()
-        if getattr(query, "__module__", None) == module.__name__ and not name.startswith("_")
-    }
+def evaluate(spark: SparkSession, rule: Callable[[Column], Column], texts: Iterable[str | None]) -> dict:
+    """What a column rule makes of each text."""
+    rows = small_table(spark, ({"text": text} for text in texts), "text string")
+    return dict(rows.select("text", rule(rows.text)).collect())
 
 
 @contextmanager

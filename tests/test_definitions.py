@@ -2,8 +2,9 @@
 
 import pytest
 
+from onefold.queries.catalog import all_queries
 from onefold.queries.definitions import defined_names
-from tests.support import all_queries, assert_same, defined_result
+from tests.support import assert_same, defined_result
 
 QUERIES = all_queries()
 DEFINED = [name for name in defined_names() if name in QUERIES]

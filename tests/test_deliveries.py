@@ -109,8 +109,9 @@ def test_unresolved_references(spark, any_dir):
     assert_same(queries.batch_unresolved_references(spark, any_dir), expected)
 
 
-@pytest.mark.parametrize("query, is_full", [(queries.source_incremental_load, False), (queries.source_full_reload, True)])
-def test_loading_equals_applying_files_one_by_one(spark, any_dir, tmp_path, query, is_full):
+@pytest.mark.parametrize("is_full", [False, True], ids=["incremental", "full"])
+def test_loading_equals_applying_files_one_by_one(spark, any_dir, tmp_path, is_full):
+    query = queries.source_full_reload if is_full else queries.source_incremental_load
     source = one_by_one.tables_in(any_dir, "src")
     files = [file for file in read_file(any_dir, "batch_files") if file["is_full"] == is_full]
     expected = one_by_one.apply_files(source, files)

@@ -64,7 +64,8 @@ def test_load_equals_upserting_one_by_one(spark, any_dir, tmp_path):
     assert checks["total_facturado"]["expected"] == sum(row["total"] for row in incoming[INVOICES])
     assert checks["total_facturado"]["actual"] == sum(row["total"] for row in written[INVOICES].values())
     assert len(checks) == 8 and not load.ok
-    assert set(load.progress.failed_checks) == {name for name, row in checks.items() if row["expected"] != row["actual"]}
+    failed = {name for name, row in checks.items() if row["expected"] != row["actual"]}
+    assert set(load.progress.failed_checks) == failed
 
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.plural)
