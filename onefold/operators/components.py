@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.operators.joins import lookup
-from onefold.sources.scratch import stage
+from onefold.sources.scratch import stage, stage_measured
 
 # A task holds no more than about this many edges in memory at a time.
 SLICE_EDGES = 2_000_000
+# The edges of a key with more holders than this are spread over all tasks.
+CROWD_HOLDERS = 10_000
+
+_STARS = "node bigint, centre bigint, priority bigint, opens_slice boolean"
 
 
 def linked_by_keys(keys: DataFrame, row_id: str, key: list[str]) -> DataFrame:
@@ -29,8 +33,12 @@ def linked_by_keys(keys: DataFrame, row_id: str, key: list[str]) -> DataFrame:
 
     Holders of a key are tied to its lowest holder only, so a key yields fewer edges than it has holders.
     """
-    hubs = keys.groupBy(*key).agg(F.min(row_id).alias("b"), F.max(row_id).alias("last")).where("b < last")
-    edges = lookup(keys, hubs.drop("last"), key, "inner", by=row_id).selectExpr(f"{row_id} AS a", "b")
+    hubs = keys.groupBy(*key).agg(F.min(row_id).alias("hub"), F.count("*").alias("holders")).where("holders > 1")
+    # Edges travel with their end b: those of an ordinary key stay together, those of a crowd disperse.
+    crowded = f"holders > {CROWD_HOLDERS}"
+    edges = lookup(keys, hubs, key, "inner", by=row_id).selectExpr(
+        f"if({crowded}, hub, {row_id}) AS a", f"if({crowded}, {row_id}, hub) AS b"
+    )
     return connected_components(edges).withColumnRenamed("node", row_id)
 
 
@@ -41,14 +49,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     contractions = []
     for seed in count(1):
-        # Rebalancing keeps the edges of a hub together, but splits a hub that outgrows a partition.
+        # Unlike a repartition, a rebalance splits a partition that turns out too large.
         balanced = edges.where("a != b").select("a", "b").hint("rebalance", "b")
-        collapse = _collapser(seed, SLICE_EDGES)
-        stars = stage(balanced.mapInArrow(collapse, "node bigint, centre bigint, priority bigint"), "stars")
-        best = stars.groupBy("node").agg(F.min_by("centre", "priority").alias("into"), F.count("*").alias("n"))
-        if best.where("n > 1").isEmpty():
+        stars = balanced.mapInArrow(_collapser(seed, SLICE_EDGES), _STARS)
+        stars, measured = stage_measured(stars, "stars", slices=F.count_if("opens_slice"))
+        if measured["slices"] <= 1:
+            break
+        best = stars.groupBy("node").agg(F.min_by("centre", "priority").alias("into"), F.count("*").alias("stars"))
+        moves, measured = stage_measured(best, "contraction", shared_nodes=F.expr("count_if(stars > 1)"))
+        if not measured["shared_nodes"]:
             break
-        moves = stage(best.drop("n"), "contraction")
+        moves = moves.drop("stars")
         contractions.append(moves)
         edges = lookup(stars, moves.toDF("centre", "b"), ["centre"], "inner", by="node")
         edges = edges.join(moves.toDF("node", "a"), "node").select("a", "b").where("a != b").distinct()
@@ -83,7 +94,8 @@ def _collapser(seed: int, slice_edges: int) -> Callable:
                 centre = jumped
             apart = centre[a] != centre[b]
             a, b = centre[a[apart]], centre[b[apart]]
-        return pa.record_batch({"node": nodes, "centre": nodes[centre], "priority": priority[centre]})
+        stars = {"node": nodes, "centre": nodes[centre], "priority": priority[centre]}
+        return pa.record_batch(stars | {"opens_slice": np.arange(len(nodes)) == 0})
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable
-from heapq import heapify, heappop, heappush
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,82 +14,83 @@ from pyspark.sql import functions as F
 from onefold.operators.frames import union_all
 from onefold.operators.joins import lookup
 from onefold.operators.matching import KEY, key_strength, match_keys
-from onefold.sources.scratch import stage, stage_counted
+from onefold.sources.scratch import stage_counted, stage_measured
 
-# The number of links (a customer holding a shared key) that one task searches at a time.
-SLICE_LINKS = 100_000
+# The number of links (a customer holding a shared key) that one task searches in memory.
+SLICE_LINKS = 200_000
+
+_RESULT = "customer_id bigint, survivor_id bigint, hops int, via_id bigint, via_key string"
 
 
 def merge_distances(members: DataFrame) -> DataFrame:
     """For each absorbed member, its ``hops`` to the survivor and the first link of that way.
 
-    ``members`` are the cleaned customers of the groups of two or more, with ``survivor_id`` and
-    ``group_size``. Of the neighbours one hop closer, ``via_id`` is the lowest.
+    ``members`` are the cleaned customers of the groups of two or more, with their ``survivor_id``.
+    Of the neighbours one hop closer, ``via_id`` is the lowest.
+
+    The search spreads from all survivors at once, one hop per pass, and drops the keys it has used.
+    The first pass settles most customers. As soon as what is left of a group fits ``SLICE_LINKS``,
+    a task finishes it, so that a long thin chain does not cost a pass per hop.
     """
-    keys = match_keys(members, "customer_id", "survivor_id", "group_size")
-    reached = _hops(*stage_counted(keys, "links"))
-    nearest = reached.groupBy(*KEY).agg(F.min(F.struct("hops", "customer_id")).alias("nearest"))
-    steps = lookup(reached, nearest, KEY, "inner", by="customer_id").where("nearest.hops < hops")
-    return steps.groupBy("customer_id", "survivor_id", "hops").agg(
-        F.min("nearest.customer_id").alias("via_id"),
-        F.min_by("key_type", F.struct("nearest.customer_id", key_strength())).alias("via_key"),
-    )
+    links = match_keys(members, "customer_id", "survivor_id").withColumn("reached", F.expr("customer_id = survivor_id"))
+    found = []
+    for hops in count(1):
+        step, measured = stage_measured(_one_hop(links), "hops", open_links=F.sum(F.size("open_keys")))
+        arrived = step.where("via_id IS NOT NULL").withColumn("hops", F.lit(hops))
+        found.append(arrived.select("customer_id", "survivor_id", "hops", "via_id", "via_key"))
 
+        links = step.selectExpr("customer_id", "survivor_id", "via_id IS NOT NULL AS reached", "inline(open_keys)")
+        large = links.groupBy("survivor_id").count().where(F.col("count") > SLICE_LINKS)
+        large, unfinished = stage_counted(large, "large-groups")
+        small = lookup(links, large, ["survivor_id"], "left_anti", by="customer_id")
+        found.append(_search_in_tasks(small, hops, measured["open_links"] or 0))
+        if not unfinished:
+            return union_all(found)
+        links = lookup(links, large, ["survivor_id"], "left_semi", by="customer_id")
 
-def _hops(links: DataFrame, link_count: int) -> DataFrame:
-    """Add to each link the distance of its customer from the survivor.
 
-    Links are dealt into slices of bounded size and each slice is searched in memory. A group that
-    fits one slice is done after the first pass, however long its chains. A larger group lies in
-    several slices, which exchange their distances between passes until none improves.
-    """
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    slices = max(cores, math.ceil(link_count / SLICE_LINKS))
-    parts = F.ceil(F.col("group_size") * 3 / SLICE_LINKS)
-    open_links = links.withColumns(
-        {
-            "slice": F.pmod(F.hash("survivor_id") + F.pmod(F.hash("customer_id"), parts), F.lit(slices)),
-            "is_split": parts > 1,
-            "hops": F.when(F.col("customer_id") == F.col("survivor_id"), 0),
-        }
-    ).drop("group_size")
-    settled = []
-    while True:
-        searched = open_links.groupBy("slice").applyInArrow(_searcher(), open_links.schema.toNullable())
-        searched = stage(searched, "hops")
-        split = searched.where("is_split")
-        spans = split.groupBy(*KEY).agg(
-            (F.min("hops") + 1).alias("offer"),
-            F.expr("max(hops) > min(hops) + 1 OR count(hops) BETWEEN 1 AND count(*) - 1").alias("improves"),
+def _one_hop(links: DataFrame) -> DataFrame:
+    """Each customer not reached so far: through whom it is reached now, if at all, and its unused keys."""
+    keys = links.groupBy(*KEY).agg(F.expr("min(if(reached, customer_id, NULL)) AS via"), F.count("*").alias("holders"))
+    return (
+        lookup(links.where("NOT reached"), keys.where("holders > 1"), KEY, "inner", by="customer_id")
+        .groupBy("customer_id", "survivor_id")
+        .agg(
+            F.min("via").alias("via_id"),
+            F.min_by("key_type", F.when(F.isnotnull("via"), F.struct("via", key_strength()))).alias("via_key"),
+            F.collect_list(F.when(F.isnull("via"), F.struct(*KEY))).alias("open_keys"),
         )
-        offers, improving = stage_counted(spans.where("improves").drop("improves"), "offers")
-        if not improving:
-            return union_all([*settled, searched])
-        settled = settled or [searched.where("NOT is_split")]
-        offered = lookup(split, offers, KEY, by="customer_id")
-        open_links = offered.withColumn("hops", F.least("hops", "offer")).drop("offer")
+    )
+
+
+def _search_in_tasks(links: DataFrame, hops_so_far: int, link_count: int) -> DataFrame:
+    """Finish groups of bounded size, many to a slice."""
+    slices = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(link_count / SLICE_LINKS))
+    sliced = links.withColumns({"slice": F.pmod(F.xxhash64("survivor_id"), F.lit(slices)), "strength": key_strength()})
+    return sliced.groupBy("slice").applyInArrow(_searcher(hops_so_far), _RESULT)
 
 
-def _searcher() -> Callable:
+def _searcher(hops_so_far: int) -> Callable:
     """The task that searches one slice. It is a closure, so executors need not import this package."""
 
     def search(links: pa.Table) -> pa.Table:
-        customers = links["customer_id"].to_pylist()
-        keys_of, holders_of = defaultdict(list), defaultdict(list)
-        for customer, *key in zip(customers, links["key_type"].to_pylist(), links["key_value"].to_pylist()):
-            keys_of[customer].append(tuple(key))
-            holders_of[tuple(key)].append(customer)
-        queue = [known for known in zip(links["hops"].to_pylist(), customers) if known[0] is not None]
-        heapify(queue)
-        distance = {}
-        while queue:
-            hops, customer = heappop(queue)
-            if customer not in distance:
-                distance[customer] = hops
-                for key in keys_of[customer]:
-                    for holder in holders_of.pop(key, ()):
-                        heappush(queue, (hops + 1, holder))
-        found = pa.array(map(distance.get, customers), pa.int32())
-        return links.set_column(links.schema.get_field_index("hops"), "hops", found)
+        links_of, holders_of, reached = defaultdict(list), defaultdict(list), set()
+        for link in links.sort_by("strength").to_pylist():
+            links_of[link["customer_id"]].append(link)
+            holders_of[link["key_type"], link["key_value"]].append(link["customer_id"])
+            if link["reached"]:
+                reached.add(link["customer_id"])
+        found, frontier, hops = [], set(reached), hops_so_far
+        while frontier:
+            outgoing = [link for via in sorted(frontier) for link in links_of[via]]
+            frontier, hops = set(), hops + 1
+            for link in outgoing:
+                for holder in set(holders_of.pop((link["key_type"], link["key_value"]), ())) - reached:
+                    reached.add(holder)
+                    frontier.add(holder)
+                    found.append((holder, link["survivor_id"], hops, link["customer_id"], link["key_type"]))
+        ids = [(name, pa.int64()) for name in ("customer_id", "survivor_id")]
+        fields = pa.struct([*ids, ("hops", pa.int32()), ("via_id", pa.int64()), ("via_key", pa.string())])
+        return pa.Table.from_struct_array(pa.array(found, fields))
 
     return search

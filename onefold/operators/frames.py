@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Bytes per core between which an input is worth spreading out; see ``spread``.
 _SPREAD_FROM = 64 * 1024
-_SPREAD_UP_TO = 64 * 1024 * 1024
+_SPREAD_UP_TO = 16 * 1024 * 1024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,6 +53,6 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     A large input splits by itself and is returned as it is, so this never shuffles much.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not _SPREAD_FROM <= estimated_bytes(rows) // cores <= _SPREAD_UP_TO:
+    if not _SPREAD_FROM <= estimated_bytes(rows) // cores <= _SPREAD_UP_TO:
         return rows
     return rows.repartition(cores, row_id)

@@ -31,10 +31,10 @@ def completeness(entity: Entity) -> Column:
     return F.expr(" + ".join(f"int({field} IS NOT NULL)" for field in entity.clean))
 
 
-def best_ranked(entity: Entity, value: str, having: str | None = None) -> Column:
-    """Aggregate: ``value`` of the best-ranked member whose column ``having`` (or ``value``) is filled."""
+def best_ranked(entity: Entity, column: str) -> Column:
+    """Aggregate: the column's value in the best-ranked member that has one."""
     rank = f"struct(-completeness, {entity.id})"
-    return F.expr(f"min_by({value}, CASE WHEN {having or value} IS NOT NULL THEN {rank} END)")
+    return F.expr(f"min_by({column}, CASE WHEN {column} IS NOT NULL THEN {rank} END)")
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class Resolution:
 
     def merged_members(self) -> DataFrame:
         """``members`` of the groups of two or more only."""
-        return self.records.join(self.duplicates.drop("completeness"), self.entity.id)
+        return self.records.drop("completeness").join(self.duplicates, self.entity.id)
 
     def ranked_members(self) -> DataFrame:
         """Every id with its ``survivor_id``, ``completeness`` and ``member_rank`` in its group."""
@@ -122,4 +122,5 @@ def resolve_cleaned(entity: Entity, cleaned: DataFrame) -> Resolution:
     scored = records.select(entity.id, "completeness").join(_COMPONENTS[entity](records), entity.id)
     scored = stage(scored, f"linked-{entity.plural}")
     duplicates = describe_groups(scored, entity.id, survivor_id=best_ranked(entity, entity.id))
-    return Resolution(entity, records, stage(duplicates, f"duplicate-{entity.plural}"))
+    # With the filter that an inner join would infer anyway, all joins on the id share one shuffle.
+    return Resolution(entity, records.where(F.isnotnull(entity.id)), stage(duplicates, f"duplicate-{entity.plural}"))

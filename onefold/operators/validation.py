@@ -146,17 +146,15 @@ def _breaking_any(rows: DataFrame, rules: list[Rule]) -> DataFrame:
     return rows.where(F.coalesce(*(rule.reason for rule in rules)).isNotNull())
 
 
+def source_errors(source: Bundle) -> DataFrame:
+    """The findings on the four tables as they were typed."""
+    rules = {CUSTOMERS: contact_errors, PRODUCTS: product_errors, INVOICES: invoice_errors, LINES: line_errors}
+    return union_all(errors_in(source[entity]) for entity, errors_in in rules.items())
+
+
 def all_errors(source: Bundle, master_customers: DataFrame, as_of: date) -> DataFrame:
-    """Every finding: contacts and products as typed, dates after merging, amounts as stored."""
-    return union_all(
-        [
-            contact_errors(source[CUSTOMERS]),
-            product_errors(source[PRODUCTS]),
-            date_errors(master_customers, as_of),
-            invoice_errors(source[INVOICES]),
-            line_errors(source[LINES]),
-        ]
-    )
+    """Every finding: those on the source, and the dates after merging."""
+    return source_errors(source).unionByName(date_errors(master_customers, as_of))
 
 
 def error_profile(errors: DataFrame, source: Bundle) -> DataFrame:

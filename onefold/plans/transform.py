@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.functions.money import total_of
@@ -13,8 +13,8 @@ from onefold.model import CUSTOMERS, ENTITIES, INVOICES, LINES, MONEY_SUM, PRODU
 from onefold.operators.cleansing import clean
 from onefold.operators.frames import union_all
 from onefold.operators.survivorship import resolve
-from onefold.operators.validation import all_errors
-from onefold.session import in_parallel
+from onefold.operators.validation import date_errors, source_errors
+from onefold.session import in_parallel, together
 from onefold.sources.tables import Bundle, read_table, write_table
 
 ERRORS_LABEL = "errores"
@@ -34,9 +34,13 @@ class Transformed:
 
 def transform(source: Bundle, folder: str, as_of: date, file_format: str = "parquet") -> Transformed:
     """Transform the four source tables and save the five results in ``folder``, as Parquet or JSON."""
-    tables = consolidate(source, folder, file_format)
-    errors = all_errors(source, tables[CUSTOMERS], as_of)
-    return Transformed(tables, write_table(errors, folder, QUALITY_ERRORS, file_format))
+    tables, _ = together(
+        source[CUSTOMERS].sparkSession,
+        lambda: consolidate(source, folder, file_format),
+        lambda: write_table(source_errors(source), folder, QUALITY_ERRORS, file_format),
+    )
+    errors = write_table(date_errors(tables[CUSTOMERS], as_of), folder, QUALITY_ERRORS, file_format, append=True)
+    return Transformed(tables, errors)
 
 
 def consolidate(source: Bundle, folder: str, file_format: str = "parquet") -> Bundle:
@@ -66,7 +70,7 @@ def read_transformed(spark: SparkSession, folder: str, file_format: str = "parqu
     return Transformed({entity: read(entity.transformed) for entity in ENTITIES}, read(QUALITY_ERRORS))
 
 
-def control_amount(entity: Entity | None):
+def control_amount(entity: Entity | None) -> Column:
     """Aggregate: the money in an invoice or line table; null for tables without a control amount."""
     amount = total_of(AMOUNT_COLUMNS[entity]) if entity in AMOUNT_COLUMNS else F.lit(None).cast(MONEY_SUM)
     return amount.alias("amount")

@@ -49,9 +49,12 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in table.types.items()))
 
 
-def write_table(rows: DataFrame, folder: str, table: Table, file_format: str = "parquet") -> DataFrame:
-    """Write a new table and return it as read back. An existing one is never overwritten."""
-    conform(rows, table).write.save(table_path(folder, table, file_format), format=file_format)
+def write_table(
+    rows: DataFrame, folder: str, table: Table, file_format: str = "parquet", append: bool = False
+) -> DataFrame:
+    """Write a new table, or add to one, and return it as read back. Nothing is ever overwritten."""
+    path = table_path(folder, table, file_format)
+    conform(rows, table).write.save(path, format=file_format, mode="append" if append else "errorifexists")
     return read_table(rows.sparkSession, folder, table, file_format)
 
 

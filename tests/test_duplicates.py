@@ -51,7 +51,7 @@ def crowd_dir(spark, tmp_path_factory):
 )
 def test_a_group_that_spans_many_tasks(spark, crowd_dir, as_on_a_cluster, monkeypatch, query):
     monkeypatch.setattr(survivorship, "ID_RUN_BITS", 3)
-    monkeypatch.setattr(distances, "SLICE_LINKS", 60)
+    monkeypatch.setattr(distances, "SLICE_LINKS", 6)
     assert_same(query(spark, crowd_dir), defined_result(crowd_dir, query.__name__))
 
 
