@@ -130,9 +130,7 @@ def _stream_files(spark: SparkSession, given: Arguments) -> bool:
     """Merge the batch_files of an inbox into the source as they arrive, and on into a target if one is given."""
     files = stream_table(spark, given.inbox, BATCH_FILES)
     if given.target:
-        stream = deliveries.migrate_continuously(
-            files, given.source, given.target, given.every, min_customers=given.min_customers
-        )
+        stream = deliveries.migrate_continuously(files, given.source, given.target, given.every)
     else:
         stream = deliveries.load_source(files, given.source, given.every)
     stream.awaitTermination()
@@ -174,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         "health": (_health, "source output"),
         "compare": (_compare, "source target"),
         "repair": (_repair, "source target"),
-        "stream-files": (_stream_files, "inbox source --target --every --min-customers"),
+        "stream-files": (_stream_files, "inbox source --target --every"),
         "stream-feed": (_stream_feed, "inbox folder --keep --every"),
         "query": (_query, "name folder --output"),
     }

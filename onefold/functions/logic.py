@@ -26,3 +26,8 @@ def count_true(conditions: Iterable[Column]) -> Column:
 def first_that_holds(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first condition that holds."""
     return F.coalesce(*(F.when(condition, name) for name, condition in cases.items()), F.lit(otherwise))
+
+
+def translated(value: Column, table: Mapping[str, object]) -> Column:
+    """The entry of a small constant table for the value; null if there is none."""
+    return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), value)

@@ -49,7 +49,8 @@ def _word_evidence(labelled_words: DataFrame, sizes: DataFrame, products: int) -
     counts = lookup(labelled_words.groupBy("word", "label").count(), sizes, ["label"], "inner", by="word")
     share = F.col("size") / products
     # Decimals add up to the same sum in any order, which doubles do not.
-    prior, lift = (value.cast("decimal(18,9)") for value in (F.log(share), F.log1p(F.col("count") / (SMOOTHING * share))))
+    prior = F.log(share).cast("decimal(18,9)")
+    lift = F.log1p(F.col("count") / (SMOOTHING * share)).cast("decimal(18,9)")
     vote = F.struct("label", prior.alias("prior"), lift.alias("lift"))
     return stage(counts.groupBy("word").agg(F.collect_list(vote).alias("votes")), "word-evidence")
 

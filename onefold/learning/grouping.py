@@ -18,7 +18,8 @@ from onefold.functions.text import fold_accents
 from onefold.learning.labels import TRAIN, held_out_accuracy, with_both_records
 from onefold.operators.components import linked_by_keys
 from onefold.operators.frames import melt, named
-from onefold.operators.matching import CONTACT_FIELDS, KEY, customer_groups, match_key_columns, with_groups
+from onefold.operators.joins import lookup
+from onefold.operators.matching import CONTACT_FIELDS, KEY, KEY_TYPES, customer_groups, match_key_columns, with_groups
 from onefold.session import together
 from onefold.sources.scratch import stage
 
@@ -36,6 +37,8 @@ MAX_TRAITS = 3
 WRONG_MERGE_COST = 2
 # A rule has to gain more than this, so that a few wrong verdicts cannot create one.
 MIN_GAIN = 1
+# A contact used with more given names than this belongs to an office or is a placeholder.
+HOUSEHOLD_NAMES = 10
 
 
 def traits(customers: DataFrame) -> DataFrame:
@@ -54,6 +57,19 @@ def traits(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", *named(columns))
 
 
+def without_placeholders(people: DataFrame) -> DataFrame:
+    """``traits`` with null for the contacts that are evidently nobody's own. Their holders match by other traits."""
+    contacts = melt(people, ["given"], {contact: F.col(contact) for contact in KEY_TYPES}, *KEY)
+    names = contacts.groupBy(*KEY).agg(F.count_distinct("given").alias("names"))
+    placeholders = stage(names.where(F.col("names") > HOUSEHOLD_NAMES), "placeholders")
+    cleared = people
+    for contact in KEY_TYPES:
+        listed = placeholders.where(F.col("key_type") == contact).selectExpr(f"key_value AS {contact}", "names")
+        marked = lookup(cleared, listed, [contact], by="customer_id", keys_like=people)
+        cleared = marked.withColumn(contact, F.when(F.isnull("names"), F.col(contact))).drop("names")
+    return cleared
+
+
 def learn_rules(labelled: DataFrame, people: DataFrame) -> list[Rule]:
     """Pick rules greedily, each time the one that gains most on the pairs that no earlier rule links.
 
@@ -99,7 +115,7 @@ def learned_groups(labelled: DataFrame, customers: DataFrame) -> tuple[DataFrame
     """
 
     def by_learned_rules() -> DataFrame:
-        people = stage(traits(customers), "traits")
+        people = without_placeholders(stage(traits(customers), "traits"))
         rules = learn_rules(labelled.where(F.col("fold") == TRAIN), people)
         log.info("Learned match rules: %s", rules)
         return group_by_rules(people, rules)

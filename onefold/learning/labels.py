@@ -32,10 +32,11 @@ def labelled_pairs(reviews: DataFrame, customers: DataFrame) -> DataFrame:
 
 def with_both_records(pairs: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the two customers' columns to each pair, as the structs ``a`` and ``b``."""
+    joined = pairs
     for side, other in ("ab", "ba"):
         records = customers.selectExpr(f"customer_id AS id_{side}", f"struct(*) AS {side}")
-        pairs = lookup(pairs, records, [f"id_{side}"], "inner", by=f"id_{other}")
-    return pairs
+        joined = lookup(joined, records, [f"id_{side}"], "inner", by=f"id_{other}", keys_like=pairs)
+    return joined
 
 
 def held_out_accuracy(rows: DataFrame, **guesses: Column) -> dict[str, float | None]:

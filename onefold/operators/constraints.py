@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onefold.functions.logic import any_of, first_that_holds
+from onefold.functions.json_values import record_json
+from onefold.functions.logic import any_of, first_that_holds, translated
 from onefold.functions.money import has_bad_amount
 from onefold.model import Entity
 from onefold.operators.cascade import failed_items
 from onefold.operators.frames import melt, union_all
-from onefold.operators.joins import lookup
+from onefold.operators.joins import lookup, narrowed_to
 from onefold.sources.scratch import stage, stage_counted, stage_measured
+from onefold.sources.tables import Bundle
 
 MESSAGES = {
     "no_parent": "Its customer, invoice or product was not accepted in this run.",
@@ -24,6 +28,40 @@ MESSAGES = {
 _VALUE = ["field", "value"]
 
 
+class Judgement(NamedTuple):
+    """The accepted rows with their parents' keys, the refused ones as rejects, and the number of both."""
+
+    accepted: DataFrame
+    refused: DataFrame
+    rows_read: int
+
+
+def judge(entity: Entity, incoming: DataFrame, stored: DataFrame, parents: Bundle) -> Judgement:
+    """Sort transformed rows as if they were upserted one by one by id, masters by their lowest member id.
+
+    ``parents`` has the target rows that the incoming ones may point to.
+    """
+    judged = incoming
+    for parent, rows in parents.items():
+        keys = narrowed_to(rows.select(parent.id, parent.key), incoming, [parent.id])
+        judged = lookup(judged, keys, [parent.id], by=entity.id, keys_like=incoming)
+    judged, rows_read = stage_counted(judged.withColumn("reason", own_defect(entity)), f"judged-{entity.plural}")
+    if entity.unique:
+        turn = F.array_min("source_ids") if entity.merged else F.col(entity.id)
+        sound = judged.where("reason IS NULL").select(entity.id, turn.alias("turn"), *entity.unique)
+        clashes = uniqueness_violations(sound, stored, entity.id, list(entity.unique))
+        judged = judged.join(clashes.withColumn("clash", F.lit("duplicate")), entity.id, "left")
+        judged = judged.withColumn("reason", F.coalesce("reason", "clash"))
+    refused = judged.where("reason IS NOT NULL").select(
+        F.lit(entity.label).alias("table_name"),
+        F.col(entity.id).alias("source_id"),
+        "reason",
+        translated(F.col("reason"), MESSAGES).alias("message"),
+        record_json(incoming.columns).alias("record_json"),
+    )
+    return Judgement(judged.where("reason IS NULL"), refused, rows_read)
+
+
 def own_defect(entity: Entity) -> Column:
     """Why the target refuses a row whatever else it holds, or null. The row must have its parents' keys."""
     overflows = [
@@ -54,7 +92,7 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     columns = {column: F.col(column) for column in unique}
     claims = melt(incoming, [row_id, "turn"], columns, *_VALUE).withColumn("is_claim", F.lit(True))
     holds = melt(stored, [row_id], columns, *_VALUE).withColumn("is_claim", F.lit(False))
-    interests = union_all([claims, holds])
+    interests = union_all([claims, narrowed_to(holds, claims, _VALUE)])
     rivals = interests.groupBy(*_VALUE).agg((F.min(row_id) != F.max(row_id)).alias("contested"))
     contested, count = stage_counted(rivals.where("contested").select(*_VALUE), "contested-values")
     if not count:
@@ -72,13 +110,13 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     parties = lookup(parties, _contenders(parties, row_id), _VALUE, by=row_id)
     hopeless = parties.where("claims AND NOT turn <=> contender").select(row_id, "turn")
     if not measured["releases"]:
-        return hopeless.select(row_id).distinct()
+        return stage(hopeless.select(row_id).distinct(), "clashes")
 
     releases = parties.where("holds AND NOT claims AND contender IS NOT NULL")
     needs = releases.selectExpr("contender AS item", "turn AS thing")
     offers = releases.join(hopeless, "turn", "left_anti").selectExpr("turn AS item", "turn AS thing")
     let_down = parties.join(failed_items(needs, offers).toDF("turn"), "turn", "left_semi")
-    return union_all([hopeless.select(row_id), let_down.select(row_id)]).distinct()
+    return stage(union_all([hopeless.select(row_id), let_down.select(row_id)]).distinct(), "clashes")
 
 
 def _contenders(parties: DataFrame, row_id: str) -> DataFrame:

@@ -7,6 +7,7 @@ with a signature in common are compared, and the pairs found are unfolded again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 
 from onefold.operators.frames import spread, union_all
 from onefold.operators.joins import lookup, pairs_in_blocks, tiled_join
-from onefold.sources.scratch import stage
+from onefold.session import together
+from onefold.sources.scratch import stage, stage_measured
+
+# A block of names is split further while comparing it would take more than this per row.
+COMPARISONS_PER_ROW = 2000
+# Each split uses up a third of what is left of a name, so there is little to gain after a few.
+MAX_SPLITS = 4
 
 # MinHash bands and the hashes in each. A pair with similarity s is compared with probability
 # 1 - (1 - s ** 8) ** 32: 99.7% at 0.8, 12% at 0.5 and 0.2% at 0.3.
@@ -26,42 +33,25 @@ BAND_HASHES = 8
 def near_name_pairs(members: DataFrame, max_edits: int = 2) -> DataFrame:
     """All pairs from different groups with one birth date and full names at most ``max_edits`` apart.
 
-    ``members`` are cleaned customers with their ``group_id``. If a name is cut into ``max_edits + 1``
-    segments, the edits leave one of them intact and barely moved, so joining segments with the
-    substrings at those few places misses nothing (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+    ``members`` are cleaned customers with their ``group_id``.
     """
     name = F.lower(F.concat("first_name", F.lit(" "), "last_name")).alias("name")
-    people = members.select("customer_id", "birth_date", name, "group_id").dropna()
-    distinct, copies = _fold(stage(people, "names"))
-
-    def pieces(side: str, cuts: list[str]) -> DataFrame:
-        """Each cut is ``(length of the shorter name, segment number, shift of the segment)``."""
-        border = f"(shorter * {{}} div {max_edits + 1})".format
-        start, end = border("segment"), border("(segment + 1)")
-        return (
-            distinct.selectExpr("*", f"stack({len(cuts)}, {', '.join(cuts)}) AS (shorter, segment, shift)")
-            .where(f"shorter >= 0 AND {start} + shift >= 0")
-            .selectExpr(
-                f"xxhash64(birth_date, shorter, segment, substr(name, {start} + shift + 1, {end} - {start}))"
-                " AS piece",
-                f"struct(original_id, birth_date, name, group_id) AS {side}",
-            )
-        )
-
-    segments = range(max_edits + 1)
-    own_segments = [f"length(name), {segment}, 0" for segment in segments]
-    possible_places = [
-        f"length(name) - {excess}, {segment}, {shift}"
-        for excess in segments
-        for segment in segments
-        for shift in range(-segment, segment + 1)
-        if abs(excess - shift) <= max_edits - segment
-    ]
+    distinct, copies = _fold(stage(members.select("customer_id", "birth_date", name, "group_id"), "names").dropna())
+    letters = " + ".join(f"if(contains(name, '{letter}'), {2**bit}, 0)" for bit, letter in enumerate(ascii_lowercase))
+    blocked = _name_blocks(distinct.selectExpr("*", "length(name) AS size", f"{letters} AS letters"), max_edits)
+    shorter = blocked.where("is_shorter").selectExpr("block", "person AS a")
+    longer = blocked.where("NOT is_shorter").selectExpr("block", "person AS b")
+    # An edit changes the length by one at most, and adds or removes one letter at most. Testing that
+    # on integers spares nearly all edit distances.
+    plausible = F.expr(f"""
+        b.size - a.size BETWEEN if(a.original_id < b.original_id, 0, 1) AND {max_edits}
+        AND bit_count(a.letters & ~b.letters) <= {max_edits} AND bit_count(b.letters & ~a.letters) <= {max_edits}
+        AND a.group_id != b.group_id AND a.birth_date = b.birth_date
+    """)
+    edits = F.when(plausible, F.levenshtein("a.name", "b.name", max_edits)).alias("edits")
     close = (
-        tiled_join(pieces("a", own_segments), pieces("b", possible_places), ["piece"])
-        .where("a.group_id != b.group_id AND a.birth_date = b.birth_date")
-        .select(*_ordered_ids("a.original_id", "b.original_id"), "a.birth_date",
-                F.levenshtein("a.name", "b.name", max_edits).alias("edits"))
+        tiled_join(shorter, longer, ["block"])
+        .select(F.col("a.original_id").alias("id_a"), F.col("b.original_id").alias("id_b"), "a.birth_date", edits)
         .where("edits >= 0")
         .distinct()
     )
@@ -76,31 +66,20 @@ def similar_pairs(customers: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     text = F.lower(F.concat("first_name", F.lit(" "), "last_name", F.lit(" "), "address")).alias("text")
     distinct, copies = _fold(stage(customers.select("customer_id", text), "texts").dropna())
-    sketches = spread(distinct, "original_id").mapInArrow(
-        _band_hasher(BANDS, BAND_HASHES), "original_id bigint, bands array<bigint>"
-    )
-    buckets = stage(sketches, "minhash").select("original_id", F.explode("bands").alias("bucket"))
-    candidates = pairs_in_blocks(buckets, ["bucket"], "original_id")
-    candidates = candidates.selectExpr("a.original_id AS id_a", "b.original_id AS id_b").distinct()
-    candidates = stage(candidates, "candidates")
-    for side, other in ("ab", "ba"):
-        texts = distinct.selectExpr(f"original_id AS id_{side}", f"text AS text_{side}")
-        candidates = lookup(candidates, texts, [f"id_{side}"], "inner", by=f"id_{other}")
-    measured = candidates.select("id_a", "id_b", _trigrams("text_a").alias("a"), _trigrams("text_b").alias("b"))
-    measured = measured.selectExpr("id_a", "id_b", "size(a) + size(b) AS both", "size(array_intersect(a, b)) AS shared")
-    measured = stage(measured.selectExpr("id_a", "id_b", "shared / (both - shared) AS similarity"), "similarities")
-    equal = pairs_in_blocks(copies, ["original_id"], "customer_id").selectExpr(
-        "a.customer_id AS id_a", "b.customer_id AS id_b", "1D AS similarity"
-    )
-    return union_all([equal, _unfold(measured.where(F.col("similarity") >= threshold), copies)])
-
 
-def _trigrams(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...)).")))
+    def equal_texts() -> DataFrame:
+        pairs = pairs_in_blocks(copies, ["original_id"], "customer_id")
+        return pairs.selectExpr("a.customer_id AS id_a", "b.customer_id AS id_b", "1D AS similarity")
 
+    def similar_texts() -> DataFrame:
+        pairs = candidates = stage(_minhash_candidates(distinct), "candidates")
+        for side, other in ("ab", "ba"):
+            texts = distinct.selectExpr(f"original_id AS id_{side}", f"text AS text_{side}")
+            pairs = lookup(pairs, texts, [f"id_{side}"], "inner", by=f"id_{other}", keys_like=candidates)
+        measured = pairs.mapInArrow(_jaccard_measurer(), "id_a bigint, id_b bigint, similarity double")
+        return _unfold(measured.where(F.col("similarity") >= threshold), copies)
 
-def _ordered_ids(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias("id_a"), F.greatest(one, other).alias("id_b")]
+    return union_all(together(customers.sparkSession, equal_texts, similar_texts))
 
 
 def _fold(people: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -112,22 +91,89 @@ def _fold(people: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _unfold(pairs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Turn each pair of originals into the pairs of all their copies."""
-    details = [column for column in pairs.columns if column not in ("id_a", "id_b")]
-    for side in ("id_a", "id_b"):
+    """Turn each pair of originals into the pairs of all their copies, the lower id first."""
+    ids = ("id_a", "id_b")
+    details = [column for column in pairs.columns if column not in ids]
+    for side in ids:
         unfolded = tiled_join(stage(pairs, "pairs"), copies.withColumnRenamed("original_id", side), [side])
         pairs = unfolded.drop(side).withColumnRenamed("customer_id", side)
-    return pairs.select(*_ordered_ids("id_a", "id_b"), *details)
+    return pairs.select(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b"), *details)
 
 
-def _band_hasher(bands: int, band_hashes: int) -> Callable:
-    """The task that gives each text its band hashes. A closure, so executors need not import this package.
+def _name_blocks(people: DataFrame, max_edits: int) -> DataFrame:
+    """``(person, is_shorter, block)`` such that every close pair meets in some block, on opposite sides.
 
-    Hundreds of minima per text are an order of magnitude faster in NumPy than in array lambdas.
+    Blocks start as birth dates. A crowded one, such as a placeholder date, is split by ``_split_blocks``,
+    and so are its parts, until comparing what is left is cheaper than splitting again.
     """
+    rows = people.selectExpr(
+        "struct(*) AS person", "stack(2, true, false) AS is_shorter", "xxhash64(birth_date) AS block", "name AS rest"
+    )
+    settled = []
+    for _ in range(MAX_SPLITS):
+        comparisons = F.expr("double(count_if(is_shorter)) * count_if(NOT is_shorter) / count(*)")
+        loads = rows.groupBy("block").agg(comparisons.alias("load")).where("load > 0")
+        crowded = F.col("load") > COMPARISONS_PER_ROW
+        rows = lookup(rows, loads, ["block"], "inner", by="person.original_id")
+        rows, measured = stage_measured(rows, "name-blocks", crowded=F.count_if(crowded))
+        settled.append(rows.where(~crowded))
+        if not measured["crowded"]:
+            return union_all(settled)
+        rows = _split_blocks(rows.where(crowded), max_edits)
+    return union_all([*settled, rows])
+
+
+def _split_blocks(rows: DataFrame, max_edits: int) -> DataFrame:
+    """Move each row into finer blocks, each named after one segment that is cut out of its ``rest``.
+
+    If the shorter of two close texts is cut into ``max_edits + 1`` segments, the edits leave one of
+    them intact and barely moved (Li, Deng, Wang and Feng, "Pass-Join", 2011). So the longer one need
+    only offer its substrings at those few places, and what remains of the two is as close as before.
+    """
+    segments = range(max_edits + 1)
+    own = [(0, segment, 0) for segment in segments]
+    possible = [
+        (excess, segment, shift)
+        for excess in segments
+        for segment in segments
+        for shift in range(-segment, segment + 1)
+        if abs(excess - shift) <= max_edits - segment
+    ]
+
+    def listed(cuts: list[tuple[int, int, int]]) -> Column:
+        return F.expr(f"array({', '.join(map(str, cuts))})").cast("array<struct<excess:int, segment:int, shift:int>>")
+
+    def border(segment: str) -> str:
+        return f"((length(rest) - excess) * {segment} div {len(segments)})"
+
+    start, end = f"({border('segment')} + shift)", f"({border('(segment + 1)')} + shift)"
+    return (
+        rows.select("*", F.inline(F.when(F.col("is_shorter"), listed(own)).otherwise(listed(possible))))
+        .where(f"length(rest) >= excess AND {start} >= 0")
+        .selectExpr(
+            "person",
+            "is_shorter",
+            f"xxhash64(block, length(rest) - excess, segment, substr(rest, {start} + 1, {end} - {start})) AS block",
+            f"left(rest, {start}) || substr(rest, {end} + 1) AS rest",
+        )
+    )
+
+
+def _minhash_candidates(texts: DataFrame) -> DataFrame:
+    """The distinct pairs ``(id_a, id_b)`` of texts that agree in at least one band."""
+    hash_bands = _band_hasher(BANDS, BAND_HASHES)
+    sketches = spread(texts, "original_id").mapInArrow(hash_bands, "original_id bigint, bands array<bigint>")
+    buckets = stage(sketches, "minhash").select("original_id", F.explode("bands").alias("bucket"))
+    pairs = pairs_in_blocks(buckets, ["bucket"], "original_id")
+    return pairs.selectExpr("a.original_id AS id_a", "b.original_id AS id_b").distinct()
+
 
+# The two tasks below are closures, so that executors need not import this package.
+
+
+def _band_hasher(bands: int, band_hashes: int) -> Callable:
     def hash_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        golden, half = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
+        golden = np.uint64(0x9E3779B97F4A7C15)
         multipliers = np.random.RandomState(0).randint(2**32, size=(bands, band_hashes), dtype=np.uint32) | 1
         for batch in batches:
             texts = [text.ljust(3) for text in batch["text"].to_pylist()]
@@ -135,10 +181,11 @@ def _band_hasher(bands: int, band_hashes: int) -> Callable:
             counts = np.array([len(text) - 2 for text in texts], np.int64)
             starts = np.cumsum(counts) - counts
             at = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(texts)), counts)
-            trigrams = points[at] << np.uint64(42) | points[at + 1] << np.uint64(21) | points[at + 2]
+            trigrams = points[at] << 42 | points[at + 1] << 21 | points[at + 2]
             for _ in range(3):
-                trigrams = (trigrams ^ trigrams >> half) * golden
-            trigrams = (trigrams >> half).astype(np.uint32)
+                trigrams = (trigrams ^ trigrams >> 32) * golden
+            trigrams = (trigrams >> 32).astype(np.uint32)
+
             hashes = np.tile(np.arange(1, bands + 1, dtype=np.uint64) * golden, (len(texts), 1))
             for band, band_multipliers in enumerate(multipliers):
                 for multiplier in band_multipliers:
@@ -148,3 +195,17 @@ def _band_hasher(bands: int, band_hashes: int) -> Callable:
             yield pa.record_batch({"original_id": batch["original_id"], "bands": lists.cast(pa.list_(pa.int64()))})
 
     return hash_bands
+
+
+def _jaccard_measurer() -> Callable:
+    def jaccard(*texts: str) -> float:
+        one, other = (set(zip(text, text[1:], text[2:])) for text in texts)
+        shared = len(one & other)
+        return shared / (len(one) + len(other) - shared) if shared else 0.0
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            indexes = map(jaccard, batch["text_a"].to_pylist(), batch["text_b"].to_pylist())
+            yield batch.select(["id_a", "id_b"]).append_column("similarity", pa.array(indexes, pa.float64()))
+
+    return measure

@@ -30,14 +30,29 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= max(limit, 0)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "left", *, by: str) -> DataFrame:
+def narrowed_to(table: DataFrame, changes: DataFrame, on: list[str]) -> DataFrame:
+    """At least the rows of a table that match ``changes``; only those if it is large and the changes are few.
+
+    An outer join cannot broadcast the side whose rows it keeps, so it would shuffle the whole table
+    for a handful of changes. The semi-join made here can.
+    """
+    keys = changes.select(*on)
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(keys, on, "left_semi")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: list[str], how: str = "left", *, by: str, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key; ``how`` is an inner or left join type.
 
     A table within Spark's broadcast threshold needs no care. Beyond it, one pass over the key finds
     the hot values. Their rows are spread over many partitions by the column ``by``, which should
-    vary within a key, and their one table row is repeated to meet them.
+    vary within a key, and their one table row is repeated to meet them. If ``rows`` are costly to
+    compute, ``keys_like`` can give that pass a cheaper frame with the same keys.
     """
-    hot = {} if fits_broadcast(table) else _salts_of_hot_keys(rows, on)
+    hot = {} if fits_broadcast(table) else _salts_of_hot_keys(rows if keys_like is None else keys_like, on)
     if not hot:
         return rows.join(table, on, how)
     key_hash = f"xxhash64({', '.join(on)})"

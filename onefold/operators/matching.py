@@ -27,6 +27,11 @@ def match_keys(customers: DataFrame, *keep: str) -> DataFrame:
     return melt(customers, list(keep), match_key_columns(*map(F.col, CONTACT_FIELDS)), *KEY)
 
 
+def product_keys(products: DataFrame, *keep: str) -> DataFrame:
+    """``match_keys`` for cleaned products, whose only key is their code in upper case."""
+    return melt(products, list(keep), {"code": F.upper("product_code")}, *KEY)
+
+
 def key_strength() -> Column:
     """The position of ``key_type`` in ``KEY_TYPES``; lower is stronger."""
     return F.array_position(F.lit(list(KEY_TYPES)), F.col("key_type"))
@@ -53,7 +58,7 @@ def customer_components(customers: DataFrame) -> DataFrame:
 
 def product_components(products: DataFrame) -> DataFrame:
     """``(product_id, component)`` for the products that have a code. One key needs no graph."""
-    return products.where("product_code IS NOT NULL").selectExpr("product_id", "upper(product_code) AS component")
+    return product_keys(products, "product_id").selectExpr("product_id", "key_value AS component")
 
 
 def describe_groups(members: DataFrame, row_id: str, **figures: Column) -> DataFrame:

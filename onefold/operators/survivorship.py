@@ -84,13 +84,8 @@ class Resolution:
         return alone.unionByName(merged)
 
     def repoint(self, children: DataFrame, child_id: str) -> DataFrame:
-        """Make child rows name the survivor, keeping the old id as ``source_<id>``; unknown ids stay."""
-        row_id = self.entity.id
-        absorbed = self.duplicates.where(f"{row_id} != survivor_id").select(row_id, "survivor_id")
-        columns = list(children.columns)
-        at = columns.index(row_id)
-        columns[at : at + 1] = [f"coalesce(survivor_id, {row_id}) AS {row_id}", f"{row_id} AS source_{row_id}"]
-        return lookup(children, absorbed, [row_id], by=child_id).selectExpr(*columns)
+        """The child rows pointing to survivors; see ``repoint``."""
+        return repoint(children, child_id, self.entity, self.duplicates)
 
     def _singles(self) -> DataFrame:
         return self.records.join(self.duplicates, self.entity.id, "left_anti")
@@ -111,6 +106,19 @@ class Resolution:
         return runs.groupBy("survivor_id").agg(F.flatten(ordered.ids).alias("source_ids"))
 
 
+def repoint(children: DataFrame, child_id: str, parent: Entity, survivors: DataFrame) -> DataFrame:
+    """Make child rows name their parent's ``survivor_id``, keeping the old id as ``source_<id>``.
+
+    Only absorbed parents take part in the join, so all other ids stay, unknown ones included.
+    """
+    link = parent.id
+    absorbed = survivors.where(f"{link} != survivor_id").select(link, "survivor_id")
+    columns = list(children.columns)
+    at = columns.index(link)
+    columns[at : at + 1] = [f"coalesce(survivor_id, {link}) AS {link}", f"{link} AS source_{link}"]
+    return lookup(children, absorbed, [link], by=child_id).selectExpr(*columns)
+
+
 def resolve(entity: Entity, raw: DataFrame) -> Resolution:
     """Clean raw customers or products, group their duplicates and choose the survivors."""
     return resolve_cleaned(entity, clean(entity, spread(raw, entity.id)))

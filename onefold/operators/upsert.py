@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.model import Entity
@@ -14,8 +14,8 @@ from onefold.operators.numbering import numbered
 # What an upsert did to a row.
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
-# New keys follow the spacing of the source ids only while they stay below this value.
-SPARSE_KEY_LIMIT = 2**53
+# New keys follow the spacing of the source ids only if that uses up no more than this many per row.
+MAX_KEYS_PER_ROW = 1000
 
 
 def upsert(
@@ -39,6 +39,11 @@ def upsert(
     return old.join(new, list(key), "full").selectExpr(*key, *map(merged, values), f"{action} AS action")
 
 
+def action_counts() -> dict[str, Column]:
+    """Aggregates over the result of ``upsert``: the rows inserted and the rows updated."""
+    return {action: F.count_if(F.col("action") == action) for action in (INSERTED, UPDATED)}
+
+
 def consecutive_keys(entity: Entity, rows: DataFrame, stored: DataFrame) -> DataFrame:
     """``(id, key, is_new)`` for the rows: stored keys stay, new ones continue without gaps in id order."""
     highest = stored.agg(F.max(entity.key)).first()[0] or 0
@@ -52,14 +57,12 @@ def with_unused_keys(entity: Entity, rows: DataFrame, stored: DataFrame) -> Data
     """Give every row that is not stored yet a key of its own above all stored keys, in id order.
 
     The target allows gaps, so the key is simply the id shifted past the highest stored key, which
-    needs no sort of the table. Only ids too far apart for that are numbered consecutively.
+    needs no sort of the table. Ids so far apart that this would waste keys are numbered instead.
     """
-    highest, first_id, last_id = side_by_side(
-        [
-            stored.agg(F.coalesce(F.max(entity.key), F.lit(0)).alias("highest")),
-            rows.agg(F.min(entity.id).alias("first_id"), F.max(entity.id).alias("last_id")),
-        ]
-    ).fillna(0).first()
-    if highest + last_id - first_id >= SPARSE_KEY_LIMIT:
-        return rows.join(consecutive_keys(entity, rows, stored).drop("is_new"), entity.id)
-    return rows.withColumn(entity.key, F.col(entity.id) - first_id + (highest + 1))
+    new_ids = rows.select(entity.id).join(stored, entity.id, "left_anti")
+    extent = new_ids.agg(F.min(entity.id).alias("first"), F.max(entity.id).alias("last"), F.count("*").alias("rows"))
+    first, last, count, highest = side_by_side([extent, stored.agg(F.max(entity.key).alias("key"))]).fillna(0).first()
+    if last - first > MAX_KEYS_PER_ROW * count:
+        return rows.join(numbered(new_ids, [entity.id], entity.key, after=highest), entity.id, "left")
+    row_id = F.col(entity.id)
+    return rows.withColumn(entity.key, F.when(row_id.between(first, last), row_id - first + (highest + 1)))

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from onefold.functions.dates import timestamp
-from onefold.functions.json_values import record_json
 from onefold.model import (
     CONSOLIDATIONS,
     CUSTOMERS,
@@ -37,21 +36,20 @@ from onefold.model import (
 )
 from onefold.operators import constraints
 from onefold.operators.checks import reconcile
-from onefold.operators.frames import union_all
-from onefold.operators.joins import lookup
+from onefold.operators.frames import named, union_all
 from onefold.operators.lineage import consolidation_rows, implied_lineage, lineage_rows
-from onefold.operators.upsert import INSERTED, KEPT, UPDATED, upsert, with_unused_keys
+from onefold.operators.upsert import INSERTED, KEPT, UPDATED, action_counts, upsert, with_unused_keys
 from onefold.plans.transform import Transformed, control_amount
 from onefold.session import in_parallel, together, utc_now
-from onefold.sources.scratch import stage, stage_counted
 from onefold.sources.store import TableStore
 from onefold.sources.tables import Bundle, conform, small_table
 
 log = logging.getLogger(__name__)
 
-# The load audit's names for the two tables that belong to no entity.
+# The tables that the load audit has a row for, by their names in it.
 LINEAGE_LABEL = "mapeos_clientes"
 QUALITY_LABEL = "errores_transformacion"
+AUDITED = {entity.label: entity.target for entity in ENTITIES} | {LINEAGE_LABEL: LINEAGE, QUALITY_LABEL: QUALITY_ERRORS}
 # The entities of one wave do not depend on each other and are loaded at the same time.
 WAVES = ((CUSTOMERS, PRODUCTS), (INVOICES,), (LINES,))
 # Where the load keeps its state among the target's notes.
@@ -62,7 +60,7 @@ Counts = dict[str, Any]
 
 
 def with_action(table: Table) -> Table:
-    """A stored table, including the column that says what the latest upsert did to each row."""
+    """A stored table, including the column that says what its latest rewrite did to each row."""
     return table.extended(action=TEXT)
 
 
@@ -70,17 +68,6 @@ def target_tables(target: TableStore) -> Bundle:
     return {entity: target.read(entity.target) for entity in ENTITIES}
 
 
-def upsert_table(store: TableStore, table: Table, incoming: DataFrame, stored: DataFrame | None = None,
-                 preserve: Iterable[str] = ()) -> Counts:
-    """Rewrite a stored table with ``incoming`` upserted, and count inserts and updates during the write."""
-    stored = store.read(table) if stored is None else stored
-    merged = upsert(stored, conform(incoming, table), table.key, preserve)
-    observation = Observation()
-    tallies = [F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED)]
-    store.replace(with_action(table), merged.observe(observation, *tallies))
-    return observation.get
-
-
 @dataclass
 class Progress:
     """What a run has done so far. ``origin`` says what it loads, so that a restart can recognise it."""
@@ -103,15 +90,11 @@ class Load:
         next_run_id = target.notes.get(LAST_RUN_NOTE, 0) + 1
         self.progress = progress or Progress(next_run_id, target.version, utc_now().isoformat())
 
-    @classmethod
-    def latest(cls, target: TableStore) -> Load:
+    @staticmethod
+    def latest(target: TableStore) -> Load:
         """The last run in the target, finished or not; a new one if there has been none."""
         noted = target.notes.get(PROGRESS_NOTE)
-        return cls(target, noted and Progress(**noted))
-
-    @property
-    def run_id(self) -> int:
-        return self.progress.run_id
+        return Load(target, Progress(**noted) if noted else None)
 
     @property
     def refused(self) -> int:
@@ -124,15 +107,14 @@ class Load:
 
     def run(self, transformed: Transformed) -> Load:
         """Carry out every step that is not done yet, then record audit and reconciliation."""
-        self.load_tables({entity: transformed.tables[entity] for wave in WAVES[:-1] for entity in wave})
-        self._carry_out(
-            {
-                LINES.label: partial(self._upsert_entity, LINES, transformed.tables[LINES]),
-                LINEAGE_LABEL: partial(self._upsert_lineage, transformed.tables[CUSTOMERS]),
-                QUALITY_LABEL: partial(self._upsert_quality_errors, transformed.errors),
-            }
-        )
-        return self.finish(transformed.tables)
+        tables = transformed.tables
+        self.load_tables({entity: rows for entity, rows in tables.items() if entity is not LINES})
+        last_steps = {
+            LINES.label: partial(self._upsert_entity, LINES, tables[LINES]),
+            LINEAGE_LABEL: partial(self._upsert_lineage, tables[CUSTOMERS]),
+            QUALITY_LABEL: partial(self._upsert_quality_errors, transformed.errors),
+        }
+        return self._carry_out(last_steps).finish(tables)
 
     def load_tables(self, tables: Bundle) -> Load:
         """Upsert the given entities. Their parents must be among them or loaded earlier in this run."""
@@ -142,9 +124,12 @@ class Load:
         return self
 
     def load_lineage(self, masters: DataFrame) -> Load:
-        """Upsert lineage and consolidation audit for the master customers that this run accepted."""
-        self._carry_out({LINEAGE_LABEL: partial(self._upsert_lineage, masters)})
-        return self
+        """Upsert lineage and consolidation audit for those of the master customers that this run accepted."""
+        return self._carry_out({LINEAGE_LABEL: partial(self._upsert_lineage, masters)})
+
+    def load_quality_errors(self, errors: DataFrame) -> Load:
+        """Upsert findings, so that a rerun adds none twice. Repaired ones stay on record."""
+        return self._carry_out({QUALITY_LABEL: partial(self._upsert_quality_errors, errors)})
 
     def finish(self, expected: Bundle | None = None) -> Load:
         """Close the run with its audit rows and, if ``expected`` is given, the reconciliation against that."""
@@ -159,7 +144,7 @@ class Load:
         self._commit()
         if not self.ok:
             failed = ", ".join(self.progress.failed_checks) or "none"
-            log.warning("Run %d refused %d rows. Failed checks: %s.", self.run_id, self.refused, failed)
+            log.warning("Run %d refused %d rows. Failed checks: %s.", self.progress.run_id, self.refused, failed)
         return self
 
     def stored(self, table: Table) -> DataFrame:
@@ -172,95 +157,83 @@ class Load:
 
     def recorded(self, table: Table) -> DataFrame:
         """This run's rows of the rejects, the load audit or the reconciliations."""
-        return self.target.read(table).where(F.col("run_id") == self.run_id)
+        return self.target.read(table).where(F.col("run_id") == self.progress.run_id)
 
     def lineage_before(self) -> DataFrame:
         """The lineage at the start of the run; a target without one implies it in its member lists."""
         before = TableStore(self.spark, self.target.folder, self.progress.base_version)
-        return before.read(LINEAGE) if before.has(LINEAGE) else implied_lineage(before.read(CUSTOMERS.target))
+        lineage = before.read(LINEAGE)
+        return implied_lineage(before.read(CUSTOMERS.target)) if lineage.isEmpty() else lineage
 
     def summary(self) -> DataFrame:
         """The finished run's audit rows, with the size and control amount of each written table."""
-        written = {entity.label: (entity.target, entity) for entity in ENTITIES}
-        written |= {LINEAGE_LABEL: (LINEAGE, None), QUALITY_LABEL: (QUALITY_ERRORS, None)}
         sizes = union_all(
             self.target.read(table).agg(
-                F.lit(label).alias("table_name"), F.count("*").alias("target_rows"), control_amount(entity)
+                F.lit(label).alias("table_name"), F.count("*").alias("target_rows"), control_amount(table)
             )
-            for label, (table, entity) in written.items()
+            for label, table in AUDITED.items()
         )
         return self.recorded(LOAD_AUDIT).join(sizes, "table_name").withColumn("run_ok", F.lit(self.ok))
 
-    def _carry_out(self, steps: dict[str, Callable[[], Counts]]) -> None:
+    def _carry_out(self, steps: dict[str, Callable[[], Counts]]) -> Load:
         """Run the steps that this run has not committed yet, side by side, and commit them together."""
 
         def timed(label: str) -> Counts:
             started = time.monotonic()
             counts = steps[label]()
             failed = counts["rows_read"] - counts[INSERTED] - counts[UPDATED]
-            return counts | {"failed": failed, "seconds": round(time.monotonic() - started, 3)}
+            return counts | {"failed": failed, "seconds": time.monotonic() - started}
 
-        pending = [label for label in steps if label not in self.progress.counts]
-        if pending:
+        if pending := [label for label in steps if label not in self.progress.counts]:
             self.progress.counts |= in_parallel(self.spark, timed, pending)
             self._commit()
+        return self
 
     def _commit(self) -> None:
-        self.target.notes |= {PROGRESS_NOTE: asdict(self.progress), LAST_RUN_NOTE: self.run_id}
+        self.target.notes |= {PROGRESS_NOTE: asdict(self.progress), LAST_RUN_NOTE: self.progress.run_id}
         self.target.commit()
 
     def _now(self) -> Column:
         return timestamp(datetime.fromisoformat(self.progress.started_at))
 
     def _record(self, table: Table, rows: DataFrame) -> None:
-        self.target.append(table, rows.withColumns({"run_id": F.lit(self.run_id), "run_at": self._now()}))
-
-    def _judge(self, entity: Entity, incoming: DataFrame, stored: DataFrame) -> tuple[DataFrame, int]:
-        """The incoming rows with their parents' keys and the ``reason`` to refuse them, and their number."""
-        for parent in entity.parents:
-            if parent.label not in self.progress.counts:
-                raise ValueError(f"Load {parent.plural} before {entity.plural}.")
-            keys = self.accepted(parent.target).select(parent.id, parent.key)
-            incoming = lookup(incoming, keys, [parent.id], by=entity.id)
-        judged = incoming.withColumn("reason", constraints.own_defect(entity))
-        judged, rows_read = stage_counted(judged, f"judged-{entity.plural}")
-        if entity.unique:
-            turn = F.array_min("source_ids") if entity.merged else F.col(entity.id)
-            sound = judged.where("reason IS NULL").withColumn("turn", turn)
-            clashes = constraints.uniqueness_violations(sound, stored, entity.id, list(entity.unique))
-            clashes = stage(clashes.withColumn("clash", F.lit("duplicate")), "clashes")
-            judged = judged.join(clashes, entity.id, "left").withColumn("reason", F.coalesce("reason", "clash"))
-        return judged, rows_read
+        self.target.append(table, rows.withColumns({"run_id": F.lit(self.progress.run_id), "run_at": self._now()}))
+
+    def _possible_parents(self, entity: Entity) -> DataFrame:
+        if entity.label not in self.progress.counts:
+            raise ValueError(f"Load {entity.plural} before the rows that point to them.")
+        return self.accepted(entity.target)
+
+    def _upsert(self, table: Table, incoming: DataFrame, stored: DataFrame, preserve: Iterable[str] = ()) -> Counts:
+        """Rewrite a table with ``incoming`` upserted, and count inserts and updates during the write."""
+        merged = upsert(stored, conform(incoming, table), table.key, preserve)
+        observation = Observation()
+        self.target.replace(with_action(table), merged.observe(observation, *named(action_counts())))
+        return observation.get
 
     def _upsert_entity(self, entity: Entity, incoming: DataFrame) -> Counts:
         stored = self.target.read(entity.target)
-        judged, rows_read = self._judge(entity, incoming, stored)
+        parents = {parent: self._possible_parents(parent) for parent in entity.parents}
+        accepted, refused, rows_read = constraints.judge(entity, incoming, stored, parents)
 
         def write_accepted() -> Counts:
-            accepted = with_unused_keys(entity, judged.where("reason IS NULL"), stored)
-            stamped = accepted.withColumns({"loaded_at": self._now(), "updated_at": self._now()})
-            return upsert_table(self.target, entity.target, stamped, stored, preserve=(entity.key, "loaded_at"))
-
-        def write_refused() -> None:
-            messages = F.create_map(*(F.lit(part) for entry in constraints.MESSAGES.items() for part in entry))
-            refused = judged.where("reason IS NOT NULL").select(
-                F.lit(entity.label).alias("table_name"),
-                F.col(entity.id).alias("source_id"),
-                "reason",
-                messages[F.col("reason")].alias("message"),
-                record_json(incoming.columns).alias("record_json"),
-            )
-            self._record(REJECTS, refused)
+            keyed = with_unused_keys(entity, accepted, stored)
+            stamped = keyed.withColumns({"loaded_at": self._now(), "updated_at": self._now()})
+            return self._upsert(entity.target, stamped, stored, preserve=(entity.key, "loaded_at"))
 
-        counts, _ = together(self.spark, write_accepted, write_refused)
+        counts, _ = together(self.spark, write_accepted, lambda: self._record(REJECTS, refused))
         return {"rows_read": rows_read, **counts}
 
     def _upsert_lineage(self, masters: DataFrame) -> Counts:
         accepted = self.accepted(CUSTOMERS.target)
-        upsert_table(self.target, CONSOLIDATIONS, consolidation_rows(accepted))
-        members = masters.agg(F.sum(F.size("source_ids"))).first()[0] or 0
-        return {"rows_read": members, **upsert_table(self.target, LINEAGE, lineage_rows(accepted), self.lineage_before())}
+        members, counts, _ = together(
+            self.spark,
+            lambda: masters.agg(F.sum(F.size("source_ids"))).first()[0] or 0,
+            lambda: self._upsert(LINEAGE, lineage_rows(accepted), self.lineage_before()),
+            lambda: self._upsert(CONSOLIDATIONS, consolidation_rows(accepted), self.target.read(CONSOLIDATIONS)),
+        )
+        return {"rows_read": members, **counts}
 
     def _upsert_quality_errors(self, errors: DataFrame) -> Counts:
-        counts = upsert_table(self.target, QUALITY_ERRORS, errors)
+        counts = self._upsert(QUALITY_ERRORS, errors, self.target.read(QUALITY_ERRORS))
         return {"rows_read": counts[INSERTED] + counts[UPDATED], **counts}

@@ -18,10 +18,10 @@ from onefold.session import in_parallel, together
 from onefold.sources.tables import Bundle, read_table, write_table
 
 ERRORS_LABEL = "errores"
-# The column whose sum is a table's control amount.
-AMOUNT_COLUMNS = {INVOICES: "total", LINES: "line_total"}
+# The columns whose sum is their table's control amount.
+CONTROL_AMOUNTS = ("total", "line_total")
 # The entity whose rows are re-pointed when duplicates are merged.
-_CHILD = {CUSTOMERS: INVOICES, PRODUCTS: LINES}
+REPOINTED = {CUSTOMERS: INVOICES, PRODUCTS: LINES}
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ def consolidate(source: Bundle, folder: str, file_format: str = "parquet") -> Bu
     spark = next(iter(source.values())).sparkSession
 
     def merge(entity: Entity) -> Bundle:
-        resolution, child = resolve(entity, source[entity]), _CHILD[entity]
+        resolution, child = resolve(entity, source[entity]), REPOINTED[entity]
         results = {entity: resolution.masters()}
         if child in source:
             results[child] = resolution.repoint(clean(child, source[child]), child.id)
@@ -70,21 +70,21 @@ def read_transformed(spark: SparkSession, folder: str, file_format: str = "parqu
     return Transformed({entity: read(entity.transformed) for entity in ENTITIES}, read(QUALITY_ERRORS))
 
 
-def control_amount(entity: Entity | None) -> Column:
-    """Aggregate: the money in an invoice or line table; null for tables without a control amount."""
-    amount = total_of(AMOUNT_COLUMNS[entity]) if entity in AMOUNT_COLUMNS else F.lit(None).cast(MONEY_SUM)
-    return amount.alias("amount")
+def control_amount(table: Table) -> Column:
+    """Aggregate: the money in an invoice or line table; null for any other table."""
+    amounts = (total_of(column) for column in CONTROL_AMOUNTS if column in table.types)
+    return next(amounts, F.lit(None).cast(MONEY_SUM)).alias("amount")
 
 
 def transform_summary(source: Bundle, result: Transformed) -> DataFrame:
     """Per table: rows in and out, how many were merged or re-pointed, and the control amount."""
-    affected = {entity: "size(source_ids) > 1" for entity in _CHILD}
-    affected |= {child: f"{parent.id} != source_{parent.id}" for parent, child in _CHILD.items()}
+    affected = {entity: "size(source_ids) > 1" for entity in REPOINTED}
+    affected |= {child: f"{parent.id} != source_{parent.id}" for parent, child in REPOINTED.items()}
     figures = [result.errors.selectExpr(f"'{ERRORS_LABEL}' AS table_name", "count(*) AS rows_out")]
     for entity, rows in result.tables.items():
         name = F.lit(entity.label).alias("table_name")
         changed = F.count_if(F.expr(affected[entity])).alias("affected")
         figures.append(source[entity].agg(name, F.count("*").alias("rows_in")))
-        figures.append(rows.agg(name, F.count("*").alias("rows_out"), changed, control_amount(entity)))
+        figures.append(rows.agg(name, F.count("*").alias("rows_out"), changed, control_amount(entity.transformed)))
     columns = ("rows_in", "rows_out", "affected", "amount")
     return union_all(figures).groupBy("table_name").agg(*(F.max(column).alias(column) for column in columns))

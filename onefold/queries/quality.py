@@ -10,7 +10,8 @@ from onefold.model import CUSTOMER_FEED, CUSTOMERS, INVOICES, LINES, PRODUCTS, Q
 from onefold.operators import checks, validation
 from onefold.operators.changes import customers_after
 from onefold.operators.frames import spread
-from onefold.plans.load import upsert_table, with_action
+from onefold.operators.upsert import upsert
+from onefold.plans.load import with_action
 from onefold.plans.transform import consolidate
 from onefold.queries import AS_OF
 from onefold.queries.inputs import raw, resolved
@@ -66,7 +67,8 @@ def quality_error_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     store = TableStore(spark, output_dir or new_folder(spark, "errors"))
     before = raw(spark, data_dir, CUSTOMERS)
     for customers in (before, customers_after(before, read_table(spark, data_dir, CUSTOMER_FEED))):
-        upsert_table(store, QUALITY_ERRORS, validation.contact_errors(customers))
+        merged = upsert(store.read(QUALITY_ERRORS), validation.contact_errors(customers), QUALITY_ERRORS.key)
+        store.replace(with_action(QUALITY_ERRORS), merged)
         store.commit()
     return store.read(with_action(QUALITY_ERRORS))
 

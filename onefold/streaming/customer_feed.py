@@ -22,9 +22,10 @@ from onefold.operators.cleansing import clean
 from onefold.operators.frames import union_all
 from onefold.operators.joins import lookup
 from onefold.operators.matching import CONTACT_FIELDS, KEY, key_strength, match_keys
-from onefold.operators.survivorship import Resolution, resolve, resolve_cleaned
+from onefold.operators.regrouping import members_table, regroup
+from onefold.operators.survivorship import resolve
 from onefold.operators.validation import contact_rules
-from onefold.session import in_parallel
+from onefold.session import together
 from onefold.sources.scratch import stage, stage_counted
 from onefold.sources.store import TableStore
 from onefold.streaming import runner
@@ -41,7 +42,7 @@ MATCH_VERDICTS = Table(
     {"change_id": ID, "customer_id": ID, "outcome": TEXT, "masters": "int", "matched_by": TEXT, "survivor_id": ID},
 )
 MASTERS = Table("master_customers", CUSTOMERS.transformed.types | {"group_size": COUNT}, ("customer_id",))
-MEMBERS = Table("master_members", {"customer_id": ID, "survivor_id": ID, **CUSTOMERS.clean}, ("customer_id",))
+MEMBERS = members_table(CUSTOMERS)
 
 
 def upsert_customers(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -68,10 +69,14 @@ def maintain_masters(feed: DataFrame, folder: str, every: str | None = None) ->
     """Keep the raw customers, their ``MASTERS`` and the lineage in ``MEMBERS`` current."""
     store = TableStore(feed.sparkSession, folder)
     if not store.has(MASTERS):
-        tables = _master_tables(resolve(CUSTOMERS, store.read(FED_CUSTOMERS)))
-        in_parallel(store.spark, lambda table: store.replace(table, tables[table]), tables)
+        resolution = resolve(CUSTOMERS, store.read(CUSTOMERS.source))
+        together(
+            store.spark,
+            lambda: store.replace(MASTERS, resolution.masters()),
+            lambda: store.replace(MEMBERS, resolution.members()),
+        )
         store.commit()
-    return _start(feed, folder, "maintain_masters", _regroup, every)
+    return _start(feed, folder, "maintain_masters", _patch_masters, every)
 
 
 def _start(
@@ -121,24 +126,11 @@ def _append_verdicts(store: TableStore, changes: DataFrame) -> None:
     store.append(MATCH_VERDICTS, verdicts.withColumn("outcome", outcome))
 
 
-def _regroup(store: TableStore, changes: DataFrame) -> None:
-    """Resolve again only the groups that a changed customer was in or now shares a key with.
-
-    No other group can be affected: its members kept their keys, and none of these is held outside it.
-    """
-    changed = stage(clean(CUSTOMERS, _patch_customers(store, changes)), "changed-clean")
-    members = store.read(MEMBERS)
-    left = members.join(changed, "customer_id", "left_semi")
-    new_keys = stage(match_keys(changed).distinct(), "changed-keys")
-    entered = lookup(match_keys(members, "customer_id", "survivor_id"), new_keys, KEY, "left_semi", by="customer_id")
-    affected = stage(union_all([left, entered]).select("survivor_id").distinct(), "affected-groups")
-
-    bystanders = lookup(members, affected, ["survivor_id"], "left_semi", by="customer_id")
-    bystanders = bystanders.join(changed, "customer_id", "left_anti").drop("survivor_id")
-    tables = _master_tables(resolve_cleaned(CUSTOMERS, changed.unionByName(bystanders)))
-    outdated = {MASTERS: affected.toDF("customer_id"), MEMBERS: None}
-    in_parallel(store.spark, lambda table: store.patch(table, tables[table], outdated[table]), tables)
-
-
-def _master_tables(resolution: Resolution) -> dict[Table, DataFrame]:
-    return {MASTERS: resolution.masters(), MEMBERS: resolution.members()}
+def _patch_masters(store: TableStore, changes: DataFrame) -> None:
+    changed = clean(CUSTOMERS, _patch_customers(store, changes))
+    resolution, former_masters = regroup(CUSTOMERS, store.read(MEMBERS), changed)
+    together(
+        store.spark,
+        lambda: store.patch(MASTERS, resolution.masters(), removed_keys=former_masters),
+        lambda: store.patch(MEMBERS, resolution.members()),
+    )

@@ -5,8 +5,8 @@ from itertools import combinations
 
 import pytest
 
-from onefold.model import CUSTOMERS, LINES, PRODUCTS
-from onefold.operators import distances, survivorship
+from onefold.model import CUSTOMERS, LINES
+from onefold.operators import distances, fuzzy, survivorship
 from onefold.operators.cleansing import clean
 from onefold.operators.survivorship import resolve
 from onefold.operators.validation import product_errors
@@ -34,7 +34,7 @@ def crowd_dir(spark, tmp_path_factory):
         {"customer_id": n, "phone": "0" * 10, "first_name": f"b{'cdlmr'[n % 5]}", "email": f"{n % 7}@x.example"}
         for n in range(100)
     ]
-    chain = [{"customer_id": n, "doc_no": str(n // 2), "email": f"{(n - 89) // 2 + 1}@x.example"} for n in range(100, 107)]
+    chain = [{"customer_id": n, "doc_no": str(n // 2), "email": f"{(n - 87) // 2}@x.example"} for n in range(100, 107)]
     others = [{"customer_id": n, "doc_no": str(n // 3)} for n in range(200, 400)]
     return write_folder(tmp_path_factory.mktemp("crowd"), src_customers=crowd + chain + others)
 
@@ -55,11 +55,13 @@ def test_a_group_that_spans_many_tasks(spark, crowd_dir, as_on_a_cluster, monkey
     assert_same(query(spark, crowd_dir), defined_result(crowd_dir, query.__name__))
 
 
-def test_near_names_are_all_found(spark, tmp_path):
+@pytest.mark.parametrize("comparisons_per_row", [3, fuzzy.COMPARISONS_PER_ROW])
+def test_near_names_are_all_found(spark, tmp_path, monkeypatch, comparisons_per_row):
+    monkeypatch.setattr(fuzzy, "COMPARISONS_PER_ROW", comparisons_per_row)
     chance = random.Random(11)
 
     def word():
-        return "".join(chance.choices("añ𐐨", k=chance.randint(1, 5)))
+        return "".join(chance.choices("aabcdñ𐐨", k=chance.randint(1, 4)))
 
     customers = [
         {"customer_id": n, "first_name": word(), "last_name": word(), "doc_no": str(chance.randrange(250))}

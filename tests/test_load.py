@@ -78,7 +78,7 @@ def test_one_table_can_be_loaded_with_only_its_parents(spark, odd_dir, entity):
 
 
 def test_children_cannot_be_loaded_before_their_parents(spark, tmp_path):
-    with pytest.raises(ValueError, match="Load customers before invoices"):
+    with pytest.raises(ValueError, match="Load customers before"):
         Load(TableStore(spark, str(tmp_path))).load_tables({INVOICES: frame(spark, INVOICES.transformed, [])})
 
 

@@ -8,14 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from onefold.model import BATCH_FILES, CUSTOMER_FEED, CUSTOMERS, ENTITIES
+from onefold.plans.increment import migrate_changes
+from onefold.plans.migration import changed_rows, migrate
 from onefold.plans.source_load import FILE_LOG
-from onefold.queries import masters, quality, streams
+from onefold.queries import AS_OF, masters, quality, streams
 from onefold.sources import store
 from onefold.sources.store import TableStore
 from onefold.sources.tables import stream_table
 from onefold.streaming import customer_feed
 from tests import one_by_one
-from tests.support import assert_same, defined_result, read_file, write_file, write_folder
+from tests.odd_data import SHOP, payload
+from tests.support import assert_same, by, defined_result, read_file, write_file, write_folder
 
 
 def folder_after_feed(data_dir, folder):
@@ -150,6 +153,30 @@ def test_files_in_several_deliveries(spark, any_dir, tmp_path):
     assert_same(log, one_by_one.only(outcomes, "batch_id", "outcome"))
 
 
+def test_later_files_migrate_only_what_they_affect(spark, tmp_path):
+    inbox, state = inbox_like(write_folder(tmp_path / "shop", **SHOP), tmp_path / "inbox"), tmp_path / "state"
+    line = SHOP["src_lines"][0] | {"line_id": 7, "product_id": 9}
+    better_product = {"product_id": 3, "product_code": " a-1", "product_name": "Escoba", "price": 5}
+    deliveries = [
+        # A product without a code is refused, and takes its line with it.
+        payload(products=[{"product_id": 9}], lines=[line]),
+        # The product is repaired, another gets a new survivor, and customer 3 leaves its group.
+        payload(products=[{"product_id": 9, "product_code": "B"}, better_product], customers=[{"customer_id": 3}]),
+    ]
+    runs = []
+    for number, text in enumerate(deliveries):
+        file = {"batch_id": number, "is_full": False, "payload": text}
+        write_file(inbox / "batch_files.parquet" / f"{number}.parquet", BATCH_FILES, [file])
+        figures = by("table_name", streams.stream_migration(spark, str(inbox), str(state)))
+        runs.append([(figures[entity.label]["rows_read"], figures[entity.label]["failed"]) for entity in ENTITIES])
+    assert runs == [[(2, 0), (2, 1), (3, 0), (4, 1)], [(2, 0), (2, 0), (1, 0), (4, 0)]]
+
+    streamed = TableStore(spark, str(state / "target"))
+    assert migrate_changes(TableStore(spark, str(state / "source")), streamed, AS_OF) is None
+    full = migrate(spark, str(state / "source"), str(state / "target"), as_of=AS_OF, min_customers=1)
+    assert {row.rows_changed for row in changed_rows(streamed, full.load.target).collect()} == {0}
+
+
 def test_survivor_changes(spark, any_dir, tmp_path):
     old, new = survivors_in(any_dir), survivors_in(folder_after_feed(any_dir, tmp_path))
     invoices = Counter(row["customer_id"] for row in read_file(any_dir, "src_invoices"))
