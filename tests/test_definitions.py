@@ -1,15 +1,32 @@
 """Every query that has an SQL definition must give exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from onefold.queries.catalog import all_queries
 from onefold.queries.definitions import defined_names
-from tests.support import assert_same, defined_result
+from tests.support import assert_same, defined_result, records_of
 
 QUERIES = all_queries()
-DEFINED = [name for name in defined_names() if name in QUERIES]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, any_dir, name):
-    assert_same(QUERIES[name](spark, any_dir), defined_result(any_dir, name))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries' rows. On small tables a query mostly waits, so several run at a time."""
+
+    def run(name, data_dir):
+        return records_of(QUERIES[name](spark, data_dir))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+@pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
+def test_query_matches_its_definition(request, results, name, tables):
+    assert_same(results[name, tables].result(), defined_result(request.getfixturevalue(tables), name))
