@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 # Each word is taken to have been seen this many more times, spread over the categories by their size.
 SMOOTHING = 4.0
+# A word that occurs in more categories than this says nothing about any of them and is no feature.
+STOP_WORD_CATEGORIES = 100
 
 
 def suggest_categories(products: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
@@ -46,7 +48,10 @@ def suggest_categories(products: DataFrame) -> tuple[DataFrame, dict[str, float
 
 def _word_evidence(labelled_words: DataFrame, sizes: DataFrame, products: int) -> DataFrame:
     """Per word, the categories it was seen in, each with its prior and what the word adds to its log odds."""
-    counts = lookup(labelled_words.groupBy("word", "label").count(), sizes, ["label"], "inner", by="word")
+    counts = stage(labelled_words.groupBy("word", "label").count(), "word-counts")
+    stop_words = counts.groupBy("word").count().where(F.col("count") > STOP_WORD_CATEGORIES)
+    telling = lookup(counts, stop_words, ["word"], "left_anti", by="label")
+    counts = lookup(telling, sizes, ["label"], "inner", by="word", keys_like=counts)
     share = F.col("size") / products
     # Decimals add up to the same sum in any order, which doubles do not.
     prior = F.log(share).cast("decimal(18,9)")

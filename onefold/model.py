@@ -179,9 +179,7 @@ BATCH_FILES = Table(
     {"batch_id": ID, "file_name": TEXT, "received_at": TIME, "is_full": "boolean", "payload": TEXT},
     ("batch_id",),
 )
-CUSTOMER_FEED = Table(
-    "customer_feed", {"change_id": ID, "changed_at": TIME, "customer_id": ID, **CUSTOMERS.raw}
-)
+CUSTOMER_FEED = Table("customer_feed", {"change_id": ID, "changed_at": TIME, "customer_id": ID, **CUSTOMERS.raw})
 PAIR_REVIEWS = Table(
     "pair_reviews",
     {"review_id": ID, "customer_a": ID, "customer_b": ID, "same_person": "boolean", "reviewed_at": TIME},

@@ -105,6 +105,4 @@ def match_test(customers: DataFrame) -> DataFrame:
     both = customers.withColumns({name: spoiled[field] for name, field in zip(dirty, CONTACT_FIELDS)})
     pairs = zip(keys(*map(F.col, CONTACT_FIELDS)), keys(*map(F.col, dirty)))
     shared = count_true(original == copy for original, copy in pairs)
-    return both.select("customer_id", *dirty, shared.alias("shared_keys")).withColumn(
-        "found", F.col("shared_keys") > 0
-    )
+    return both.select("customer_id", *dirty, shared.alias("shared_keys")).withColumn("found", F.col("shared_keys") > 0)

@@ -26,9 +26,7 @@ def melt(rows: DataFrame, keep: list[str], values: Mapping[str, Column], name: s
     """One row per input row and non-null entry of ``values``, with the entry's name and value."""
     wide = rows.select(*keep, *named(values))
     entries = ", ".join(f"'{entry}', `{entry}`" for entry in values)
-    return wide.selectExpr(*keep, f"stack({len(values)}, {entries}) AS ({name}, {value})").where(
-        f"{value} IS NOT NULL"
-    )
+    return wide.selectExpr(*keep, f"stack({len(values)}, {entries}) AS ({name}, {value})").where(f"{value} IS NOT NULL")
 
 
 def side_by_side(figures: Iterable[DataFrame]) -> DataFrame:

@@ -36,7 +36,7 @@ def narrowed_to(table: DataFrame, changes: DataFrame, on: list[str]) -> DataFram
     An outer join cannot broadcast the side whose rows it keeps, so it would shuffle the whole table
     for a handful of changes. The semi-join made here can.
     """
-    keys = changes.select(*on)
+    keys = changes.select(*on).distinct()
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
     return table.join(keys, on, "left_semi")

@@ -69,9 +69,7 @@ def scored_pairs(people: DataFrame) -> DataFrame:
     earned = [F.when(F.col(f"same_{key}"), points).otherwise(0) for key, points in POINTS.items()]
     earned.append(F.when(F.col("name_similarity") >= ALIKE_POSITIONS, NAME_POINTS).otherwise(0))
     classes = {EXACT: F.col("same_doc"), PROBABLE: F.col("score") >= PROBABLE_FROM}
-    return compared.withColumn("score", add_up(earned)).withColumn(
-        "pair_class", first_that_holds(classes, MANUAL)
-    )
+    return compared.withColumn("score", add_up(earned)).withColumn("pair_class", first_that_holds(classes, MANUAL))
 
 
 def is_confident() -> Column:
@@ -97,11 +95,11 @@ def implicated_customers(people: DataFrame) -> DataFrame:
     kinds = _block_kinds()
     block = ["kind", "value"]
     entries = stage(_block_entries(_with_shared_keys_only(people), list(kinds)), "block-entries")
-    blocks = entries.groupBy(*block).agg(
-        (F.count("*") - 1).alias("others"), F.min("customer_id").alias("lowest")
-    )
+    blocks = entries.groupBy(*block).agg((F.count("*") - 1).alias("others"), F.min("customer_id").alias("lowest"))
     shared = lookup(entries, blocks.where("others > 0"), block, "inner", by="customer_id")
-    score, partner_weight, confident_weight = (f"array{column}[kind]" for column in zip(*kinds.values()))
+    score, partner_weight, confident_weight = (
+        f"array({', '.join(map(str, figures))})[kind]" for figures in zip(*kinds.values())
+    )
     # Every other member proposes itself to the lowest one, who thus finds the second lowest id.
     proposals = shared.selectExpr(
         "kind",
@@ -119,10 +117,8 @@ def implicated_customers(people: DataFrame) -> DataFrame:
 
 def confident_groups(people: DataFrame) -> DataFrame:
     """Groups formed by exact and probable pairs only, and each customer's open manual reviews."""
-    decisive = [frozenset(kind) for kind, (score, _, _) in _block_kinds().items() if score >= PROBABLE_FROM]
-    least = [kind for kind in decisive if "sound" not in kind and not any(other < kind for other in decisive)]
     involved = stage(_with_shared_keys_only(people), "involved")
-    links = _block_entries(involved, [tuple(sorted(kind)) for kind in least])
+    links = _block_entries(involved, _linking_kinds())
     components = linked_by_keys(links, "customer_id", ["kind", "value"])
     groups = stage(with_groups(people.select("customer_id"), components, "customer_id"), "groups")
 
@@ -155,9 +151,13 @@ def _block_entries(people: DataFrame, kinds: list[tuple[str, ...]]) -> DataFrame
     masked = people.withColumns(dict(zip(_MASKS, sound_masks(F.col("sound")))))
     # Keys and sounds never contain a space, so one separates them safely.
     values = ", ".join(" || ' ' || ".join(columns) for columns in kinds)
-    return masked.selectExpr("customer_id", f"posexplode(array({values})) AS (kind, value)").where(
-        "value IS NOT NULL"
-    )
+    return masked.selectExpr("customer_id", f"posexplode(array({values})) AS (kind, value)").where("value IS NOT NULL")
+
+
+def _linking_kinds() -> list[tuple[str, ...]]:
+    """The coarsest kinds of block in which every pair is confident. Equal sounds are covered by their masks."""
+    confident = [kind for kind, (score, *_) in _block_kinds().items() if score >= PROBABLE_FROM and "sound" not in kind]
+    return [kind for kind in confident if not any(set(other) < set(kind) for other in confident)]
 
 
 def _block_kinds() -> dict[tuple[str, ...], tuple[int, int, int]]:

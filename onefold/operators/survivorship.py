@@ -65,9 +65,7 @@ class Resolution:
         row_id = self.entity.id
         scored = self.duplicates.select(row_id, "survivor_id", "completeness")
         ranked = numbered_within(scored, "survivor_id", [F.desc("completeness"), row_id], "member_rank")
-        alone = self._singles().selectExpr(
-            row_id, f"{row_id} AS survivor_id", "completeness", "1L AS member_rank"
-        )
+        alone = self._singles().selectExpr(row_id, f"{row_id} AS survivor_id", "completeness", "1L AS member_rank")
         return alone.unionByName(ranked)
 
     def masters(self) -> DataFrame:
@@ -99,9 +97,7 @@ class Resolution:
         """
         row_id = self.entity.id
         place = [(-F.col("completeness")).alias("tier"), F.shiftright(row_id, ID_RUN_BITS).alias("run")]
-        runs = self.duplicates.groupBy("survivor_id", *place).agg(
-            F.sort_array(F.collect_list(row_id)).alias("ids")
-        )
+        runs = self.duplicates.groupBy("survivor_id", *place).agg(F.sort_array(F.collect_list(row_id)).alias("ids"))
         ordered = F.sort_array(F.collect_list(F.struct("tier", "run", "ids")))
         return runs.groupBy("survivor_id").agg(F.flatten(ordered.ids).alias("source_ids"))
 

@@ -18,9 +18,7 @@ INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 MAX_KEYS_PER_ROW = 1000
 
 
-def upsert(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], preserve: Iterable[str] = ()
-) -> DataFrame:
+def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], preserve: Iterable[str] = ()) -> DataFrame:
     """The stored rows after an upsert by ``key``, each with the ``action`` taken on it.
 
     An incoming row replaces the stored one as a whole, nulls included, except for the columns in

@@ -8,25 +8,32 @@ from onefold.learning import categories, classifier, grouping, weights
 from onefold.learning.labels import labelled_pairs
 from onefold.model import CUSTOMERS, PAIR_REVIEWS, PRODUCTS
 from onefold.operators import screening
+from onefold.operators.cleansing import clean
 from onefold.queries.inputs import cleaned, raw, resolved
 from onefold.session import together
 from onefold.sources.scratch import stage
 from onefold.sources.tables import read_table
 
 
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage(labelled_pairs(read_table(spark, data_dir, PAIR_REVIEWS), raw(spark, data_dir, CUSTOMERS)), "labels")
+
+
 def _training_data(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The labelled pairs and the cleaned customers, both staged."""
-    reviews = read_table(spark, data_dir, PAIR_REVIEWS)
     return together(
         spark,
-        lambda: stage(labelled_pairs(reviews, raw(spark, data_dir, CUSTOMERS)), "labels"),
+        lambda: _labels(spark, data_dir),
         lambda: stage(cleaned(spark, data_dir, CUSTOMERS, weights.FIELDS), "customers"),
     )
 
 
 def learned_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much agreement on each field says about being the same person, by the clerks' verdicts."""
-    return weights.match_weights(*_training_data(spark, data_dir))
+    labelled = _labels(spark, data_dir)
+    ids = labelled.selectExpr("stack(2, id_a, id_b) AS customer_id").distinct()
+    reviewed = raw(spark, data_dir, CUSTOMERS).join(ids, CUSTOMERS.id, "left_semi")
+    return weights.match_weights(labelled, stage(clean(CUSTOMERS, reviewed, weights.FIELDS), "customers"))
 
 
 def learned_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

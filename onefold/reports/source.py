@@ -15,6 +15,7 @@ from onefold.operators.checks import link_health
 from onefold.operators.frames import named, side_by_side, union_all
 from onefold.operators.joins import lookup
 from onefold.operators.numbering import numbered
+from onefold.sources.scratch import stage
 from onefold.sources.tables import Bundle
 
 _INVOICE_DETAILS = ["invoice_no", "issued_text", "status_text", "subtotal", "tax", "total"]
@@ -48,8 +49,9 @@ def invoices_with_customer(invoices: DataFrame, customers: DataFrame) -> DataFra
 
 def drilldown(invoices: DataFrame, customers: DataFrame, chosen: DataFrame) -> DataFrame:
     """``invoices_with_customer`` for the ``chosen (customer_id)``, numbered in invoice order."""
-    theirs = invoices_with_customer(invoices, customers.join(chosen, "customer_id", "left_semi"))
-    listed = numbered(theirs, ["invoice_id"], "row_no")
+    # Once staged, the few chosen customers are known to be few, and the invoices need no shuffle to meet them.
+    customers = stage(customers.join(chosen, "customer_id", "left_semi"), "chosen-customers")
+    listed = numbered(invoices_with_customer(invoices, customers), ["invoice_id"], "row_no")
     return listed.select("invoice_id", "row_no", *_INVOICE_DETAILS, *_CUSTOMER_DETAILS)
 
 

@@ -23,8 +23,9 @@ from onefold.operators.frames import union_all
 from onefold.sources import files
 from onefold.sources.tables import conform, small_table, table_path
 
-# A table is rewritten whole once this many patches lie on top of it.
+# A table is rewritten whole once this many patches lie on top of it, or this many parts were appended.
 MAX_PATCHES = 16
+MAX_APPENDS = 256
 
 
 class SchemaError(ValueError):
@@ -60,16 +61,15 @@ class TableStore:
             return rows
         key = list(table.key)
         patches = union_all(
-            self._scan(table.extended(removed="boolean"), [folder]).withColumn("patch_no", F.lit(number))
+            self._scan(_as_patch(table), [folder]).withColumn("patch_no", F.lit(number))
             for number, folder in enumerate(folders["patches"])
         )
-        newest = patches.groupBy(*key).agg(
-            F.max_by(
-                F.when(~F.col("removed"), F.struct(*table.columns)), F.struct("patch_no", ~F.col("removed"))
-            ).alias("row")
-        )
-        untouched = rows.join(patches.select(*key), key, "left_anti").select(*table.columns)
-        return untouched.unionByName(newest.where("row IS NOT NULL").select("row.*"))
+        newest = patches
+        if len(folders["patches"]) > 1:
+            last_word = F.max_by(F.struct(*table.columns, "removed"), F.struct("patch_no", ~F.col("removed")))
+            newest = patches.groupBy(*key).agg(last_word.alias("row")).select("row.*")
+        untouched = rows.join(patches.select(*key), key, "left_anti")
+        return union_all([untouched, newest.where("NOT removed")]).select(*table.columns)
 
     def require(self, table: Table) -> DataFrame:
         """``read``, but a missing table or column is an error and not a source of nulls."""
@@ -86,6 +86,10 @@ class TableStore:
         parts = [folder for table in tables for kind in self._folders(table).values() for folder in kind]
         return [files.signature(self.spark, folder) for folder in parts]
 
+    def folders_in_use(self) -> set[str]:
+        """The written folders that this version reads. Any others only serve earlier versions."""
+        return {folder for table in self._tables.values() for kind in table.values() for folder in kind}
+
     def adopt(self, other: TableStore, tables: Iterable[Table]) -> None:
         """Start from another store's tables. Files never change, so they are shared and not copied."""
         for table in tables:
@@ -100,6 +104,8 @@ class TableStore:
         with self._appending:
             folders = self._folders(table)
             self._tables[table.name] = folders | {"data": [*folders["data"], folder]}
+            if len(folders["data"]) >= MAX_APPENDS:
+                self.compact(table)
 
     def patch(self, table: Table, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Drop the rows with ``removed_keys``, then upsert ``rows`` by key, writing only the change."""
@@ -108,7 +114,7 @@ class TableStore:
             gone = removed_keys.select(*table.key, F.lit(True).alias("removed"))
             change = change.unionByName(gone, allowMissingColumns=True)
         folders = self._folders(table)
-        patches = [*folders["patches"], self._write(table.extended(removed="boolean"), change)]
+        patches = [*folders["patches"], self._write(_as_patch(table), change)]
         self._tables[table.name] = folders | {"patches": patches}
         if len(patches) >= MAX_PATCHES:
             self.compact(table)
@@ -154,6 +160,10 @@ class TableStore:
         return bisect_left(range(1, ceiling), True, lo=ceiling // 2, key=is_free)
 
 
+def _as_patch(table: Table) -> Table:
+    return table.extended(removed="boolean")
+
+
 def clone(spark: SparkSession, origin: str, folder: str, tables: Iterable[Table]) -> TableStore:
     """The store in ``folder``. If it is new, it starts as a copy of the given tables of ``origin``."""
     store = TableStore(spark, folder)

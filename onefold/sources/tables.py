@@ -33,9 +33,7 @@ def read_target(spark: SparkSession, folder: str) -> Bundle:
     return {entity: read_table(spark, folder, entity.target) for entity in ENTITIES}
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_trigger: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: Table, files_per_trigger: int | None = None) -> DataFrame:
     """The table's Parquet files, present and future, as a stream."""
     reader = spark.readStream.schema(table.schema)
     if files_per_trigger:

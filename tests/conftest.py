@@ -8,7 +8,10 @@ from pyspark.sql import SparkSession
 
 from onefold.session import build_session
 from tests.odd_data import write_odd_tables
-from tests.support import settings
+from tests.support import settings, slow
+
+# No broadcasts and no coalescing, so that small inputs take the paths of large ones.
+CLUSTER_LIKE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +45,7 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+@pytest.fixture(scope="session", params=[slow("data_dir"), "odd_dir"])
 def any_dir(request: pytest.FixtureRequest) -> str:
     """Runs a test on the realistic tables and on the edge cases."""
     return request.getfixturevalue(request.param)
@@ -55,9 +58,5 @@ def large_data_dir() -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """No broadcasts and no coalescing, so that small inputs take the paths of large ones."""
-    with settings(
-        spark,
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
-    ):
+    with settings(spark, CLUSTER_LIKE):
         yield

@@ -13,6 +13,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +35,11 @@ INPUT_TABLES = [
 LONG_AGO = datetime(2023, 1, 1)
 
 
+def slow(*values: Any) -> Any:
+    """A test case that runs only on request, because a quicker one covers the same code."""
+    return pytest.param(*values, marks=pytest.mark.slow)
+
+
 def filled_in(table: Table, records: Iterable[Record]) -> list[Record]:
     """The records with all the table's columns. Amounts may be given as text or integers."""
     rows = []

@@ -1,8 +1,8 @@
 """Grouping, merging and fuzzy matching on cases built by hand. All people are made up for the tests."""
 
 import random
-from itertools import combinations
 
+import numpy as np
 import pytest
 
 from onefold.model import CUSTOMERS, LINES
@@ -75,22 +75,25 @@ def test_near_names_are_all_found(spark, tmp_path, monkeypatch, comparisons_per_
     assert_same(duplicates.missed_duplicate_pairs(spark, folder), expected)
 
 
+def jaccard_of_all_pairs(texts, at_least):
+    sets = [{text[at : at + 3] for at in range(len(text) - 2)} for text in texts.values()]
+    column_of = {trigram: column for column, trigram in enumerate(set().union(*sets))}
+    holds = np.zeros((len(sets), len(column_of)), np.float32)
+    for row, trigrams in enumerate(sets):
+        holds[row, [column_of[trigram] for trigram in trigrams]] = 1
+    shared = (holds @ holds.T).astype(float)
+    similarity = shared / (shared.diagonal()[:, None] + shared.diagonal() - shared)
+    ids = list(texts)
+    return {(ids[a], ids[b]): similarity[a, b] for a, b in np.argwhere(similarity >= at_least) if a < b}
+
+
 def test_similar_pairs_are_true_and_nearly_complete(spark, any_dir):
     parts = {
         row["customer_id"]: (row["first_name"], row["last_name"], row["address"])
         for row in defined_result(any_dir, "clean_customer_names")
     }
     texts = {customer: " ".join(three).lower() for customer, three in sorted(parts.items()) if all(three)}
-    bit_of = {}
-    sets = {
-        customer: sum({1 << bit_of.setdefault(text[at : at + 3], len(bit_of)) for at in range(len(text) - 2)})
-        for customer, text in texts.items()
-    }
-    true = {
-        (a, b): similarity
-        for (a, one), (b, other) in combinations(sets.items(), 2)
-        if (similarity := (one & other).bit_count() / (one | other).bit_count()) >= 0.8
-    }
+    true = jaccard_of_all_pairs(texts, at_least=0.8)
 
     rows = duplicates.similar_customer_pairs(spark, any_dir).collect()
 

@@ -19,13 +19,15 @@ def notes(spark, texts):
     return frame(spark, NOTES, [{"id": note_id, "text": text} for note_id, text in texts.items()])
 
 
-def test_changes_appear_only_on_commit_and_old_versions_stay_readable(spark, tmp_path):
+def test_changes_appear_only_on_commit_and_old_versions_stay_readable(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_APPENDS", 3)
     writer = TableStore(spark, str(tmp_path))
     for version in range(1, 6):
         writer.append(NOTES, notes(spark, {version: "x"}))
         assert TableStore(spark, str(tmp_path)).read(NOTES).count() == version - 1
         writer.commit()
     assert TableStore(spark, str(tmp_path), version=2).read(NOTES).count() == 2
+    assert len(writer.folders_in_use()) == 2
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
