@@ -126,7 +126,7 @@ def check_file(rows: dict[Entity, list[Record]] | None) -> Record:
 
 
 def apply_files(source: Tables, files: list[Record], min_customers: int = 1000) -> list[Record]:
-    """Change ``source`` file by file; return each file's outcome, counters and the source's size after it."""
+    """Change ``source`` file by file; return each file's outcome and counters, and the size after a full one."""
     report = []
     for file in sorted(files, key=lambda file: file["batch_id"]):
         rows = parse_file(file["payload"])
@@ -153,8 +153,10 @@ def apply_files(source: Tables, files: list[Record], min_customers: int = 1000)
                 entry["updated" if old else "inserted"] += 1
                 trace = {"last_batch_id": file["batch_id"], "versions": old.get("versions", 0) + 1}
                 source[entity][row[entity.id]] = row | trace
-        entry |= {f"{entity.plural}_after": len(source[entity]) for entity in ENTITIES}
-        report.append(entry | {"total_after": sum(row["total"] for row in source[INVOICES].values())})
+        if file["is_full"]:
+            entry |= {f"{entity.plural}_after": len(source[entity]) for entity in ENTITIES}
+            entry["total_after"] = sum(row["total"] for row in source[INVOICES].values())
+        report.append(entry)
     return report
 
 

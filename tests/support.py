@@ -88,7 +88,7 @@ def by(column: str, rows: DataFrame) -> dict[Any, Record]:
 
 def defined_result(data_dir: str, name: str) -> list[Record]:
     """What the SQL definition of a query gives on the folder's tables."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
         for table in INPUT_TABLES:
             database.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
         return database.sql(definition(name)).to_arrow_table().to_pylist()
