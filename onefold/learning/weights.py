@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from onefold.learning.labels import with_both_records
+from onefold.operators.frames import aggregate_rows
 
 FIELDS = ("doc_no", "first_name", "last_name", "email", "phone", "address", "city", "birth_date")
 
@@ -17,14 +18,15 @@ def match_weights(labelled: DataFrame, customers: DataFrame) -> DataFrame:
 
     def tally(field: str) -> str:
         agree = f"lower(string(a.{field})) = lower(string(b.{field}))"
-        return f"""struct(
+        return f"""
             '{field}' AS field,
             count({agree}) FILTER (WHERE label) AS same_pairs,
             count({agree}) FILTER (WHERE NOT label) AS other_pairs,
             count_if({agree} AND label) AS same_agreeing,
-            count_if({agree} AND NOT label) AS other_agreeing)"""
+            count_if({agree} AND NOT label) AS other_agreeing
+        """
 
-    tallies = with_both_records(labelled, customers).selectExpr(f"inline(array({', '.join(map(tally, FIELDS))}))")
+    tallies = aggregate_rows(with_both_records(labelled, customers), map(tally, FIELDS))
     rates = tallies.selectExpr(
         "field",
         "same_pairs",

@@ -172,7 +172,9 @@ LINES = Entity(
 
 # Parents come before their children.
 ENTITIES = (CUSTOMERS, PRODUCTS, INVOICES, LINES)
-RELATIONS = tuple((child, parent) for child in ENTITIES for parent in child.parents)
+# The foreign keys, as child and parent by a name such as "line_product".
+RELATIONS = {f"{child.name}_{parent.name}": (child, parent) for child in ENTITIES for parent in child.parents}
+PARENTS = tuple(parent for _, parent in RELATIONS.values())
 
 BATCH_FILES = Table(
     "batch_files",
@@ -230,7 +232,7 @@ LOAD_AUDIT = Table(
     _RUN
     | {"table_name": TEXT}
     | dict.fromkeys(("rows_read", "inserted", "updated", "failed"), COUNT)
-    | {"seconds": "double"},
+    | {"seconds": "decimal(12,3)"},
 )
 RECONCILIATIONS = Table(
     "reconciliations",

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.functions.money import TOLERANCE, total_of
-from onefold.model import CUSTOMERS, ENTITIES, INVOICES, LINES, MONEY_SUM, RELATIONS, Entity
-from onefold.operators.frames import side_by_side, union_all
+from onefold.model import ENTITIES, INVOICES, MONEY_SUM, RELATIONS
+from onefold.operators.frames import aggregate_rows, union_all
+from onefold.session import together
 from onefold.sources.tables import Bundle, small_table
 
 # A source or a full delivery with fewer customers is taken to be incomplete.
@@ -33,6 +34,10 @@ class Check:
         """Counts must be the same and amounts within one cent."""
         return cls(name, Decimal(expected), Decimal(actual), abs(expected - actual) <= TOLERANCE)
 
+    @classmethod
+    def at_least(cls, name: str, expected: int, actual: int) -> Check:
+        return cls(name, Decimal(expected), Decimal(actual), actual >= expected)
+
 
 @dataclass(frozen=True)
 class Verdict:
@@ -57,65 +62,70 @@ class Verdict:
         return small_table(spark, map(asdict, self.checks), schema)
 
 
-def link_health(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """One row: ``child_rows``, the ``orphans`` among them, and the ``unused_parents``.
+def link_health(tables: Bundle, by_surrogate_key: bool = False) -> DataFrame:
+    """Per foreign key: the ``child_rows``, the ``orphans`` among them, and the ``unused_parents``.
 
     Both sides are counted per value before the shuffle, so a parent with many children costs no more.
     """
-    tagged = [children.selectExpr(column, "true AS is_child"), parents.selectExpr(column, "false AS is_child")]
-    per_value = (
-        union_all(tagged)
-        .groupBy(column)
-        .agg(F.expr("count_if(is_child) AS children"), F.expr("count_if(NOT is_child) AS parents"))
+    sides = [
+        tables[entity].selectExpr(
+            f"{number} AS link", f"{parent.key if by_surrogate_key else parent.id} AS id", f"{entity is child} AS child"
+        )
+        for number, (child, parent) in enumerate(RELATIONS.values())
+        for entity in (child, parent)
+    ]
+    counts = [F.expr("count_if(child) AS children"), F.expr("count_if(NOT child) AS parents")]
+    tallies = (
+        f"""
+        '{relation}' AS relation,
+        coalesce(sum(children) FILTER (WHERE link = {number}), 0) AS child_rows,
+        coalesce(sum(children) FILTER (WHERE link = {number} AND parents = 0), 0) AS orphans,
+        coalesce(sum(parents) FILTER (WHERE link = {number} AND children = 0), 0) AS unused_parents
+        """
+        for number, relation in enumerate(RELATIONS)
     )
-    return per_value.selectExpr(
-        "sum(children) AS child_rows",
-        "sum(children) FILTER (WHERE parents = 0) AS orphans",
-        "sum(parents) FILTER (WHERE children = 0) AS unused_parents",
-    ).fillna(0)
-
-
-def _control_totals(tables: Bundle, prefix: str) -> list[DataFrame]:
-    def figures(entity: Entity) -> list:
-        money = [total_of("total").alias(f"{prefix}_total")] if entity is INVOICES else []
-        return [F.count("*").alias(f"{prefix}_{entity.plural}"), *money]
-
-    return [rows.agg(*figures(entity)) for entity, rows in tables.items()]
+    return aggregate_rows(union_all(sides).groupBy("link", "id").agg(*counts), tallies)
 
 
-def _measure(before: Bundle, after: Bundle, counted: tuple[Entity, ...], by_surrogate_key: bool) -> dict:
-    """Row counts and invoiced total on both sides, and the orphans afterwards, in a single job."""
-    orphans = [
-        link_health(after[child], after[parent], parent.key if by_surrogate_key else parent.id).selectExpr(
-            f"orphans AS {child.plural}_without_{parent.name}"
-        )
-        for child, parent in RELATIONS
-    ]
-    totals = _control_totals({entity: before[entity] for entity in counted}, "before")
-    totals += _control_totals({entity: after[entity] for entity in counted}, "after")
-    return side_by_side(totals + orphans).first().asDict()
+def control_totals(tables: Bundle) -> DataFrame:
+    """One row with the size of each table, under its entity's plural, and the invoiced ``total``."""
+    tagged = union_all(
+        rows.selectExpr(f"true AS {entity.plural}", *(["total"] if entity is INVOICES else []))
+        for entity, rows in tables.items()
+    )
+    sizes = [F.count(entity.plural).alias(entity.plural) for entity in tables]
+    return tagged.agg(*sizes, total_of("total").alias("total"))
 
 
 def preload_gate(source: Bundle, transformed: Bundle, min_customers: int = MIN_CUSTOMERS) -> Verdict:
     """Check that the source is complete and that the transform lost no invoice, line, money or link."""
-    seen = _measure(source, transformed, (CUSTOMERS, INVOICES, LINES), by_surrogate_key=False)
-    customers = seen["before_customers"]
-    enough = Check("min_customers", Decimal(min_customers), Decimal(customers), customers >= min_customers)
-    kept = [
-        Check.equal(f"{figure}_kept", seen[f"before_{figure}"], seen[f"after_{figure}"])
-        for figure in ("invoices", "lines", "total")
+    before, after, orphans = _measure(source, transformed, by_surrogate_key=False)
+    enough = Check.at_least("min_customers", min_customers, before.customers)
+    kept = [Check.equal(f"{figure}_kept", before[figure], after[figure]) for figure in ("invoices", "lines", "total")]
+    linked = [
+        Check.equal(f"{child.plural}_without_{parent.name}", 0, orphans[relation])
+        for relation, (child, parent) in RELATIONS.items()
     ]
-    orphans = [f"{child.plural}_without_{parent.name}" for child, parent in RELATIONS]
-    return Verdict((enough, *kept, *(Check.equal(name, 0, seen[name]) for name in orphans)))
+    return Verdict((enough, *kept, *linked))
 
 
 def reconcile(transformed: Bundle, target: Bundle) -> Verdict:
     """Check that the target holds as many rows and as much money as the transform, and no orphans."""
-    seen = _measure(transformed, target, ENTITIES, by_surrogate_key=True)
+    before, after, orphans = _measure(transformed, target, by_surrogate_key=True)
     figures = {f"cantidad_{entity.label}": entity.plural for entity in ENTITIES} | {"total_facturado": "total"}
-    kept = [Check.equal(name, seen[f"before_{of}"], seen[f"after_{of}"]) for name, of in figures.items()]
+    kept = [Check.equal(name, before[figure], after[figure]) for name, figure in figures.items()]
     linked = [
-        Check.equal(f"{child.label}_sin_{parent.noun}", 0, seen[f"{child.plural}_without_{parent.name}"])
-        for child, parent in RELATIONS
+        Check.equal(f"{child.label}_sin_{parent.noun}", 0, orphans[relation])
+        for relation, (child, parent) in RELATIONS.items()
     ]
     return Verdict((*kept, *linked))
+
+
+def _measure(before: Bundle, after: Bundle, by_surrogate_key: bool) -> list:
+    """The control totals of both sides, and the orphans per relation afterwards."""
+    return together(
+        after[INVOICES].sparkSession,
+        lambda: control_totals(before).first(),
+        lambda: control_totals(after).first(),
+        lambda: dict(link_health(after, by_surrogate_key).select("relation", "orphans").collect()),
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from onefold.functions.dates import parse_date, says_no_date
 from onefold.functions.logic import first_that_holds
 from onefold.functions.text import activity_status, invoice_status, person_name, tidy
 from onefold.model import CUSTOMERS, INVOICES, LINES, MONEY, PRODUCTS, Entity
-from onefold.operators.frames import union_all
+from onefold.operators.frames import aggregate_rows, union_all
 
 # For each cleaned field, the raw field it comes from and the rule between them.
 # Fields that are not listed pass unchanged.
@@ -45,7 +44,6 @@ RULES = {
 }
 
 
-@cache
 def cleaned_field(entity: Entity, field: str) -> Column:
     """The expression that computes a cleaned field from a raw row."""
     if field not in RULES[entity]:
@@ -84,13 +82,14 @@ def cleansing_impact(entity: Entity, raw: DataFrame) -> DataFrame:
         *(F.col(raw_field).alias(f"raw_{field}") for field, (raw_field, _) in rules.items()),
         *(cleaned_field(entity, field) for field in rules),
     )
-    tallies = [
-        F.expr(f"""struct(
-            '{field}' AS field,
-            count_if(raw_{field} IS NULL) AS was_null,
-            count_if(raw_{field} IS NOT NULL AND {field} IS NULL) AS discarded,
-            count_if(raw_{field} = string({field})) AS unchanged,
-            count_if(raw_{field} != string({field})) AS rewritten)""")
+    tallies = (
+        f"""
+        '{field}' AS field,
+        count_if(raw_{field} IS NULL) AS was_null,
+        count_if(raw_{field} IS NOT NULL AND {field} IS NULL) AS discarded,
+        count_if(raw_{field} = string({field})) AS unchanged,
+        count_if(raw_{field} != string({field})) AS rewritten
+        """
         for field in rules
-    ]
-    return both.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    )
+    return aggregate_rows(both, tallies)

@@ -29,6 +29,11 @@ def melt(rows: DataFrame, keep: list[str], values: Mapping[str, Column], name: s
     return wide.selectExpr(*keep, f"stack({len(values)}, {entries}) AS ({name}, {value})").where(f"{value} IS NOT NULL")
 
 
+def aggregate_rows(rows: DataFrame, select_lists: Iterable[str]) -> DataFrame:
+    """One result row for each list of aggregates. Unlike with a ``groupBy``, none is lost on empty input."""
+    return rows.selectExpr(f"inline(array({', '.join(f'struct({columns})' for columns in select_lists)}))")
+
+
 def side_by_side(figures: Iterable[DataFrame]) -> DataFrame:
     """Combine single-row aggregates into one row, without a join."""
     stacked = union_all(figures)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from decimal import Decimal
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -55,7 +54,6 @@ def _worded(template: str, *values: Column) -> Column:
     return F.format_string(template, *(value.cast("string") for value in values))
 
 
-@cache
 def contact_rules() -> dict[str, Rule]:
     """The rules for a raw customer's e-mail, phone and document."""
     email, phone, doc = F.col("email"), F.col("phone"), F.col("doc_no")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from onefold.model import CUSTOMERS, INVOICES, LOAD_LOG
 from onefold.operators import screening
+from onefold.operators.checks import link_health
 from onefold.operators.frames import side_by_side
 from onefold.plans.extract import source_tables
 from onefold.reports import source as reports
@@ -29,7 +30,7 @@ def health_report(source: TableStore, folder: str, chosen_customers: DataFrame |
 
     sections = {
         "source_summary": lambda: reports.summary(tables, load_log),
-        "referential_integrity": lambda: reports.referential_integrity(tables),
+        "referential_integrity": lambda: link_health(tables),
         "duplicate_review_report": suspected_duplicates,
         "inconsistent_customers": lambda: reports.inconsistent_customers(customers).orderBy("customer_id"),
         "customer_drilldown": lambda: reports.drilldown(tables[INVOICES], customers, chosen),

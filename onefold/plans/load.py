@@ -134,7 +134,7 @@ class Load:
     def finish(self, expected: Bundle | None = None) -> Load:
         """Close the run with its audit rows and, if ``expected`` is given, the reconciliation against that."""
         audit = [{"table_name": label, **counts} for label, counts in self.progress.counts.items()]
-        entries = {LOAD_AUDIT: small_table(self.spark, audit, LOAD_AUDIT.schema)}
+        entries = {LOAD_AUDIT: small_table(self.spark, audit, LOAD_AUDIT.extended(seconds="double").schema)}
         if expected is not None:
             verdict = reconcile(expected, target_tables(self.target))
             entries[RECONCILIATIONS] = verdict.table(self.spark)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onefold.model import BATCH_FILES, CUSTOMERS, ENTITIES, INVOICES, LINES, PRODUCTS, RELATIONS, Entity
+from onefold.model import BATCH_FILES, CUSTOMERS, ENTITIES, INVOICES, LINES, PARENTS, PRODUCTS, Entity
 from onefold.operators.admission import DEFECT_COUNTS, READ_COUNTS, Delivery
 from onefold.plans.source_load import FILE_LOG, load_files, read_traced, traced
 from onefold.queries.inputs import raw, source_copy
@@ -53,7 +53,7 @@ def batch_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_unresolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parents that a file names but neither it nor the source holds, and which file could supply them."""
-    parents = {parent: raw(spark, data_dir, parent) for _, parent in RELATIONS}
+    parents = {parent: raw(spark, data_dir, parent) for parent in PARENTS}
     return Delivery.parse(read_table(spark, data_dir, BATCH_FILES)).unresolved_references(parents)
 
 

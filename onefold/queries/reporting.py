@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.model import CUSTOMERS, INVOICES, LOAD_LOG
+from onefold.operators.checks import link_health
 from onefold.operators.matching import CONTACT_FIELDS
 from onefold.plans.health import health_report
 from onefold.queries.inputs import cleaned, raw, resolved
@@ -26,7 +27,7 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphans and unused parents for the source's three foreign keys."""
-    return source.referential_integrity(read_source(spark, data_dir))
+    return link_health(read_source(spark, data_dir))
 
 
 def invoices_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from onefold.functions.dates import parse_date
 from onefold.functions.logic import any_of, first_that_holds
 from onefold.functions.money import disagree, or_zero, total_of
 from onefold.functions.text import full_name
-from onefold.model import INVOICES, LOAD_FAILED, LOAD_SUCCEEDED, RELATIONS
-from onefold.operators.checks import link_health
+from onefold.model import INVOICES, LOAD_FAILED, LOAD_SUCCEEDED
 from onefold.operators.frames import named, side_by_side, union_all
 from onefold.operators.joins import lookup
 from onefold.operators.numbering import numbered
@@ -30,16 +29,6 @@ def summary(source: Bundle, load_log: DataFrame) -> DataFrame:
     return side_by_side([*counts, sums, failures])
 
 
-def referential_integrity(source: Bundle) -> DataFrame:
-    """Per foreign key: the child rows, those without a parent, and the parents without a child."""
-    return union_all(
-        link_health(source[child], source[parent], parent.id).selectExpr(
-            f"'{child.name}_{parent.name}' AS relation", "*"
-        )
-        for child, parent in RELATIONS
-    )
-
-
 def invoices_with_customer(invoices: DataFrame, customers: DataFrame) -> DataFrame:
     """Each invoice of a known customer, with that customer's identity and contacts as typed."""
     people = customers.withColumn("customer_name", full_name(F.col("first_name"), F.col("last_name")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +114,6 @@ def elements(entity: Entity, parsed_files: DataFrame) -> DataFrame:
     return values.select("batch_id", "is_full", "element_no", *_typed_columns(entity))
 
 
-@cache
 def _typed_columns(entity: Entity) -> list[Column]:
     kinds = entity.source.types
     given = {column: F.col(f"value.{key}") for column, key in JSON_KEYS[entity].items()}

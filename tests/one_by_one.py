@@ -138,7 +138,7 @@ def apply_files(source: Tables, files: list[Record], min_customers: int = 1000)
             "too_few_customers": file["is_full"] and checks["customers_read"] < min_customers,
             "no_products": not checks["products_read"],
         }
-        for child, parent in RELATIONS if rows else ():
+        for child, parent in RELATIONS.values() if rows else ():
             outside = {row[parent.id] for row in rows[child]} - {row[parent.id] for row in rows[parent]}
             known = {} if file["is_full"] else source[parent]
             faults[f"{child.name}_without_{parent.name}"] = any(wanted not in known for wanted in outside)

@@ -94,8 +94,8 @@ def test_unresolved_references(spark, any_dir):
     source, suppliers, missing = one_by_one.tables_in(any_dir, "src"), {}, Counter()
     for file in sorted(read_file(any_dir, "batch_files"), key=lambda file: file["batch_id"]):
         rows = one_by_one.parse_file(file["payload"])
-        for child, parent in RELATIONS if rows else ():
-            relation, own = f"{child.name}_{parent.name}", {None, *(row[parent.id] for row in rows[parent])}
+        for relation, (child, parent) in RELATIONS.items() if rows else ():
+            own = {None, *(row[parent.id] for row in rows[parent])}
             for parent_id in () if file["is_full"] else own:
                 suppliers.setdefault((relation, parent_id), file["batch_id"])
             for wanted in (row[parent.id] for row in rows[child]):

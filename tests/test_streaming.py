@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from onefold.model import BATCH_FILES, CUSTOMER_FEED, CUSTOMERS, ENTITIES
 from onefold.plans.increment import migrate_changes
 from onefold.plans.migration import changed_rows, migrate
-from onefold.plans.source_load import FILE_LOG
+from onefold.plans.source_load import FILE_LOG, load_files
 from onefold.queries import AS_OF, masters, quality, streams
 from onefold.sources import store
 from onefold.sources.store import TableStore
@@ -18,7 +18,7 @@ from onefold.sources.tables import stream_table
 from onefold.streaming import customer_feed
 from tests import one_by_one
 from tests.odd_data import SHOP, payload
-from tests.support import assert_same, by, defined_result, read_file, write_file, write_folder
+from tests.support import assert_same, by, defined_result, frame, read_file, write_file, write_folder
 
 
 def folder_after_feed(data_dir, folder):
@@ -154,28 +154,45 @@ def test_files_in_several_deliveries(spark, any_dir, tmp_path):
 
 
 def test_later_files_migrate_only_what_they_affect(spark, tmp_path):
-    inbox, state = inbox_like(write_folder(tmp_path / "shop", **SHOP), tmp_path / "inbox"), tmp_path / "state"
+    inbox = inbox_like(write_folder(tmp_path / "shop", **SHOP), tmp_path / "inbox")
+    source, target = str(tmp_path / "state" / "source"), str(tmp_path / "state" / "target")
+
+    def deliver(batch_id, **rows):
+        """Stream one more file; return the rows read and refused per entity."""
+        file = {"batch_id": batch_id, "is_full": False, "payload": payload(**rows)}
+        write_file(inbox / "batch_files.parquet" / f"{batch_id}.parquet", BATCH_FILES, [file])
+        figures = by("table_name", streams.stream_migration(spark, str(inbox), str(tmp_path / "state")))
+        return [(figures[entity.label]["rows_read"], figures[entity.label]["failed"]) for entity in ENTITIES]
+
+    # Products without a code are refused, and take their lines with them.
     line = SHOP["src_lines"][0] | {"line_id": 7, "product_id": 9}
-    better_product = {"product_id": 3, "product_code": " a-1", "product_name": "Escoba", "price": 5}
-    deliveries = [
-        # A product without a code is refused, and takes its line with it.
-        payload(products=[{"product_id": 9}], lines=[line]),
-        # The product is repaired, another gets a new survivor, and customer 3 leaves its group.
-        payload(products=[{"product_id": 9, "product_code": "B"}, better_product], customers=[{"customer_id": 3}]),
-    ]
-    runs = []
-    for number, text in enumerate(deliveries):
-        file = {"batch_id": number, "is_full": False, "payload": text}
-        write_file(inbox / "batch_files.parquet" / f"{number}.parquet", BATCH_FILES, [file])
-        figures = by("table_name", streams.stream_migration(spark, str(inbox), str(state)))
-        runs.append([(figures[entity.label]["rows_read"], figures[entity.label]["failed"]) for entity in ENTITIES])
-    assert runs == [[(2, 0), (2, 1), (3, 0), (4, 1)], [(2, 0), (2, 0), (1, 0), (4, 0)]]
-
-    streamed = TableStore(spark, str(state / "target"))
-    assert migrate_changes(TableStore(spark, str(state / "source")), streamed, AS_OF) is None
-    full = migrate(spark, str(state / "source"), str(state / "target"), as_of=AS_OF, min_customers=1)
+    assert deliver(1, products=[{"product_id": 8}, {"product_id": 9}], lines=[line]) == [(2, 0), (3, 2), (3, 0), (4, 1)]
+
+    # One of them is repaired, another product gets a new survivor, and customer 3 leaves its group.
+    better = {"product_id": 3, "product_code": " a-1", "product_name": "Escoba", "price": 5}
+    figures = deliver(2, products=[{"product_id": 9, "product_code": "B"}, better], customers=[{"customer_id": 3}])
+    assert figures == [(2, 0), (2, 0), (1, 0), (4, 0)]
+
+    # Neither the stream nor a full migration finds anything left to change.
+    streamed = TableStore(spark, target)
+    assert migrate_changes(TableStore(spark, source), streamed, AS_OF) is None
+    full = migrate(spark, source, target, as_of=AS_OF, min_customers=1)
     assert {row.rows_changed for row in changed_rows(streamed, full.load.target).collect()} == {0}
 
+    # The stream goes on from there, and knows which product is still refused.
+    lines = [line | {"line_id": 10}, line | {"line_id": 11, "product_id": 8}]
+    assert deliver(3, products=[better], lines=lines) == [(0, 0), (1, 0), (0, 0), (2, 1)]
+
+
+def test_a_reloaded_source_is_migrated_from_scratch(spark, tmp_path):
+    source = TableStore(spark, write_folder(tmp_path / "source", **SHOP))
+    target = TableStore(spark, str(tmp_path / "target"))
+    migrate_changes(source, target, AS_OF)
+    text = payload(customers=SHOP["src_customers"][:1], products=SHOP["src_products"])
+    load_files(source, frame(spark, BATCH_FILES, [{"batch_id": 1, "payload": text}]), reset=True, min_customers=1)
+    migrate_changes(source, target, AS_OF)
+    assert target.read(customer_feed.MEMBERS).select("customer_id", "survivor_id").collect() == [(1, 1)]
+
 
 def test_survivor_changes(spark, any_dir, tmp_path):
     old, new = survivors_in(any_dir), survivors_in(folder_after_feed(any_dir, tmp_path))
