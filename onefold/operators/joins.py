@@ -17,6 +17,8 @@ HOT_LOAD = 0.5
 MAX_HOT_KEYS = 1000
 # Pieces land in partitions at random, so they have to be much smaller than one to even out.
 SALTS_PER_PARTITION = 256
+# One task emits all copies of a hot key's table row, so there is a limit to them.
+MAX_SALTS = 16_384
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 500
 # Row combinations that one task of a many-to-many join should look at.
@@ -102,7 +104,8 @@ def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> dict[int, int]:
     top = f"approx_top_k(xxhash64({', '.join(on)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
     total, frequent = rows.selectExpr("count(*)", top).first()
     loads = {key: count / total * partitions for key, count in frequent}
-    return {key: math.ceil(load * SALTS_PER_PARTITION) for key, load in loads.items() if load >= HOT_LOAD}
+    hot = {key: load for key, load in loads.items() if load >= HOT_LOAD}
+    return {key: min(math.ceil(load * SALTS_PER_PARTITION), MAX_SALTS) for key, load in hot.items()}
 
 
 def _each_below(count: Column) -> Column:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from datetime import UTC, datetime
 from typing import Any, TypeVar
@@ -25,9 +26,25 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "onefold", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs; master and sizing come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+def build_session(name: str = "onefold", config: dict[str, str] | None = None) -> SparkSession:
+    """A session tuned for these jobs; master and sizing come from ``spark-submit`` or ``config``."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS | (config or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Hold SQL settings for the actions inside the block, and put the session's own back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

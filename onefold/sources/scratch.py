@@ -8,7 +8,7 @@ prune columns, and tells the optimizer its true size.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -58,11 +58,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
+def stage(
+    rows: DataFrame, purpose: str, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows once and return them as read back, by ``spark`` if that is given."""
     spark = spark or rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stage_result(spark: SparkSession, purpose: str, work: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what ``work`` returns, and free the tables that it staged on the way."""
+    folder = new_folder(spark, purpose)
+    with scratch_scope(spark):
+        rows = work()
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

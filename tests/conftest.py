@@ -6,9 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from onefold.session import build_session
+from onefold.session import build_session, settings
 from tests.odd_data import write_odd_tables
-from tests.support import settings, slow
+from tests.support import slow
 
 # No broadcasts and no coalescing, so that small inputs take the paths of large ones.
 CLUSTER_LIKE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
