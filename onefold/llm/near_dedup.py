@@ -39,7 +39,7 @@ from onefold.llm.batches import (
     window_hashes,
     window_starts,
 )
-from onefold.llm.rows import KEY, NO_ID, attach, conclude, keyed, with_fields
+from onefold.llm.rows import KEY, NO_ID, attach, conclude, keyed, per_document, with_fields
 from onefold.operators.components import connected_components
 from onefold.operators.joins import lookup, tiled_join
 from onefold.operators.numbering import numbered
@@ -120,8 +120,8 @@ def _components(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> Dat
     )
     members = stage(lookup(members, hubs.where("size > 1"), ["bucket"], "inner", by="node"), "shared-buckets")
     involved = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "first.*")
-    words = texts.join(involved, KEY).select("node", batch_udf(_word_codes, "binary")("text").alias("words"))
-    words = stage(words.dropDuplicates(["node"]), "words")
+    words = texts.join(per_document(involved), KEY).withColumn("words", batch_udf(_word_codes, "binary")("text"))
+    words = stage(words.select("node", "words").dropDuplicates(["node"]), "words")
 
     spokes = members.where(f"hub != node AND hub_length >= length * {method.threshold - _ROUNDING}D")
     links = stage(_aligned(spokes.selectExpr("hub AS a", "node AS b").distinct(), words, method), "links")

@@ -55,7 +55,12 @@ def attach(
     docs = docs.withColumns({on[name]: value for name, value in _key(id_col, text_col).items()})
     if once:
         docs = docs.dropDuplicates(list(on.values()))
-    return docs.join(findings.withColumnsRenamed(on), list(on.values()), how).drop(*on.values())
+    return docs.join(per_document(findings.withColumnsRenamed(on)), list(on.values()), how).drop(*on.values())
+
+
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts. It grows with the corpus, and hashing it spares sorting them."""
+    return findings.hint("shuffle_hash")
 
 
 def with_fields(docs: DataFrame, findings: Column) -> DataFrame:

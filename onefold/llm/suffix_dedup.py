@@ -37,7 +37,7 @@ from onefold.llm.batches import (
     window_hashes,
     window_starts,
 )
-from onefold.llm.rows import KEY, broadcast_if_few, conclude, keyed, text_or_empty
+from onefold.llm.rows import KEY, broadcast_if_few, conclude, keyed, per_document, text_or_empty
 from onefold.llm.spans import attach_spans, merged_spans
 from onefold.operators.joins import lookup
 from onefold.sources.scratch import stage, stage_counted
@@ -96,8 +96,8 @@ def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
     different = stage(different.select("minimizer", *_DIGEST, "copies", "at.*"), "different-segments")
     wanted = different.groupBy(*KEY).agg(F.collect_list(F.struct(*different.drop(*KEY).columns)).alias("wanted"))
     cut = "struct(s.minimizer, s.high AS doc, s.low AS version, s.copies, substr(text, s.start + 1, s.end - s.start))"
-    segments = texts.drop("copies").join(wanted, KEY).selectExpr(f"inline(transform(wanted, s -> {cut}))")
-    segments = segments.toDF("minimizer", *texts.columns)
+    segments = texts.drop("copies").join(per_document(wanted), KEY)
+    segments = segments.selectExpr(f"inline(transform(wanted, s -> {cut}))").toDF("minimizer", *texts.columns)
 
     crowds = different.groupBy("minimizer").count().where((F.col("count") > CROWD_SEGMENTS) & F.lit(choices > 1))
     crowds, crowd_count = stage_counted(crowds.select("minimizer"), "crowded-minimizers")
