@@ -7,6 +7,7 @@ and ``pages.parquet`` (page_id, url, html). Texts and token lists are reported b
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def definition(name: str) -> str:
+    """DuckDB SQL that states what a query returns, for those that have one. It expects unique ids."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def default_tokenizer(folder: str | None = None) -> bpe.ByteBpe:
     """The byte-level vocabulary in the folder, by default the one that ``TOKENIZER_DIR`` names."""
     return bpe.ByteBpe(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
@@ -102,7 +108,8 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archives = new_folder(spark, "archives")
     archive_pages(read(spark, folder, "pages"), archives)
     digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
-    return restore_pages(spark, archives).selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
+    restored = restore_pages(spark, archives, with_payloads=False)
+    return restored.selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

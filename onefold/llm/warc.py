@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from onefold.llm.batches import batch_udf
 from onefold.llm.rows import FRUGAL, text_or_empty
-from onefold.llm.warc_source import payload_digest, register
+from onefold.llm.warc_source import register
 from onefold.operators.frames import union_all
 from onefold.operators.joins import lookup
 from onefold.session import settings
@@ -45,15 +45,14 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     record_id = _record_id(F.sha2(F.concat_ws("/", "content", "page_id", "url"), 256))
 
     with settings(pages.sparkSession, FRUGAL), scratch_scope(pages.sparkSession):
-        listed = large.withColumn("payload_digest", batch_udf(_digests, "string")("payload")).drop("payload")
-        listed = stage(listed, "page-digests")
+        listed = stage(large.withColumn("sha1", F.sha1("payload")).drop("payload"), "page-digests")
         stored = stage(_largest_of_each_content(listed), "stored-pages")
         originals = stored.select("content", record_id.alias("refers_to"))
         revisits = lookup(listed.exceptAll(stored), originals, ["content"], "inner", by="page_id", keys_like=listed)
         records = union_all(
             [
                 _largest_of_each_content(large).withColumn("record_id", record_id),
-                revisits.withColumn("record_type", F.lit("revisit")),
+                revisits.withColumns({"record_type": F.lit("revisit"), "payload_digest": _labelled_base32("sha1")}),
                 pages.where(~is_large),
             ]
         )
@@ -64,11 +63,12 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
         write_warc(records.withColumns(described).drop("page_id", "content"), folder)
 
 
-def restore_pages(spark: SparkSession, location: str) -> DataFrame:
+def restore_pages(spark: SparkSession, location: str, with_payloads: bool = True) -> DataFrame:
     """``(page_id, url, record_type, refers_to, payload_digest, payload_bytes, payload)`` per response or revisit.
 
     A revisit gets the payload of its response, and ``refers_to`` is that response's page id. These
     are null if the response is not in the archives. Of responses that share a record id, one is taken.
+    Without ``with_payloads`` they are only measured, which decodes each of them once.
     """
 
     def records(kind: str) -> DataFrame:
@@ -76,8 +76,10 @@ def restore_pages(spark: SparkSession, location: str) -> DataFrame:
         return found.withColumn("page_id", F.try_element_at("headers", F.lit(PAGE_ID)).try_cast("bigint"))
 
     own = ["page_id", "url", "record_type", "payload_digest"]
-    content = ["payload_bytes", "payload"]
+    content = ["payload_bytes", "payload"] if with_payloads else ["payload_bytes"]
     responses = records("response").withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+    if not with_payloads:
+        responses = stage(responses.select("record_id", *own, *content), "responses")
     originals = responses.selectExpr("record_id", "page_id AS refers_to", *content).dropDuplicates(["record_id"])
     revisits = stage(records("revisit").selectExpr(*own, "refers_to AS record_id", "record_id AS visit"), "revisits")
     resolved = lookup(revisits, originals, ["record_id"], by="visit").select(*own, "refers_to", *content)
@@ -95,5 +97,8 @@ def _record_id(hex_digest: Column) -> Column:
     return F.regexp_replace(hex_digest, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
-def _digests(payloads: pa.Array) -> pa.Array:
-    return pa.array(map(payload_digest, payloads.to_pylist()), pa.string())
+def _labelled_base32(sha1_hex: str) -> Column:
+    """A SHA-1 as WARC headers write it. Ten hexadecimal digits make eight of base 32."""
+    parts = (F.lpad(F.conv(F.substring(sha1_hex, at, 10), 16, 32), 8, "0") for at in range(1, 40, 10))
+    digits = (string.digits + string.ascii_uppercase)[:32]
+    return F.concat(F.lit("sha1:"), F.translate(F.concat(*parts), digits, string.ascii_uppercase + "234567"))
