@@ -84,7 +84,8 @@ def remove_repeated_bytes(
 def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
     """The spans of ``texts (doc, version, copies, text)`` that repeated strings cover; they may overlap.
 
-    The q-grams are so long that a string has ``choices`` of them to take its minimizer from.
+    The q-grams are so long that a string has ``choices`` of them to take its minimizer from. Segments
+    are texts in their turn, with the halves of their 128-bit digest as ``doc`` and ``version``.
     """
     places = stage(texts.mapInArrow(partial(_list_segments, length, choices), _PLACES), "segments")
     shared = places.groupBy("minimizer").agg(F.expr("sum(copies * hits)").alias("all")).where("all > 1").drop("all")
@@ -114,9 +115,9 @@ def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
 
 
 def _sorted_and_compared(segments: DataFrame, length: int) -> DataFrame:
-    members = F.collect_set(F.struct(*KEY, "copies", F.col("text").cast("string"))).cast(
-        "array<struct<doc: long, version: long, copies: long, text: binary>>"
-    )
+    # A repeated row yields its segments again. Spark's sets drop those only if the bytes pass as strings.
+    members = F.collect_set(F.struct(*KEY, "copies", F.col("text").cast("string")))
+    members = members.cast("array<struct<doc: long, version: long, copies: long, text: binary>>")
     partitions = segments.groupBy("minimizer").agg(members.alias("members"))
     return partitions.mapInArrow(partial(_repeated_runs, length), _RUNS)
 
@@ -144,7 +145,7 @@ def _segments_from(first: int, data: np.ndarray, offsets: np.ndarray, length: in
     piece = data[first : first + SCAN_BYTES + length - 1]
     strings, gram = len(piece) - length + 1, length - choices + 1
     hashes = window_hashes(mixed(_packed(piece, min(gram, 8))), gram, min(gram, 8))[: len(piece) - gram + 1]
-    place_mask = np.uint64((1 << len(hashes).bit_length()) - 1)
+    place_mask = np.uint64((1 << (SCAN_BYTES + length).bit_length()) - 1)
     least, seen = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64), 1
     while seen < choices:
         step = min(seen, choices - seen)
