@@ -29,7 +29,6 @@ from onefold.llm.batches import (
     batch_udf,
     changes,
     consecutive,
-    covered,
     flattened,
     from_bytes,
     offsets_of,
@@ -41,9 +40,9 @@ from onefold.llm.batches import (
 )
 from onefold.llm.rows import KEY, conclude, keyed, text_or_empty, with_fields
 from onefold.llm.spans import attach_spans, merged_spans
-from onefold.sources.scratch import stage, stage_measured
+from onefold.sources.scratch import stage, stage_measured, stage_result
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 # The sketch gets one shard for this much text.
 SHARD_BYTES = 1 << 23
 # A shard consists of pages with DEPTH rows of counters. A window counts in one page, once in each
@@ -71,7 +70,7 @@ def remove_repeated_windows(
     if window < 1:
         raise ValueError("The window must have at least one word.")
 
-    def repeats() -> DataFrame:
+    def suspect_windows() -> DataFrame:
         packed = keyed(docs, id_col, text_col).mapInArrow(partial(_pack, BLOCK_BYTES), "texts binary, size bigint")
         blocks = packed.withColumn("block", F.monotonically_increasing_id())
         blocks, corpus = stage_measured(blocks, "text-blocks", size=F.sum("size"))
@@ -81,10 +80,14 @@ def remove_repeated_windows(
         estimates = sketches.groupBy("shard").applyInArrow(_estimated_repeats, _ESTIMATES)
         suspects = estimates.groupBy("block").agg(F.collect_list(F.struct("shard", "addresses")).alias("suspects"))
         second_pass = blocks.join(stage(suspects, "suspects").hint("merge"), "block")
+        return second_pass.mapInArrow(partial(_suspect_windows, window, shards), _WINDOWS)
 
-        windows = second_pass.mapInArrow(partial(_suspect_windows, window, shards), _WINDOWS)
+    def repeats() -> DataFrame:
+        windows = stage_result(docs.sparkSession, "suspect-windows", suspect_windows)
         place = F.rank().over(Window.partitionBy("high", "low").orderBy(*KEY, "start"))
-        return merged_spans(windows.withColumn("place", place).where("place > 1 OR low IS NULL"))
+        outrun = windows.where("high IS NOT NULL").withColumn("place", place).where("place > 1")
+        later = windows.where("high IS NULL").select(*KEY, "start", "end")
+        return merged_spans(later.union(outrun.select(*KEY, "start", F.col("start") + window)))
 
     docs = attach_spans(docs, conclude(docs.sparkSession, "repeated-windows", repeats), id_col, text_col)
     cut = batch_udf(_cut_words, "n_words bigint, kept_text string")
@@ -151,8 +154,7 @@ def _estimated_repeats(sketches: pa.Table) -> pa.Table:
 def _suspect_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block's first occurrence of every suspect window, with its fingerprint ``(high, low)``.
 
-    Its later occurrences are removed in any case. They come as runs without ``low``, and their
-    ``high`` only spreads them.
+    Its later occurrences are removed in any case, and come as runs without a fingerprint.
     """
     for row, block in _unpacked(batches):
         shard, addresses = row["suspects"].flatten().flatten()
@@ -174,14 +176,15 @@ def _suspect_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]
         later = np.sort(order[np.logical_or.reduce([own[order] != own[earliest] for own in (doc, version, start)])])
         run_from, run_to = (later[ends] for ends in consecutive(starts[later] + owners[later]))
         chosen = np.concatenate([first, run_from])
+        is_run = np.arange(len(chosen)) >= len(first)
         yield pa.record_batch(
             {
                 "doc": doc[chosen],
                 "version": version[chosen],
                 "start": start[chosen],
                 "end": start[np.concatenate([first, run_to])] + window,
-                "high": np.concatenate([high[first], doc[run_from] ^ version[run_from]]),
-                "low": pa.array(low[chosen], mask=np.arange(len(chosen)) >= len(first)),
+                "high": pa.array(high[chosen], mask=is_run),
+                "low": pa.array(low[chosen], mask=is_run),
             }
         ).take(np.argsort(chosen))
 
@@ -193,6 +196,7 @@ def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
     word_at = np.append(words.starts, len(words.data))
     start, end = (word_at[words.bounds[owners] + edge.to_numpy()] for edge in spans.flatten())
     end = np.minimum(end, words.offsets[owners + 1])
-    kept = words.data[~covered(start, end, len(words.data))]
+    stretches = np.diff(np.column_stack([start, end]).ravel(), prepend=0, append=len(words.data))
+    kept = words.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     kept_text = from_bytes(kept, words.offsets - offsets_of(end - start)[offsets]).cast(pa.string())
     return as_structs(n_words=np.diff(words.bounds), kept_text=kept_text)
