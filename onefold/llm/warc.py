@@ -18,10 +18,15 @@ from onefold.sources.scratch import scratch_scope, stage
 PAGE_ID = "page-id"
 
 
-def read_warc(spark: SparkSession, location: str) -> DataFrame:
-    """The records of a WARC file, or of all in a folder. See ``WarcSource`` for the columns."""
+def read_warc(spark: SparkSession, location: str, where: Column | str = "true") -> DataFrame:
+    """The records of a WARC file, or of all in a folder. See ``WarcSource`` for the columns.
+
+    What ``where`` says about header columns is pushed down, so that other payloads are not decoded.
+    """
     register(spark)
-    return spark.read.load(location, format="warc", partitions=spark.sparkContext.defaultParallelism)
+    records = spark.read.load(location, format="warc", partitions=spark.sparkContext.defaultParallelism, pushdown=True)
+    # No later filter is moved past a nondeterministic one, so all uses of the result push down the same.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
@@ -72,7 +77,7 @@ def restore_pages(spark: SparkSession, location: str, with_payloads: bool = True
     """
 
     def records(kind: str) -> DataFrame:
-        found = read_warc(spark, location).where(F.col("record_type") == kind)
+        found = read_warc(spark, location, where=F.col("record_type") == kind)
         return found.withColumn("page_id", F.try_element_at("headers", F.lit(PAGE_ID)).try_cast("bigint"))
 
     own = ["page_id", "url", "record_type", "payload_digest"]

@@ -70,7 +70,7 @@ Record = dict[str, Any]
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format known to the session, and switch on the pushdown without which Spark refuses it."""
+    """Make the format known to the session, and allow filters to be pushed into it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
@@ -87,6 +87,9 @@ class WarcSource(source.DataSource):
     block at all. A damaged file fails the job and is named. The option ``partitions`` asks for
     at least that many, if there are enough files.
 
+    The option ``pushdown`` is off by default, because Spark 4.1 keeps the filters that it pushed
+    last for every use of a loaded DataFrame. ``read_warc`` turns it on in a way that is safe.
+
     Writing takes any of the columns and fills in type, id, date and digest where they are null.
     It adds files to a folder and never overwrites. The option ``compression`` is gzip or none.
     """
@@ -99,7 +102,8 @@ class WarcSource(source.DataSource):
         return from_arrow_schema(COLUMNS)
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"], schema.names, int(self.options.get("partitions", 1)))
+        kind = FilteringWarcReader if self.options.get("pushdown") == "true" else WarcReader
+        return kind(self.options["path"], schema.names, int(self.options.get("partitions", 1)))
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -119,10 +123,6 @@ class WarcReader(source.DataSourceReader):
         self.location, self.columns, self.min_partitions = _absolute(location), columns, min_partitions
         self.pushed: list[source.Filter] = []
 
-    def pushFilters(self, filters: list[source.Filter]) -> list[source.Filter]:
-        self.pushed = [condition for condition in filters if _is_on_header(condition)]
-        return [condition for condition in filters if not _is_on_header(condition)]
-
     def partitions(self) -> list[Files]:
         system, path = fs.FileSystem.from_uri(self.location)
         found = [system.get_file_info(path)]
@@ -160,6 +160,12 @@ class WarcReader(source.DataSourceReader):
                 raise ValueError(f"{path} is damaged: {error}") from error
 
 
+class FilteringWarcReader(WarcReader):
+    def pushFilters(self, filters: list[source.Filter]) -> list[source.Filter]:
+        self.pushed = [condition for condition in filters if _is_on_header(condition)]
+        return [condition for condition in filters if not _is_on_header(condition)]
+
+
 class WarcWriter(source.DataSourceArrowWriter):
     """Tasks write under names that readers ignore. Only the files of committed attempts are renamed."""
 
