@@ -42,17 +42,21 @@ def linked_by_keys(keys: DataFrame, row_id: str, key: list[str]) -> DataFrame:
     return connected_components(edges).withColumnRenamed("node", row_id)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, most_edges: int | None = None) -> DataFrame:
     """``(node, component)`` for the undirected ``edges (a, b)``; a component is named after some member.
 
-    Loops are ignored, and nodes without any other edge get no row.
+    Loops are ignored, and nodes without any other edge get no row. ``most_edges``, if known, sizes the first pass.
     """
     contractions = []
     for seed in count(1):
         # Unlike a repartition, a rebalance splits a partition that turns out too large.
         balanced = edges.where("a != b").select("a", "b").hint("rebalance", "b")
+        if most_edges is not None:
+            # The more edges a task holds, the more it collapses, so a shrinking graph goes to fewer tasks.
+            balanced = balanced.coalesce(2 * most_edges // SLICE_EDGES + 1)
         stars = balanced.mapInArrow(_collapser(seed, SLICE_EDGES), _STARS)
-        stars, measured = stage_measured(stars, "stars", slices=F.count_if("opens_slice"))
+        stars, measured = stage_measured(stars, "stars", slices=F.count_if("opens_slice"), size=F.count("*"))
+        most_edges = measured["size"]
         if measured["slices"] <= 1:
             break
         best = stars.groupBy("node").agg(F.min_by("centre", "priority").alias("into"), F.count("*").alias("stars"))
