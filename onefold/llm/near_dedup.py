@@ -124,15 +124,15 @@ def _components(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> Dat
     words = stage(words.select("node", "words").dropDuplicates(["node"]), "words")
 
     spokes = members.where(f"hub != node AND hub_length >= length * {method.threshold - _ROUNDING}D")
-    links = stage(_aligned(spokes.selectExpr("hub AS a", "node AS b").distinct(), words, method), "links")
-    components = connected_components(links)
+    links, count = stage_counted(_aligned(spokes.selectExpr("hub AS a", "node AS b"), words, method), "links")
+    components = connected_components(links, count)
 
     placed = _in_classes(members.select("node", "bucket"), components)
     divided = placed.groupBy("bucket").agg(F.expr("min(class) != max(class)").alias("divided")).where("divided")
     unsettled = lookup(placed, divided, ["bucket"], "left_semi", by="node", keys_like=members)
     pairs = _overlapping(words.join(unsettled.select("node", "class").distinct(), "node"), method)
-    more_links, count = stage_counted(_aligned(pairs, words, method), "links")
-    return connected_components(links.union(more_links)) if count else components
+    more_links, more = stage_counted(_aligned(pairs, words, method), "links")
+    return connected_components(links.union(more_links), count + more) if more else components
 
 
 def _in_classes(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -161,12 +161,12 @@ def _overlapping(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     facing = tiled_join(prefixes, shorter.select("kmer", "rival").distinct(), ["kmer"]).where("class != rival")
     pairs = tiled_join(stage(facing, "rivals"), shorter, ["kmer", "rival"])
     pairs = pairs.where(f"a < node AND least(behind, behind_a) >= (size + size_a) * {share}D")
-    return pairs.selectExpr("a", "node AS b").distinct()
+    return pairs.selectExpr("a", "node AS b")
 
 
 def _aligned(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs ``(a, b)`` whose edit similarity reaches the threshold."""
-    pairs = stage(pairs, "candidates")
+    """The different pairs ``(a, b)`` whose edit similarity reaches the threshold."""
+    pairs = stage(pairs.distinct(), "candidates")
     both = lookup(pairs, words.toDF("a", "words_a"), ["a"], "inner", by="b")
     both = lookup(both, words.toDF("b", "words_b"), ["b"], "inner", by="a", keys_like=pairs)
     similar = batch_udf(partial(_similar, method.threshold), "boolean").asNondeterministic()
