@@ -1,6 +1,6 @@
 """Suggesting a product's category from the words of its name, with naive Bayes.
 
-The model is a table of words, so neither it nor the vocabulary has to fit on one machine.
+The model is a table with a row per word and category, so it never has to fit on one machine.
 """
 
 from __future__ import annotations
@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from onefold.functions.text import fold_accents
 from onefold.learning.labels import TRAIN, fold, held_out_accuracy
-from onefold.operators.joins import lookup
+from onefold.operators.joins import lookup, tiled_join
 from onefold.sources.scratch import stage, stage_measured
 
 log = logging.getLogger(__name__)
 
 # Each word is taken to have been seen this many more times, spread over the categories by their size.
 SMOOTHING = 4.0
-# A word that occurs in more categories than this says nothing about any of them and is no feature.
-STOP_WORD_CATEGORIES = 100
 
 
 def suggest_categories(products: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
@@ -38,29 +36,28 @@ def suggest_categories(products: DataFrame) -> tuple[DataFrame, dict[str, float
         commonest=F.min_by("label", F.struct(-F.col("size"), "label")),
     )
     evidence = _word_evidence(training.select("label", word), sizes, overall["products"])
-    best = _best_categories(named.select("product_id", word), evidence)
+    best = _best_categories(stage(named.select("name").distinct().select("name", word), "name-words"), evidence)
     predicted = F.coalesce("best", F.lit(overall["commonest"])).alias("predicted")
-    result = stage(named.join(best, "product_id", "left").select("product_id", "fold", "label", predicted), "suggested")
+    result = lookup(named, best, ["name"], by="product_id").select("product_id", "fold", "label", predicted)
+    result = stage(result, "suggested")
     accuracy = held_out_accuracy(result, model=F.col("predicted"))
     log.info("Accuracy on held-out products: %s", accuracy)
     return result, accuracy
 
 
 def _word_evidence(labelled_words: DataFrame, sizes: DataFrame, products: int) -> DataFrame:
-    """Per word, the categories it was seen in, each with its prior and what the word adds to its log odds."""
-    counts = stage(labelled_words.groupBy("word", "label").count(), "word-counts")
-    stop_words = counts.groupBy("word").count().where(F.col("count") > STOP_WORD_CATEGORIES)
-    telling = lookup(counts, stop_words, ["word"], "left_anti", by="label")
-    counts = lookup(telling, sizes, ["label"], "inner", by="word", keys_like=counts)
+    """Per word and category it was seen in: that category's prior, and what the word adds to its log odds."""
+    counts = labelled_words.groupBy("word", "label").count()
+    counts = lookup(counts, sizes, ["label"], "inner", by="word", keys_like=labelled_words)
     share = F.col("size") / products
     # Decimals add up to the same sum in any order, which doubles do not.
     prior = F.log(share).cast("decimal(18,9)")
     lift = F.log1p(F.col("count") / (SMOOTHING * share)).cast("decimal(18,9)")
-    vote = F.struct("label", prior.alias("prior"), lift.alias("lift"))
-    return stage(counts.groupBy("word").agg(F.collect_list(vote).alias("votes")), "word-evidence")
+    return stage(counts.select("word", "label", prior.alias("prior"), lift.alias("lift")), "word-evidence")
 
 
 def _best_categories(words: DataFrame, evidence: DataFrame) -> DataFrame:
-    votes = lookup(words, evidence, ["word"], "inner", by="product_id").select("product_id", F.inline("votes"))
-    scores = votes.groupBy("product_id", "label").agg((F.max("prior") + F.sum("lift")).alias("score"))
-    return scores.groupBy("product_id").agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("best"))
+    """The best category of each different name. A common word has many names and many categories."""
+    votes = tiled_join(words, evidence, ["word"])
+    scores = votes.groupBy("name", "label").agg((F.max("prior") + F.sum("lift")).alias("score"))
+    return scores.groupBy("name").agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias("best"))

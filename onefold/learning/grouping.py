@@ -29,15 +29,20 @@ Rule = tuple[str, ...]
 
 # How far each trait narrows down who somebody is. Clerks only see suspicious pairs, so their
 # verdicts cannot show that a rule such as "same surname" would merge strangers. A rule is
-# therefore considered only if its traits add up to SELECTIVE.
-SELECTIVITY = {"doc": 3, "email": 3, "phone": 3, "birth": 1, "address": 1, "given": 1, "surname": 1, "initial": 0}
+# therefore considered only if its traits add up to SELECTIVE. Any contact may be that of an office;
+# it says more if it is also private to one household.
+SELECTIVITY = {
+    **{f"private_{contact}": 3 for contact in KEY_TYPES},
+    **dict.fromkeys((*KEY_TYPES, "birth", "address", "given", "surname"), 1),
+    "initial": 0,
+}
 SELECTIVE = 3
 MAX_TRAITS = 3
 # A wrong merge costs this many missed ones, since it also spreads along chains.
 WRONG_MERGE_COST = 2
 # A rule has to gain more than this, so that a few wrong verdicts cannot create one.
 MIN_GAIN = 1
-# A contact used with more given names than this belongs to an office or is a placeholder.
+# By default, a contact counts as private while it is used with no more given names than this.
 HOUSEHOLD_NAMES = 10
 
 
@@ -57,23 +62,26 @@ def traits(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", *named(columns))
 
 
-def without_placeholders(people: DataFrame) -> DataFrame:
-    """``traits`` with null for the contacts that are evidently nobody's own. Their holders match by other traits."""
+def with_private_contacts(people: DataFrame, household_names: int) -> DataFrame:
+    """``traits`` with each contact once more as ``private_<contact>``, which is null where it is widely shared."""
     contacts = melt(people, ["given"], {contact: F.col(contact) for contact in KEY_TYPES}, *KEY)
     names = contacts.groupBy(*KEY).agg(F.count_distinct("given").alias("names"))
-    placeholders = stage(names.where(F.col("names") > HOUSEHOLD_NAMES), "placeholders")
-    cleared = people
+    widely_shared = stage(names.where(F.col("names") > household_names), "widely-shared")
+    marked = people
     for contact in KEY_TYPES:
-        listed = placeholders.where(F.col("key_type") == contact).selectExpr(f"key_value AS {contact}", "names")
-        marked = lookup(cleared, listed, [contact], by="customer_id", keys_like=people)
-        cleared = marked.withColumn(contact, F.when(F.isnull("names"), F.col(contact))).drop("names")
-    return cleared
+        listed = widely_shared.where(F.col("key_type") == contact).selectExpr(f"key_value AS {contact}", "names")
+        marked = lookup(marked, listed, [contact], by="customer_id", keys_like=people)
+        marked = marked.withColumn(f"private_{contact}", F.when(F.isnull("names"), F.col(contact))).drop("names")
+    return marked
 
 
 def learn_rules(labelled: DataFrame, people: DataFrame) -> list[Rule]:
     """Pick rules greedily, each time the one that gains most on the pairs that no earlier rule links.
 
-    Spark reduces the pairs to a count per pattern of agreement; only those 2 ** 9 counts are collected.
+    Few reviewed pairs share an office contact. So a contact together with the full name is also
+    taken if it has proved itself on all pairs and those that are left do not speak against it.
+
+    Spark reduces the pairs to a count per pattern of agreement; only those 2 ** 12 counts are collected.
     """
     agreements = [F.expr(f"coalesce(a.{trait} = b.{trait}, false) AS {trait}") for trait in SELECTIVITY]
     gains: Counter[frozenset[str]] = Counter()
@@ -90,11 +98,12 @@ def learn_rules(labelled: DataFrame, people: DataFrame) -> list[Rule]:
         for rule in combinations(SELECTIVITY, size)
         if sum(SELECTIVITY[trait] for trait in rule) >= SELECTIVE
     ]
+    proven = [rule for contact in KEY_TYPES if gain(rule := (contact, "given", "surname")) > MIN_GAIN]
     rules = []
     while gain(best := max(candidates, key=gain)) > MIN_GAIN:
         rules.append(best)
         gains = Counter({pattern: value for pattern, value in gains.items() if not pattern.issuperset(best)})
-    return rules
+    return rules + [rule for rule in proven if rule not in rules and gain(rule) >= 0]
 
 
 def group_by_rules(people: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -108,14 +117,16 @@ def group_by_rules(people: DataFrame, rules: list[Rule]) -> DataFrame:
     return with_groups(ids, components, "customer_id")
 
 
-def learned_groups(labelled: DataFrame, customers: DataFrame) -> tuple[DataFrame, dict[str, float | None]]:
+def learned_groups(
+    labelled: DataFrame, customers: DataFrame, household_names: int = HOUSEHOLD_NAMES
+) -> tuple[DataFrame, dict[str, float | None]]:
     """Each cleaned customer's learned group next to its ``rule_group_id`` by shared keys alone.
 
     The second result is the share of held-out pairs that each grouping gets right.
     """
 
     def by_learned_rules() -> DataFrame:
-        people = without_placeholders(stage(traits(customers), "traits"))
+        people = with_private_contacts(stage(traits(customers), "traits"), household_names)
         rules = learn_rules(labelled.where(F.col("fold") == TRAIN), people)
         log.info("Learned match rules: %s", rules)
         return group_by_rules(people, rules)
