@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from onefold.functions.text import fold_accents
 from onefold.learning.labels import TRAIN, fold, held_out_accuracy, with_both_records
 from onefold.operators.frames import union_all
-from onefold.operators.screening import is_confident
+from onefold.operators.matching import KEY_TYPES
+from onefold.operators.screening import candidate_pairs, is_confident, score
 from onefold.sources.scratch import stage
 from onefold.sources.tables import small_table
 
@@ -55,8 +56,13 @@ class PairModel:
         return 1 / (1 + F.exp(-(F.expr(" + ".join(terms)) + self.intercept)))
 
 
-def compare(pairs: DataFrame, customers: DataFrame) -> DataFrame:
-    """The pairs with a column per field that holds its level of agreement."""
+def comparable(customers: DataFrame) -> DataFrame:
+    """The compared fields of cleaned customers, as text without case and accents."""
+    return customers.select("customer_id", *(fold_accents(F.col(field).cast("string")).alias(field) for field in SLIPS))
+
+
+def compare(pairs: DataFrame) -> DataFrame:
+    """Replace the ``comparable`` records ``a`` and ``b`` of each pair by every field's level of agreement."""
 
     def level(field: str) -> str:
         a, b = f"a.{field}", f"b.{field}"
@@ -67,9 +73,7 @@ def compare(pairs: DataFrame, customers: DataFrame) -> DataFrame:
             WHEN {a} != {b} THEN {DIFFERENT}
         END AS {field}"""
 
-    texts = [fold_accents(F.col(field).cast("string")).alias(field) for field in SLIPS]
-    records = stage(customers.select("customer_id", *texts), "comparable")
-    return with_both_records(pairs, records).selectExpr(*pairs.columns, *map(level, SLIPS))
+    return pairs.selectExpr(*pairs.drop("a", "b").columns, *map(level, SLIPS))
 
 
 def train(compared: DataFrame) -> PairModel:
@@ -92,18 +96,28 @@ def train(compared: DataFrame) -> PairModel:
 
 
 def classify_pairs(
-    scored_pairs: DataFrame, labelled: DataFrame, customers: DataFrame
+    profiles: DataFrame, labelled: DataFrame, customers: DataFrame
 ) -> tuple[DataFrame, dict[str, float | None]]:
-    """A probability for every screened or labelled pair, and the test accuracy of model and fixed rule."""
-    pairs = (
-        union_all([scored_pairs.select("id_a", "id_b", is_confident().alias("by_rule")), labelled])
-        .groupBy("id_a", "id_b")
-        .agg(F.max("label").alias("label"), F.coalesce(F.max("by_rule"), F.lit(False)).alias("by_rule"))
-    )
-    compared = stage(compare(stage(pairs.withColumn("fold", fold("id_b")), "pairs"), customers), "compared")
-    model = train(compared.where(F.col("fold") == TRAIN))
-    judged = compared.withColumn("probability", model.probability())
-    judged = judged.withColumn("predicted", F.col("probability") >= 0.5)
-    accuracy = held_out_accuracy(judged, model=F.col("predicted"), fixed_rule=F.col("by_rule"))
+    """A probability for every screened or labelled pair, and the test accuracy of model and fixed rule.
+
+    The model is trained first. Candidate pairs, which far outnumber the customers, carry both
+    records out of the join that forms them and are judged on the spot.
+    """
+    records = comparable(customers).select("customer_id", F.struct(*SLIPS).alias("record"))
+    people = stage(profiles.join(records, "customer_id"), "comparable")
+
+    def compared(pairs: DataFrame, *keep: str | Column) -> DataFrame:
+        return compare(pairs.select("id_a", "id_b", *keep, F.col("a.record").alias("a"), F.col("b.record").alias("b")))
+
+    is_candidate = F.expr(" OR ".join(f"same_{key}" for key in KEY_TYPES)).alias("is_candidate")
+    reviewed = score(with_both_records(labelled, people))
+    reviewed = stage(compared(reviewed, "label", "fold", is_candidate, is_confident().alias("by_rule")), "reviewed")
+    model = train(reviewed.where(F.col("fold") == TRAIN))
+    accuracy = held_out_accuracy(reviewed, model=model.probability() >= 0.5, fixed_rule=F.col("by_rule"))
     log.info("Accuracy on held-out pairs: %s", accuracy)
-    return judged.select("id_a", "id_b", "fold", "label", "probability", "predicted"), accuracy
+
+    pairs = union_all([compared(candidate_pairs(people)), reviewed.where("NOT is_candidate")])
+    judged = pairs.select("id_a", "id_b", model.probability().alias("probability"))
+    judged = judged.join(labelled.drop("fold"), ["id_a", "id_b"], "left")
+    predicted = (F.col("probability") >= 0.5).alias("predicted")
+    return judged.select("id_a", "id_b", fold("id_b"), "label", "probability", predicted), accuracy

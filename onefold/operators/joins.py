@@ -79,23 +79,27 @@ def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     work = F.sum(F.col("left_rows").cast("double") * F.col("right_rows"))
     sizes, measured = stage_measured(sizes, "join-sizes", work=work)
     left, right = (lookup(_with_row_hash(side), sizes, on, "inner", by="row_hash") for side in (left, right))
-    return _join_tiles(left, right, on, measured["work"])
+    return _join_tiles(left, right, on, measured["work"]).drop("left_tile", "right_tile")
 
 
 def pairs_in_blocks(rows: DataFrame, block: list[str], row_id: str) -> DataFrame:
     """The pairs of rows that share a block, as structs ``a`` and ``b`` with the lower id in ``a``.
 
-    This is for jobs whose answer is the pairs themselves. A large block is tiled as in ``tiled_join``.
+    This is for jobs whose answer is the pairs themselves. A large block is tiled as in ``tiled_join``,
+    but only the upper triangle of its grid is formed.
     """
     sizes = rows.groupBy(*block).agg(F.count("*").alias("left_rows")).where("left_rows > 1")
     record = F.struct(*(column for column in rows.columns if column not in block))
     shared = lookup(rows, sizes, block, "inner", by=row_id).select(
         *block, record.alias("a"), "left_rows", F.col("left_rows").alias("right_rows")
     )
-    shared, measured = stage_measured(shared, "blocks", work=F.sum(F.col("left_rows").cast("double")))
+    shared, measured = stage_measured(shared, "blocks", work=F.sum(F.col("left_rows") / 2))
     shared = _with_row_hash(shared)
-    pairs = _join_tiles(shared, shared.withColumnRenamed("a", "b"), block, measured["work"])
-    return pairs.where(f"a.{row_id} < b.{row_id}")
+    pairs = _join_tiles(shared, shared.withColumnRenamed("a", "b"), block, measured["work"], "left_tile <= right_tile")
+    ascending = f"a.{row_id} < b.{row_id}"
+    return pairs.where(f"{ascending} OR left_tile < right_tile AND a.{row_id} > b.{row_id}").selectExpr(
+        *block, f"if({ascending}, a, b) AS a", f"if({ascending}, b, a) AS b"
+    )
 
 
 def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> dict[int, int]:
@@ -116,8 +120,8 @@ def _with_row_hash(rows: DataFrame) -> DataFrame:
     return rows.withColumn("row_hash", F.xxhash64(*rows.columns))
 
 
-def _join_tiles(left: DataFrame, right: DataFrame, on: list[str], work: float | None) -> DataFrame:
-    """Send each left row along one row of its key's grid and each right row down one column."""
+def _join_tiles(left: DataFrame, right: DataFrame, on: list[str], work: float | None, tiles: str = "true") -> DataFrame:
+    """Send each left row along one row of its key's grid and each right row down one column, where ``tiles`` holds."""
     cores = left.sparkSession.sparkContext.defaultParallelism
     tasks = min(max(cores, math.ceil((work or 0) / TASK_COMBINATIONS)), MAX_TASKS)
     tile = [*on, "left_tile", "right_tile"]
@@ -126,9 +130,9 @@ def _join_tiles(left: DataFrame, right: DataFrame, on: list[str], work: float |
         return (
             rows.withColumn(f"{own}_tile", F.pmod("row_hash", F.ceil(F.col(f"{own}_rows") / TILE_ROWS)))
             .withColumn(f"{other}_tile", _each_below(F.ceil(F.col(f"{other}_rows") / TILE_ROWS)))
+            .where(tiles)
             .drop("row_hash", "left_rows", "right_rows")
             .repartition(tasks, *tile)
         )
 
-    joined = placed(left, "left", "right").join(placed(right, "right", "left").hint("merge"), tile)
-    return joined.drop("left_tile", "right_tile")
+    return placed(left, "left", "right").join(placed(right, "right", "left").hint("merge"), tile)

@@ -9,12 +9,14 @@ from onefold.operators.joins import lookup
 from onefold.sources.scratch import stage
 
 
-def numbered(rows: DataFrame, order: list[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Add the column ``name``, counting on from ``after`` in the given order, which must have no ties.
+def numbered(
+    rows: DataFrame, order: list[Column | str], name: str, after: int = 0, range_name: str | None = None
+) -> DataFrame:
+    """Add the column ``name``, counting on from ``after`` in the given order; ties fall at random.
 
     Rows are sorted into ranges and counted within each. They are staged before the ranges are
     measured, because range borders come from a sample and would move if they were computed again.
-    Only one figure per partition is collected.
+    Only one figure per partition is collected. ``range_name`` adds each row's range as a column.
     """
     ranges = stage(
         rows.repartitionByRange(*order)
@@ -28,7 +30,8 @@ def numbered(rows: DataFrame, order: list[Column | str], name: str, after: int =
         shifts[range_no] = after + 1 - first_slot
         after += size
     number = F.expr(f"slot + array({', '.join(f'{shift}L' for shift in shifts)})[range_no]")
-    return ranges.withColumn(name, number).drop("range_no", "slot")
+    result = ranges.withColumn(name, number).drop("slot")
+    return result.withColumnRenamed("range_no", range_name) if range_name else result.drop("range_no")
 
 
 def numbered_within(rows: DataFrame, group: str, order: list[Column | str], name: str) -> DataFrame:
@@ -37,3 +40,9 @@ def numbered_within(rows: DataFrame, group: str, order: list[Column | str], name
     starts = placed.groupBy(group).agg((F.min(name) - 1).alias("rows_before"))
     shifted = lookup(placed, starts, [group], "inner", by=name)
     return shifted.withColumn(name, F.col(name) - F.col("rows_before")).drop("rows_before")
+
+
+def running_count(rows: DataFrame, order: str, flag: str, name: str) -> DataFrame:
+    """Add the column ``name``: how many rows up to and including this one have the ``flag``, which is never null."""
+    placed = numbered_within(numbered(rows, [order], name), flag, [order], "among_like")
+    return placed.withColumn(name, F.expr(f"if({flag}, among_like, {name} - among_like)")).drop("among_like")

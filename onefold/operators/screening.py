@@ -17,7 +17,7 @@ from onefold.functions.logic import add_up, first_that_holds
 from onefold.functions.phonetics import sound_code, sound_masks, sound_similarity
 from onefold.functions.text import full_name
 from onefold.operators.components import linked_by_keys
-from onefold.operators.frames import melt, named, spread
+from onefold.operators.frames import melt, named, scattered, spread
 from onefold.operators.joins import lookup, pairs_in_blocks
 from onefold.operators.matching import KEY, KEY_TYPES, with_groups
 from onefold.operators.numbering import numbered
@@ -51,20 +51,30 @@ def profiles(raw_customers: DataFrame) -> DataFrame:
     return stage(spread(raw_customers, "customer_id").select("customer_id", *named(columns)), "profiles")
 
 
-def scored_pairs(people: DataFrame) -> DataFrame:
-    """Each pair of ``profiles`` with a key in common, once, with its flags, names, score and class."""
+def candidate_pairs(people: DataFrame) -> DataFrame:
+    """Each pair of ``profiles`` with a key in common, once: ``id_a``, ``id_b`` and both rows as ``a`` and ``b``."""
     keys = {key_type: F.col(f"profile.{key_type}") for key_type in KEY_TYPES}
-    packed = people.select("customer_id", F.struct(*KEY_TYPES, "name", "sound").alias("profile"))
-    pairs = pairs_in_blocks(melt(packed, packed.columns, keys, *KEY), KEY, "customer_id")
-    same = {key: F.expr(f"coalesce(a.profile.{key} = b.profile.{key}, false)") for key in KEY_TYPES}
+    packed = people.select("customer_id", F.struct(*people.drop("customer_id").columns).alias("profile"))
+    pairs = pairs_in_blocks(melt(packed, packed.columns, keys, *KEY), KEY, "customer_id").selectExpr(
+        "key_type", "a.customer_id AS id_a", "b.customer_id AS id_b", "a.profile AS a", "b.profile AS b"
+    )
     # A pair is kept only in the block of its strongest common key, which spares a distinct over all pairs.
-    compared = pairs.where(F.col("key_type") == first_that_holds(same)).select(
-        F.col("a.customer_id").alias("id_a"),
-        F.col("b.customer_id").alias("id_b"),
-        *(agree.alias(f"same_{key}") for key, agree in same.items()),
-        F.col("a.profile.name").alias("name_a"),
-        F.col("b.profile.name").alias("name_b"),
-        sound_similarity(F.col("a.profile.sound"), F.col("b.profile.sound")).alias("name_similarity"),
+    return pairs.where(F.col("key_type") == first_that_holds(_same_keys())).drop("key_type")
+
+
+def scored_pairs(people: DataFrame) -> DataFrame:
+    """The ``candidate_pairs`` with their flags, names, score and class."""
+    return score(candidate_pairs(people)).drop("a", "b")
+
+
+def score(pairs: DataFrame) -> DataFrame:
+    """Add flags, names, score and class to pairs that have their two profiles in ``a`` and ``b``."""
+    compared = pairs.select(
+        "*",
+        *(agree.alias(f"same_{key}") for key, agree in _same_keys().items()),
+        F.col("a.name").alias("name_a"),
+        F.col("b.name").alias("name_b"),
+        sound_similarity(F.col("a.sound"), F.col("b.sound")).alias("name_similarity"),
     )
     earned = [F.when(F.col(f"same_{key}"), points).otherwise(0) for key, points in POINTS.items()]
     earned.append(F.when(F.col("name_similarity") >= ALIKE_POSITIONS, NAME_POINTS).otherwise(0))
@@ -78,11 +88,11 @@ def is_confident() -> Column:
 
 
 def review_report(pairs: DataFrame) -> DataFrame:
-    """All scored pairs, strongest first, numbered by ``report_rank``."""
+    """All scored pairs, numbered by ``report_rank`` from the strongest, in consecutive ``section``s."""
     details = ["name_a", "name_b", "score", "pair_class"]
     order = [F.desc("score"), "id_a", "id_b"]
-    ranked = numbered(pairs.select("id_a", "id_b", *details), order, "report_rank")
-    return ranked.select("id_a", "id_b", "report_rank", *details).orderBy("report_rank")
+    ranked = numbered(pairs.select("id_a", "id_b", *details), order, "report_rank", range_name="section")
+    return ranked.select("id_a", "id_b", "report_rank", *details, "section")
 
 
 def implicated_customers(people: DataFrame) -> DataFrame:
@@ -94,10 +104,12 @@ def implicated_customers(people: DataFrame) -> DataFrame:
     """
     kinds = _block_kinds()
     block = ["kind", "value"]
-    entries = stage(_block_entries(_with_shared_keys_only(people), list(kinds)), "block-entries")
+    # A customer has up to one entry per kind, so the rows are spread before they multiply.
+    involved = scattered(_with_shared_keys_only(people), ["customer_id"], like=people)
+    entries = stage(_block_entries(involved, list(kinds)), "block-entries")
     blocks = entries.groupBy(*block).agg((F.count("*") - 1).alias("others"), F.min("customer_id").alias("lowest"))
     shared = lookup(entries, blocks.where("others > 0"), block, "inner", by="customer_id")
-    score, partner_weight, confident_weight = (
+    points, partner_weight, confident_weight = (
         f"array({', '.join(map(str, figures))})[kind]" for figures in zip(*kinds.values())
     )
     # Every other member proposes itself to the lowest one, who thus finds the second lowest id.
@@ -106,11 +118,11 @@ def implicated_customers(people: DataFrame) -> DataFrame:
         """stack(2, customer_id, lowest, others, lowest, customer_id, 0L)
            AS (customer_id, partner_id, others)""",
     )
-    best_first = f"CASE WHEN partner_id != customer_id THEN struct(-{score}, partner_id) END"
+    best_first = f"CASE WHEN partner_id != customer_id THEN struct(-{points}, partner_id) END"
     return proposals.groupBy("customer_id").agg(
         F.expr(f"sum(others * {partner_weight})").alias("partners"),
         F.expr(f"sum(others * {confident_weight})").alias("confident_partners"),
-        F.expr(f"max({score})").alias("best_score"),
+        F.expr(f"max({points})").alias("best_score"),
         F.expr(f"min_by(partner_id, {best_first})").alias("best_partner_id"),
     )
 
@@ -137,6 +149,10 @@ def confident_groups(people: DataFrame) -> DataFrame:
     return groups.join(open_reviews, "customer_id", "left").fillna({"open_reviews": 0})
 
 
+def _same_keys() -> dict[str, Column]:
+    return {key: F.expr(f"coalesce(a.{key} = b.{key}, false)") for key in KEY_TYPES}
+
+
 def _with_shared_keys_only(people: DataFrame) -> DataFrame:
     """The customers who share a key, with null for the keys that nobody else has."""
     keys = melt(people, ["customer_id", "sound"], {key: F.col(key) for key in KEY_TYPES}, *KEY)

@@ -11,9 +11,9 @@ from onefold.operators.checks import link_health
 from onefold.operators.frames import side_by_side
 from onefold.plans.extract import source_tables
 from onefold.reports import source as reports
-from onefold.session import in_parallel
+from onefold.session import in_parallel, together
 from onefold.sources.store import TableStore
-from onefold.sources.tables import write_report
+from onefold.sources.tables import write_ranking, write_report
 
 
 def health_report(source: TableStore, folder: str, chosen_customers: DataFrame | None = None) -> DataFrame:
@@ -26,18 +26,21 @@ def health_report(source: TableStore, folder: str, chosen_customers: DataFrame |
     chosen = reports.oldest_customers(customers) if chosen_customers is None else chosen_customers
 
     def suspected_duplicates() -> DataFrame:
-        return screening.review_report(screening.scored_pairs(screening.profiles(customers)))
+        report = screening.review_report(screening.scored_pairs(screening.profiles(customers)))
+        return write_ranking(report, folder, "duplicate_review_report", "report_rank")
 
     sections = {
         "source_summary": lambda: reports.summary(tables, load_log),
         "referential_integrity": lambda: link_health(tables),
-        "duplicate_review_report": suspected_duplicates,
         "inconsistent_customers": lambda: reports.inconsistent_customers(customers).orderBy("customer_id"),
         "customer_drilldown": lambda: reports.drilldown(tables[INVOICES], customers, chosen),
         "latest_loads": lambda: reports.latest_loads(load_log),
     }
-    written = in_parallel(source.spark, lambda name: write_report(sections[name](), folder, name), sections)
-    pairs = written["duplicate_review_report"]
+    pairs, written = together(
+        source.spark,
+        suspected_duplicates,
+        lambda: in_parallel(source.spark, lambda name: write_report(sections[name](), folder, name), sections),
+    )
     return side_by_side(
         [
             written["source_summary"].selectExpr("customer_count AS customers"),

@@ -9,7 +9,7 @@ from onefold.operators import fuzzy, matching, screening
 from onefold.queries.inputs import both_resolved, cleaned, raw, resolved
 from onefold.reports import merges
 from onefold.sources.scratch import new_folder, stage
-from onefold.sources.tables import write_report
+from onefold.sources.tables import write_ranking
 
 
 def _contacts(spark: SparkSession, data_dir: str, *more_fields: str) -> DataFrame:
@@ -65,7 +65,7 @@ def duplicate_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_review_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the full list of suspected duplicates, strongest first, and return it."""
     report = screening.review_report(screening.scored_pairs(_profiles(spark, data_dir)))
-    return write_report(report, output_dir or new_folder(spark, "reports"), "duplicate_review_report")
+    return write_ranking(report, output_dir or new_folder(spark, "reports"), "duplicate_review_report", "report_rank")
 
 
 def implicated_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Matching and categorising with learned models. Each logs its accuracy on held-out labels."""
+"""Matching and categorising with learned models.
+
+Each model's accuracy on held-out labels is written to ``output_dir`` as the report ``test_accuracy``.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +14,8 @@ from onefold.operators import screening
 from onefold.operators.cleansing import clean
 from onefold.queries.inputs import cleaned, raw, resolved
 from onefold.session import together
-from onefold.sources.scratch import stage
-from onefold.sources.tables import read_table
+from onefold.sources.scratch import new_folder, stage
+from onefold.sources.tables import read_table, small_table, write_report
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,14 @@ def _training_data(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     )
 
 
+def _reported(output_dir: str | None, result: DataFrame, accuracy: dict[str, float | None]) -> DataFrame:
+    spark = result.sparkSession
+    rows = ({"method": method, "accuracy": share} for method, share in accuracy.items())
+    report = small_table(spark, rows, "method string, accuracy double").coalesce(1)
+    write_report(report, output_dir or new_folder(spark, "reports"), "test_accuracy")
+    return result
+
+
 def learned_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much agreement on each field says about being the same person, by the clerks' verdicts."""
     labelled = _labels(spark, data_dir)
@@ -36,24 +47,19 @@ def learned_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.match_weights(labelled, stage(clean(CUSTOMERS, reviewed, weights.FIELDS), "customers"))
 
 
-def learned_pair_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_pair_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every candidate or reviewed pair, the probability that both records are one person."""
-    pairs, training_data = together(
-        spark,
-        lambda: screening.scored_pairs(screening.profiles(raw(spark, data_dir, CUSTOMERS))),
-        lambda: _training_data(spark, data_dir),
+    profiles, training_data = together(
+        spark, lambda: screening.profiles(raw(spark, data_dir, CUSTOMERS)), lambda: _training_data(spark, data_dir)
     )
-    judged, _ = classifier.classify_pairs(pairs, *training_data)
-    return judged
+    return _reported(output_dir, *classifier.classify_pairs(profiles, *training_data))
 
 
-def learned_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_customer_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Customers grouped by learned rules, which keep relatives and placeholder holders apart."""
-    groups, _ = grouping.learned_groups(*_training_data(spark, data_dir))
-    return groups
+    return _reported(output_dir, *grouping.learned_groups(*_training_data(spark, data_dir)))
 
 
-def learned_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_product_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A category suggested from the name of every master product."""
-    suggestions, _ = categories.suggest_categories(resolved(spark, data_dir, PRODUCTS).masters())
-    return suggestions
+    return _reported(output_dir, *categories.suggest_categories(resolved(spark, data_dir, PRODUCTS).masters()))

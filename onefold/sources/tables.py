@@ -7,6 +7,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,14 @@ def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return write_table(rows, folder, Table(name, dict(rows.dtypes)))
 
 
+def write_ranking(rows: DataFrame, folder: str, name: str, rank: str) -> DataFrame:
+    """``write_report`` for rows in consecutive ``section``s, whose paths then sort by rank without a shuffle."""
+    path = table_path(folder, Table(name, {}))
+    sections = rows.withColumn("section", F.format_string("%07d", "section"))
+    sections.sortWithinPartitions("section", rank).write.parquet(path, partitionBy="section")
+    return rows.sparkSession.read.schema(sections.schema).parquet(path).drop("section")
+
+
 def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few bookkeeping rows as a DataFrame whose size the optimizer knows."""
     struct = StructType.fromDDL(schema)

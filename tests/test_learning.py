@@ -82,6 +82,31 @@ def test_categories_are_mostly_right_on_held_out_products(spark, large_data_dir)
     assert sum(row.predicted == row.label for row in tested) >= 0.8 * len(tested)
 
 
+def test_a_word_with_many_stray_labels_still_predicts_its_main_category(spark, tmp_path):
+    kinds = [("escoba", "hogar")] * 400 + [("leche", "lacteos")] * 600 + [("escoba", f"typo{n}") for n in range(200)]
+    products = [{"product_id": n, "product_name": name, "category": label} for n, (name, label) in enumerate(kinds)]
+    rows = models.learned_product_category(spark, write_folder(tmp_path, src_products=products), str(tmp_path))
+    assert {(kinds[row.product_id][0], row.predicted) for row in rows.collect()} == {kinds[0], kinds[400]}
+    assert read_file(str(tmp_path), "test_accuracy") == [{"method": "model", "accuracy": pytest.approx(1000 / 1200)}]
+
+
+def test_one_person_on_an_office_phone_is_grouped_but_colleagues_are_not(spark, tmp_path):
+    def person(customer_id, first_name, phone):
+        return {"customer_id": customer_id, "first_name": first_name, "last_name": "Mora", "phone": f"{phone:010d}"}
+
+    customers = [person(900 + n, f"Colega{letter}", 1) for n, letter in enumerate("aabcdefghijklmno")]
+    reviews = []
+    for home in range(10, 90, 10):
+        customers += [person(home, "Elena", home), person(home + 1, "Elena", home), person(home + 2, "Elvira", home)]
+        reviews += [
+            {"review_id": home + n, "customer_a": home, "customer_b": home + n, "same_person": n == 1} for n in (1, 2)
+        ]
+    folder = write_folder(tmp_path, src_customers=customers, pair_reviews=reviews)
+    groups = models.learned_customer_groups(spark, folder, str(tmp_path)).where("customer_id >= 900 AND group_size > 1")
+    assert sorted((row.customer_id, row.group_id) for row in groups.collect()) == [(900, 900), (901, 900)]
+    assert [row["method"] for row in read_file(str(tmp_path), "test_accuracy")] == ["model", "fixed_rule"]
+
+
 def test_every_named_product_gets_a_training_category(spark, odd_dir):
     names = {row["product_id"]: row["product_name"] for row in defined_result(odd_dir, "golden_products")}
     rows = models.learned_product_category(spark, odd_dir).collect()

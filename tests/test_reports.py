@@ -16,7 +16,7 @@ def plan_of(rows, capsys):
 def test_health_report_writes_six_reports_and_ranks_pairs_across_files(spark, odd_dir, tmp_path, as_on_a_cluster):
     reporting.source_validation_report(spark, odd_dir, str(tmp_path))
     assert len(list(tmp_path.glob("*.parquet"))) == 6
-    files = sorted((tmp_path / "duplicate_review_report.parquet").glob("part-*"))
+    files = sorted((tmp_path / "duplicate_review_report.parquet").rglob("part-*"))
     ranks = [rank for file in files for rank in pq.read_table(file)["report_rank"].to_pylist()]
     assert len(files) > 1 and ranks == list(range(1, len(ranks) + 1))
 
