@@ -24,10 +24,12 @@ COMPARISONS_PER_ROW = 2000
 # Each split uses up a third of what is left of a name, so there is little to gain after a few.
 MAX_SPLITS = 4
 
-# MinHash bands and the hashes in each. A pair with similarity s is compared with probability
-# 1 - (1 - s ** 8) ** 32: 99.7% at 0.8, 12% at 0.5 and 0.2% at 0.3.
-BANDS = 32
-BAND_HASHES = 8
+# MinHash bands and the hashes in each, which are drawn from a pool. Names and streets come from a
+# small vocabulary, so many strangers are half alike and bands have to be long. A pair with
+# similarity s is compared with probability near 1 - (1 - s ** 14) ** 112: 99% at 0.8, 0.7% at 0.5.
+BANDS = 112
+BAND_HASHES = 14
+POOL_HASHES = 512
 
 
 def near_name_pairs(members: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -72,11 +74,13 @@ def similar_pairs(customers: DataFrame, threshold: float = 0.8) -> DataFrame:
         return pairs.selectExpr("a.customer_id AS id_a", "b.customer_id AS id_b", "1D AS similarity")
 
     def similar_texts() -> DataFrame:
-        pairs = candidates = stage(_minhash_candidates(distinct), "candidates")
+        pairs = candidates = stage(_minhash_candidates(distinct, threshold), "candidates")
         for side, other in ("ab", "ba"):
             texts = distinct.selectExpr(f"original_id AS id_{side}", f"text AS text_{side}")
             pairs = lookup(pairs, texts, [f"id_{side}"], "inner", by=f"id_{other}", keys_like=candidates)
-        measured = pairs.mapInArrow(_jaccard_measurer(), "id_a bigint, id_b bigint, similarity double")
+        sets = pairs.select("id_a", "id_b", _trigrams("text_a").alias("a"), _trigrams("text_b").alias("b"))
+        jaccard = "try_divide(size(array_intersect(a, b)), size(array_union(a, b))) AS similarity"
+        measured = stage(sets.selectExpr("id_a", "id_b", jaccard), "similarities")
         return _unfold(measured.where(F.col("similarity") >= threshold), copies)
 
     return union_all(together(customers.sparkSession, equal_texts, similar_texts))
@@ -159,22 +163,28 @@ def _split_blocks(rows: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _minhash_candidates(texts: DataFrame) -> DataFrame:
-    """The distinct pairs ``(id_a, id_b)`` of texts that agree in at least one band."""
-    hash_bands = _band_hasher(BANDS, BAND_HASHES)
-    sketches = spread(texts, "original_id").mapInArrow(hash_bands, "original_id bigint, bands array<bigint>")
-    buckets = stage(sketches, "minhash").select("original_id", F.explode("bands").alias("bucket"))
+def _trigrams(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."))
+
+
+def _minhash_candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs ``(id_a, id_b)`` of texts that agree in a band and whose sizes allow the threshold."""
+    hash_bands = _band_hasher(BANDS, BAND_HASHES, POOL_HASHES)
+    sketches = spread(texts, "original_id").mapInArrow(hash_bands, "original_id long, size long, bands array<long>")
+    buckets = stage(sketches, "minhash").select("original_id", "size", F.explode("bands").alias("bucket"))
     pairs = pairs_in_blocks(buckets, ["bucket"], "original_id")
+    pairs = pairs.where(F.expr("least(a.size, b.size) / greatest(a.size, b.size)") >= threshold)
     return pairs.selectExpr("a.original_id AS id_a", "b.original_id AS id_b").distinct()
 
 
-# The two tasks below are closures, so that executors need not import this package.
+def _band_hasher(bands: int, band_hashes: int, pool_hashes: int) -> Callable:
+    """The task that sketches texts. It is a closure, so that executors need not import this package."""
 
-
-def _band_hasher(bands: int, band_hashes: int) -> Callable:
     def hash_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         golden = np.uint64(0x9E3779B97F4A7C15)
-        multipliers = np.random.RandomState(0).randint(2**32, size=(bands, band_hashes), dtype=np.uint32) | 1
+        chance = np.random.RandomState(0)
+        multipliers = chance.randint(2**32, size=pool_hashes, dtype=np.uint32) | 1
+        draws = np.array([chance.choice(pool_hashes, band_hashes, replace=False) for _ in range(bands)])
         for batch in batches:
             texts = [text.ljust(3) for text in batch["text"].to_pylist()]
             points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -185,27 +195,14 @@ def _band_hasher(bands: int, band_hashes: int) -> Callable:
             for _ in range(3):
                 trigrams = (trigrams ^ trigrams >> 32) * golden
             trigrams = (trigrams >> 32).astype(np.uint32)
+            different = np.unique(np.repeat(np.arange(len(texts)), counts) << 32 | trigrams)
 
-            hashes = np.tile(np.arange(1, bands + 1, dtype=np.uint64) * golden, (len(texts), 1))
-            for band, band_multipliers in enumerate(multipliers):
-                for multiplier in band_multipliers:
-                    lowest = np.minimum.reduceat(trigrams * multiplier, starts)
-                    hashes[:, band] = (hashes[:, band] ^ lowest) * golden
-            lists = pa.FixedSizeListArray.from_arrays(hashes.view(np.int64).ravel(), bands)
-            yield pa.record_batch({"original_id": batch["original_id"], "bands": lists.cast(pa.list_(pa.int64()))})
+            pool = np.array([np.minimum.reduceat(trigrams * multiplier, starts) for multiplier in multipliers])
+            hashes = np.arange(1, bands + 1, dtype=np.uint64)[:, None] * golden
+            for drawn in draws.T:
+                hashes = (hashes ^ pool[drawn]) * golden
+            lists = pa.FixedSizeListArray.from_arrays(hashes.T.ravel().view(np.int64), bands).cast(pa.list_(pa.int64()))
+            sizes = np.bincount(different >> 32)
+            yield pa.record_batch({"original_id": batch["original_id"], "size": sizes, "bands": lists})
 
     return hash_bands
-
-
-def _jaccard_measurer() -> Callable:
-    def jaccard(*texts: str) -> float:
-        one, other = (set(zip(text, text[1:], text[2:])) for text in texts)
-        shared = len(one & other)
-        return shared / (len(one) + len(other) - shared) if shared else 0.0
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            indexes = map(jaccard, batch["text_a"].to_pylist(), batch["text_b"].to_pylist())
-            yield batch.select(["id_a", "id_b"]).append_column("similarity", pa.array(indexes, pa.float64()))
-
-    return measure
