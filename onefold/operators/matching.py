@@ -27,9 +27,14 @@ def match_keys(customers: DataFrame, *keep: str) -> DataFrame:
     return melt(customers, list(keep), match_key_columns(*map(F.col, CONTACT_FIELDS)), *KEY)
 
 
+def product_key_columns() -> dict[str, Column]:
+    """The only match key of a cleaned product: its code in upper case."""
+    return {"code": F.upper("product_code")}
+
+
 def product_keys(products: DataFrame, *keep: str) -> DataFrame:
-    """``match_keys`` for cleaned products, whose only key is their code in upper case."""
-    return melt(products, list(keep), {"code": F.upper("product_code")}, *KEY)
+    """``match_keys`` for cleaned products."""
+    return melt(products, list(keep), product_key_columns(), *KEY)
 
 
 def key_strength() -> Column:

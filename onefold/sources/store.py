@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.model import Table
-from onefold.operators.frames import union_all
+from onefold.operators.frames import estimated_bytes, union_all
 from onefold.sources import files
 from onefold.sources.tables import conform, small_table, table_path
 
-# A table is rewritten whole once this many patches lie on top of it, or this many parts were appended.
+# This many patches are folded into one, or into the table if they have grown to REWRITE_SHARE of it.
 MAX_PATCHES = 16
+REWRITE_SHARE = 0.25
+# A log is rewritten whole once this many parts were appended.
 MAX_APPENDS = 256
 
 
@@ -32,6 +34,10 @@ class SchemaError(ValueError):
     """A table or one of its declared columns is missing."""
 
 
+class ReplacedInput(RuntimeError):
+    """A plain table that a store was cloned from has changed since."""
+
+
 class TableStore:
     """One version of the tables in a folder, the latest by default, plus this writer's changes.
 
@@ -48,6 +54,7 @@ class TableStore:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
         self._tables: dict[str, dict[str, list[str]]] = manifest["tables"]
         self.notes: dict[str, Any] = manifest["notes"]
+        self._borrowed: dict[str, str] = manifest.get("borrowed", {})
         self._appending = Lock()
 
     def has(self, table: Table) -> bool:
@@ -59,17 +66,9 @@ class TableStore:
         rows = self._scan(table, folders["data"])
         if not folders["patches"]:
             return rows
-        key = list(table.key)
-        patches = union_all(
-            self._scan(_as_patch(table), [folder]).withColumn("patch_no", F.lit(number))
-            for number, folder in enumerate(folders["patches"])
-        )
-        newest = patches
-        if len(folders["patches"]) > 1:
-            last_word = F.max_by(F.struct(*table.columns, "removed"), F.struct("patch_no", ~F.col("removed")))
-            newest = patches.groupBy(*key).agg(last_word.alias("row")).select("row.*")
-        untouched = rows.join(patches.select(*key), key, "left_anti")
-        return union_all([untouched, newest.where("NOT removed")]).select(*table.columns)
+        untouched = rows.join(self._scan(table, folders["patches"]), list(table.key), "left_anti")
+        changed = self._last_words(table, folders["patches"]).where("NOT removed")
+        return union_all([untouched, changed]).select(*table.columns)
 
     def require(self, table: Table) -> DataFrame:
         """``read``, but a missing table or column is an error and not a source of nulls."""
@@ -91,9 +90,16 @@ class TableStore:
         return {folder for table in self._tables.values() for kind in table.values() for folder in kind}
 
     def adopt(self, other: TableStore, tables: Iterable[Table]) -> None:
-        """Start from another store's tables. Files never change, so they are shared and not copied."""
+        """Start from another store's tables, sharing their files.
+
+        A store never changes its own files, but anybody may replace a plain table. Its signature is
+        kept, and reading it after a change raises ``ReplacedInput``.
+        """
+        self._borrowed |= other._borrowed
         for table in tables:
             self._tables[table.name] = other._folders(table)
+            if (plain := table_path(other.folder, table)) in self._tables[table.name]["data"]:
+                self._borrowed[plain] = files.signature(self.spark, plain)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._tables[table.name] = {"data": [self._write(table, rows)], "patches": []}
@@ -116,8 +122,14 @@ class TableStore:
         folders = self._folders(table)
         patches = [*folders["patches"], self._write(_as_patch(table), change)]
         self._tables[table.name] = folders | {"patches": patches}
-        if len(patches) >= MAX_PATCHES:
+        if len(patches) < MAX_PATCHES:
+            return
+        patched, base = (estimated_bytes(self._scan(table, parts)) for parts in (patches, folders["data"]))
+        if patched >= REWRITE_SHARE * base:
             self.compact(table)
+        else:
+            folded = self._write(_as_patch(table), self._last_words(table, patches))
+            self._tables[table.name] = folders | {"patches": [folded]}
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as a single folder."""
@@ -125,7 +137,7 @@ class TableStore:
 
     def commit(self) -> None:
         """Publish all changes at once; raise ``FileExistsError`` if another writer got there first."""
-        manifest = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
+        manifest = json.dumps({"tables": self._tables, "notes": self.notes, "borrowed": self._borrowed}, indent=1)
         files.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version += 1
 
@@ -138,8 +150,22 @@ class TableStore:
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], table.schema)
+        for folder in self._borrowed.keys() & folders:
+            if files.signature(self.spark, folder) != self._borrowed[folder]:
+                raise ReplacedInput(f"{folder} has changed since {self.folder} was cloned from it.")
         return self.spark.read.schema(table.schema).parquet(*folders)
 
+    def _last_words(self, table: Table, patches: list[str]) -> DataFrame:
+        """The patches as one, in which every key has the row or the removal that came last."""
+        changes = union_all(
+            self._scan(_as_patch(table), [folder]).withColumn("patch_no", F.lit(number))
+            for number, folder in enumerate(patches)
+        )
+        if len(patches) == 1:
+            return changes
+        last_word = F.max_by(F.struct(*table.columns, "removed"), F.struct("patch_no", ~F.col("removed")))
+        return changes.groupBy(*table.key).agg(last_word.alias("row")).select("row.*")
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{self.folder}/{table.name}/{self.version + 1:08d}-{uuid4().hex}"
         conform(rows, table).write.parquet(folder)

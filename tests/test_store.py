@@ -8,8 +8,8 @@ import pytest
 
 from onefold.model import Table
 from onefold.sources import store
-from onefold.sources.scratch import scratch_scope, shared_folder, stage
-from onefold.sources.store import TableStore, clone
+from onefold.sources.scratch import scratch_scope, shared_folder, stage, stage_result
+from onefold.sources.store import ReplacedInput, TableStore, clone
 from tests.support import frame, write_file
 
 NOTES = Table("notes", {"id": "bigint", "text": "string"}, ("id",))
@@ -51,6 +51,38 @@ def test_patches_upsert_remove_and_are_compacted(spark, tmp_path, monkeypatch):
     assert len({Path(file).parent for file in tables.read(NOTES).inputFiles()}) == 1
 
 
+def test_small_patches_are_folded_and_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PATCHES", 3)
+    tables = TableStore(spark, str(tmp_path))
+    tables.replace(NOTES, spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
+    base = tables.folders_in_use()
+    for step in range(5):
+        tables.patch(NOTES, notes(spark, {0: f"v{step}"}), removed_keys=notes(spark, {step + 1: None}))
+        assert base < tables.folders_in_use() and len(tables.folders_in_use()) <= 3
+    assert tables.read(NOTES).where("id < 6").collect() == [(0, "v4")]
+
+
+def test_a_replaced_input_cannot_silently_alter_a_clone(spark, tmp_path):
+    write_file(tmp_path / "origin" / "notes.parquet", NOTES, [{"id": 1, "text": "a"}])
+    clone(spark, str(tmp_path / "origin"), str(tmp_path / "copy"), [NOTES])
+    clone(spark, str(tmp_path / "copy"), str(tmp_path / "second"), [NOTES])
+    write_file(tmp_path / "origin" / "notes.parquet", NOTES, [{"id": 1, "text": "a"}, {"id": 77, "text": "other"}])
+    for folder in ("copy", "second"):
+        with pytest.raises(ReplacedInput, match="notes.parquet has changed"):
+            TableStore(spark, str(tmp_path / folder)).read(NOTES)
+
+
+def test_only_the_result_of_staged_work_is_kept(spark):
+    steps = []
+
+    def work():
+        steps.append(stage(spark.range(3), "step"))
+        return steps[0].where("id > 0")
+
+    assert stage_result(spark, "result", work).count() == 2
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_a_clone_leaves_its_origin_alone(spark, tmp_path):
     write_file(tmp_path / "origin" / "notes.parquet", NOTES, [{"id": 1, "text": "a"}])
     copy = clone(spark, str(tmp_path / "origin"), str(tmp_path / "copy"), [NOTES])
