@@ -13,16 +13,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onefold.model import BATCH_FILES, CUSTOMER_FEED, CUSTOMERS
+from onefold.model import BATCH_FILES, CUSTOMER_FEED
 from onefold.operators.admission import ACCEPTED
 from onefold.operators.checks import MIN_CUSTOMERS
-from onefold.operators.survivorship import resolve
 from onefold.plans import extract
 from onefold.plans.database_migration import migrate_databases
 from onefold.plans.health import health_report
 from onefold.plans.load import Load, target_tables
 from onefold.plans.migration import Migration, migrate
-from onefold.plans.repair import retire_absorbed_masters
+from onefold.plans.repair import repair
 from onefold.plans.source_load import FILE_LOG, load_files
 from onefold.plans.transform import read_transformed, transform, transform_summary
 from onefold.queries.catalog import all_queries
@@ -122,8 +121,7 @@ def _compare(spark: SparkSession, given: Arguments) -> bool:
 
 def _repair(spark: SparkSession, given: Arguments) -> bool:
     """Retire target masters that the source now merges into another one."""
-    members = resolve(CUSTOMERS, TableStore(spark, given.source).require(CUSTOMERS.source)).members()
-    return _show(retire_absorbed_masters(TableStore(spark, given.target), members).groupBy("action").count())
+    return _show(repair(TableStore(spark, given.source), TableStore(spark, given.target)))
 
 
 def _stream_files(spark: SparkSession, given: Arguments) -> bool:

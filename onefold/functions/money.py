@@ -28,9 +28,12 @@ def total_of(amount: Column | str) -> Column:
     return or_zero(F.sum(amount))
 
 
+def amount_faults(entity: Entity) -> dict[str, str]:
+    """By column, the SQL condition under which it is too low: a negative amount or a quantity below 1."""
+    quantity = {"quantity": "quantity < 1"} if "quantity" in entity.raw else {}
+    return quantity | {amount: f"{amount} < 0" for amount in entity.amounts}
+
+
 def has_bad_amount(entity: Entity) -> Column:
-    """True for a row with a negative amount or a quantity below 1."""
-    faults = [F.col(amount) < 0 for amount in entity.amounts]
-    if "quantity" in entity.raw:
-        faults.append(F.col("quantity") < 1)
-    return any_of(faults)
+    """True for a row with any of the ``amount_faults``."""
+    return any_of(map(F.expr, amount_faults(entity).values()))

@@ -11,6 +11,8 @@ TIME = "timestamp_ntz"
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(38,2)"
 ID_LIST = "array<bigint>"
+# The columns whose sum is their table's control amount.
+CONTROL_AMOUNTS = ("total", "line_total")
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,6 +76,11 @@ class Entity:
     def amounts(self) -> list[str]:
         return [column for column, kind in self.raw.items() if kind == MONEY]
 
+    @property
+    def control_amount(self) -> str | None:
+        """The column whose sum must survive the migration, if there is one."""
+        return next((column for column in CONTROL_AMOUNTS if column in self.raw), None)
+
     @property
     def source(self) -> Table:
         types = {self.id: ID, **self.raw, "created_at": TIME, "updated_at": TIME}
@@ -211,21 +218,26 @@ QUALITY_ERRORS = Table(
     {"entity": TEXT, "source_id": ID, "field": TEXT, "original_value": TEXT, "reason": TEXT},
     ("entity", "source_id", "field", "reason"),
 )
+# The target keeps repaired errors too. They can be told by the time of the last run that found them.
+STORED_ERRORS = QUALITY_ERRORS.extended(updated_at=TIME)
 LINEAGE = Table(
     "customer_lineage",
-    {"customer_id": ID, "survivor_id": ID, "customer_key": ID, "is_survivor": "boolean"},
+    {"customer_id": ID, "survivor_id": ID, "customer_key": ID, "is_survivor": "boolean", "updated_at": TIME},
     ("customer_id",),
 )
 CONSOLIDATIONS = Table(
     "consolidations",
-    {"survivor_id": ID, "customer_key": ID, "source_ids": ID_LIST, "group_size": COUNT, "master_json": TEXT},
+    {"survivor_id": ID, "customer_key": ID, "source_ids": ID_LIST, "group_size": COUNT}
+    | {"master_json": TEXT, "updated_at": TIME},
     ("survivor_id",),
 )
 
 _RUN = {"run_id": ID, "run_at": TIME}
 REJECTS = Table(
     "load_rejects",
-    _RUN | {"table_name": TEXT, "source_id": ID} | _texts("reason", "message", "record_json"),
+    _RUN
+    | {"table_name": TEXT, "source_id": ID, **_texts("reason", "cause_column", "cause_value"), "holder_id": ID}
+    | _texts("message", "record_json"),
 )
 LOAD_AUDIT = Table(
     "load_audit",
@@ -236,5 +248,5 @@ LOAD_AUDIT = Table(
 )
 RECONCILIATIONS = Table(
     "reconciliations",
-    _RUN | {"check_name": TEXT, "expected": MONEY_SUM, "actual": MONEY_SUM, "ok": "boolean"},
+    _RUN | {"check_name": TEXT, "expected": MONEY_SUM, "actual": MONEY_SUM, "ok": "boolean", "description": TEXT},
 )

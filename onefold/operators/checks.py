@@ -19,7 +19,7 @@ MIN_CUSTOMERS = 1000
 
 
 class ChecksFailed(RuntimeError):
-    """Raised by ``Verdict.require``; the message names the failed checks."""
+    """A gate or a load that was required to succeed did not; the message names the failed checks."""
 
 
 @dataclass(frozen=True)
@@ -28,15 +28,16 @@ class Check:
     expected: Decimal
     actual: Decimal
     ok: bool
+    description: str
 
     @classmethod
-    def equal(cls, name: str, expected: Decimal | int, actual: Decimal | int) -> Check:
+    def equal(cls, name: str, expected: Decimal | int, actual: Decimal | int, description: str) -> Check:
         """Counts must be the same and amounts within one cent."""
-        return cls(name, Decimal(expected), Decimal(actual), abs(expected - actual) <= TOLERANCE)
+        return cls(name, Decimal(expected), Decimal(actual), abs(expected - actual) <= TOLERANCE, description)
 
     @classmethod
-    def at_least(cls, name: str, expected: int, actual: int) -> Check:
-        return cls(name, Decimal(expected), Decimal(actual), actual >= expected)
+    def at_least(cls, name: str, expected: int, actual: int, description: str) -> Check:
+        return cls(name, Decimal(expected), Decimal(actual), actual >= expected, description)
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Verdict:
             raise ChecksFailed(f"Failed checks: {', '.join(self.failed)}")
 
     def table(self, spark: SparkSession) -> DataFrame:
-        schema = f"check_name string, expected {MONEY_SUM}, actual {MONEY_SUM}, ok boolean"
+        schema = f"check_name string, expected {MONEY_SUM}, actual {MONEY_SUM}, ok boolean, description string"
         return small_table(spark, map(asdict, self.checks), schema)
 
 
@@ -100,10 +101,13 @@ def control_totals(tables: Bundle) -> DataFrame:
 def preload_gate(source: Bundle, transformed: Bundle, min_customers: int = MIN_CUSTOMERS) -> Verdict:
     """Check that the source is complete and that the transform lost no invoice, line, money or link."""
     before, after, orphans = _measure(source, transformed, by_surrogate_key=False)
-    enough = Check.at_least("min_customers", min_customers, before.customers)
-    kept = [Check.equal(f"{figure}_kept", before[figure], after[figure]) for figure in ("invoices", "lines", "total")]
+    enough = Check.at_least("min_customers", min_customers, before.customers, "The source has enough customers.")
+    kept = [
+        Check.equal(f"{figure}_kept", before[figure], after[figure], f"The transform keeps the source's {figure}.")
+        for figure in ("invoices", "lines", "total")
+    ]
     linked = [
-        Check.equal(f"{child.plural}_without_{parent.name}", 0, orphans[relation])
+        Check.equal(f"{child.plural}_without_{parent.name}", 0, orphans[relation], _link_rule(relation, "transformed"))
         for relation, (child, parent) in RELATIONS.items()
     ]
     return Verdict((enough, *kept, *linked))
@@ -112,15 +116,23 @@ def preload_gate(source: Bundle, transformed: Bundle, min_customers: int = MIN_C
 def reconcile(transformed: Bundle, target: Bundle) -> Verdict:
     """Check that the target holds as many rows and as much money as the transform, and no orphans."""
     before, after, orphans = _measure(transformed, target, by_surrogate_key=True)
-    figures = {f"cantidad_{entity.label}": entity.plural for entity in ENTITIES} | {"total_facturado": "total"}
-    kept = [Check.equal(name, before[figure], after[figure]) for name, figure in figures.items()]
+    figures = {f"cantidad_{entity.label}": (entity.plural, f"number of {entity.plural}") for entity in ENTITIES}
+    kept = [
+        Check.equal(name, before[figure], after[figure], f"The target has the {meaning} that the transform delivered.")
+        for name, (figure, meaning) in (figures | {"total_facturado": ("total", "invoiced total")}).items()
+    ]
     linked = [
-        Check.equal(f"{child.label}_sin_{parent.noun}", 0, orphans[relation])
+        Check.equal(f"{child.label}_sin_{parent.noun}", 0, orphans[relation], _link_rule(relation, "stored"))
         for relation, (child, parent) in RELATIONS.items()
     ]
     return Verdict((*kept, *linked))
 
 
+def _link_rule(relation: str, state: str) -> str:
+    child, parent = RELATIONS[relation]
+    return f"Every {state} {child.name} points to a {state} {parent.name}."
+
+
 def _measure(before: Bundle, after: Bundle, by_surrogate_key: bool) -> list:
     """The control totals of both sides, and the orphans per relation afterwards."""
     return together(

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onefold.functions.json_values import record_json
-from onefold.functions.logic import any_of, first_that_holds, translated
-from onefold.functions.money import has_bad_amount
+from onefold.functions.logic import translated
+from onefold.functions.money import amount_faults
 from onefold.model import Entity
 from onefold.operators.cascade import failed_items
 from onefold.operators.frames import melt, union_all
@@ -17,12 +17,13 @@ from onefold.operators.joins import lookup, narrowed_to
 from onefold.sources.scratch import stage, stage_counted, stage_measured
 from onefold.sources.tables import Bundle
 
+# What the load-error table says for each reason, given the column, its value and the rival row's id.
 MESSAGES = {
-    "no_parent": "Its customer, invoice or product was not accepted in this run.",
-    "too_wide": "A text or an amount does not fit its target column.",
-    "missing": "A required value is missing.",
-    "bad_amount": "An amount is negative or the quantity is below 1.",
-    "duplicate": "Another target row holds a value that must be unique.",
+    "no_parent": "%1$s %2$s points to a row that was not accepted.",
+    "too_wide": "%1$s does not fit its target column.",
+    "missing": "%1$s is required but missing.",
+    "bad_amount": "%1$s %2$s is below the least allowed value.",
+    "duplicate": "%1$s '%2$s' must be unique, but the target row with source id %3$s holds it.",
 }
 
 _VALUE = ["field", "value"]
@@ -45,42 +46,53 @@ def judge(entity: Entity, incoming: DataFrame, stored: DataFrame, parents: Bundl
     for parent, rows in parents.items():
         keys = narrowed_to(rows.select(parent.id, parent.key), incoming, [parent.id])
         judged = lookup(judged, keys, [parent.id], by=entity.id, keys_like=incoming)
-    judged, rows_read = stage_counted(judged.withColumn("reason", own_defect(entity)), f"judged-{entity.plural}")
+    judged, rows_read = stage_counted(judged.withColumn("fault", own_defect(entity)), f"judged-{entity.plural}")
     if entity.unique:
         turn = F.array_min("source_ids") if entity.merged else F.col(entity.id)
-        sound = judged.where("reason IS NULL").select(entity.id, turn.alias("turn"), *entity.unique)
+        sound = judged.where("fault IS NULL").select(entity.id, turn.alias("turn"), *entity.unique)
         clashes = uniqueness_violations(sound, stored, entity.id, list(entity.unique))
-        judged = judged.join(clashes.withColumn("clash", F.lit("duplicate")), entity.id, "left")
-        judged = judged.withColumn("reason", F.coalesce("reason", "clash"))
-    refused = judged.where("reason IS NOT NULL").select(
+        clashes = clashes.selectExpr(entity.id, f"{_fault('duplicate', 'field', 'value', 'holder_id')} AS clash")
+        judged = judged.join(clashes, entity.id, "left").withColumn("fault", F.coalesce("fault", "clash"))
+    details = ("fault.cause_column", "fault.cause_value", "fault.holder_id")
+    refused = judged.where("fault IS NOT NULL").select(
         F.lit(entity.label).alias("table_name"),
         F.col(entity.id).alias("source_id"),
-        "reason",
-        translated(F.col("reason"), MESSAGES).alias("message"),
+        "fault.*",
+        F.printf(translated(F.col("fault.reason"), MESSAGES), *details).alias("message"),
         record_json(incoming.columns).alias("record_json"),
     )
-    return Judgement(judged.where("reason IS NULL"), refused, rows_read)
+    return Judgement(judged.where("fault IS NULL"), refused, rows_read)
 
 
 def own_defect(entity: Entity) -> Column:
-    """Why the target refuses a row whatever else it holds, or null. The row must have its parents' keys."""
-    overflows = [
-        F.col(column).isNotNull() & F.col(column).try_cast(kind).isNull()
+    """Why the target refuses a row whatever else it holds, or null. The row must have its parents' keys.
+
+    The result names the first reason that applies, and the first target column that gives it.
+    """
+    too_long = {column: f"length({column}) > {width}" for column, width in entity.widths.items()}
+    overflows = {
+        column: f"{column} IS NOT NULL AND try_cast({column} AS {kind}) IS NULL"
         for column, kind in entity.target_types.items()
-    ]
-    too_long = [F.length(column) > width for column, width in entity.widths.items()]
-    return first_that_holds(
-        {
-            "no_parent": any_of(F.col(parent.key).isNull() for parent in entity.parents),
-            "too_wide": any_of(overflows + too_long),
-            "missing": any_of(F.col(column).isNull() for column in entity.required),
-            "bad_amount": has_bad_amount(entity),
-        }
+    }
+    conditions = {
+        "no_parent": {parent.id: f"{parent.key} IS NULL" for parent in entity.parents},
+        "too_wide": too_long | overflows,
+        "missing": {column: f"{column} IS NULL" for column in entity.required},
+        "bad_amount": amount_faults(entity),
+    }
+    cases = (
+        f"WHEN {by_column[column]} THEN {_fault(reason, repr(column), column)}"
+        for reason, by_column in conditions.items()
+        for column in entity.target.columns
+        if column in by_column
     )
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, unique: list[str]) -> DataFrame:
-    """The ids that would break a unique column if ``incoming`` were upserted one by one, by ``turn``.
+    """The rows that would break a unique column if ``incoming`` were upserted one by one, by ``turn``.
+
+    Each comes as ``(row_id, field, value, holder_id)``, which names the row that has the value then.
 
     A stored row frees its value when its own update is accepted with another one, so a row can
     depend on the fate of earlier rows. Only one claimant per value has any chance: the first whose
@@ -96,7 +108,7 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     rivals = interests.groupBy(*_VALUE).agg((F.min(row_id) != F.max(row_id)).alias("contested"))
     contested, count = stage_counted(rivals.where("contested").select(*_VALUE), "contested-values")
     if not count:
-        return incoming.select(row_id).limit(0)
+        return claims.selectExpr(row_id, *_VALUE, f"{row_id} AS holder_id").limit(0)
 
     parties = (
         lookup(interests, contested, _VALUE, "left_semi", by=row_id)
@@ -107,16 +119,41 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     parties, measured = stage_measured(
         parties, "parties", releases=F.expr("count_if(holds AND NOT claims AND turn IS NOT NULL)")
     )
-    parties = lookup(parties, _contenders(parties, row_id), _VALUE, by=row_id)
-    hopeless = parties.where("claims AND NOT turn <=> contender").select(row_id, "turn")
+    ranked = lookup(parties, _contenders(parties, row_id), _VALUE, by=row_id)
+    hopeless = ranked.where("claims AND NOT turn <=> contender").select(row_id, "turn")
     if not measured["releases"]:
-        return stage(hopeless.select(row_id).distinct(), "clashes")
+        return _with_holders(parties, hopeless, row_id, unique)
 
-    releases = parties.where("holds AND NOT claims AND contender IS NOT NULL")
+    releases = ranked.where("holds AND NOT claims AND contender IS NOT NULL")
     needs = releases.selectExpr("contender AS item", "turn AS thing")
     offers = releases.join(hopeless, "turn", "left_anti").selectExpr("turn AS item", "turn AS thing")
     let_down = parties.join(failed_items(needs, offers).toDF("turn"), "turn", "left_semi")
-    return stage(union_all([hopeless.select(row_id), let_down.select(row_id)]).distinct(), "clashes")
+    return _with_holders(parties, union_all([hopeless, let_down]), row_id, unique)
+
+
+def _fault(reason: str, column: str, value: str, holder: str = "NULL") -> str:
+    """SQL for the cause of a refusal, from SQL for its parts."""
+    cause = f"{column} AS cause_column, string({value}) AS cause_value, bigint({holder}) AS holder_id"
+    return f"struct('{reason}' AS reason, {cause})"
+
+
+def _with_holders(parties: DataFrame, losers: DataFrame, row_id: str, unique: list[str]) -> DataFrame:
+    """For each of the losers, its first unique value that another row holds at its turn, and the lowest such row."""
+    fates = parties.join(losers.select(row_id, F.lit(True).alias("lost")).distinct(), row_id, "left")
+    applied = "turn IS NOT NULL AND lost IS NULL"
+    tenures = fates.where(f"holds OR {applied}").selectExpr(
+        *_VALUE, f"{row_id} AS id", "if(holds, NULL, turn) AS since", f"if({applied} AND NOT claims, turn, NULL) AS till"
+    )
+    # Of the rows that hold a value throughout, the lowest two are enough to name one besides the loser.
+    place = F.row_number().over(Window.partitionBy(*_VALUE, "since", "till").orderBy("id"))
+    tenures = tenures.withColumn("place", place).where("place <= 2").groupBy(*_VALUE)
+    tenures = tenures.agg(F.collect_list(F.struct("id", "since", "till")).alias("tenures"))
+    at_its_turn = f"t.id != {row_id} AND (t.since > turn OR t.till < turn) IS NOT TRUE"
+    lost = lookup(fates.where("claims AND lost"), tenures, _VALUE, by=row_id, keys_like=parties)
+    lost = lost.withColumn("holder_id", F.expr(f"array_min(filter(tenures, t -> {at_its_turn}).id)"))
+    order = F.struct(F.isnull("holder_id"), F.array_position(F.lit(unique), F.col("field")))
+    first = F.min_by(F.struct(*_VALUE, "holder_id"), order).alias("clash")
+    return stage(lost.groupBy(row_id).agg(first).select(row_id, "clash.*"), "clashes")
 
 
 def _contenders(parties: DataFrame, row_id: str) -> DataFrame:

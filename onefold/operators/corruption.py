@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from onefold.functions.contacts import clean_email, digits
 from onefold.functions.logic import count_true
-from onefold.model import CUSTOMERS, INVOICES, MONEY, PRODUCTS, Entity
+from onefold.model import CUSTOMERS, MONEY_SUM, PRODUCTS, Entity
 from onefold.operators.cleansing import RULES
+from onefold.operators.frames import named, union_all
+from onefold.operators.joins import lookup
 from onefold.operators.matching import CONTACT_FIELDS, match_key_columns
+from onefold.operators.numbering import numbered
 
 VAT_RATE = Decimal("0.15")
 
@@ -52,7 +55,17 @@ DEFECTS: dict[Entity, dict[str, dict[int, Defect]]] = {
         "status_text": {7: lambda value: F.substring(value, 1, 1)},
     },
     PRODUCTS: {"product_code": {1: _padded(F.lower, 1)}, "product_name": {1: F.upper}},
-    INVOICES: {"issued_text": {211: _replaced_by("2025-15-40")}},
+}
+# How a second entry of the same record is written differently. None of this costs it a match key.
+REFORMATTED: dict[Entity, dict[str, Defect]] = {
+    CUSTOMERS: {
+        "doc_no": _punctuated(" $1-$2-$3 "),
+        **dict.fromkeys(("first_name", "last_name", "email"), _padded(F.upper, 1)),
+        "phone": _punctuated("$1 $2 $3"),
+        "city": F.lower,
+        "status_text": lambda _: F.lit("1"),
+    },
+    PRODUCTS: {"product_code": _padded(F.lower, 1), "product_name": F.upper, "status_text": lambda _: F.lit("A")},
 }
 
 
@@ -70,27 +83,42 @@ def spoiled_fields(entity: Entity) -> dict[str, Column]:
 
 def spoil(entity: Entity, records: DataFrame) -> DataFrame:
     """Clean records as dirty source rows."""
-    return records.select(entity.id, *(typed.alias(name) for name, typed in spoiled_fields(entity).items()))
+    return records.select(entity.id, *named(spoiled_fields(entity)))
+
+
+def as_source(entity: Entity, records: DataFrame) -> DataFrame:
+    """Target records as faultless source rows."""
+    fields = (F.col(field).try_cast(kind).alias(raw) for field, (raw, kind) in zip(entity.clean, entity.raw.items()))
+    return records.select(entity.id, *fields)
 
 
-def with_spoiled_duplicates(entity: Entity, records: DataFrame) -> DataFrame:
-    """Source rows that hold every clean record twice: as it is under id 2n, and spoiled under 2n + 1."""
-    faithful = records.select(entity.id, *entity.clean).toDF(entity.id, *entity.raw)
-    faithful = faithful.withColumns({field: F.col(field).cast(kind) for field, kind in entity.raw.items()})
-    doubled = F.col(entity.id) * 2
-    return faithful.withColumn(entity.id, doubled).unionByName(
-        spoil(entity, records).withColumn(entity.id, doubled + 1)
-    )
+def reformatted_copies(entity: Entity, rows: DataFrame, *children: DataFrame) -> DataFrame:
+    """A ``REFORMATTED`` copy of every source row, with its ``original_id``.
+
+    The copies' ids go on from the highest that the rows have or their ``children`` point to.
+    """
+    highest = union_all(table.select(entity.id) for table in (rows, *children)).agg(F.max(entity.id)).first()[0] or 0
+    copies = rows.withColumns({field: rewrite(F.col(field)) for field, rewrite in REFORMATTED[entity].items()})
+    return numbered(copies.withColumnRenamed(entity.id, "original_id"), ["original_id"], entity.id, max(highest, 0))
+
+
+def split_between_copies(child: Entity, rows: DataFrame, parent: Entity, copies: DataFrame) -> DataFrame:
+    """Move the child rows with odd ids from their parent to its copy, if it has one."""
+    moves = copies.selectExpr(f"original_id AS {parent.id}", f"{parent.id} AS copy_id")
+    link = F.coalesce(F.when(F.col(child.id) % 2 != 0, F.col("copy_id")), parent.id)
+    return lookup(rows, moves, [parent.id], by=child.id).withColumn(parent.id, link).drop("copy_id")
 
 
 def balanced_sales(invoices: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Invoices and lines with their totals recomputed, so that every amount rule holds."""
-    net = F.col("quantity") * F.col("unit_price") - F.col("discount")
-    lines = lines.withColumn("line_total", net.cast(MONEY))
+    """Invoices and lines with their totals recomputed, so that every amount rule holds.
+
+    The totals have the type of sums, since legal quantities and prices can multiply beyond that of amounts.
+    """
+    lines = lines.withColumn("line_total", F.expr("quantity * unit_price - discount").cast(MONEY_SUM))
     sums = lines.groupBy("invoice_id").agg(F.sum("line_total").alias("line_sum"))
-    subtotal = F.coalesce("line_sum", F.lit(0)).cast(MONEY)
-    tax = (subtotal * VAT_RATE).cast(MONEY)
-    amounts = {"subtotal": subtotal, "tax": tax, "total": (subtotal + tax).cast(MONEY)}
+    subtotal = F.coalesce("line_sum", F.lit(0))
+    tax = (subtotal * VAT_RATE).cast(MONEY_SUM)
+    amounts = {"subtotal": subtotal, "tax": tax, "total": (subtotal + tax).cast(MONEY_SUM)}
     return invoices.join(sums, "invoice_id", "left").withColumns(amounts).drop("line_sum"), lines
 
 

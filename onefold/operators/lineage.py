@@ -7,20 +7,27 @@ from pyspark.sql import functions as F
 
 from onefold.functions.json_values import record_json
 from onefold.model import CUSTOMERS
+from onefold.operators.joins import lookup
 
 
-def lineage_rows(masters: DataFrame) -> DataFrame:
-    """One row per member of each target master, leading to the master's id and key."""
-    members = masters.selectExpr("customer_id AS survivor_id", "customer_key", "explode(source_ids) AS member")
-    return members.where("member IS NOT NULL").selectExpr(
-        "member AS customer_id", "survivor_id", "customer_key", "member = survivor_id AS is_survivor"
-    )
+def listed_members(masters: DataFrame, *keep: str) -> DataFrame:
+    """``(customer_id, survivor_id, *keep)`` from the masters' id lists, for when the member rows are gone."""
+    members = masters.selectExpr("customer_id AS survivor_id", *keep, "explode(source_ids) AS member")
+    return members.where("member IS NOT NULL").selectExpr("member AS customer_id", "survivor_id", *keep)
+
+
+def lineage_rows(members: DataFrame, masters: DataFrame) -> DataFrame:
+    """For those ``members (customer_id, survivor_id)`` whose master is among the target ``masters``, its key."""
+    keys = masters.selectExpr("customer_id AS survivor_id", "customer_key")
+    linked = lookup(members.select("customer_id", "survivor_id"), keys, ["survivor_id"], "inner", by="customer_id")
+    return linked.withColumn("is_survivor", F.expr("customer_id = survivor_id"))
 
 
 def implied_lineage(masters: DataFrame) -> DataFrame:
     """The lineage of a target that has no lineage table. An id listed twice goes to the lower master."""
-    lowest = F.min(F.struct("survivor_id", "customer_key", "is_survivor")).alias("master")
-    return lineage_rows(masters).groupBy("customer_id").agg(lowest).select("customer_id", "master.*")
+    master = F.expr("min(struct(survivor_id, customer_key, customer_id = survivor_id AS is_survivor, updated_at))")
+    members = listed_members(masters, "customer_key", "updated_at")
+    return members.groupBy("customer_id").agg(master.alias("master")).select("customer_id", "master.*")
 
 
 def consolidation_rows(masters: DataFrame) -> DataFrame:

@@ -8,15 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.model import Entity
-from onefold.operators.frames import side_by_side
 from onefold.operators.numbering import numbered
 
 # What an upsert did to a row.
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
-# New keys follow the spacing of the source ids only if that uses up no more than this many per row.
-MAX_KEYS_PER_ROW = 1000
-
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], preserve: Iterable[str] = ()) -> DataFrame:
     """The stored rows after an upsert by ``key``, each with the ``action`` taken on it.
@@ -42,25 +38,14 @@ def action_counts() -> dict[str, Column]:
     return {action: F.count_if(F.col("action") == action) for action in (INSERTED, UPDATED)}
 
 
-def consecutive_keys(entity: Entity, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """``(id, key, is_new)`` for the rows: stored keys stay, new ones continue without gaps in id order."""
+def new_keys(entity: Entity, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``(id, key)`` for the rows that are not stored yet: on from the highest stored key, without gaps, in id order."""
     highest = stored.agg(F.max(entity.key)).first()[0] or 0
-    ids, known = rows.select(entity.id), stored.select(entity.id, entity.key)
-    fresh = numbered(ids.join(known, entity.id, "left_anti"), [entity.id], entity.key, after=highest)
-    old = ids.join(known, entity.id).withColumn("is_new", F.lit(False))
-    return old.unionByName(fresh.withColumn("is_new", F.lit(True)))
-
+    return numbered(rows.select(entity.id).join(stored, entity.id, "left_anti"), [entity.id], entity.key, after=highest)
 
-def with_unused_keys(entity: Entity, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give every row that is not stored yet a key of its own above all stored keys, in id order.
 
-    The target allows gaps, so the key is simply the id shifted past the highest stored key, which
-    needs no sort of the table. Ids so far apart that this would waste keys are numbered instead.
-    """
-    new_ids = rows.select(entity.id).join(stored, entity.id, "left_anti")
-    extent = new_ids.agg(F.min(entity.id).alias("first"), F.max(entity.id).alias("last"), F.count("*").alias("rows"))
-    first, last, count, highest = side_by_side([extent, stored.agg(F.max(entity.key).alias("key"))]).fillna(0).first()
-    if last - first > MAX_KEYS_PER_ROW * count:
-        return rows.join(numbered(new_ids, [entity.id], entity.key, after=highest), entity.id, "left")
-    row_id = F.col(entity.id)
-    return rows.withColumn(entity.key, F.when(row_id.between(first, last), row_id - first + (highest + 1)))
+def consecutive_keys(entity: Entity, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``(id, key, is_new)`` for all the rows: stored keys stay, and the others are ``new_keys``."""
+    old = rows.select(entity.id).join(stored.select(entity.id, entity.key), entity.id)
+    fresh = new_keys(entity, rows, stored)
+    return old.withColumn("is_new", F.lit(False)).unionByName(fresh.withColumn("is_new", F.lit(True)))

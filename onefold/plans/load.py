@@ -27,18 +27,18 @@ from onefold.model import (
     LINES,
     LOAD_AUDIT,
     PRODUCTS,
-    QUALITY_ERRORS,
     RECONCILIATIONS,
     REJECTS,
+    STORED_ERRORS,
     TEXT,
     Entity,
     Table,
 )
 from onefold.operators import constraints
-from onefold.operators.checks import reconcile
+from onefold.operators.checks import ChecksFailed, reconcile
 from onefold.operators.frames import named, union_all
 from onefold.operators.lineage import consolidation_rows, implied_lineage, lineage_rows
-from onefold.operators.upsert import INSERTED, KEPT, UPDATED, action_counts, upsert, with_unused_keys
+from onefold.operators.upsert import INSERTED, KEPT, UPDATED, action_counts, new_keys, upsert
 from onefold.plans.transform import Transformed, control_amount
 from onefold.session import in_parallel, together, utc_now
 from onefold.sources.store import TableStore
@@ -49,7 +49,7 @@ log = logging.getLogger(__name__)
 # The tables that the load audit has a row for, by their names in it.
 LINEAGE_LABEL = "mapeos_clientes"
 QUALITY_LABEL = "errores_transformacion"
-AUDITED = {entity.label: entity.target for entity in ENTITIES} | {LINEAGE_LABEL: LINEAGE, QUALITY_LABEL: QUALITY_ERRORS}
+AUDITED = {entity.label: entity.target for entity in ENTITIES} | {LINEAGE_LABEL: LINEAGE, QUALITY_LABEL: STORED_ERRORS}
 # The entities of one wave do not depend on each other and are loaded at the same time.
 WAVES = ((CUSTOMERS, PRODUCTS), (INVOICES,), (LINES,))
 # Where the load keeps its state among the target's notes.
@@ -82,13 +82,13 @@ class Progress:
 
 
 class Load:
-    """One run of the load against a target store."""
+    """One run of the load against a target store. All that it writes is stamped ``run_at``, by default now."""
 
-    def __init__(self, target: TableStore, progress: Progress | None = None):
+    def __init__(self, target: TableStore, progress: Progress | None = None, run_at: datetime | None = None):
         self.target = target
         self.spark = target.spark
         next_run_id = target.notes.get(LAST_RUN_NOTE, 0) + 1
-        self.progress = progress or Progress(next_run_id, target.version, utc_now().isoformat())
+        self.progress = progress or Progress(next_run_id, target.version, (run_at or utc_now()).isoformat())
 
     @staticmethod
     def latest(target: TableStore) -> Load:
@@ -105,13 +105,18 @@ class Load:
         """True if the run refused nothing and the target reconciles. Quality errors do not count."""
         return self.progress.finished and not self.refused and not self.progress.failed_checks
 
+    def require(self) -> None:
+        """Raise ``ChecksFailed`` unless the run is ``ok``. What it loaded and recorded stays."""
+        if not self.ok:
+            raise ChecksFailed(self._shortfall())
+
     def run(self, transformed: Transformed) -> Load:
         """Carry out every step that is not done yet, then record audit and reconciliation."""
         tables = transformed.tables
         self.load_tables({entity: rows for entity, rows in tables.items() if entity is not LINES})
         last_steps = {
             LINES.label: partial(self._upsert_entity, LINES, tables[LINES]),
-            LINEAGE_LABEL: partial(self._upsert_lineage, tables[CUSTOMERS]),
+            LINEAGE_LABEL: partial(self._upsert_lineage, transformed.members),
             QUALITY_LABEL: partial(self._upsert_quality_errors, transformed.errors),
         }
         return self._carry_out(last_steps).finish(tables)
@@ -123,9 +128,9 @@ class Load:
             self._carry_out({entity.label: partial(self._upsert_entity, entity, tables[entity]) for entity in given})
         return self
 
-    def load_lineage(self, masters: DataFrame) -> Load:
-        """Upsert lineage and consolidation audit for those of the master customers that this run accepted."""
-        return self._carry_out({LINEAGE_LABEL: partial(self._upsert_lineage, masters)})
+    def load_lineage(self, members: DataFrame) -> Load:
+        """Upsert lineage and consolidation audit for the ``members`` of the master customers that this run accepted."""
+        return self._carry_out({LINEAGE_LABEL: partial(self._upsert_lineage, members)})
 
     def load_quality_errors(self, errors: DataFrame) -> Load:
         """Upsert findings, so that a rerun adds none twice. Repaired ones stay on record."""
@@ -143,8 +148,7 @@ class Load:
         self.progress.finished = True
         self._commit()
         if not self.ok:
-            failed = ", ".join(self.progress.failed_checks) or "none"
-            log.warning("Run %d refused %d rows. Failed checks: %s.", self.progress.run_id, self.refused, failed)
+            log.warning(self._shortfall())
         return self
 
     def stored(self, table: Table) -> DataFrame:
@@ -175,6 +179,12 @@ class Load:
         )
         return self.recorded(LOAD_AUDIT).join(sizes, "table_name").withColumn("run_ok", F.lit(self.ok))
 
+    def _shortfall(self) -> str:
+        if not self.progress.finished:
+            return f"Run {self.progress.run_id} has not finished."
+        failed = ", ".join(self.progress.failed_checks) or "none"
+        return f"Run {self.progress.run_id} refused {self.refused} rows. Failed checks: {failed}."
+
     def _carry_out(self, steps: dict[str, Callable[[], Counts]]) -> Load:
         """Run the steps that this run has not committed yet, side by side, and commit them together."""
 
@@ -196,6 +206,9 @@ class Load:
     def _now(self) -> Column:
         return timestamp(datetime.fromisoformat(self.progress.started_at))
 
+    def _stamped(self, rows: DataFrame, table: Table) -> DataFrame:
+        return conform(rows.withColumns({"loaded_at": self._now(), "updated_at": self._now()}), table)
+
     def _record(self, table: Table, rows: DataFrame) -> None:
         self.target.append(table, rows.withColumns({"run_id": F.lit(self.progress.run_id), "run_at": self._now()}))
 
@@ -206,7 +219,7 @@ class Load:
 
     def _upsert(self, table: Table, incoming: DataFrame, stored: DataFrame, preserve: Iterable[str] = ()) -> Counts:
         """Rewrite a table with ``incoming`` upserted, and count inserts and updates during the write."""
-        merged = upsert(stored, conform(incoming, table), table.key, preserve)
+        merged = upsert(stored, self._stamped(incoming, table), table.key, preserve)
         observation = Observation()
         self.target.replace(with_action(table), merged.observe(observation, *named(action_counts())))
         return observation.get
@@ -217,23 +230,22 @@ class Load:
         accepted, refused, rows_read = constraints.judge(entity, incoming, stored, parents)
 
         def write_accepted() -> Counts:
-            keyed = with_unused_keys(entity, accepted, stored)
-            stamped = keyed.withColumns({"loaded_at": self._now(), "updated_at": self._now()})
-            return self._upsert(entity.target, stamped, stored, preserve=(entity.key, "loaded_at"))
+            keyed = accepted.join(new_keys(entity, accepted, stored), entity.id, "left")
+            return self._upsert(entity.target, keyed, stored, preserve=(entity.key, "loaded_at"))
 
         counts, _ = together(self.spark, write_accepted, lambda: self._record(REJECTS, refused))
         return {"rows_read": rows_read, **counts}
 
-    def _upsert_lineage(self, masters: DataFrame) -> Counts:
+    def _upsert_lineage(self, members: DataFrame) -> Counts:
         accepted = self.accepted(CUSTOMERS.target)
-        members, counts, _ = together(
+        rows_read, counts, _ = together(
             self.spark,
-            lambda: masters.agg(F.sum(F.size("source_ids"))).first()[0] or 0,
-            lambda: self._upsert(LINEAGE, lineage_rows(accepted), self.lineage_before()),
+            members.count,
+            lambda: self._upsert(LINEAGE, lineage_rows(members, accepted), self.lineage_before()),
             lambda: self._upsert(CONSOLIDATIONS, consolidation_rows(accepted), self.target.read(CONSOLIDATIONS)),
         )
-        return {"rows_read": members, **counts}
+        return {"rows_read": rows_read, **counts}
 
     def _upsert_quality_errors(self, errors: DataFrame) -> Counts:
-        counts = self._upsert(QUALITY_ERRORS, errors, self.target.read(QUALITY_ERRORS))
+        counts = self._upsert(STORED_ERRORS, errors, self.target.read(STORED_ERRORS))
         return {"rows_read": counts[INSERTED] + counts[UPDATED], **counts}

@@ -1,7 +1,7 @@
 """Repairing target masters that newer data has absorbed into another group.
 
 An upsert never deletes, so such a master would stay next to its successor and keep holding its
-document and e-mail. Run this before a migration to give each group one row with a stable key.
+document, e-mail or code. Run this before a migration to give each group one row with a stable key.
 """
 
 from __future__ import annotations
@@ -11,64 +11,79 @@ from pyspark.sql import functions as F
 
 from onefold.functions.dates import timestamp
 from onefold.functions.logic import first_that_holds
-from onefold.model import CUSTOMERS, INVOICES, LINEAGE
+from onefold.model import CONSOLIDATIONS, CUSTOMERS, LINEAGE, Entity
+from onefold.operators.frames import union_all
 from onefold.operators.joins import lookup
+from onefold.operators.survivorship import resolve
+from onefold.plans.transform import REPOINTED
 from onefold.session import in_parallel, utc_now
 from onefold.sources.scratch import stage
 from onefold.sources.store import TableStore
 
 
-def retire_absorbed_masters(target: TableStore, survivors: DataFrame) -> DataFrame:
-    """Keep one stored customer per group of ``survivors (customer_id, survivor_id)`` and move invoices to it.
+def repair(source: TableStore, target: TableStore) -> DataFrame:
+    """Retire the absorbed customers and products; return per table how many stored rows met each action."""
+    resolved = in_parallel(source.spark, lambda entity: resolve(entity, source.require(entity.source)), REPOINTED)
+    moves = union_all(
+        retire_absorbed_masters(target, entity, resolution.members()).withColumn("table_name", F.lit(entity.label))
+        for entity, resolution in resolved.items()
+    )
+    return moves.groupBy("table_name", "action").count()
+
+
+def retire_absorbed_masters(target: TableStore, entity: Entity, survivors: DataFrame) -> DataFrame:
+    """Keep one stored master per group of ``survivors (id, survivor_id)``, and point everything to it.
 
     The survivor's own row stays ('current'); failing that, the row with the lowest key stays under
     the survivor's id ('renamed'). The others are 'retired', and rows unknown to the source are left
-    alone ('gone'). Returns each stored row's action, new id and key, and its invoices before the repair.
+    alone ('gone'). Invoices or lines, lineage and consolidation audit follow in the same commit.
+    Returns each stored row's action, new id and key, and the number of its children before the repair.
     """
-    customers, invoices = target.require(CUSTOMERS.target), target.require(INVOICES.target)
-    moves = stage(_moves(customers, survivors), "moves")
-    changes = moves.where("action IN ('renamed', 'retired')").drop("customer_id")
+    child = REPOINTED[entity]
+    masters, children = target.require(entity.target), target.require(child.target)
+    moves = stage(_moves(entity, masters, survivors), "moves")
+    changes = moves.where("action IN ('renamed', 'retired')").drop(entity.id)
 
-    def moved(rows: DataFrame, id_column: str, by: str) -> DataFrame:
-        replacements = {
-            id_column: F.coalesce("new_customer_id", id_column),
-            "customer_key": F.coalesce("new_customer_key", "customer_key"),
+    def moved(rows: DataFrame, by: str, *id_columns: str) -> DataFrame:
+        replacements = {column: F.coalesce(f"new_{entity.id}", column) for column in id_columns} | {
+            entity.key: F.coalesce(f"new_{entity.key}", entity.key),
+            "updated_at": F.nvl2("action", timestamp(utc_now()), "updated_at"),
         }
-        if "updated_at" in rows.columns:
-            replacements["updated_at"] = F.nvl2("action", timestamp(utc_now()), "updated_at")
-        return lookup(rows, changes, ["customer_key"], by=by).withColumns(replacements)
+        return lookup(rows, changes, [entity.key], by=by).withColumns(replacements)
 
     repaired = {
-        CUSTOMERS.target: moved(customers, "customer_id", "customer_id").where("NOT action <=> 'retired'"),
-        INVOICES.target: moved(invoices, "customer_id", "invoice_id"),
+        entity.target: moved(masters, entity.id, entity.id).where("NOT action <=> 'retired'"),
+        child.target: moved(children, child.id, entity.id),
     }
-    if target.has(LINEAGE):
-        lineage = moved(target.read(LINEAGE), "survivor_id", "customer_id")
+    if entity is CUSTOMERS and target.has(LINEAGE):
+        lineage = moved(target.read(LINEAGE), "customer_id", "survivor_id")
         repaired[LINEAGE] = lineage.withColumn("is_survivor", F.expr("customer_id = survivor_id"))
+    if entity is CUSTOMERS and target.has(CONSOLIDATIONS):
+        # An audit row goes on saying who survived at its time; only its link moves.
+        repaired[CONSOLIDATIONS] = moved(target.read(CONSOLIDATIONS), "survivor_id")
     in_parallel(target.spark, lambda table: target.replace(table, repaired[table]), repaired)
     target.commit()
 
-    counts = invoices.groupBy("customer_key").agg(F.count("*").alias("invoices"))
-    return moves.join(counts, "customer_key", "left").select(*moves.columns, "invoices").fillna({"invoices": 0})
+    counts = children.groupBy(entity.key).agg(F.count("*").alias(child.plural))
+    return moves.join(counts, entity.key, "left").select(*moves.columns, child.plural).fillna({child.plural: 0})
 
 
-def _moves(customers: DataFrame, survivors: DataFrame) -> DataFrame:
-    placed = customers.select("customer_id", "customer_key").join(
-        survivors.select("customer_id", "survivor_id"), "customer_id", "left"
-    )
+def _moves(entity: Entity, masters: DataFrame, survivors: DataFrame) -> DataFrame:
+    row_id, key = entity.id, entity.key
+    placed = masters.select(row_id, key).join(survivors.select(row_id, "survivor_id"), row_id, "left")
     placed = stage(placed, "stored-masters")
     keepers = placed.dropna().groupBy("survivor_id").agg(
-        F.expr("min_by(customer_key, struct(customer_id != survivor_id, customer_key))").alias("kept_key")
+        F.expr(f"min_by({key}, struct({row_id} != survivor_id, {key}))").alias("kept_key")
     )
     actions = {
         "gone": F.col("survivor_id").isNull(),
-        "current": F.col("customer_id") == F.col("survivor_id"),
-        "renamed": F.col("customer_key") == F.col("kept_key"),
+        "current": F.col(row_id) == F.col("survivor_id"),
+        "renamed": F.col(key) == F.col("kept_key"),
     }
-    return lookup(placed, keepers, ["survivor_id"], by="customer_id").select(
-        "customer_id",
-        "customer_key",
-        F.coalesce("survivor_id", "customer_id").alias("new_customer_id"),
-        F.coalesce("kept_key", "customer_key").alias("new_customer_key"),
+    return lookup(placed, keepers, ["survivor_id"], by=row_id).select(
+        row_id,
+        key,
+        F.coalesce("survivor_id", row_id).alias(f"new_{row_id}"),
+        F.coalesce("kept_key", key).alias(f"new_{key}"),
         first_that_holds(actions, "retired").alias("action"),
     )

@@ -9,47 +9,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.functions.money import total_of
-from onefold.model import CUSTOMERS, ENTITIES, INVOICES, LINES, MONEY_SUM, PRODUCTS, QUALITY_ERRORS, Entity, Table
+from onefold.model import (
+    CONTROL_AMOUNTS,
+    CUSTOMERS,
+    ENTITIES,
+    INVOICES,
+    LINES,
+    MONEY_SUM,
+    PRODUCTS,
+    QUALITY_ERRORS,
+    Entity,
+    Table,
+)
 from onefold.operators.cleansing import clean
 from onefold.operators.frames import union_all
+from onefold.operators.lineage import listed_members
 from onefold.operators.survivorship import resolve
 from onefold.operators.validation import date_errors, source_errors
 from onefold.session import in_parallel, together
 from onefold.sources.tables import Bundle, read_table, write_table
 
 ERRORS_LABEL = "errores"
-# The columns whose sum is their table's control amount.
-CONTROL_AMOUNTS = ("total", "line_total")
 # The entity whose rows are re-pointed when duplicates are merged.
 REPOINTED = {CUSTOMERS: INVOICES, PRODUCTS: LINES}
 
 
 @dataclass(frozen=True)
 class Transformed:
-    """What the transform hands to the load: a table per entity, and the quality errors."""
+    """What the transform hands to the load: a table per entity, the quality errors, and each customer's survivor."""
 
     tables: Bundle
     errors: DataFrame
+    members: DataFrame
 
 
 def transform(source: Bundle, folder: str, as_of: date, file_format: str = "parquet") -> Transformed:
     """Transform the four source tables and save the five results in ``folder``, as Parquet or JSON."""
-    tables, _ = together(
+    (tables, members), _ = together(
         source[CUSTOMERS].sparkSession,
         lambda: consolidate(source, folder, file_format),
         lambda: write_table(source_errors(source), folder, QUALITY_ERRORS, file_format),
     )
     errors = write_table(date_errors(tables[CUSTOMERS], as_of), folder, QUALITY_ERRORS, file_format, append=True)
-    return Transformed(tables, errors)
+    return Transformed(tables, errors, members[CUSTOMERS])
 
 
-def consolidate(source: Bundle, folder: str, file_format: str = "parquet") -> Bundle:
-    """Save the masters of the given customers and products, and the given invoices and lines re-pointed."""
+def consolidate(source: Bundle, folder: str, file_format: str = "parquet") -> tuple[Bundle, Bundle]:
+    """Save the masters of the given customers and products, and the given invoices and lines re-pointed.
+
+    Returns the saved tables, and for the merged entities every record with its survivor.
+    """
     spark = next(iter(source.values())).sparkSession
+    members: Bundle = {}
 
     def merge(entity: Entity) -> Bundle:
         resolution, child = resolve(entity, source[entity]), REPOINTED[entity]
-        results = {entity: resolution.masters()}
+        results, members[entity] = {entity: resolution.masters()}, resolution.members()
         if child in source:
             results[child] = resolution.repoint(clean(child, source[child]), child.id)
         return in_parallel(
@@ -58,7 +73,7 @@ def consolidate(source: Bundle, folder: str, file_format: str = "parquet") -> Bu
 
     branches = in_parallel(spark, merge, [entity for entity in source if entity.merged])
     saved = {entity: rows for branch in branches.values() for entity, rows in branch.items()}
-    return {entity: saved[entity] for entity in source}
+    return {entity: saved[entity] for entity in source}, members
 
 
 def read_transformed(spark: SparkSession, folder: str, file_format: str = "parquet") -> Transformed:
@@ -67,7 +82,8 @@ def read_transformed(spark: SparkSession, folder: str, file_format: str = "parqu
     def read(table: Table) -> DataFrame:
         return read_table(spark, folder, table, file_format)
 
-    return Transformed({entity: read(entity.transformed) for entity in ENTITIES}, read(QUALITY_ERRORS))
+    tables = {entity: read(entity.transformed) for entity in ENTITIES}
+    return Transformed(tables, read(QUALITY_ERRORS), listed_members(tables[CUSTOMERS]))
 
 
 def control_amount(table: Table) -> Column:

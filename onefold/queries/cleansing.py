@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onefold.model import CUSTOMERS, INVOICES, LINES, PRODUCTS
 from onefold.operators import cleansing, corruption
-from onefold.operators.frames import spread
+from onefold.operators.frames import spread, union_all
 from onefold.operators.matching import CONTACT_FIELDS
 from onefold.queries.inputs import cleaned, raw
 from onefold.sources.tables import read_table
@@ -58,8 +58,9 @@ def corruption_match_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rehearsal_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dirty source with known duplicates, made from the target: each customer as stored and as mistyped."""
-    return corruption.with_spoiled_duplicates(CUSTOMERS, read_table(spark, data_dir, CUSTOMERS.target))
+    """A dirty source with known duplicates, made from the target: each customer as stored and reformatted."""
+    originals = corruption.as_source(CUSTOMERS, read_table(spark, data_dir, CUSTOMERS.target))
+    return union_all([originals, corruption.reformatted_copies(CUSTOMERS, originals)])
 
 
 def rebalanced_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from onefold.model import BATCH_FILES, CUSTOMERS, ENTITIES, INVOICES, LINES, PARENTS, PRODUCTS, Entity
+from onefold.model import BATCH_FILES, CUSTOMERS, INVOICES, LINES, PARENTS, PRODUCTS, Entity
 from onefold.operators.admission import DEFECT_COUNTS, READ_COUNTS, Delivery
-from onefold.plans.source_load import FILE_LOG, load_files, read_traced, traced
+from onefold.plans.source_load import FILE_LOG, load_files, read_traced
 from onefold.queries.inputs import raw, source_copy
-from onefold.session import in_parallel
 from onefold.sources import deliveries
 from onefold.sources.scratch import new_folder
 from onefold.sources.store import TableStore
@@ -20,9 +19,12 @@ def _staging_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFra
     return deliveries.elements(entity, documents).drop("is_full")
 
 
-def _after_increments(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[TableStore, DataFrame]:
+def _after_increments(
+    spark: SparkSession, data_dir: str, output_dir: str | None, rewrite: bool = False
+) -> tuple[TableStore, DataFrame]:
     source = source_copy(spark, data_dir, output_dir or new_folder(spark, "source"))
-    return source, load_files(source, read_table(spark, data_dir, BATCH_FILES).where("NOT is_full"), reset=False)
+    files = read_table(spark, data_dir, BATCH_FILES).where("NOT is_full")
+    return source, load_files(source, files, reset=False, rewrite=rewrite)
 
 
 def ingest_batch_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +72,7 @@ def source_full_reload(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def source_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the incremental files into the source and write it out whole; return what became of each file."""
-    source, outcomes = _after_increments(spark, data_dir, output_dir)
-    in_parallel(spark, source.compact, map(traced, ENTITIES))
-    source.commit()
+    _, outcomes = _after_increments(spark, data_dir, output_dir, rewrite=True)
     return outcomes
 
 

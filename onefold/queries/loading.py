@@ -22,21 +22,22 @@ from onefold.plans import repair
 from onefold.plans.load import Load
 from onefold.plans.transform import consolidate
 from onefold.queries.inputs import raw, repointed_invoices, resolved, target_copy
+from onefold.reports.loads import bridge, root_causes
 from onefold.reports.target import invoice_drift
 from onefold.sources.scratch import new_folder
-from onefold.sources.tables import Bundle, read_table
+from onefold.sources.tables import Bundle, read_source, read_table
 
 
-def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *entities: Entity) -> tuple[Load, Bundle]:
-    """Transform and upsert the given entities; the run is left open for the caller to finish."""
+def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *entities: Entity) -> tuple[Load, Bundle, Bundle]:
+    """``consolidate`` and upsert the given entities; the run is left open for the caller to finish."""
     source = {entity: raw(spark, data_dir, entity) for entity in entities}
-    tables = consolidate(source, new_folder(spark, "transformed"))
+    tables, members = consolidate(source, new_folder(spark, "transformed"))
     target = target_copy(spark, data_dir, output_dir or new_folder(spark, "target"), entities)
-    return Load(target).load_tables(tables), tables
+    return Load(target).load_tables(tables), tables, members
 
 
 def _loaded_table(spark: SparkSession, data_dir: str, output_dir: str | None, *entities: Entity) -> DataFrame:
-    load, _ = _load(spark, data_dir, output_dir, *entities)
+    load, *_ = _load(spark, data_dir, output_dir, *entities)
     return load.finish().stored(entities[-1].target).drop("loaded_at", "updated_at")
 
 
@@ -62,10 +63,23 @@ def load_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def load_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The rows that the target refuses, each with its reason and the record as JSON."""
-    load, _ = _load(spark, data_dir, output_dir, *ENTITIES)
+    load, *_ = _load(spark, data_dir, output_dir, *ENTITIES)
     return load.finish().recorded(REJECTS).select("table_name", "source_id", "reason", "record_json")
 
 
+def reject_root_causes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The column, value, parent or rival behind each refused row, and the record to repair first."""
+    load, *_ = _load(spark, data_dir, output_dir, *ENTITIES)
+    return root_causes(load.finish().recorded(REJECTS))
+
+
+def reconciliation_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every row and cent by which the loaded target differs from the source, by what became of it."""
+    load, *_ = _load(spark, data_dir, output_dir, *ENTITIES)
+    loaded = {entity: load.stored(entity.target) for entity in ENTITIES}
+    return bridge(read_source(spark, data_dir), loaded, load.finish().recorded(REJECTS))
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A target key for every source line: stored keys stay, and new ones follow without gaps."""
     return consecutive_keys(LINES, raw(spark, data_dir, LINES), read_table(spark, data_dir, LINES.target))
@@ -73,28 +87,30 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lineage_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The lineage from every source customer to its target master after a load, and its master before."""
-    load, tables = _load(spark, data_dir, output_dir, CUSTOMERS)
-    lineage = load.load_lineage(tables[CUSTOMERS]).finish().stored(LINEAGE)
+    load, _, members = _load(spark, data_dir, output_dir, CUSTOMERS)
+    lineage = load.load_lineage(members[CUSTOMERS]).finish().stored(LINEAGE)
     previous = load.lineage_before().selectExpr("customer_id", "survivor_id AS previous_survivor_id")
-    return lineage.join(previous, "customer_id", "left").select(*LINEAGE.columns, "previous_survivor_id", "action")
+    compared = lineage.join(previous, "customer_id", "left")
+    return compared.select(*LINEAGE.columns, "previous_survivor_id", "action").drop("updated_at")
 
 
 def consolidation_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The audit record of every loaded merge: who survived, who was absorbed, and the resulting master."""
-    load, tables = _load(spark, data_dir, output_dir, CUSTOMERS)
-    return with_id_list_as_text(load.load_lineage(tables[CUSTOMERS]).finish().target.read(CONSOLIDATIONS))
+    load, _, members = _load(spark, data_dir, output_dir, CUSTOMERS)
+    audit = load.load_lineage(members[CUSTOMERS]).finish().target.read(CONSOLIDATIONS)
+    return with_id_list_as_text(audit.drop("updated_at"))
 
 
 def reconcile_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The eight recorded checks of counts, money and links between the transform and the loaded target."""
-    load, tables = _load(spark, data_dir, output_dir, *ENTITIES)
-    return load.finish(tables).recorded(RECONCILIATIONS).drop("run_id", "run_at")
+    load, tables, _ = _load(spark, data_dir, output_dir, *ENTITIES)
+    return load.finish(tables).recorded(RECONCILIATIONS).drop("run_id", "run_at", "description")
 
 
 def retire_absorbed_masters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold stored masters that now belong together into one row; return what happened to each."""
     target = target_copy(spark, data_dir, output_dir or new_folder(spark, "target"), (CUSTOMERS, INVOICES))
-    return repair.retire_absorbed_masters(target, resolved(spark, data_dir, CUSTOMERS).members())
+    return repair.retire_absorbed_masters(target, CUSTOMERS, resolved(spark, data_dir, CUSTOMERS).members())
 
 
 def target_invoice_drift(spark: SparkSession, data_dir: str) -> DataFrame:

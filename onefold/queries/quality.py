@@ -12,9 +12,9 @@ from onefold.operators.changes import customers_after
 from onefold.operators.frames import spread
 from onefold.operators.upsert import upsert
 from onefold.plans.load import with_action
-from onefold.plans.transform import consolidate
+from onefold.plans.transform import REPOINTED
 from onefold.queries import AS_OF
-from onefold.queries.inputs import raw, resolved
+from onefold.queries.inputs import both_resolved, raw, resolved
 from onefold.reports.source import unbalanced_invoices
 from onefold.sources.scratch import new_folder
 from onefold.sources.store import TableStore
@@ -81,4 +81,10 @@ def invoice_line_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def preload_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven checks that must all be ``ok`` before a migration loads anything."""
     source = read_source(spark, data_dir)
-    return checks.preload_gate(source, consolidate(source, new_folder(spark, "transformed"))).table(spark)
+    # The gate reads only ids and totals, so the masters need not be merged.
+    tables = {}
+    for parent, resolution in both_resolved(spark, data_dir).items():
+        child = REPOINTED[parent]
+        tables[parent] = resolution.members().where(f"{parent.id} = survivor_id")
+        tables[child] = resolution.repoint(source[child], child.id)
+    return checks.preload_gate(source, tables).table(spark).drop("description")

@@ -3,7 +3,7 @@ WITH net AS (
     FROM src_invoices LEFT JOIN src_lines USING (invoice_id) GROUP BY invoice_id
 )
 SELECT invoice_id,
-    amount::DECIMAL(18, 2) AS subtotal,
-    round(amount * 0.15, 2)::DECIMAL(18, 2) AS tax,
-    (amount + round(amount * 0.15, 2))::DECIMAL(18, 2) AS total
+    amount::DECIMAL(38, 2) AS subtotal,
+    round(amount * 0.15, 2)::DECIMAL(38, 2) AS tax,
+    (amount + round(amount * 0.15, 2))::DECIMAL(38, 2) AS total
 FROM net

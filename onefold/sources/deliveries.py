@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from onefold.functions.json_values import parse_array, parse_document, parse_object, typed_value
 from onefold.functions.logic import any_of
 from onefold.model import BATCH_FILES, CUSTOMERS, ENTITIES, INVOICES, LINES, PRODUCTS, TEXT, Entity
-from onefold.operators.frames import named, spread
+from onefold.operators.frames import named, scattered, spread
 from onefold.operators.joins import lookup
 from onefold.operators.numbering import numbered
 from onefold.sources.scratch import stage
@@ -110,6 +110,8 @@ def elements(entity: Entity, parsed_files: DataFrame) -> DataFrame:
     listed = parsed_files.select("batch_id", "is_full", F.posexplode_outer(array).alias("element_no", "element"))
     # A plain explode would be guarded by a filter that parses each file a second and a third time.
     listed = listed.where("element_no IS NOT NULL")
+    # One full file can hold the whole source, so its elements are dealt out before they are typed.
+    listed = scattered(listed, ["batch_id", "element_no"], like=parsed_files)
     values = listed.withColumn("value", parse_object(F.col("element"), JSON_KEYS[entity].values()))
     return values.select("batch_id", "is_full", "element_no", *_typed_columns(entity))
 

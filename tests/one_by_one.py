@@ -49,17 +49,23 @@ def load(incoming: dict[Entity, list[Record]], stored: Tables) -> tuple[Tables,
         for row in rows:
             row_id, cells = row[entity.id], {name: cell for name, cell in row.items() if cell is not None}
             amounts = {name: cell for name, cell in cells.items() if name in ceilings}
-            parents = [target[parent].get(row[parent.id], {"action": "kept"}) for parent in entity.parents]
+            parents = {kind.id: target[kind].get(row[kind.id], {"action": "kept"}) for kind in entity.parents}
+            rivals = {name: holders[name, cells[name]] - {row_id} for name in entity.unique if name in cells}
             faults = {
-                "no_parent": any(parent["action"] == "kept" for parent in parents),
-                "too_wide": any(len(cells.get(name, "")) > width for name, width in widths.items())
-                or any(abs(amount) >= ceilings[name] for name, amount in amounts.items()),
-                "missing": any(row.get(name, "") is None for name in ("product_code", "invoice_no")),
-                "bad_amount": any(amount < 0 for amount in amounts.values()) or row.get("quantity") == 0,
-                "duplicate": any(holders[name, cells[name]] - {row_id} for name in entity.unique if name in cells),
+                "no_parent": [name for name, parent in parents.items() if parent["action"] == "kept"],
+                "too_wide": [name for name, width in widths.items() if len(cells.get(name, "")) > width]
+                + [name for name, amount in amounts.items() if abs(amount) >= ceilings[name]],
+                "missing": [name for name in ("product_code", "invoice_no") if row.get(name, "") is None],
+                "bad_amount": [name for name, amount in amounts.items() if amount < (1 if name == "quantity" else 0)],
+                "duplicate": [name for name in rivals if rivals[name]],
             }
-            if any(faults.values()):
-                rejects.append({"table_name": entity.label, "source_id": row_id, "reason": max(faults, key=faults.get)})
+            if reason := next((reason for reason in faults if faults[reason]), None):
+                cause = min(faults[reason], key=columns.index)
+                rejects.append(
+                    {"table_name": entity.label, "source_id": row_id, "reason": reason, "cause_column": cause}
+                    | {"cause_value": str(cells[cause]) if cause in cells else None}
+                    | {"holder_id": min(rivals[cause]) if reason == "duplicate" else None}
+                )
                 continue
             for column in entity.unique:
                 holders[column, table.get(row_id, row)[column]].discard(row_id)

@@ -117,11 +117,14 @@ def test_spoiled_copies_and_the_keys_they_keep(spark, tmp_path):
     ]
 
 
-def test_rehearsal_duplicates_merge_back_into_their_originals(spark, data_dir):
-    merged = records_of(resolve(CUSTOMERS, cleansing.rehearsal_customers(spark, data_dir)).masters())
-    recognisable = cleansing.corruption_match_test(spark, data_dir).where("found").collect()
-    expected = {(2 * row.customer_id, 2 * row.customer_id + 1) for row in recognisable}
-    assert {tuple(master["source_ids"]) for master in merged if master["group_size"] > 1} == expected
+def test_rehearsal_duplicates_differ_from_their_originals_and_merge_back(spark, data_dir):
+    source = cleansing.rehearsal_customers(spark, data_dir)
+    rows = {row.pop("customer_id"): row for row in records_of(source)}
+    twins = {(original, copy) for copy, row in rows.items() if (original := row.pop("original_id")) is not None}
+    assert 2 * len(twins) == len(rows) and all(rows[original] != rows[copy] for original, copy in twins)
+    keyless = {i for i, row in rows.items() if not (row["doc_no"] or row["email"] or len(row["phone"] or "") >= 10)}
+    merged = records_of(resolve(CUSTOMERS, source).masters().where("group_size > 1"))
+    assert {tuple(master["source_ids"]) for master in merged} == {pair for pair in twins if pair[0] not in keyless}
 
 
 def test_prices_may_still_be_text(spark):

@@ -30,7 +30,7 @@ def test_load_equals_upserting_one_by_one(spark, any_dir, tmp_path):
 
     load = Load.latest(TableStore(spark, str(tmp_path)))
     rejects = records_of(load.recorded(REJECTS))
-    assert_same(only(rejects, "table_name", "source_id", "reason"), expected_rejects)
+    assert_same(only(rejects, *expected_rejects[0]), expected_rejects)
     assert all(reject["source_id"] in json.loads(reject["record_json"]).values() for reject in rejects)
     written = {entity: by(entity.id, load.stored(entity.target)) for entity in ENTITIES}
     audit = by("table_name", load.recorded(LOAD_AUDIT))
@@ -160,4 +160,5 @@ def test_unique_values_change_hands_as_in_a_sequential_load(spark, as_on_a_clust
     frames = [small_table(spark, rows, schema) for rows in (incoming, stored)]
     refused = uniqueness_violations(*frames, entity.id, list(entity.unique))
     assert 0 < len(rejects) < len(incoming)
-    assert_same(refused.toDF("source_id"), only(rejects, "source_id"))
+    causes = ("source_id", "cause_column", "cause_value", "holder_id")
+    assert_same(refused.toDF(*causes), only(rejects, *causes))

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from onefold.model import BATCH_FILES, CUSTOMER_FEED, CUSTOMERS, ENTITIES
+from onefold.model import BATCH_FILES, CUSTOMER_FEED, CUSTOMERS, ENTITIES, INVOICES, LINES, RECONCILIATIONS
 from onefold.plans.increment import migrate_changes
 from onefold.plans.migration import changed_rows, migrate
 from onefold.plans.source_load import FILE_LOG, load_files
@@ -161,7 +161,7 @@ def test_later_files_migrate_only_what_they_affect(spark, tmp_path):
         """Stream one more file; return the rows read and refused per entity."""
         file = {"batch_id": batch_id, "is_full": False, "payload": payload(**rows)}
         write_file(inbox / "batch_files.parquet" / f"{batch_id}.parquet", BATCH_FILES, [file])
-        figures = by("table_name", streams.stream_migration(spark, str(inbox), str(tmp_path / "state")))
+        figures = by("table_name", streams.stream_migration(spark, str(inbox), str(tmp_path / "state"), 1))
         return [(figures[entity.label]["rows_read"], figures[entity.label]["failed"]) for entity in ENTITIES]
 
     # Products without a code are refused, and take their lines with them.
@@ -184,13 +184,42 @@ def test_later_files_migrate_only_what_they_affect(spark, tmp_path):
     assert deliver(3, products=[better], lines=lines) == [(0, 0), (1, 0), (0, 0), (2, 1)]
 
 
+def test_rows_that_wait_for_a_unique_value_are_loaded_once_it_is_free(spark, tmp_path):
+    source = TableStore(spark, write_folder(tmp_path / "source", **SHOP))
+    invoice, product = SHOP["src_invoices"][0], SHOP["src_products"][1]
+    stray = {"product_id": 8, "product_key": 1, "product_code": "B", "source_ids": [8]}
+    target = TableStore(spark, write_folder(tmp_path / "target", dst_products=[stray]))
+
+    def deliver(batch_id, **rows):
+        load_files(source, frame(spark, BATCH_FILES, [{"batch_id": batch_id, "payload": payload(**rows)}]), reset=False)
+        return migrate_changes(source, target, AS_OF, min_customers=1)
+
+    line = SHOP["src_lines"][0] | {"line_id": 900, "invoice_id": 900, "product_id": 9}
+    rival = product | {"product_id": 9, "product_code": "B"}
+    assert deliver(1, products=[rival], invoices=[invoice | {"invoice_id": 900}], lines=[line]).refused == 3
+
+    renamed = product | {"product_id": 8, "product_code": "C"}
+    second = deliver(2, products=[renamed], invoices=[invoice | {"invoice_no": "F1-b"}])
+
+    second.require()
+    assert second.recorded(RECONCILIATIONS).count() == 8
+    assert by("invoice_id", target.read(INVOICES.target))[900]["invoice_no"] == "F1"
+    assert 900 in by("line_id", target.read(LINES.target))
+
+
+def test_a_streamed_migration_loads_nothing_if_the_gate_fails(spark, tmp_path):
+    source, target = TableStore(spark, write_folder(tmp_path / "source", **SHOP)), str(tmp_path / "target")
+    assert migrate_changes(source, TableStore(spark, target), AS_OF) is None
+    assert TableStore(spark, target).version == 0
+
+
 def test_a_reloaded_source_is_migrated_from_scratch(spark, tmp_path):
     source = TableStore(spark, write_folder(tmp_path / "source", **SHOP))
     target = TableStore(spark, str(tmp_path / "target"))
-    migrate_changes(source, target, AS_OF)
+    migrate_changes(source, target, AS_OF, min_customers=1)
     text = payload(customers=SHOP["src_customers"][:1], products=SHOP["src_products"])
     load_files(source, frame(spark, BATCH_FILES, [{"batch_id": 1, "payload": text}]), reset=True, min_customers=1)
-    migrate_changes(source, target, AS_OF)
+    migrate_changes(source, target, AS_OF, min_customers=1)
     assert target.read(customer_feed.MEMBERS).select("customer_id", "survivor_id").collect() == [(1, 1)]
 
 
