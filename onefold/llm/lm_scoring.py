@@ -52,8 +52,8 @@ ENDING_BYTES = 3
 # The counts of this many words are broadcast.
 HEAD_WORDS = 1 << 17
 TEXT_BYTES = 1 << 22
-# A task's gradient is as large as the weights, so it should stand for at least this many tokens.
-TOKENS_PER_GRADIENT = 4_000_000
+# A task's gradient is as large as the weights, so it should stand for about this many tokens or more.
+TOKENS_PER_GRADIENT = 2_500_000
 GRADIENT_PARTS = 64
 
 _SCORED = (
@@ -126,7 +126,7 @@ def train_language_model(
             )
             encoded = stage(encoded, "encoded-texts", partition_by="turn")
             for turn in range(rounds):
-                tasks = min(tokens // (rounds * TOKENS_PER_GRADIENT) + 1, 2 * spark.sparkContext.defaultParallelism)
+                tasks = min(tokens // (rounds * TOKENS_PER_GRADIENT) + 2, 2 * spark.sparkContext.defaultParallelism)
                 _train_on(encoded.where(encoded.turn == turn).coalesce(tasks), maxent)
     return LanguageModel(vocabulary, tokens, size["types"], lexicon, maxent)
 

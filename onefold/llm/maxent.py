@@ -13,7 +13,7 @@ WIDTH = 32
 SLOTS = WIDTH * WIDTH
 # How far back the tokens of each feature lie: a bigram, a trigram and two skip bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
-BATCH_TOKENS = 2048
+BATCH_TOKENS = 30_000
 STEP_SIZE = 0.4
 # Added to every weight's curvature, so that a feature seen a few times moves only a little.
 DAMPING = 4.0
