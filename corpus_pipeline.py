@@ -55,8 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, decodes_to_text)`` for every row."""
-    tokenizer = default_tokenizer()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer).selectExpr(
+    return bpe.round_trip(docs.select("doc_id", "text"), default_tokenizer()).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "decoded = coalesce(text, '') AS decodes_to_text"
     )
 

@@ -24,6 +24,7 @@ from tokenizers import Regex, normalizers
 from onefold.llm.batches import (
     as_bytes,
     as_lists,
+    as_structs,
     batch_udf,
     broadcast_model,
     changes,
@@ -33,10 +34,10 @@ from onefold.llm.batches import (
     places_in_runs,
     slices,
 )
-from onefold.llm.rows import text_or_empty
+from onefold.llm.rows import text_or_empty, with_fields
 
 # Text per pair index. The cost of visiting a rank is shared by all pieces in it.
-INDEX_BYTES = 1 << 23
+INDEX_BYTES = 1 << 22
 # Text per step of splitting, which takes several numbers for every character.
 SPLIT_BYTES = 1 << 19
 
@@ -91,11 +92,22 @@ def decode(docs: DataFrame, bpe: ByteBpe, ids_col: str = "token_ids", text_col:
     return docs.withColumn(text_col, _with_model(docs, bpe, _decode, "string", SPLIT_BYTES)(ids_col))
 
 
+def round_trip(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataFrame:
+    """``encode`` to ``token_ids`` and ``decode`` to ``decoded``, in one Python worker per task instead of two."""
+    both = _with_model(docs, bpe, _round_trip, "token_ids array<int>, decoded string", INDEX_BYTES)
+    return with_fields(docs, both(text_or_empty(text_col)))
+
+
 def _with_model(docs: DataFrame, bpe: ByteBpe, function: Callable, returns: str, size: int) -> Callable:
     model = broadcast_model(docs.sparkSession, bpe)
     return batch_udf(lambda values: function(model.value, values), returns, size)
 
 
+def _round_trip(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
+    id_lists = _encode(bpe, texts)
+    return as_structs(token_ids=id_lists, decoded=_decode(bpe, id_lists))
+
+
 def _encode(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
     data, offsets = as_bytes(texts)
     starts = np.concatenate(

@@ -121,8 +121,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of each document, and the text that they decode to."""
-    tokenizer = default_tokenizer()
-    decoded = bpe.decode(bpe.encode(read(spark, folder, "documents"), tokenizer), tokenizer)
+    decoded = bpe.round_trip(read(spark, folder, "documents"), default_tokenizer())
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
