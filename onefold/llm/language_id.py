@@ -14,6 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from onefold.functions.logic import translated
 from onefold.llm.batches import as_structs, batch_udf
 from onefold.llm.rows import text_or_empty, with_fields
 
@@ -54,8 +55,10 @@ def learn_dictionaries(
         F.xxhash64(id_col, text).alias("lot"),
         F.substring(text, middle, F.lit(excerpt_chars)).alias("excerpt"),
     )
-    # Spark applies this limit in every task before the shuffle, so a dominant language is no hot key.
-    drawn = labelled.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt")))
+    # A few times the sample pass this draw, however large a language is, so none becomes a hot key.
+    size = translated(labelled.lang, dict(labels)) if labels else F.lit(1)
+    drawn = labelled.where(F.pmod("lot", size) < 4 * sample_texts)
+    drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt")))
     excerpts = {label.lang: {} for label in labels}
     for row in sorted(drawn.where(drawn.place <= sample_texts).collect()):
         excerpts[row.lang][_normalised(row.excerpt)] = None

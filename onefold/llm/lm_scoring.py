@@ -110,7 +110,7 @@ def train_language_model(
         counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
         vocabulary, size = stage_measured(counts, "vocabulary", tokens=F.sum("count"), types=F.count("*"))
         tokens = size["tokens"] or 0
-        lexicon = Lexicon(vocabulary.orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toArrow())
+        lexicon = Lexicon(_head(vocabulary))
         shared = broadcast_model(spark, lexicon)
 
         slot_of = batch_udf(lambda words: pa.array(shared.value.slots(words)), "smallint")
@@ -160,6 +160,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     return attach(docs, conclude(docs.sparkSession, "text-scores", scores), id_col, text_col)
 
 
+def _head(vocabulary: DataFrame) -> pa.Table:
+    """The commonest words. A coarse histogram first rules out the rest, or every partition would send its own top."""
+    bins = vocabulary.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*")).collect()
+    least = words = 0
+    for _, lowest_count, size in sorted(bins, reverse=True):
+        if words < HEAD_WORDS:
+            least, words = lowest_count, words + size
+    return vocabulary.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toArrow()
+
+
 def _train_on(encoded: DataFrame, maxent: Maxent) -> None:
     """One step of training. What is collected is twice the size of the weights, whatever the corpus."""
     shared = broadcast_model(encoded.sparkSession, maxent)

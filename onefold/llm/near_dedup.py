@@ -8,7 +8,8 @@ are candidates, and a banded alignment of their words decides.
 No bucket is paired up, however large. Copies are folded first. Then the members of a bucket are
 aligned with its shortest one, which settles every bucket that holds a single class. Those left
 with several classes go through a prefix filter on their rarest k-mers (Xiao, Wang, Lin and Yu,
-2008), which is exact for k-mer overlap and looks only across classes.
+2008), which looks only across classes and misses no pair whose k-mer Jaccard similarity reaches
+the threshold. A pair with less overlap needs one bucket whose shortest member it is linked to.
 """
 
 from __future__ import annotations

@@ -31,14 +31,15 @@ def test_verdicts(spark):
 
 def test_one_language_none_or_no_documents(spark):
     docs = [(1, prose(2, 50)), (2, "ξένη γλώσσα"), (3, None)]
-    assert verdicts(spark, docs, {"soft": DICTIONARIES["soft"]}) == {1: ("soft", False), 2: ("soft", True), 3: ("und", True)}
+    only_one = {"soft": DICTIONARIES["soft"]}
+    assert verdicts(spark, docs, only_one) == {1: ("soft", False), 2: ("soft", True), 3: ("und", True)}
     assert verdicts(spark, docs, {}) == {1: ("und", False), 2: ("und", False), 3: ("und", True)}
     assert verdicts(spark, [], DICTIONARIES) == {}
 
 
 def test_learning_is_bounded_and_independent_of_partitioning(spark):
     docs = documents(spark, [(doc_id, prose(doc_id, 40)) for doc_id in range(60)] + ODD_DOCS[:4])
-    docs = docs.withColumn("lang", F.expr("if(doc_id > 9000, 'letterless', element_at(array('a', 'b', NULL), int(doc_id % 3) + 1))"))
+    docs = docs.withColumn("lang", F.expr("if(doc_id > 9000, 'letterless', get(array('a', 'b'), int(doc_id % 3)))"))
     learned = learn_dictionaries(docs, sample_texts=5, excerpt_chars=20)
     assert list(learned) == ["a", "b"] and all(80 < len(content) <= 5 * 21 for content in learned.values())
     assert learn_dictionaries(docs.repartition(7), sample_texts=5, excerpt_chars=20) == learned

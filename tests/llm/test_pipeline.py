@@ -32,7 +32,8 @@ def corpus(folder, docs):
         "n_chars": pa.array([text and len(text) or None for _, text in docs], pa.int64()),
     }
     extra = dict.fromkeys(EXTRA, pa.repeat("mine", len(docs)))
-    return write_tables(folder, documents=pa.table(columns | extra), benchmark=pa.table({"item_id": [1], "text": [LEAK]}))
+    benchmark = pa.table({"item_id": [1], "text": [LEAK]})
+    return write_tables(folder, documents=pa.table(columns | extra), benchmark=benchmark)
 
 
 def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):

@@ -57,7 +57,8 @@ def test_no_documents(spark):
 
 def test_query_counts_exactly_and_agrees_with_labels_it_never_saw(spark, data_dir):
     judged = by("doc_id", queries.document_quality(spark, data_dir))
-    assert all(counted(row["text"]).items() <= judged[row["doc_id"]].items() for row in read_file(data_dir, "documents"))
+    for row in read_file(data_dir, "documents"):
+        assert counted(row["text"]).items() <= judged[row["doc_id"]].items()
     labels = [row for row in read_file(data_dir, "labels") if not judged[row["doc_id"]]["base_failed"]]
     assert sum(judged[row["doc_id"]]["kept"] == row["quality"] for row in labels) >= 0.98 * len(labels)
     assert not any(row["kept"] and row["base_failed"] for row in judged.values())

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,7 +57,9 @@ def test_query_and_written_shards(spark, data_dir, tmp_path):
     result = queries.document_shards(spark, data_dir)
     placed = by("doc_id", result)
     assert_even_and_gapless(placed.values(), 40)
-    assert all(placed[row["doc_id"]]["size"] == len(row["text"].encode()) + 16 for row in read_file(data_dir, "documents"))
+    for row in read_file(data_dir, "documents"):
+        raw, described = row["text"].encode(), placed[row["doc_id"]]
+        assert (described["size"], described["text_crc32"]) == (len(raw) + 16, crc32(raw))
     write_shards(result, str(tmp_path / "shards"))
     slots = [row.slot for row in spark.read.parquet(str(tmp_path / "shards" / "shard=7")).collect()]
     assert slots == list(range(len(placed) // 40))
