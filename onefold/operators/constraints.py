@@ -14,6 +14,7 @@ from onefold.model import Entity
 from onefold.operators.cascade import failed_items
 from onefold.operators.frames import melt, union_all
 from onefold.operators.joins import lookup, narrowed_to
+from onefold.session import in_parallel
 from onefold.sources.scratch import stage, stage_counted, stage_measured
 from onefold.sources.tables import Bundle
 
@@ -30,11 +31,10 @@ _VALUE = ["field", "value"]
 
 
 class Judgement(NamedTuple):
-    """The accepted rows with their parents' keys, the refused ones as rejects, and the number of both."""
+    """The accepted rows with their parents' keys, and the refused ones as rejects."""
 
     accepted: DataFrame
     refused: DataFrame
-    rows_read: int
 
 
 def judge(entity: Entity, incoming: DataFrame, stored: DataFrame, parents: Bundle) -> Judgement:
@@ -46,22 +46,16 @@ def judge(entity: Entity, incoming: DataFrame, stored: DataFrame, parents: Bundl
     for parent, rows in parents.items():
         keys = narrowed_to(rows.select(parent.id, parent.key), incoming, [parent.id])
         judged = lookup(judged, keys, [parent.id], by=entity.id, keys_like=incoming)
-    judged, rows_read = stage_counted(judged.withColumn("fault", own_defect(entity)), f"judged-{entity.plural}")
-    if entity.unique:
-        turn = F.array_min("source_ids") if entity.merged else F.col(entity.id)
-        sound = judged.where("fault IS NULL").select(entity.id, turn.alias("turn"), *entity.unique)
-        clashes = uniqueness_violations(sound, stored, entity.id, list(entity.unique))
-        clashes = clashes.selectExpr(entity.id, f"{_fault('duplicate', 'field', 'value', 'holder_id')} AS clash")
-        judged = judged.join(clashes, entity.id, "left").withColumn("fault", F.coalesce("fault", "clash"))
-    details = ("fault.cause_column", "fault.cause_value", "fault.holder_id")
-    refused = judged.where("fault IS NOT NULL").select(
-        F.lit(entity.label).alias("table_name"),
-        F.col(entity.id).alias("source_id"),
-        "fault.*",
-        F.printf(translated(F.col("fault.reason"), MESSAGES), *details).alias("message"),
-        record_json(incoming.columns).alias("record_json"),
-    )
-    return Judgement(judged.where("fault IS NULL"), refused, rows_read)
+    judged = judged.withColumn("fault", own_defect(entity))
+    if not entity.unique:
+        return Judgement(judged.where("fault IS NULL"), _rejects(entity, _with_own_defects(entity, incoming, parents)))
+    judged = stage(judged, f"judged-{entity.plural}")
+    turn = F.array_min("source_ids") if entity.merged else F.col(entity.id)
+    sound = judged.where("fault IS NULL").select(entity.id, turn.alias("turn"), *entity.unique)
+    clashes = uniqueness_violations(sound, stored, entity.id, list(entity.unique))
+    clashes = clashes.selectExpr(entity.id, f"{_fault('duplicate', 'field', 'value', 'holder_id')} AS clash")
+    judged = judged.join(clashes, entity.id, "left").withColumn("fault", F.coalesce("fault", "clash"))
+    return Judgement(judged.where("fault IS NULL"), _rejects(entity, judged))
 
 
 def own_defect(entity: Entity) -> Column:
@@ -131,6 +125,31 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     return _with_holders(parties, union_all([hopeless, let_down]), row_id, unique)
 
 
+def _with_own_defects(entity: Entity, incoming: DataFrame, parents: Bundle) -> DataFrame:
+    """The rows with their ``fault``. Joining them to the few absent parents spares staging or shuffling them all."""
+
+    def absent(parent: Entity) -> DataFrame:
+        ids = incoming.select(parent.id).distinct().join(parents[parent], parent.id, "left_anti")
+        return stage(ids.withColumn(parent.key, F.lit(0)), f"absent-{parent.plural}")
+
+    marked = incoming
+    for parent, ids in in_parallel(incoming.sparkSession, absent, parents).items():
+        stand_in = F.when(F.isnotnull(parent.id) & F.isnull(parent.key), 0)
+        marked = lookup(marked, ids, [parent.id], by=entity.id, keys_like=incoming).withColumn(parent.key, stand_in)
+    return marked.withColumn("fault", own_defect(entity))
+
+
+def _rejects(entity: Entity, judged: DataFrame) -> DataFrame:
+    details = ("fault.cause_column", "fault.cause_value", "fault.holder_id")
+    return judged.where("fault IS NOT NULL").select(
+        F.lit(entity.label).alias("table_name"),
+        F.col(entity.id).alias("source_id"),
+        "fault.*",
+        F.printf(translated(F.col("fault.reason"), MESSAGES), *details).alias("message"),
+        record_json(column for column in entity.transformed.columns if column in judged.columns).alias("record_json"),
+    )
+
+
 def _fault(reason: str, column: str, value: str, holder: str = "NULL") -> str:
     """SQL for the cause of a refusal, from SQL for its parts."""
     cause = f"{column} AS cause_column, string({value}) AS cause_value, bigint({holder}) AS holder_id"
@@ -142,7 +161,10 @@ def _with_holders(parties: DataFrame, losers: DataFrame, row_id: str, unique: li
     fates = parties.join(losers.select(row_id, F.lit(True).alias("lost")).distinct(), row_id, "left")
     applied = "turn IS NOT NULL AND lost IS NULL"
     tenures = fates.where(f"holds OR {applied}").selectExpr(
-        *_VALUE, f"{row_id} AS id", "if(holds, NULL, turn) AS since", f"if({applied} AND NOT claims, turn, NULL) AS till"
+        *_VALUE,
+        f"{row_id} AS id",
+        "if(holds, NULL, turn) AS since",
+        f"if({applied} AND NOT claims, turn, NULL) AS till",
     )
     # Of the rows that hold a value throughout, the lowest two are enough to name one besides the loser.
     place = F.row_number().over(Window.partitionBy(*_VALUE, "since", "till").orderBy("id"))

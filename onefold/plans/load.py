@@ -26,6 +26,7 @@ from onefold.model import (
     LINEAGE,
     LINES,
     LOAD_AUDIT,
+    MONEY_SUM,
     PRODUCTS,
     RECONCILIATIONS,
     REJECTS,
@@ -36,7 +37,7 @@ from onefold.model import (
 )
 from onefold.operators import constraints
 from onefold.operators.checks import ChecksFailed, reconcile
-from onefold.operators.frames import named, union_all
+from onefold.operators.frames import named
 from onefold.operators.lineage import consolidation_rows, implied_lineage, lineage_rows
 from onefold.operators.upsert import INSERTED, KEPT, UPDATED, action_counts, new_keys, upsert
 from onefold.plans.transform import Transformed, control_amount
@@ -138,8 +139,7 @@ class Load:
 
     def finish(self, expected: Bundle | None = None) -> Load:
         """Close the run with its audit rows and, if ``expected`` is given, the reconciliation against that."""
-        audit = [{"table_name": label, **counts} for label, counts in self.progress.counts.items()]
-        entries = {LOAD_AUDIT: small_table(self.spark, audit, LOAD_AUDIT.extended(seconds="double").schema)}
+        entries = {LOAD_AUDIT: self._counted(LOAD_AUDIT.extended(seconds="double").schema)}
         if expected is not None:
             verdict = reconcile(expected, target_tables(self.target))
             entries[RECONCILIATIONS] = verdict.table(self.spark)
@@ -171,13 +171,15 @@ class Load:
 
     def summary(self) -> DataFrame:
         """The finished run's audit rows, with the size and control amount of each written table."""
-        sizes = union_all(
-            self.target.read(table).agg(
-                F.lit(label).alias("table_name"), F.count("*").alias("target_rows"), control_amount(table)
-            )
-            for label, table in AUDITED.items()
-        )
-        return self.recorded(LOAD_AUDIT).join(sizes, "table_name").withColumn("run_ok", F.lit(self.ok))
+        return self.recorded(LOAD_AUDIT).join(self._sizes(), "table_name").withColumn("run_ok", F.lit(self.ok))
+
+    def _sizes(self) -> DataFrame:
+        sizes = self._counted("table_name string, target_rows bigint, amount string")
+        return sizes.withColumn("amount", sizes.amount.cast(MONEY_SUM))
+
+    def _counted(self, schema: str) -> DataFrame:
+        rows = [{"table_name": label, **counts} for label, counts in self.progress.counts.items()]
+        return small_table(self.spark, rows, schema)
 
     def _shortfall(self) -> str:
         if not self.progress.finished:
@@ -218,23 +220,29 @@ class Load:
         return self.accepted(entity.target)
 
     def _upsert(self, table: Table, incoming: DataFrame, stored: DataFrame, preserve: Iterable[str] = ()) -> Counts:
-        """Rewrite a table with ``incoming`` upserted, and count inserts and updates during the write."""
+        """Rewrite a table with ``incoming`` upserted, and take its counts and control amount during the write."""
         merged = upsert(stored, self._stamped(incoming, table), table.key, preserve)
         observation = Observation()
-        self.target.replace(with_action(table), merged.observe(observation, *named(action_counts())))
+        size = {"target_rows": F.count("*"), "amount": control_amount(table).cast(TEXT)}
+        self.target.replace(with_action(table), merged.observe(observation, *named(action_counts() | size)))
         return observation.get
 
     def _upsert_entity(self, entity: Entity, incoming: DataFrame) -> Counts:
         stored = self.target.read(entity.target)
         parents = {parent: self._possible_parents(parent) for parent in entity.parents}
-        accepted, refused, rows_read = constraints.judge(entity, incoming, stored, parents)
-
-        def write_accepted() -> Counts:
-            keyed = accepted.join(new_keys(entity, accepted, stored), entity.id, "left")
-            return self._upsert(entity.target, keyed, stored, preserve=(entity.key, "loaded_at"))
-
-        counts, _ = together(self.spark, write_accepted, lambda: self._record(REJECTS, refused))
-        return {"rows_read": rows_read, **counts}
+        # As with a database sequence, a new row uses up its key even if it is then refused.
+        (accepted, refused), keys = together(
+            self.spark,
+            lambda: constraints.judge(entity, incoming, stored, parents),
+            lambda: new_keys(entity, incoming, stored),
+        )
+        keyed, rejects = accepted.join(keys, entity.id, "left"), Observation()
+        counts, _ = together(
+            self.spark,
+            lambda: self._upsert(entity.target, keyed, stored, preserve=(entity.key, "loaded_at")),
+            lambda: self._record(REJECTS, refused.observe(rejects, F.count("*").alias("count"))),
+        )
+        return {"rows_read": counts[INSERTED] + counts[UPDATED] + rejects.get["count"], **counts}
 
     def _upsert_lineage(self, members: DataFrame) -> Counts:
         accepted = self.accepted(CUSTOMERS.target)

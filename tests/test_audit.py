@@ -110,9 +110,10 @@ def test_a_rehearsal_recovers_copies_with_their_sales(spark, tmp_path):
         dst_invoices=[row | {"customer_id": big} for row in SHOP["src_invoices"]],
         dst_lines=SHOP["src_lines"],
     )
+    reformatted = (" 170-000-0001 ", " ANA ", None, None, "099 000 0001", "loja")
     assert sorted(migrations.rehearse_migration(spark, folder).collect()) == [
         ("cliente", 2, None, " SIN ", None, None, None, None, None, None, "1", False, 0, 0),
-        ("cliente", big, " 170-000-0001 ", " ANA ", None, None, "099 000 0001", "loja", None, None, "1", True, 3, 17.25),
+        ("cliente", big, *reformatted, None, None, "1", True, 3, 17.25),
         ("producto", 1, None, None, None, None, None, None, " a-1 ", "ESCOBA", "A", True, 3, 15),
     ]
 
