@@ -16,7 +16,9 @@ def merged_spans(spans: DataFrame) -> DataFrame:
 
     Equal spans are folded before the shuffle, so a document's list is bounded by its length.
     """
-    gathered = spans.groupBy(*KEY).agg(F.expr("collect_set(shiftleft(bigint(start), 32) + end)").alias("packed"))
+    # Start and length, not start and end: the JVM hashes a long by the XOR of its halves, which would collide.
+    packed = F.expr("shiftleft(bigint(start), 32) + (end - start)")
+    gathered = spans.groupBy(*KEY).agg(F.collect_set(packed).alias("packed"))
     return gathered.select(*KEY, batch_udf(_merge, SPANS)("packed").alias("removed_spans"))
 
 
@@ -28,8 +30,9 @@ def attach_spans(docs: DataFrame, merged: DataFrame, id_col: str, text_col: str)
 
 def _merge(packed: pa.Array) -> pa.Array:
     values, offsets = flattened(packed)
-    values, shift = values.to_numpy(), owners_of(offsets) << 32
-    starts, ends = np.sort(shift | values >> 32), np.sort(shift | values & 0xFFFFFFFF)
+    starts, lengths = np.divmod(values.to_numpy(), 1 << 32)
+    starts |= owners_of(offsets) << 32
+    starts, ends = np.sort(starts), np.sort(starts + lengths)
     opens = np.append(True, starts[1:] > ends[:-1])
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
     runs = as_structs(start=starts.astype(np.int32), end=ends.astype(np.int32))

@@ -33,6 +33,8 @@ from onefold.llm.batches import (
     consecutive,
     flattened,
     mixed,
+    owners_of,
+    sliced,
     slices,
     window_hashes,
     window_starts,
@@ -52,6 +54,7 @@ REFINE_SUFFIXES = 1 << 14
 
 _DIGEST = ["high", "low"]
 _PLACES = "doc long, version long, copies long, start int, end int, minimizer long, hits long, high long, low long"
+_SEGMENTS = "minimizer long, doc long, version long, copies long, text binary"
 _RUNS = "doc long, version long, start int, end int"
 
 
@@ -96,9 +99,7 @@ def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
     )
     different = stage(different.select("minimizer", *_DIGEST, "copies", "at.*"), "different-segments")
     wanted = different.groupBy(*KEY).agg(F.collect_list(F.struct(*different.drop(*KEY).columns)).alias("wanted"))
-    cut = "struct(s.minimizer, s.high AS doc, s.low AS version, s.copies, substr(text, s.start + 1, s.end - s.start))"
-    segments = texts.drop("copies").join(per_document(wanted), KEY)
-    segments = segments.selectExpr(f"inline(transform(wanted, s -> {cut}))").toDF("minimizer", *texts.columns)
+    segments = texts.join(per_document(wanted), KEY).select("text", "wanted").mapInArrow(_cut_segments, _SEGMENTS)
 
     crowds = different.groupBy("minimizer").count().where((F.col("count") > CROWD_SEGMENTS) & F.lit(choices > 1))
     crowds, crowd_count = stage_counted(crowds.select("minimizer"), "crowded-minimizers")
@@ -167,6 +168,17 @@ def _segments_from(first: int, data: np.ndarray, offsets: np.ndarray, length: in
     return owner[opens], start[opens], end[np.roll(opens, -1)], minimizer[opens], hits
 
 
+def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted segments with their bytes. In SQL, each of them would copy its whole text first."""
+    for batch in sliced(batches):
+        data, offsets = as_bytes(batch["text"])
+        wanted, bounds = flattened(batch["wanted"])
+        start, end = (offsets[owners_of(bounds)] + wanted.field(edge).to_numpy() for edge in ("start", "end"))
+        texts = [data[low:high].tobytes() for low, high in zip(start.tolist(), end.tolist())]
+        described = [wanted.field(name) for name in ("minimizer", *_DIGEST, "copies")]
+        yield pa.record_batch([*described, texts], ["minimizer", *KEY, "copies", "text"])
+
+
 def _repeated_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The spans of repeated strings in the segments. A few whole partitions are sorted together."""
     for batch in batches:
