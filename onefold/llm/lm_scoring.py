@@ -143,7 +143,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
         texts = keyed(docs, id_col, text_col)
         scored = with_fields(texts, batch_udf(partial(_score, shared), _SCORED, TEXT_BYTES)("text")).drop("text")
         scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-        rare = lookup(scored.select("row", F.inline("rare")), model.vocabulary, ["word"], "inner", by="row")
+        vocabulary = model.vocabulary.hint("shuffle_hash")
+        rare = lookup(scored.select("row", F.inline("rare")), vocabulary, ["word"], "inner", by="row")
         rare = rare.groupBy("row").agg(
             F.sum("times").alias("rare_known"), F.expr("sum(times * log10(count + 1))").alias("rare_counts")
         )
