@@ -33,11 +33,11 @@ def build_session(name: str = "onefold", config: dict[str, str] | None = None) -
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Hold SQL settings for the actions inside the block, and put the session's own back afterwards."""
-    before = {name: spark.conf.get(name, None) for name in values}
+    """Hold SQL settings for the actions inside the block, and put back afterwards those that it changed."""
+    before = {name: old for name, value in values.items() if (old := spark.conf.get(name, None)) != value}
     try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, values[name])
         yield
     finally:
         for name, value in before.items():
