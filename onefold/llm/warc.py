@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onefold.llm.rows import FRUGAL, text_or_empty
-from onefold.llm.warc_source import register
+from onefold.llm.warc_source import SPLIT_BYTES, register
 from onefold.operators.frames import union_all
 from onefold.operators.joins import lookup
 from onefold.session import settings
@@ -18,13 +18,17 @@ from onefold.sources.scratch import scratch_scope, stage
 PAGE_ID = "page-id"
 
 
-def read_warc(spark: SparkSession, location: str, where: Column | str = "true") -> DataFrame:
+def read_warc(
+    spark: SparkSession, location: str, where: Column | str = "true", split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """The records of a WARC file, or of all in a folder. See ``WarcSource`` for the columns.
 
     What ``where`` says about header columns is pushed down, so that other payloads are not decoded.
+    A file of more than ``split_bytes`` is shared among several tasks.
     """
     register(spark)
-    records = spark.read.load(location, format="warc", partitions=spark.sparkContext.defaultParallelism, pushdown=True)
+    cores = spark.sparkContext.defaultParallelism
+    records = spark.read.load(location, format="warc", partitions=cores, split_bytes=split_bytes, pushdown=True)
     # No later filter is moved past a nondeterministic one, so all uses of the result push down the same.
     return records.where(where).where(F.spark_partition_id() >= 0)
 

@@ -1,4 +1,4 @@
-"""The bytes of WARC records (ISO 28500): writing one, and reading a file header by header."""
+"""The bytes of WARC records (ISO 28500): writing one, and reading a file or a range of it header by header."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -27,6 +28,10 @@ _MEMBER_HEADER_BYTES = _LENGTHS_AT + struct.calcsize(_TWO_LENGTHS)
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
 
+class FalseBorder(RuntimeError):
+    """A sound file cannot be read from the middle here, as inside an archive that holds another archive."""
+
+
 def format_record(headers: Mapping[str, str], block: bytes, compress: bool) -> bytes:
     """A record, as a gzip member of its own if compressed. Control characters in headers are percent-encoded."""
     fields = (_CONTROL.sub(lambda found: quote(found[0]), f"{name}: {value}") for name, value in headers.items())
@@ -50,19 +55,59 @@ def parse_fields(header: bytes) -> tuple[str, dict[str, str]]:
     return first_line, fields
 
 
+def read_range(file: BinaryIO, start: int, end: int) -> Iterator[tuple[dict[str, str], RecordReader]]:
+    """The fields of the records whose ``offset`` lies from ``start`` up to ``end``, each with the reader at its block.
+
+    A range begins at the first place that looks like a record. A payload can imitate one, so the
+    range before, which knows where its last record ends, confirms that place or raises ``FalseBorder``.
+    Adjacent ranges therefore never lose, repeat or invent a record unnoticed.
+    """
+    first = _find_record(file, start, end) if start else 0
+    if first == end:
+        return
+    reader = RecordReader(file, first)
+    for fields in reader.headers():
+        if reader.offset >= end:
+            break
+        yield fields, reader
+    if _find_record(file, end, file.seek(0, 2)) != reader.offset:
+        raise FalseBorder(f"a payload after byte {end} looks like a record")
+
+
+def _find_record(file: BinaryIO, start: int, end: int) -> int:
+    """The first place from ``start`` on where a header can be read, or ``end`` if there is none before it."""
+    lead, marker = (b"", _MEMBER_START[:3]) if _is_compressed(file) else (b"\n", b"WARC/")
+    for low in range(start, end, BLOCK_STEP):
+        file.seek(low - len(lead))
+        piece = file.read(min(BLOCK_STEP, end - low) + len(lead + marker) - 1)
+        for found in re.finditer(re.escape(lead + marker), piece):
+            reader = RecordReader(file, place := low + found.start())
+            with suppress(ValueError, zlib.error):
+                if next(reader.headers(), None) and reader.offset == place:
+                    return place
+    return end
+
+
+def _is_compressed(file: BinaryIO) -> bool:
+    file.seek(0)
+    return file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+
+
 class RecordReader:
     """Walks through a plain or gzipped WARC file. A block is decoded only if ``block`` is called.
 
     Other blocks are passed by a seek in a plain file and in a gzip member with skip lengths. In
     any other gzip they have to be inflated, and are dropped piece by piece.
+
+    ``offset`` is the last place from which a reader could start and reach the current record: the
+    record's own, unless it begins inside a gzip member. After the last record it is the file's size.
     """
 
-    def __init__(self, file: BinaryIO):
+    def __init__(self, file: BinaryIO, offset: int = 0):
         self._file = file
         self._size = file.seek(0, 2)
-        file.seek(0)
-        self._compressed = file.read(2) == _GZIP_MAGIC
-        file.seek(0)
+        self._compressed = _is_compressed(file)
+        self.offset = self._member_start = file.seek(offset)
         self._buffer = bytearray()
         self._unread = 0
         self._inflater = None
@@ -88,16 +133,31 @@ class RecordReader:
         return block.removesuffix(_BLANK_LINE)
 
     def _next_header(self) -> bytes:
+        if not self._reach_record():
+            return b""
         searched = 0
         while (end := self._buffer.find(_BLANK_LINE, searched)) < 0:
             searched = max(len(self._buffer) - len(_BLANK_LINE), 0)
             if searched > MAX_HEADER_BYTES or not self._fill(HEADER_STEP):
-                if self._buffer.strip():
-                    raise ValueError("a header has no end")
-                return b""
-        header = bytes(self._buffer[:end]).lstrip()
+                raise ValueError("a header has no end")
+        header = bytes(self._buffer[:end])
         del self._buffer[: end + len(_BLANK_LINE)]
-        return header or self._next_header()
+        return header
+
+    def _reach_record(self) -> bool:
+        """Pass any white space, move ``offset`` on, and say whether a record follows."""
+        member_before = self._member_start
+        while not (rest := self._buffer.lstrip()):
+            self._buffer.clear()
+            if not self._fill(HEADER_STEP):
+                self.offset = self._size
+                return False
+        self._buffer = rest
+        if not self._compressed:
+            self.offset = self._file.tell() - len(rest)
+        elif self._member_start != member_before:
+            self.offset = self._member_start
+        return True
 
     def _skip(self) -> None:
         while self._unread > len(self._buffer):
@@ -143,6 +203,6 @@ class RecordReader:
         has_lengths = header[:4] == _MEMBER_START[:4] and header[len(_MEMBER_START) : _LENGTHS_AT] == _SKIP_FIELD
         has_lengths = has_lengths and len(header) == _MEMBER_HEADER_BYTES
         size, self._member_left = struct.unpack(_TWO_LENGTHS, header[_LENGTHS_AT:]) if has_lengths else (0, 0)
-        self._member_end = start + size
+        self._member_start, self._member_end = start, start + size
         self._inflater = zlib.decompressobj(_GZIP_FORMAT) if header else None
         return bool(header)

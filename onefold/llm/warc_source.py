@@ -1,14 +1,16 @@
 """The ``warc`` format for ``spark.read`` and ``DataFrame.write``, as a Python data source.
 
-Reading packs whole files into partitions. Predicates on the record type and on the other header
-columns are pushed down: they are tested as soon as a header is parsed, and the block of a record
-that fails is not decoded. Locations are opened by PyArrow, so they can be local or mounted folders,
-HDFS or an object store.
+Reading packs small files into partitions and cuts oversized ones into ranges. Predicates on the
+record type and on the other header columns are pushed down: they are tested as soon as a header is
+parsed, and the block of a record that fails is not decoded. A file that a predicate on ``file``
+rules out is not even opened. Locations are opened by PyArrow, so they can be local or mounted
+folders, HDFS or an object store.
 """
 
 from __future__ import annotations
 
 import io
+import math
 import operator
 import os
 import zlib
@@ -18,7 +20,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from hashlib import sha1
 from http.client import responses
-from itertools import chain
+from itertools import chain, pairwise
 from typing import Any
 from uuid import uuid4
 
@@ -29,9 +31,11 @@ from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from onefold.llm.warc_records import RecordReader, format_record, parse_fields
+from onefold.llm.warc_records import FalseBorder, format_record, parse_fields, read_range
 
 FILE_BYTES = 1 << 27
+# Crawlers close a file at about 1 GB. Those are read whole, and only larger ones in ranges.
+SPLIT_BYTES = 1 << 31
 BATCH_BYTES = 1 << 22
 # Opening a file is taken to cost as much as reading this many bytes.
 OPEN_COST = 1 << 20
@@ -46,7 +50,8 @@ FIELDS = {
     "payload_digest": "WARC-Payload-Digest",
     "content_type": "Content-Type",
 }
-HEADER_COLUMNS = dict.fromkeys(FIELDS, pa.string()) | {"content_length": pa.int64(), "file": pa.string()}
+PLACE_COLUMNS = {"file": pa.string(), "offset": pa.int64()}
+HEADER_COLUMNS = dict.fromkeys(FIELDS, pa.string()) | {"content_length": pa.int64()} | PLACE_COLUMNS
 BLOCK_COLUMNS = {"http_status": pa.int32(), "payload_type": pa.string(), "payload": pa.binary()}
 COLUMNS = pa.schema(HEADER_COLUMNS | {"headers": pa.map_(pa.string(), pa.string())} | BLOCK_COLUMNS)
 
@@ -84,8 +89,12 @@ class WarcSource(source.DataSource):
 
     The payload of an HTTP response is its body as sent, and that of any other record its block. A
     missing field is null. Reading with a schema that has none of the ``BLOCK_COLUMNS`` decodes no
-    block at all. A damaged file fails the job and is named. The option ``partitions`` asks for
-    at least that many, if there are enough files.
+    block at all. ``file`` and ``offset`` say from where a record can be read again. A damaged file
+    fails the job and is named. The option ``partitions`` asks for at least that many, if there are
+    enough files.
+
+    A file of more than ``split_bytes`` is read by several tasks, unless it is gzipped as a single
+    member. Should a cut fall into a payload that is itself an archive, the job fails and says so.
 
     The option ``pushdown`` is off by default, because Spark 4.1 keeps the filters that it pushed
     last for every use of a loaded DataFrame. ``read_warc`` turns it on in a way that is safe.
@@ -103,7 +112,8 @@ class WarcSource(source.DataSource):
 
     def reader(self, schema: StructType) -> WarcReader:
         kind = FilteringWarcReader if self.options.get("pushdown") == "true" else WarcReader
-        return kind(self.options["path"], schema.names, int(self.options.get("partitions", 1)))
+        sizes = int(self.options.get("partitions", 1)), int(self.options.get("split_bytes", SPLIT_BYTES))
+        return kind(self.options["path"], schema.names, *sizes)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -112,58 +122,77 @@ class WarcSource(source.DataSource):
 
 
 @dataclass
-class Files(source.InputPartition, source.WriterCommitMessage):
-    """What one task reads or has written."""
+class Ranges(source.InputPartition):
+    """What one task reads, as ``(path, start, end)``."""
+
+    ranges: list[tuple[str, int, int]]
+
+
+@dataclass
+class Files(source.WriterCommitMessage):
+    """What one task has written."""
 
     paths: list[str]
 
 
 class WarcReader(source.DataSourceReader):
-    def __init__(self, location: str, columns: list[str], min_partitions: int):
-        self.location, self.columns, self.min_partitions = _absolute(location), columns, min_partitions
+    def __init__(self, location: str, columns: list[str], min_partitions: int, split_bytes: int = SPLIT_BYTES):
+        if min(min_partitions, split_bytes) < 1:
+            raise ValueError("The options partitions and split_bytes must be positive.")
+        self.location, self.columns = _absolute(location), columns
+        self.min_partitions, self.split_bytes = min_partitions, split_bytes
         self.pushed: list[source.Filter] = []
 
-    def partitions(self) -> list[Files]:
-        system, path = fs.FileSystem.from_uri(self.location)
-        found = [system.get_file_info(path)]
-        if not found[0].is_file:
-            listed = system.get_file_info(fs.FileSelector(path, recursive=True))
-            found = [file for file in listed if file.is_file and file.base_name.endswith((".warc", ".warc.gz"))]
-        share = min(FILE_BYTES, sum(file.size + OPEN_COST for file in found) / self.min_partitions)
-        partitions, load = [Files([])], 0
-        for file in sorted(found, key=lambda file: (-file.size, file.path)):
-            if load and load + file.size > share:
-                partitions.append(Files([]))
-                load = 0
-            partitions[-1].paths.append(file.path)
-            load += file.size + OPEN_COST
+    def partitions(self) -> list[Ranges]:
+        files = self._files()
+        share = min(FILE_BYTES, self.split_bytes, sum(file.size + OPEN_COST for file in files) / self.min_partitions)
+        partitions, load = [Ranges([])], 0
+        for file in sorted(files, key=lambda file: (-file.size, file.path)):
+            parts = max(math.ceil(file.size / self.split_bytes), 1)
+            for start, end in pairwise(file.size * part // parts for part in range(parts + 1)):
+                if load and load + end - start > share:
+                    partitions.append(Ranges([]))
+                    load = 0
+                partitions[-1].ranges.append((file.path, start, end))
+                load += end - start + OPEN_COST
         return partitions
 
-    def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Ranges) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([COLUMNS.field(name) for name in self.columns])
         system, _ = fs.FileSystem.from_uri(self.location)
-        records = chain.from_iterable(self._records(system, path) for path in partition.paths)
+        records = chain.from_iterable(self._records(system, *one) for one in partition.ranges)
         for batch in _in_portions(records, lambda record: record["content_length"] + 1024, BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(list(batch), schema)
 
-    def _records(self, system: fs.FileSystem, path: str) -> Iterator[Record]:
+    def _files(self) -> list[fs.FileInfo]:
+        system, path = fs.FileSystem.from_uri(self.location)
+        found = [system.get_file_info(path)]
+        if not found[0].is_file:
+            listed = system.get_file_info(fs.FileSelector(path, recursive=True))
+            found = [file for file in listed if file.is_file and file.base_name.endswith((".warc", ".warc.gz"))]
+        on_path = [condition for condition in self.pushed if _column(condition) == "file"]
+        return [file for file in found if all(_holds(condition, {"file": file.path}) for condition in on_path)]
+
+    def _records(self, system: fs.FileSystem, path: str, start: int, end: int) -> Iterator[Record]:
         needs_blocks = not BLOCK_COLUMNS.keys().isdisjoint(self.columns)
         with io.BufferedReader(system.open_input_file(path), OPEN_COST) as file:
-            reader = RecordReader(file)
             try:
-                for fields in reader.headers():
+                for fields, reader in read_range(file, start, end):
                     record = {column: fields.pop(name.lower(), None) for column, name in FIELDS.items()}
-                    record |= {"content_length": int(fields.pop("content-length")), "file": path, "headers": fields}
+                    record |= {"content_length": int(fields.pop("content-length")), "headers": fields}
+                    record |= {"file": path, "offset": reader.offset}
                     if all(_holds(condition, record) for condition in self.pushed):
                         yield record | _content(record, reader.block()) if needs_blocks else record
+            except FalseBorder as error:
+                raise FalseBorder(f"{path} cannot be split, since {error}. Choose other split_bytes.") from error
             except (ValueError, zlib.error) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
 
 
 class FilteringWarcReader(WarcReader):
     def pushFilters(self, filters: list[source.Filter]) -> list[source.Filter]:
-        self.pushed = [condition for condition in filters if _is_on_header(condition)]
-        return [condition for condition in filters if not _is_on_header(condition)]
+        self.pushed = [condition for condition in filters if _column(condition) in HEADER_COLUMNS]
+        return [condition for condition in filters if _column(condition) not in HEADER_COLUMNS]
 
 
 class WarcWriter(source.DataSourceArrowWriter):
@@ -223,11 +252,12 @@ def _in_portions(items: Iterator, size: Callable[[Any], int], limit: int) -> Ite
     return map(portion, items)
 
 
-def _is_on_header(condition: source.Filter) -> bool:
+def _column(condition: source.Filter) -> str | None:
+    """The column that a predicate tests, if ``_holds`` can evaluate it."""
     if isinstance(condition, source.Not):
-        return _is_on_header(condition.child)
+        return _column(condition.child)
     known = isinstance(condition, (*_COMPARISONS, source.IsNull, source.IsNotNull, source.EqualNullSafe))
-    return known and len(condition.attribute) == 1 and condition.attribute[0] in HEADER_COLUMNS
+    return condition.attribute[0] if known and len(condition.attribute) == 1 else None
 
 
 def _holds(condition: source.Filter, record: Mapping[str, Any]) -> bool | None:
