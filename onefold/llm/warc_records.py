@@ -25,6 +25,7 @@ _SKIP_FIELD = b"\x0c\x00sl\x08\x00"
 _TWO_LENGTHS = "<II"
 _LENGTHS_AT = len(_MEMBER_START + _SKIP_FIELD)
 _MEMBER_HEADER_BYTES = _LENGTHS_AT + struct.calcsize(_TWO_LENGTHS)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 
 
@@ -55,8 +56,22 @@ def parse_fields(header: bytes) -> tuple[str, dict[str, str]]:
     return first_line, fields
 
 
+def unchunked(body: bytes) -> bytes:
+    """An HTTP body without its chunk framing; one whose framing is already gone or is cut off stays as it is."""
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        end = line.end() + int(line[1], 16)
+        if end == line.end():
+            return b"".join(chunks)
+        if not body.startswith(b"\r\n", end):
+            break
+        chunks.append(body[line.end() : end])
+        at = end + 2
+    return body
+
+
 def read_range(file: BinaryIO, start: int, end: int) -> Iterator[tuple[dict[str, str], RecordReader]]:
-    """The fields of the records whose ``offset`` lies from ``start`` up to ``end``, each with the reader at its block.
+    """The fields of each record whose ``offset`` lies from ``start`` up to ``end``, with the reader at its block.
 
     A range begins at the first place that looks like a record. A payload can imitate one, so the
     range before, which knows where its last record ends, confirms that place or raises ``FalseBorder``.

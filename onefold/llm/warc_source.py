@@ -31,7 +31,7 @@ from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from onefold.llm.warc_records import FalseBorder, format_record, parse_fields, read_range
+from onefold.llm.warc_records import FalseBorder, format_record, parse_fields, read_range, unchunked
 
 FILE_BYTES = 1 << 27
 # Crawlers close a file at about 1 GB. Those are read whole, and only larger ones in ranges.
@@ -52,7 +52,9 @@ FIELDS = {
 }
 PLACE_COLUMNS = {"file": pa.string(), "offset": pa.int64()}
 HEADER_COLUMNS = dict.fromkeys(FIELDS, pa.string()) | {"content_length": pa.int64()} | PLACE_COLUMNS
-BLOCK_COLUMNS = {"http_status": pa.int32(), "payload_type": pa.string(), "payload": pa.binary()}
+# Text columns and the HTTP fields that they hold.
+HTTP_FIELDS = {"payload_type": "Content-Type", "payload_encoding": "Content-Encoding"}
+BLOCK_COLUMNS = {"http_status": pa.int32()} | dict.fromkeys(HTTP_FIELDS, pa.string()) | {"payload": pa.binary()}
 COLUMNS = pa.schema(HEADER_COLUMNS | {"headers": pa.map_(pa.string(), pa.string())} | BLOCK_COLUMNS)
 
 HTTP = "application/http"
@@ -87,11 +89,11 @@ def payload_digest(payload: bytes) -> str:
 class WarcSource(source.DataSource):
     """One row per record, with the ``COLUMNS``; ``headers`` has the other fields by lower-case name.
 
-    The payload of an HTTP response is its body as sent, and that of any other record its block. A
-    missing field is null. Reading with a schema that has none of the ``BLOCK_COLUMNS`` decodes no
-    block at all. ``file`` and ``offset`` say from where a record can be read again. A damaged file
-    fails the job and is named. The option ``partitions`` asks for at least that many, if there are
-    enough files.
+    The payload of an HTTP response is its body without chunk framing, still in its
+    ``payload_encoding``; that of any other record is its block. A missing field is null. Reading
+    with a schema that has none of the ``BLOCK_COLUMNS`` decodes no block at all. ``file`` and
+    ``offset`` say from where a record can be read again. A damaged file fails the job and is named.
+    The option ``partitions`` asks for at least that many, if there are enough files.
 
     A file of more than ``split_bytes`` is read by several tasks, unless it is gzipped as a single
     member. Should a cut fall into a payload that is itself an archive, the job fails and says so.
@@ -280,14 +282,16 @@ def _content(record: Record, block: bytes) -> Record:
     status_line, fields = parse_fields(header)
     code = status_line.partition(" ")[2][:3]
     status = int(code) if code.isdecimal() else None
-    return {"http_status": status, "payload_type": fields.get("content-type"), "payload": payload}
+    if fields.get("transfer-encoding", "").lower().endswith("chunked"):
+        payload = unchunked(payload)
+    described = {column: fields.get(name.lower()) for column, name in HTTP_FIELDS.items()}
+    return {"http_status": status, "payload": payload} | described
 
 
 def _http_header(record: Record, length: int | None) -> bytes:
     status = record.get("http_status", 200)
     lines = [f"HTTP/1.1 {status} {responses.get(status, '')}"]
-    if "payload_type" in record:
-        lines.append(f"Content-Type: {' '.join(record['payload_type'].split())}")
+    lines += [f"{name}: {' '.join(record[column].split())}" for column, name in HTTP_FIELDS.items() if column in record]
     if length is not None:
         lines.append(f"Content-Length: {length}")
     return "\r\n".join([*lines, "", ""]).encode()
