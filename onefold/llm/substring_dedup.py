@@ -6,8 +6,9 @@
    entries are estimated at two or more. An estimate is never too low, so no repeat is lost.
 3. A second pass fingerprints only those windows with 128 bits, and groups them exactly.
 
-Blocks send a window once however often they have it, so a passage in a third of all documents is
-no heavier than a key in any partial aggregate.
+Blocks send a window once however often they have it. The sketch also tells which windows very many
+blocks have. Those are settled by a partial aggregate and a salted join, so the occurrences that
+meet in one task are bounded even for a passage in a third of all documents.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ from onefold.llm.batches import (
 )
 from onefold.llm.rows import KEY, conclude, keyed, text_or_empty, with_fields
 from onefold.llm.spans import attach_spans, merged_spans
+from onefold.operators.joins import lookup
 from onefold.sources.scratch import stage, stage_measured, stage_result
 
 BLOCK_BYTES = 1 << 21
@@ -49,10 +51,13 @@ SHARD_BYTES = 1 << 23
 # row, so its counters can be named by one 32-bit address: the page and a column per row.
 DEPTH, COLUMN_BITS = 3, 4
 PAGE_BITS = 32 - DEPTH * COLUMN_BITS
+# A window with a higher estimate is crowded: its occurrences are never brought together.
+CROWD_COUNT = 10_000
 
 _SKETCHES = "block bigint, shard bigint, addresses binary, counts binary"
-_ESTIMATES = "block bigint, shard bigint, addresses binary"
-_WINDOWS = "doc bigint, version bigint, start int, end int, high bigint, low bigint"
+_ESTIMATES = "block bigint, shard bigint, addresses binary, crowded binary"
+_WINDOWS = "doc bigint, version bigint, start int, end int, high bigint, low bigint, crowded boolean"
+_FINGERPRINT = ["high", "low"]
 
 
 def remove_repeated_windows(
@@ -78,14 +83,14 @@ def remove_repeated_windows(
 
         sketches = blocks.mapInArrow(partial(_sketch, window, shards), _SKETCHES)
         estimates = sketches.groupBy("shard").applyInArrow(_estimated_repeats, _ESTIMATES)
-        suspects = estimates.groupBy("block").agg(F.collect_list(F.struct("shard", "addresses")).alias("suspects"))
+        answers = F.collect_list(F.struct("shard", "addresses", "crowded"))
+        suspects = estimates.groupBy("block").agg(answers.alias("suspects"))
         second_pass = blocks.join(stage(suspects, "suspects").hint("merge"), "block")
         return second_pass.mapInArrow(partial(_suspect_windows, window, shards), _WINDOWS)
 
     def repeats() -> DataFrame:
         windows = stage_result(docs.sparkSession, "suspect-windows", suspect_windows)
-        place = F.rank().over(Window.partitionBy("high", "low").orderBy(*KEY, "start"))
-        outrun = windows.where("high IS NOT NULL").withColumn("place", place).where("place > 1")
+        outrun = _all_but_the_earliest(windows.where("high IS NOT NULL"))
         later = windows.where("high IS NULL").select(*KEY, "start", "end")
         return merged_spans(later.union(outrun.select(*KEY, "start", F.col("start") + window)))
 
@@ -94,6 +99,17 @@ def remove_repeated_windows(
     return with_fields(docs, cut(text_or_empty(text_col), "removed_spans"))
 
 
+def _all_but_the_earliest(windows: DataFrame) -> DataFrame:
+    """``(doc, version, start)`` of the occurrences whose fingerprint also has an earlier place."""
+    place = [*KEY, "start"]
+    rank = F.rank().over(Window.partitionBy(*_FINGERPRINT).orderBy(*place))
+    ranked = windows.where("NOT crowded").withColumn("rank", rank).where("rank > 1")
+    crowds = windows.where("crowded")
+    earliest = stage(crowds.groupBy(*_FINGERPRINT).agg(F.min(F.struct(*place)).alias("earliest")), "crowded-windows")
+    behind = lookup(crowds, earliest, _FINGERPRINT, "inner", by="doc").where(F.struct(*place) > F.col("earliest"))
+    return ranked.select(*place).union(behind.select(*place))
+
+
 def _pack(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One compressed row per block, in which form its texts wait for the second pass and travel to it."""
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -135,20 +151,28 @@ def _sketch(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iter
 
 
 def _estimated_repeats(sketches: pa.Table) -> pa.Table:
-    """Merge the blocks' parts of one shard, and return of each part what is estimated to occur twice."""
+    """Merge the blocks' parts of one shard, and return of each part what may occur twice, and what is crowded."""
     addresses = as_bytes(sketches["addresses"].combine_chunks())[0].view("<u4")
     counts, offsets = as_bytes(sketches["counts"].combine_chunks())
     counts = counts.astype(np.uint32)
     pages = addresses >> DEPTH * COLUMN_BITS << COLUMN_BITS
-    repeated = np.ones(len(addresses), bool)
+    estimates = np.full(len(addresses), np.iinfo(np.uint32).max, np.uint32)
     for row in range(DEPTH):
         cells = pages | addresses >> row * COLUMN_BITS & (1 << COLUMN_BITS) - 1
         counters = np.zeros(1 << PAGE_BITS + COLUMN_BITS, np.uint32)
         np.add.at(counters, cells, counts)
-        repeated &= counters[cells] > 1
-    found = sums(repeated, offsets)
-    suspects = from_bytes(addresses[repeated], offsets_of(found))
-    return sketches.select(["block", "shard"]).append_column("addresses", suspects).filter(found > 0)
+        np.minimum(estimates, counters[cells], out=estimates)
+    answers = sketches.select(["block", "shard"])
+    for name, chosen in (("addresses", estimates > 1), ("crowded", estimates > CROWD_COUNT)):
+        answers = answers.append_column(name, from_bytes(addresses[chosen], offsets_of(sums(chosen, offsets))))
+    return answers.filter(sums(estimates > 1, offsets) > 0)
+
+
+def _listed(entries: np.ndarray, shards: pa.Array, addresses: pa.Array) -> np.ndarray:
+    """Which entries are among the packed addresses that the shards have answered with."""
+    packed, offsets = as_bytes(addresses)
+    answered = shards.to_numpy().astype(np.uint64)[owners_of(offsets // 4)] << 32 | packed.view("<u4")
+    return pc.is_in(entries, pa.array(answered)).to_numpy(zero_copy_only=False)
 
 
 def _suspect_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,13 +181,11 @@ def _suspect_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]
     Its later occurrences are removed in any case, and come as runs without a fingerprint.
     """
     for row, block in _unpacked(batches):
-        shard, addresses = row["suspects"].flatten().flatten()
-        addresses, offsets = as_bytes(addresses)
-        suspects = shard.to_numpy().astype(np.uint64)[owners_of(offsets // 4)] << 32 | addresses.view("<u4")
+        shard, suspects, crowded = row["suspects"].flatten().flatten()
         words = Words(block["text"])
         high, low = (window_hashes(half, window) for half in words.hashes())
         starts = window_starts(words.bounds, window)
-        starts = starts[pc.is_in(_entries(high[starts], shards), pa.array(suspects)).to_numpy(zero_copy_only=False)]
+        starts = starts[_listed(_entries(high[starts], shards), shard, suspects)]
         high, low, owners = high[starts].view(np.int64), low[starts].view(np.int64), owners_of(words.bounds)[starts]
         doc, version = (block[name].to_numpy()[owners] for name in KEY)
         start = (starts - words.bounds[owners]).astype(np.int32)
@@ -185,6 +207,7 @@ def _suspect_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]
                 "end": start[np.concatenate([first, run_to])] + window,
                 "high": pa.array(high[chosen], mask=is_run),
                 "low": pa.array(low[chosen], mask=is_run),
+                "crowded": _listed(_entries(high[chosen].view(np.uint64), shards), shard, crowded),
             }
         ).take(np.argsort(chosen))
 

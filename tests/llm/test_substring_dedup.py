@@ -48,6 +48,22 @@ def test_many_blocks_and_shards_lose_no_repeat(spark, as_on_a_cluster, monkeypat
     assert [removed[doc_id] for doc_id in (101, 200, 201, 202, 9007, 9009)] == [0, 0, 20, 0, 2999, 0]
 
 
+def test_crowded_windows_are_never_ranked_in_one_task(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(substring_dedup, "CROWD_COUNT", 5)
+    settle, largest = substring_dedup._all_but_the_earliest, {}
+
+    def measured(windows):
+        largest.update(windows.groupBy("crowded", "high", "low").count().groupBy("crowded").max("count").collect())
+        return settle(windows)
+
+    monkeypatch.setattr(substring_dedup, "_all_but_the_earliest", measured)
+    # The earliest holder of the passage comes twice, and must not cut itself.
+    docs = [*DOCS, DOCS[59]]
+    assert_rows(findings(remove_repeated_windows(documents(spark, docs))), one_by_one(docs, 20))
+    assert largest[False] <= 5 and largest[True] > 50
+
+
 def test_windows_of_one_word(spark):
     docs = [(2, "a b c"), (1, "c c d"), (3, "a"), (4, "b e")]
     assert_rows(findings(remove_repeated_windows(documents(spark, docs), window=1)), one_by_one(docs, 1))
