@@ -15,7 +15,7 @@ from onefold.operators.cascade import failed_items
 from onefold.operators.frames import melt, union_all
 from onefold.operators.joins import lookup, narrowed_to
 from onefold.session import in_parallel
-from onefold.sources.scratch import stage, stage_counted, stage_measured
+from onefold.sources.scratch import stage, stage_measured
 from onefold.sources.tables import Bundle
 
 # What the load-error table says for each reason, given the column, its value and the rival row's id.
@@ -40,7 +40,8 @@ class Judgement(NamedTuple):
 def judge(entity: Entity, incoming: DataFrame, stored: DataFrame, parents: Bundle) -> Judgement:
     """Sort transformed rows as if they were upserted one by one by id, masters by their lowest member id.
 
-    ``parents`` has the target rows that the incoming ones may point to.
+    ``parents`` has the target rows that the incoming ones may point to. ``incoming`` is scanned
+    several times, so it should be a stored table.
     """
     judged = incoming
     for parent, rows in parents.items():
@@ -49,7 +50,8 @@ def judge(entity: Entity, incoming: DataFrame, stored: DataFrame, parents: Bundl
     judged = judged.withColumn("fault", own_defect(entity))
     if not entity.unique:
         return Judgement(judged.where("fault IS NULL"), _rejects(entity, _with_own_defects(entity, incoming, parents)))
-    judged = stage(judged, f"judged-{entity.plural}")
+    if parents:
+        judged = stage(judged, f"judged-{entity.plural}")
     turn = F.array_min("source_ids") if entity.merged else F.col(entity.id)
     sound = judged.where("fault IS NULL").select(entity.id, turn.alias("turn"), *entity.unique)
     clashes = uniqueness_violations(sound, stored, entity.id, list(entity.unique))
@@ -99,13 +101,24 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     claims = melt(incoming, [row_id, "turn"], columns, *_VALUE).withColumn("is_claim", F.lit(True))
     holds = melt(stored, [row_id], columns, *_VALUE).withColumn("is_claim", F.lit(False))
     interests = union_all([claims, narrowed_to(holds, claims, _VALUE)])
-    rivals = interests.groupBy(*_VALUE).agg((F.min(row_id) != F.max(row_id)).alias("contested"))
-    contested, count = stage_counted(rivals.where("contested").select(*_VALUE), "contested-values")
-    if not count:
+    rivals = interests.groupBy(*_VALUE).agg(
+        (F.min(row_id) != F.max(row_id)).alias("contested"),
+        (~F.min("is_claim")).alias("is_held"),
+        F.min_by(row_id, "turn").alias("first_claimant"),
+    )
+    contested, values = stage_measured(
+        rivals.where("contested"), "contested-values", all=F.count("*"), held=F.count_if("is_held")
+    )
+    if not values["all"]:
         return claims.selectExpr(row_id, *_VALUE, f"{row_id} AS holder_id").limit(0)
+    if len(unique) == 1 and not values["held"]:
+        # No row waits for the fate of another, so every value goes to its first claimant.
+        holders = contested.selectExpr(*_VALUE, "first_claimant AS holder_id")
+        late = lookup(claims, holders, _VALUE, "inner", by=row_id).where(f"{row_id} != holder_id")
+        return stage(late.select(row_id, *_VALUE, "holder_id"), "clashes")
 
     parties = (
-        lookup(interests, contested, _VALUE, "left_semi", by=row_id)
+        lookup(interests, contested.select(*_VALUE), _VALUE, "left_semi", by=row_id)
         .groupBy(*_VALUE, row_id)
         .agg(F.max("is_claim").alias("claims"), (~F.min("is_claim")).alias("holds"))
         .join(incoming.select(row_id, "turn"), row_id, "left")

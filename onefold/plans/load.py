@@ -114,13 +114,15 @@ class Load:
     def run(self, transformed: Transformed) -> Load:
         """Carry out every step that is not done yet, then record audit and reconciliation."""
         tables = transformed.tables
-        self.load_tables({entity: rows for entity, rows in tables.items() if entity is not LINES})
-        last_steps = {
-            LINES.label: partial(self._upsert_entity, LINES, tables[LINES]),
-            LINEAGE_LABEL: partial(self._upsert_lineage, transformed.members),
-            QUALITY_LABEL: partial(self._upsert_quality_errors, transformed.errors),
+        self.load_tables({entity: rows for entity, rows in tables.items() if not entity.parents})
+        # Judging a table is a chain of small jobs, so an audit table is written beside each.
+        beside = {
+            INVOICES: {QUALITY_LABEL: partial(self._upsert_quality_errors, transformed.errors)},
+            LINES: {LINEAGE_LABEL: partial(self._upsert_lineage, transformed.members)},
         }
-        return self._carry_out(last_steps).finish(tables)
+        for entity, audit_step in beside.items():
+            self._carry_out({entity.label: partial(self._upsert_entity, entity, tables[entity])} | audit_step)
+        return self.finish(tables)
 
     def load_tables(self, tables: Bundle) -> Load:
         """Upsert the given entities. Their parents must be among them or loaded earlier in this run."""

@@ -162,3 +162,15 @@ def test_unique_values_change_hands_as_in_a_sequential_load(spark, as_on_a_clust
     assert 0 < len(rejects) < len(incoming)
     causes = ("source_id", "cause_column", "cause_value", "holder_id")
     assert_same(refused.toDF(*causes), only(rejects, *causes))
+
+
+def test_a_value_that_no_stored_row_holds_goes_to_its_first_claimant(spark, as_on_a_cluster):
+    def invoices(*rows):
+        records = (dict(zip(("invoice_id", "turn", "invoice_no"), row)) for row in rows)
+        return small_table(spark, records, "invoice_id bigint, turn bigint, invoice_no string")
+
+    crowd = [(invoice_id, invoice_id, "0") for invoice_id in range(100, 400)]
+    incoming = invoices((1, 30, "A"), (2, 10, "A"), (3, 20, "A"), (4, 40, "B"), (5, 50, None), (6, 60, None), *crowd)
+    refused = uniqueness_violations(incoming, invoices((4, None, "B"), (7, None, "C")), "invoice_id", ["invoice_no"])
+    expected = [(1, "A", 2), (3, "A", 2), *((invoice_id, "0", 100) for invoice_id in range(101, 400))]
+    assert sorted(refused.select("invoice_id", "value", "holder_id").collect()) == expected
