@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Bytes per core between which an input is worth spreading out; see ``spread``.
 _SPREAD_FROM = 64 * 1024
 _SPREAD_UP_TO = 16 * 1024 * 1024
+# Less input than this does not pay for a task and a file of its own; see ``scattered``.
+_TASK_FROM = 1024 * 1024
 # Tasks per core at most, since an unknown size is estimated as enormous.
 _MAX_WAVES = 64
 
@@ -65,5 +67,6 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
 
 def scattered(rows: DataFrame, by: list[str], like: DataFrame) -> DataFrame:
     """Deal out rows that may have bunched up, over as many tasks as the size of the table ``like`` calls for."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, min(estimated_bytes(like) // _SPREAD_UP_TO, _MAX_WAVES * cores)), *by)
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(like)
+    first_wave = min(size // _TASK_FROM + 1, cores)
+    return rows.repartition(max(first_wave, min(size // _SPREAD_UP_TO, _MAX_WAVES * cores)), *by)
