@@ -7,9 +7,9 @@ are candidates, and a banded alignment of their words decides.
 
 No bucket is paired up, however large. Copies are folded first. Then the members of a bucket are
 aligned with its shortest one, which settles every bucket that holds a single class. Those left
-with several classes go through a prefix filter on their rarest k-mers (Xiao, Wang, Lin and Yu,
-2008), which looks only across classes and misses no pair whose k-mer Jaccard similarity reaches
-the threshold. A pair with less overlap needs one bucket whose shortest member it is linked to.
+with several classes go through a prefix filter on their rarest words or word pairs (Xiao, Wang and
+Lin, 2008), which looks only across classes. Its bound follows from the edits that a link allows, so
+two similar texts that share a bucket end up in one class, whatever else the bucket holds.
 """
 
 from __future__ import annotations
@@ -131,38 +131,66 @@ def _components(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> Dat
     placed = _in_classes(members.select("node", "bucket"), components)
     divided = placed.groupBy("bucket").agg(F.expr("min(class) != max(class)").alias("divided")).where("divided")
     unsettled = lookup(placed, divided, ["bucket"], "left_semi", by="node", keys_like=members)
-    pairs = _overlapping(words.join(unsettled.select("node", "class").distinct(), "node"), method)
-    more_links, more = stage_counted(_aligned(pairs, words, method), "links")
-    return connected_components(links.union(more_links), count + more) if more else components
+    prefixes = _prefixes(words.join(unsettled.select("node", "class").distinct(), "node"), method)
+    # Stars come first, so that a large group behind an unrelated hub is one class before pairs are formed.
+    for candidates in (_stars, _overlapping):
+        pairs = candidates(_in_classes(prefixes, components).drop("component"))
+        more_links, more = stage_counted(_aligned(pairs, words, method), "links")
+        if more:
+            links, count = links.union(more_links), count + more
+            components = connected_components(links, count)
+    return components
 
 
 def _in_classes(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("class", F.coalesce("component", "node"))
 
 
-def _overlapping(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Pairs ``(a, b)`` from different classes, among them all whose k-mer Jaccard similarity reaches the threshold.
+def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The rarest grams of every text, so many of each width that it shares one with any text it is linked to.
 
-    K-mers are ordered from rare to common. Two texts overlap by no more than either has left from
-    their first common k-mer on, so only k-mers with enough behind them are looked up.
+    A gram is a word or a pair of words. An edit spoils at most ``width`` grams of the longer text,
+    and the rest are ``needed`` in the other; of whole k-mers none may be left. Grams are ordered
+    from rare to common. Two texts overlap by no more than either has left from their first common
+    gram on, so only grams with enough ``behind`` them are kept.
+
+    Either width finds all links, so a text ``probes`` for shorter ones with the one that meets
+    fewer: pairs as a rule, words if it is tiny or mostly a common passage.
     """
-    threshold = method.threshold - _ROUNDING
-    kmers_of = batch_udf(partial(_kmer_lists, method.kmer_words), "array<bigint>").asNondeterministic()
-    kmers = texts.withColumn("kmers", kmers_of("words"))
-    kmers = stage(kmers.selectExpr("node", "class", "size(kmers) AS size", "explode(kmers) AS kmer"), "kmers")
-    usage = kmers.groupBy("kmer").agg(F.count("*").alias("uses"), F.expr("min(class) != max(class)").alias("shared"))
-    shared = lookup(kmers, usage.where("shared").drop("shared"), ["kmer"], "inner", by="node")
-    behind = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "kmer"))
-    prefixes = stage(shared.withColumn("behind", behind).where(f"behind >= size * {threshold}D"), "prefixes")
-
-    share = threshold / (1 + threshold)
-    shorter = prefixes.where(f"behind >= size * {2 * share}D").selectExpr(
-        "kmer", "class AS rival", "node AS a", "size AS size_a", "behind AS behind_a"
-    )
-    facing = tiled_join(prefixes, shorter.select("kmer", "rival").distinct(), ["kmer"]).where("class != rival")
-    pairs = tiled_join(stage(facing, "rivals"), shorter, ["kmer", "rival"])
-    pairs = pairs.where(f"a < node AND least(behind, behind_a) >= (size + size_a) * {share}D")
-    return pairs.selectExpr("a", "node AS b")
+
+    def needed(width: str) -> str:
+        return f"length - {width} + 1 - {width} * length * {1 - method.threshold + _ROUNDING}D"
+
+    grams_of = batch_udf(_gram_lists, "words array<bigint>, pairs array<bigint>").asNondeterministic()
+    grams = texts.select("node", "class", F.expr("length(words) DIV 4 AS length"), grams_of("words").alias("grams"))
+    grams = grams.selectExpr("node", "class", "length", "stack(2, 1, grams.words, 2, grams.pairs) AS (width, grams)")
+    grams = stage(grams, "grams").withColumn("gram", F.explode("grams")).drop("grams")
+    usage = grams.groupBy("gram").agg(F.count("*").alias("uses"), F.expr("min(class) != max(class)").alias("shared"))
+    usage = stage(usage.where("shared").drop("shared"), "shared-grams")
+    shared = lookup(grams.drop("class"), usage, ["gram"], "inner", by="node")
+    behind = F.row_number().over(Window.partitionBy("node", "width").orderBy(F.desc("uses"), "gram"))
+    prefixes = shared.withColumns({"behind": behind, "needed": F.ceil(F.expr(needed("width")))})
+    saving = "sum(if(width = 1, uses, -uses)) OVER (PARTITION BY node)"
+    probes = F.expr(f"width = if({needed('2')} > 0 AND {saving} > 0, 2, 1)").alias("probes")
+    return stage(prefixes.where("behind >= needed").select("node", "gram", "behind", "needed", probes), "prefixes")
+
+
+def _stars(prefixes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` from different classes, in which ``a`` is the shortest text with a gram that ``b`` probes."""
+    hubs = prefixes.groupBy("gram").agg(F.min(F.struct("node", "class", "behind")).alias("hub"))
+    pairs = lookup(prefixes.where("probes"), hubs, ["gram"], "inner", by="node")
+    return pairs.where("hub.class != class AND hub.behind >= needed").selectExpr("hub.node AS a", "node AS b")
+
+
+def _overlapping(prefixes: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` from different classes, among them all whose edit similarity reaches the threshold."""
+    prefixes = stage(prefixes, "placed-prefixes")
+    shorter = prefixes.selectExpr("gram", "class AS rival", "node AS a", "behind AS behind_a")
+    rivals = shorter.groupBy("gram", "rival").agg(F.min("a").alias("a"), F.max("behind_a").alias("behind_a"))
+    in_reach = "a < node AND behind_a >= needed"
+    facing = tiled_join(prefixes.where("probes"), rivals, ["gram"]).where(f"class != rival AND {in_reach}")
+    pairs = tiled_join(stage(facing.select("gram", "rival", "node", "needed"), "rivals"), shorter, ["gram", "rival"])
+    return pairs.where(in_reach).selectExpr("a", "node AS b")
 
 
 def _aligned(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -189,10 +217,13 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return from_bytes(words.hashes()[0].astype("<u4"), words.bounds)
 
 
-def _kmer_lists(size: int, word_codes: pa.Array) -> pa.Array:
+def _gram_lists(word_codes: pa.Array) -> pa.Array:
     data, offsets = as_bytes(word_codes)
-    kmers, bounds = _labelled_kmers(mixed(data.view("<u4").astype(np.uint64)), offsets // 4, size)
-    return as_lists(kmers.view(np.int64), bounds)
+    lists = {}
+    for name, width in (("words", 1), ("pairs", 2)):
+        grams, bounds = _labelled_kmers(mixed(data.view("<u4").astype(np.uint64)), offsets // 4, width)
+        lists[name] = as_lists(grams.view(np.int64), bounds)
+    return as_structs(**lists)
 
 
 def _labelled_kmers(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from onefold.llm import queries
+from onefold.llm import near_dedup, queries
 from onefold.llm.alignment import within_distance
+from onefold.llm.batches import as_structs
 from onefold.llm.near_dedup import OrderMinHash, find_near_duplicates
 from tests.llm.corpus import ODD_DOCS, documents, edited, findings, prose
 from tests.support import by, read_file
@@ -73,6 +75,47 @@ def test_links_are_found_behind_an_unrelated_hub(spark):
     assert {doc_id: row["class_id"] for doc_id, row in classes.items()} == {i: i - i % 2 for i, _ in docs}
 
 
+def assert_classes_of_all_pairs(spark, texts, method):
+    """Compare with aligning every pair of the texts, and return their classes."""
+    words, classes = [text.split() for text in texts], list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b])):
+            low, high = sorted((classes[a], classes[b]))
+            classes = [low if name == high else name for name in classes]
+    found = by("doc_id", find_near_duplicates(documents(spark, enumerate(texts)), method))
+    assert [found[doc_id]["class_id"] for doc_id in range(len(texts))] == classes
+    return classes
+
+
+def test_scattered_edits_are_linked_behind_a_shared_passage(spark):
+    # Made up for the test: a pair and a large group, whose edits leave them no common k-mer outside their passage.
+    texts = []
+    for seed, size in ((1, 2), (3, 30)):
+        passage, tail = prose(seed, 75), prose(seed + 1, 25).split()
+        tails = ([word if at % 5 else f"v{copy}.{at}" for at, word in enumerate(tail)] for copy in range(size))
+        texts += [passage, *(" ".join([passage, *own]) for own in tails)]
+    assert assert_classes_of_all_pairs(spark, texts, OrderMinHash()) == [0, 1, 1, 3] + [4] * 30
+
+
+def test_a_divided_bucket_loses_no_link_at_the_threshold(spark, monkeypatch, as_on_a_cluster):
+    sketch = near_dedup._sketch
+
+    def in_one_bucket(method, texts):
+        digest, length, _ = sketch(method, texts).flatten()
+        return as_structs(digest=digest, length=length, buckets=pa.array([[0]] * len(texts)))
+
+    monkeypatch.setattr(near_dedup, "_sketch", in_one_bucket)
+    # Made up for the test: pairs with as many evenly spread edits as a link allows, or one more.
+    texts = ["", "hub"]
+    for seed, (size, step, extra) in enumerate(product((5, 9, 20, 60), (0, 1, 2), (0, 1))):
+        words = prose(seed, size).split()
+        copy = [([], ["x"], [word, "x"])[step] if at % 5 == 2 else [word] for at, word in enumerate(words)]
+        texts += [" ".join(words), " ".join(sum(copy, ["y"] * extra))]
+    chance = np.random.default_rng(1)
+    texts += [" ".join(chance.choice(["a", "b", "c"], chance.integers(4, 12))) for _ in range(150)]
+    assert 50 < len(set(assert_classes_of_all_pairs(spark, texts, OrderMinHash()))) < len(set(texts)) - 10
+
+
 def test_no_documents(spark):
     assert findings(find_near_duplicates(documents(spark, []))) == []
 
