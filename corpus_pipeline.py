@@ -36,11 +36,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes that occurs twice, and drop the documents of which that leaves only white space.
+    """Cut every passage of 51 words or 250 bytes that occurs twice, and drop the documents that this leaves blank.
 
     ``n_chars`` follows a changed text. A row from which nothing is cut stays exactly as it is.
     """
-    cut = remove_repeated_bytes(_wrapped(docs))
+    cut = remove_repeated_bytes(_wrapped(docs), min_bytes=250, min_words=51)
     changed = {"text": cut.kept_text}
     if "n_chars" in docs.columns:
         changed["row"] = cut.row.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.llm.batches import (
+    Words,
     as_bytes,
     batch_udf,
     changes,
@@ -59,21 +60,33 @@ _RUNS = "doc long, version long, start int, end int"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id", text_col: str = "text", min_words: int | None = None
 ) -> DataFrame:
     """Cut out every UTF-8 byte inside a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, overlapping ones and those in the same text too, always judged on the input.
     Strings never cross documents. A repeated row is another place, so such rows cut each other.
 
+    With ``min_words``, a run of so many words between ASCII white space that is repeated byte for
+    byte goes too, however short. Each run under ``min_bytes`` costs a row, so most should be longer.
+
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (byte offsets from ``start`` up to ``end``),
     ``kept_bytes`` and ``kept_text``, which also lacks the rest of any character that a cut divides.
     """
     if min_bytes < 1:
         raise ValueError("A repeated string must have at least one byte.")
+    if min_words is not None and min_words < 1:
+        raise ValueError("A repeated run must have at least one word.")
     texts = keyed(docs, id_col, text_col).selectExpr(*KEY, "1L AS copies", "binary(text) AS text")
     choices = min_bytes - min_bytes // 3
-    spans = conclude(docs.sparkSession, "repeated-bytes", lambda: merged_spans(_repeats(texts, min_bytes, choices)))
+
+    def work() -> DataFrame:
+        repeats = _repeats(texts, min_bytes, choices)
+        if min_words:
+            repeats = repeats.unionByName(_short_repeats(texts, min_bytes, min_words))
+        return merged_spans(repeats)
+
+    spans = conclude(docs.sparkSession, "repeated-bytes", work)
     text = text_or_empty(text_col).cast("binary")
     return attach_spans(docs, spans, id_col, text_col).withColumns(
         {
@@ -115,6 +128,30 @@ def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
     return found.selectExpr(*KEY, "start + run_start AS start", "start + run_end AS end")
 
 
+def _short_repeats(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """The spans of the repeated runs of ``width`` words that have fewer than ``length`` bytes."""
+    runs = texts.mapInArrow(partial(_list_short_runs, length, width), f"{_RUNS}, high long, low long")
+    runs = stage(runs, "short-runs")
+    repeated = runs.groupBy(*_DIGEST).count().where("count > 1").drop("count")
+    return lookup(runs, repeated, _DIGEST, "left_semi", by="doc").select(*KEY, "start", "end")
+
+
+def _list_short_runs(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        words = Words(batch["text"])
+        first = window_starts(words.bounds, width)
+        first = first[words.ends[first + width - 1] - words.starts[first] < length]
+        start, end = words.starts[first], words.ends[first + width - 1]
+        view = memoryview(words.data)
+        digests = b"".join(xxhash.xxh3_128_digest(view[low:high]) for low, high in zip(start.tolist(), end.tolist()))
+        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+        owner = words.bounds.searchsorted(first, "right") - 1
+        start, end = ((edge - words.offsets[owner]).astype(np.int32) for edge in (start, end))
+        yield pa.record_batch(
+            {name: batch[name].take(owner) for name in KEY} | {"start": start, "end": end, "high": high, "low": low}
+        )
+
+
 def _sorted_and_compared(segments: DataFrame, length: int) -> DataFrame:
     # A repeated row yields its segments again. Spark's sets drop those only if the bytes pass as strings.
     members = F.collect_set(F.struct(*KEY, "copies", F.col("text").cast("string")))

@@ -59,6 +59,21 @@ def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert all(row["decodes_to_text"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in kept["bpe"])
 
 
+def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark, tmp_path):
+    ordinary, terse = prose(601, 51), prose(602, 51, "a é i o u")
+    letters, fifty = " ".join(prose(603, 51).replace(" ", "")[:51]), prose(604, 50, "a e i o u")
+    assert len(letters) == 101 and len(terse.encode()) < 250 < len(ordinary) < 400
+    docs, expected = [(1, f"{letters.upper()} and {letters.upper()}"), (2, None)], {1: " and ", 2: None}
+    for doc_id, passage in enumerate([ordinary, terse, letters, fifty] * 2, 10):
+        before, after = f"{prose(doc_id, 30)} <{doc_id}", f"{doc_id % 10}> {prose(doc_id + 50, 30)}"
+        gap = " " if doc_id < 14 else "\n"
+        docs.append((doc_id, gap.join([before, passage, after])))
+        expected[doc_id] = gap.join([before, fifty if passage == fifty else "", after])
+    folder = corpus(tmp_path, docs)
+    cut = corpus_pipeline.cut_repeated_passages(spark, read(spark, folder, "documents"), folder)
+    assert {row["doc_id"]: row["text"] for row in records_of(cut)} == expected
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, corpus(tmp_path, []))
     assert tokens.columns == ["doc_id", "token_ids", "n_tokens", "decodes_to_text"] and tokens.isEmpty()
