@@ -3,9 +3,9 @@
     P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot)
 
 The commonest words have a slot each, and the others share slots by their ending. The first two
-factors are softmaxes over hashed n-gram and skip features of the preceding slots. The last is the
-word's add-one count within its slot, where an unknown word counts as one. With all weights at zero
-this is the unigram model, and training moves on from there.
+factors are softmaxes over hashed n-gram and skip features of the preceding words and of their slots.
+The last is the word's add-one count within its slot, where an unknown word counts as one. With all
+weights at zero this is the unigram model, and training moves on from there.
 
 Every training text takes part in one of several rounds. In a round, tasks compute gradients, Spark
 adds them up, and one step is taken. The weights have a fixed size. The vocabulary does not, so it
@@ -22,6 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +84,11 @@ class Lexicon:
         shared = len(own) + (mixed(endings) % (SLOTS - len(own))).astype(np.int32)
         return np.where(ranks >= 0, ranks, shared).astype("<i2")
 
+    def codes(self, words: pa.Array) -> np.ndarray:
+        """Every word's slot below a hash of its bytes, so that words of one slot differ as history."""
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False)), "<u4", len(words))
+        return hashes // SLOTS * SLOTS + self.slots(words).astype("<u4")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -101,7 +107,7 @@ def train_language_model(
     """Learn from all tokens of all rows: the words between ASCII white space, A-Z in lower case, and an end.
 
     A null or empty text is just its end, and a repeated row counts again. Features are hashed to
-    ``2 ** hash_bits`` rows of weights. Without rows, every word is unknown to the model.
+    ``2 ** hash_bits`` rows of weights for words and as many for slots. Without rows, every word is unknown to the model.
     """
     spark = docs.sparkSession
     texts = keyed(docs, id_col, text_col)
@@ -186,7 +192,7 @@ def _feature_counts(maxent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
     counts = np.zeros((2, *maxent.value.weights.shape), "<f4")
     for batch in sliced(batches):
         data, offsets = as_bytes(batch["text"])
-        maxent.value.count_features(data.view("<i2"), offsets // 2, *counts)
+        maxent.value.count_features(data.view("<u4"), offsets // 4, *counts)
     if counts.any():
         for part, values in enumerate(np.array_split(counts.ravel(), GRADIENT_PARTS)):
             yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": [values.tobytes()]})
@@ -215,21 +221,21 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _encode(lexicon: Broadcast, texts: pa.Array) -> pa.Array:
     different, index, bounds = _tokens(texts)
-    return from_bytes(lexicon.value.slots(different)[index], bounds)
+    return from_bytes(lexicon.value.codes(different)[index], bounds)
 
 
 def _score(model: Broadcast, texts: pa.Array) -> pa.Array:
     """All of a text's score but for the counts of its words outside the head, which are listed as ``rare``."""
     lexicon, maxent = model.value
     different, index, bounds = _tokens(texts)
-    counts, slots = lexicon.counts[lexicon.ranks(different)], lexicon.slots(different)[index]
+    counts, codes = lexicon.counts[lexicon.ranks(different)], lexicon.codes(different)[index]
     in_head = (counts > 0)[index]
     rare, times = np.unique((owners_of(bounds) << 32 | index)[~in_head], return_counts=True)
     return as_structs(
         n_tokens=np.diff(bounds),
         n_known=sums(in_head, bounds),
         log_counts=sums(np.log10(counts + 1)[index], bounds),
-        log_slots=sums(np.log10(maxent.probabilities(slots, bounds) / maxent.masses[slots]), bounds),
+        log_slots=sums(np.log10(maxent.probabilities(codes, bounds) / maxent.masses[codes % SLOTS]), bounds),
         rare=as_lists(
             as_structs(word=different.take(rare & 0xFFFFFFFF), times=times),
             rare.searchsorted(np.arange(len(bounds)) << 32),

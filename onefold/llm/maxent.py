@@ -22,55 +22,62 @@ MAX_WEIGHT = 8.0
 
 
 class Maxent:
-    """Predicts slots from the slots before them. ``masses`` are their smoothed counts, which act as the bias.
+    """Predicts slots from the words before them. ``masses`` are their smoothed counts, which act as the bias.
+
+    A word comes as a 32-bit code: its slot plus a multiple of ``SLOTS`` that tells it from others there.
 
     A feature is hashed to one row of ``weights``, which has a value for each of the ``WIDTH``
-    outcomes. For the second softmax the class goes into the hash too.
+    outcomes. For the second softmax the class goes into the hash too. Every template is filled once
+    with slots, which generalise to rare words, and once with the words. Each kind has its own
+    ``2 ** hash_bits`` rows, so that the many word features do not drown the others.
     """
 
     def __init__(self, masses: np.ndarray, hash_bits: int):
         self.masses = masses
-        self.weights = np.zeros((1 << hash_bits, WIDTH), np.float32)
+        self.weights = np.zeros((2 << hash_bits, WIDTH), np.float32)
         by_class = masses.reshape(WIDTH, WIDTH) / masses.sum()
         self._biases = np.log(np.vstack([by_class, by_class.sum(axis=1)])).astype(np.float32)
 
-    def probabilities(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The probability of every slot of some texts, given those before it."""
-        product = np.ones(len(slots))
-        for tokens, _, outcomes, softmax in self._softmaxes(slots, bounds):
+    def probabilities(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The probability of every slot of some texts, given the words before it."""
+        product = np.ones(len(codes))
+        for tokens, _, outcomes, softmax in self._softmaxes(codes, bounds):
             product[tokens] *= softmax[np.arange(len(outcomes)), outcomes]
         return product
 
-    def count_features(self, slots: np.ndarray, bounds: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
+    def count_features(self, codes: np.ndarray, bounds: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often every weight's feature fires in the texts, and how often the model expects it to."""
         # Pairs of floats are added as complex numbers, which halves the scattered additions.
         expected, pairs = expected.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for _, features, outcomes, softmax in self._softmaxes(slots, bounds):
+        for _, features, outcomes, softmax in self._softmaxes(codes, bounds):
             for rows in features:
                 np.add.at(observed.ravel(), rows * WIDTH + outcomes, np.float32(1))
                 np.add.at(expected, (rows[:, None] * len(pairs) + pairs).ravel(), softmax.view(np.complex64).ravel())
 
     def step(self, observed: np.ndarray, expected: np.ndarray) -> None:
         """Climb the log-likelihood along its gradient, scaled by an estimate of each weight's curvature."""
-        self.weights += STEP_SIZE * (observed - expected) / ((observed + expected) / 2 + DAMPING)
+        # The two kinds of feature fire together, so they share the step.
+        self.weights += STEP_SIZE / 2 * (observed - expected) / ((observed + expected) / 2 + DAMPING)
         self.weights.clip(-MAX_WEIGHT, MAX_WEIGHT, out=self.weights)
 
-    def _softmaxes(self, slots: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+    def _softmaxes(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For both factors of every batch: its tokens, their rows of weights, their outcomes and the predictions."""
-        slots = slots.astype(np.int64)
+        slots, half = codes.astype(np.int64) % SLOTS, len(self.weights) // 2
+        # Counted from 1, so that 0 stands for the start of the text.
+        kinds = np.stack([slots, codes]).astype(np.uint64) + 1
         position = np.arange(len(slots)) - bounds[owners_of(bounds)]
-        earlier = {back: np.where(position < back, SLOTS, np.roll(slots, back)) for back in set().union(*TEMPLATES)}
+        earlier = {back: np.where(position < back, 0, np.roll(kinds, back, 1)) for back in set().union(*TEMPLATES)}
         for start in range(0, len(slots), BATCH_TOKENS):
             tokens = slice(start, start + BATCH_TOKENS)
             classes, members = np.divmod(slots[tokens], WIDTH)
-            contexts = np.zeros((len(TEMPLATES), len(classes)), np.int64)
+            contexts = np.zeros((len(TEMPLATES), 2, len(classes)), np.uint64)
             for number, template in enumerate(TEMPLATES):
                 for back in template:
-                    contexts[number] = contexts[number] * (SLOTS + 1) + earlier[back][tokens]
+                    contexts[number] = mixed(contexts[number] + earlier[back][:, tokens])
                 contexts[number] = contexts[number] * len(TEMPLATES) + number
             for given, outcomes in ((np.full_like(classes, WIDTH), classes), (classes, members)):
-                features = mixed((contexts * (WIDTH + 1) + given).view(np.uint64)).view(np.int64)
-                features &= len(self.weights) - 1
+                features = mixed(contexts * (WIDTH + 1) + given.view(np.uint64)).view(np.int64)
+                features = ((features & (half - 1)) + [[0], [half]]).reshape(-1, len(classes))
                 scores = self._biases.take(given, axis=0)
                 for rows in features:
                     scores += self.weights.take(rows, axis=0)
