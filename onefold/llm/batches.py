@@ -155,16 +155,24 @@ def codes_within(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return pa.array(mixed(hashes) + owners.astype(np.uint64)).dictionary_encode().indices.to_numpy()
 
 
+def not_space(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+
+
+def ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
 class Words:
-    """The runs of bytes between ASCII white space in some texts, optionally with A-Z in lower case.
+    """The runs of bytes that ``letters`` accepts in some texts, optionally with A-Z in lower case.
 
     Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``bounds[t]`` up to ``bounds[t + 1]``.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, letters: Callable[[np.ndarray], np.ndarray] = not_space):
         data, self.offsets = as_bytes(texts)
         self.data = np.frombuffer(data.tobytes().lower(), np.uint8) if lower else data
-        self.inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        self.inside = letters(data)
         goes_on = np.zeros(len(data) + 1, bool)
         goes_on[1:-1] = self.inside[1:] & self.inside[:-1]
         goes_on[self.offsets] = False

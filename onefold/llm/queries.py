@@ -1,6 +1,6 @@
 """Ready-made queries of ``(spark, folder)``: each runs one operator on a whole table and reports on every row.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang), ``benchmark.parquet`` (item_id, text)
+The folder holds ``documents.parquet`` (doc_id, text, lang, source), ``benchmark.parquet`` (item_id, text)
 and ``pages.parquet`` (page_id, url, html). Texts and token lists are reported by their digests.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from onefold.llm import bpe
 from onefold.llm.decontamination import decontaminate
+from onefold.llm.divergence import audit_sources
 from onefold.llm.language_id import identify_language, learn_dictionaries
 from onefold.llm.lm_scoring import score_texts, train_language_model
 from onefold.llm.near_dedup import find_near_duplicates
@@ -22,13 +23,23 @@ from onefold.llm.rows import text_or_empty
 from onefold.llm.sharding import assign_shards
 from onefold.llm.substring_dedup import remove_repeated_windows
 from onefold.llm.suffix_dedup import remove_repeated_bytes
+from onefold.llm.url_filters import filter_urls
 from onefold.llm.warc import archive_pages, restore_pages
 from onefold.sources.scratch import new_folder
+from onefold.sources.tables import small_table
 
 SHARDS = 40
 # What a stored document takes besides its text.
 RECORD_OVERHEAD_BYTES = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# The crawl policy, as host, path and verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -141,6 +152,18 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's use of words is from every other's in its language, and the 50 terms it overuses most."""
+    return audit_sources(read(spark, folder, "documents"), min_documents=30, smoothing=5, top_terms=50)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed: by the crawl policy, or else by the templates learned from its verdicts."""
+    rules = (dict(zip(("host", "path", "verdict"), rule)) for rule in URL_RULES)
+    rules = small_table(spark, rules, "host string, path string, verdict string")
+    return filter_urls(read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the fold that models do not learn from. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
