@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 ID = "bigint"
 COUNT = "bigint"
@@ -17,11 +17,12 @@ CONTROL_AMOUNTS = ("total", "line_total")
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its column types in order, and the columns that identify a row."""
+    """A table's name, its column types in order, the columns that identify a row, and SQL for a figure to sum."""
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...] = ()
+    tally: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -33,7 +34,7 @@ class Table:
 
     def extended(self, **types: str) -> Table:
         """The same stored table with further columns; files that lack them read as null."""
-        return Table(self.name, self.types | types, self.key)
+        return replace(self, types=self.types | types)
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,6 +73,11 @@ class Entity:
         """The column with the target's surrogate key."""
         return f"{self.name}_key"
 
+    @property
+    def links(self) -> list[list[str]]:
+        """The columns by which a row looks up each of its parents."""
+        return [[parent.id] for parent in self.parents]
+
     @property
     def amounts(self) -> list[str]:
         return [column for column, kind in self.raw.items() if kind == MONEY]
@@ -84,7 +90,7 @@ class Entity:
     @property
     def source(self) -> Table:
         types = {self.id: ID, **self.raw, "created_at": TIME, "updated_at": TIME}
-        return Table(f"src_{self.plural}", types, (self.id,))
+        return Table(f"src_{self.plural}", types, (self.id,), self.control_amount)
 
     @property
     def transformed(self) -> Table:
@@ -98,7 +104,8 @@ class Entity:
         for column, kind in (self.clean | self.target_types).items():
             types |= {column: kind} | {parent.key: ID for parent in self.parents if parent.id == column}
         types |= {"source_ids": ID_LIST} if self.merged else {}
-        return Table(f"dst_{self.plural}", types | {"loaded_at": TIME, "updated_at": TIME}, (self.id,))
+        types |= {"loaded_at": TIME, "updated_at": TIME}
+        return Table(f"dst_{self.plural}", types, (self.id,), self.control_amount)
 
 
 def _texts(*columns: str) -> dict[str, str]:

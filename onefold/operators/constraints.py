@@ -13,7 +13,7 @@ from onefold.functions.money import amount_faults
 from onefold.model import Entity
 from onefold.operators.cascade import failed_items
 from onefold.operators.frames import melt, union_all
-from onefold.operators.joins import lookup, narrowed_to
+from onefold.operators.joins import KeySketch, lookup, narrowed_to
 from onefold.session import in_parallel
 from onefold.sources.scratch import stage, stage_measured
 from onefold.sources.tables import Bundle
@@ -41,7 +41,7 @@ def judge(entity: Entity, incoming: DataFrame, stored: DataFrame, parents: Bundl
     """Sort transformed rows as if they were upserted one by one by id, masters by their lowest member id.
 
     ``parents`` has the target rows that the incoming ones may point to. ``incoming`` is scanned
-    several times, so it should be a stored table.
+    several times, so it should be a stored table, best with a ``KeySketch`` of its links.
     """
     judged = incoming
     for parent, rows in parents.items():
@@ -101,7 +101,8 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     claims = melt(incoming, [row_id, "turn"], columns, *_VALUE).withColumn("is_claim", F.lit(True))
     holds = melt(stored, [row_id], columns, *_VALUE).withColumn("is_claim", F.lit(False))
     interests = union_all([claims, narrowed_to(holds, claims, _VALUE)])
-    rivals = interests.groupBy(*_VALUE).agg(
+    sketch = KeySketch(interests, [_VALUE], by=row_id)
+    rivals = sketch.rows.groupBy(*_VALUE).agg(
         (F.min(row_id) != F.max(row_id)).alias("contested"),
         (~F.min("is_claim")).alias("is_held"),
         F.min_by(row_id, "turn").alias("first_claimant"),
@@ -114,11 +115,11 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     if len(unique) == 1 and not values["held"]:
         # No row waits for the fate of another, so every value goes to its first claimant.
         holders = contested.selectExpr(*_VALUE, "first_claimant AS holder_id")
-        late = lookup(claims, holders, _VALUE, "inner", by=row_id).where(f"{row_id} != holder_id")
+        late = lookup(sketch.describes(claims), holders, _VALUE, "inner", by=row_id).where(f"{row_id} != holder_id")
         return stage(late.select(row_id, *_VALUE, "holder_id"), "clashes")
 
     parties = (
-        lookup(interests, contested.select(*_VALUE), _VALUE, "left_semi", by=row_id)
+        lookup(sketch.describes(interests), contested.select(*_VALUE), _VALUE, "left_semi", by=row_id)
         .groupBy(*_VALUE, row_id)
         .agg(F.max("is_claim").alias("claims"), (~F.min("is_claim")).alias("holds"))
         .join(incoming.select(row_id, "turn"), row_id, "left")
@@ -126,7 +127,7 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     parties, measured = stage_measured(
         parties, "parties", releases=F.expr("count_if(holds AND NOT claims AND turn IS NOT NULL)")
     )
-    ranked = lookup(parties, _contenders(parties, row_id), _VALUE, by=row_id)
+    ranked = lookup(sketch.describes(parties), _contenders(parties, row_id), _VALUE, by=row_id)
     hopeless = ranked.where("claims AND NOT turn <=> contender").select(row_id, "turn")
     if not measured["releases"]:
         return _with_holders(parties, hopeless, row_id, unique)
@@ -204,7 +205,7 @@ def _contenders(parties: DataFrame, row_id: str) -> DataFrame:
             F.expr("max(turn) FILTER (WHERE NOT claims)").alias("free_after"),
         )
     )
-    eligible = lookup(parties.where("claims"), holders, _VALUE, by=row_id).where(
+    eligible = lookup(parties.where("claims"), holders, _VALUE, by=row_id, keys_like=parties).where(
         "coalesce(staying, 0) = int(holds) AND (free_after IS NULL OR turn > free_after)"
     )
     return stage(eligible.groupBy(*_VALUE).agg(F.min("turn").alias("contender")), "contenders")

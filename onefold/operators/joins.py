@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Iterable
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from onefold.operators.frames import estimated_bytes
-from onefold.sources.scratch import stage_measured
+from onefold.sources.scratch import stage, stage_measured
 
 # A key is hot if its rows alone fill this much of an average partition.
 HOT_LOAD = 0.5
@@ -19,12 +22,56 @@ MAX_HOT_KEYS = 1000
 SALTS_PER_PARTITION = 256
 # One task emits all copies of a hot key's table row, so there is a limit to them.
 MAX_SALTS = 16_384
+# A sketch that is taken in passing sees one row in this many, and believes a key that it saw this
+# often. Keys with fewer rows than the product fit any task.
+SKETCH_ONE_IN = 2048
+SKETCH_SIGHTINGS = 8
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 500
 # Row combinations that one task of a many-to-many join should look at.
 TASK_COMBINATIONS = 4_000_000
 MAX_TASKS = 200_000
 
+_sketches: WeakKeyDictionary[DataFrame, KeySketch] = WeakKeyDictionary()
+
+
+class KeySketch:
+    """The frequent values of some keys, taken while rows pass on their way to a write.
+
+    Write ``rows`` in place of the given ones, then tell the sketch which frames it ``describes``.
+    A ``lookup`` from those needs no pass of its own. The column ``by`` should vary within a key.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Iterable[list[str]], by: str):
+        self._observation, self._keys = Observation(), [_key_hash(on) for on in keys]
+        drawn = f"pmod(xxhash64({by}, 1), {SKETCH_ONE_IN}) = 0"
+        tops = (f"approx_top_k(if({drawn}, {key}, NULL), {MAX_HOT_KEYS}, {MAX_HOT_KEYS})" for key in self._keys)
+        figures = [F.expr(f"to_json({top})").alias(key) for key, top in zip(self._keys, tops)]
+        self.rows = rows.observe(self._observation, F.expr(f"count_if({drawn}) AS seen"), *figures) if figures else rows
+
+    def describes(self, rows: DataFrame) -> DataFrame:
+        _sketches[rows] = self
+        return rows
+
+    def shares(self, on: list[str]) -> dict[int, float] | None:
+        """The share of the rows that each frequent value has, by its hash; ``None`` for a key that was not sketched."""
+        if _key_hash(on) not in self._keys:
+            return None
+        observed = self._observation.get
+        frequent = (entry for entry in json.loads(observed[_key_hash(on)]) if entry["count"] >= SKETCH_SIGHTINGS)
+        return {entry["item"]: entry["count"] / observed["seen"] for entry in frequent if entry.get("item") is not None}
+
+
+def stage_sketched(rows: DataFrame, purpose: str, keys: Iterable[list[str]], by: str) -> DataFrame:
+    """``stage``, with a ``KeySketch`` for the lookups that follow."""
+    sketch = KeySketch(rows, keys, by)
+    return sketch.describes(stage(sketch.rows, purpose))
+
+
+def sketched_like(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows, for which the sketch of a frame with the same hot keys now serves too."""
+    return _sketches[other].describes(rows) if other in _sketches else rows
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark will broadcast the table of its own accord."""
@@ -49,20 +96,22 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key; ``how`` is an inner or left join type.
 
-    A table within Spark's broadcast threshold needs no care. Beyond it, one pass over the key finds
-    the hot values. Their rows are spread over many partitions by the column ``by``, which should
-    vary within a key, and their one table row is repeated to meet them. If ``rows`` are costly to
-    compute, ``keys_like`` can give that pass a cheaper frame with the same keys.
+    A table within Spark's broadcast threshold needs no care. Beyond it, the hot values come from the
+    rows' ``KeySketch``, or else from one pass over the key. Their rows are spread over many partitions
+    by the column ``by``, which should vary within a key, and their one table row is repeated to meet
+    them. ``keys_like`` can name a frame with the same keys that is sketched, or cheaper to pass over.
     """
     hot = {} if fits_broadcast(table) else _salts_of_hot_keys(rows if keys_like is None else keys_like, on)
     if not hot:
         return rows.join(table, on, how)
-    key_hash = f"xxhash64({', '.join(on)})"
     listed = ", ".join(f"{key}L" for key in hot)
     entries = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    salts = F.expr(f"if({key_hash} IN ({listed}), map({entries})[{key_hash}], 1)")
+    salts = F.expr(f"if({_key_hash(on)} IN ({listed}), map({entries})[{_key_hash(on)}], 1)")
     salted = rows.withColumn("salt", F.pmod(F.hash(by), salts))
-    return salted.join(table.withColumn("salt", _each_below(salts)), [*on, "salt"], how).drop("salt")
+    # The key is made anew with each salt, or Spark might reuse a partitioning of the table by the key alone.
+    copies = F.inline(F.transform(F.sequence(F.lit(0), salts - 1), lambda salt: F.struct(*on, salt.alias("salt"))))
+    repeated = table.select(copies, *(column for column in table.columns if column not in on))
+    return salted.join(repeated, [*on, "salt"], how).drop("salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -105,13 +154,23 @@ def pairs_in_blocks(rows: DataFrame, block: list[str], row_id: str) -> DataFrame
 def _salts_of_hot_keys(rows: DataFrame, on: list[str]) -> dict[int, int]:
     """For the hash of each hot key, the number of pieces to cut it into, from a sketch of fixed size."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    top = f"approx_top_k(xxhash64({', '.join(on)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-    total, frequent = rows.selectExpr("count(*)", top).first()
-    loads = {key: count / total * partitions for key, count in frequent}
-    hot = {key: load for key, load in loads.items() if load >= HOT_LOAD}
+    shares = _sketches[rows].shares(on) if rows in _sketches else None
+    if shares is None:
+        shares = _shares_from_a_pass(rows, on)
+    hot = {key: share * partitions for key, share in shares.items() if share * partitions >= HOT_LOAD}
     return {key: min(math.ceil(load * SALTS_PER_PARTITION), MAX_SALTS) for key, load in hot.items()}
 
 
+def _shares_from_a_pass(rows: DataFrame, on: list[str]) -> dict[int, float]:
+    top = f"approx_top_k({_key_hash(on)}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
+    total, frequent = rows.selectExpr("count(*)", top).first()
+    return {key: count / total for key, count in frequent}
+
+
+def _key_hash(on: list[str]) -> str:
+    return f"xxhash64({', '.join(on)})"
+
+
 def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 

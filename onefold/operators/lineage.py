@@ -19,8 +19,8 @@ def listed_members(masters: DataFrame, *keep: str) -> DataFrame:
 def lineage_rows(members: DataFrame, masters: DataFrame) -> DataFrame:
     """For those ``members (customer_id, survivor_id)`` whose master is among the target ``masters``, its key."""
     keys = masters.selectExpr("customer_id AS survivor_id", "customer_key")
-    linked = lookup(members.select("customer_id", "survivor_id"), keys, ["survivor_id"], "inner", by="customer_id")
-    return linked.withColumn("is_survivor", F.expr("customer_id = survivor_id"))
+    linked = lookup(members, keys, ["survivor_id"], "inner", by="customer_id")
+    return linked.selectExpr("survivor_id", "customer_id", "customer_key", "customer_id = survivor_id AS is_survivor")
 
 
 def implied_lineage(masters: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from onefold.model import CUSTOMERS, PRODUCTS, Entity
 from onefold.operators.cleansing import clean
 from onefold.operators.frames import spread
-from onefold.operators.joins import lookup
+from onefold.operators.joins import lookup, sketched_like, stage_sketched
 from onefold.operators.matching import customer_components, describe_groups, product_components
 from onefold.operators.numbering import numbered_within
 from onefold.sources.scratch import stage
@@ -54,7 +54,8 @@ class Resolution:
         own_id = F.col(self.entity.id)
         alone = {"group_id": own_id, "group_size": F.lit(1), "survivor_id": own_id}
         joined = self.records.join(self.duplicates.drop("completeness"), self.entity.id, "left")
-        return joined.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
+        members = joined.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
+        return sketched_like(members, self.duplicates)
 
     def merged_members(self) -> DataFrame:
         """``members`` of the groups of two or more only."""
@@ -124,7 +125,8 @@ def resolve_cleaned(entity: Entity, cleaned: DataFrame) -> Resolution:
     """``resolve`` for records that are clean already."""
     records = stage(cleaned.withColumn("completeness", completeness(entity)), f"clean-{entity.plural}")
     scored = records.select(entity.id, "completeness").join(_COMPONENTS[entity](records), entity.id)
-    scored = stage(scored, f"linked-{entity.plural}")
+    scored = stage_sketched(scored, f"linked-{entity.plural}", [["component"]], by=entity.id)
     duplicates = describe_groups(scored, entity.id, survivor_id=best_ranked(entity, entity.id))
+    duplicates = stage_sketched(duplicates, f"duplicate-{entity.plural}", [["survivor_id"]], by=entity.id)
     # With the filter that an inner join would infer anyway, all joins on the id share one shuffle.
-    return Resolution(entity, records.where(F.isnotnull(entity.id)), stage(duplicates, f"duplicate-{entity.plural}"))
+    return Resolution(entity, records.where(F.isnotnull(entity.id)), duplicates)

@@ -23,6 +23,7 @@ from onefold.model import (
 )
 from onefold.operators.cleansing import clean
 from onefold.operators.frames import union_all
+from onefold.operators.joins import KeySketch
 from onefold.operators.lineage import listed_members
 from onefold.operators.survivorship import resolve
 from onefold.operators.validation import date_errors, source_errors
@@ -62,14 +63,16 @@ def consolidate(source: Bundle, folder: str, file_format: str = "parquet") -> tu
     spark = next(iter(source.values())).sparkSession
     members: Bundle = {}
 
+    def save(entity: Entity, rows: DataFrame) -> DataFrame:
+        sketch = KeySketch(rows, entity.links, by=entity.id)
+        return sketch.describes(write_table(sketch.rows, folder, entity.transformed, file_format))
+
     def merge(entity: Entity) -> Bundle:
         resolution, child = resolve(entity, source[entity]), REPOINTED[entity]
         results, members[entity] = {entity: resolution.masters()}, resolution.members()
         if child in source:
             results[child] = resolution.repoint(clean(child, source[child]), child.id)
-        return in_parallel(
-            spark, lambda done: write_table(results[done], folder, done.transformed, file_format), results
-        )
+        return in_parallel(spark, lambda done: save(done, results[done]), results)
 
     branches = in_parallel(spark, merge, [entity for entity in source if entity.merged])
     saved = {entity: rows for branch in branches.values() for entity, rows in branch.items()}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from datetime import UTC, datetime
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting, how many blocks hold it and what it was before the first of them.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_values_before: dict[tuple[SparkSession, str], str | None] = {}
+_settings_lock = Lock()
+
 
 def build_session(name: str = "onefold", config: dict[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs; master and sizing come from ``spark-submit`` or ``config``."""
@@ -33,18 +40,23 @@ def build_session(name: str = "onefold", config: dict[str, str] | None = None) -
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Hold SQL settings for the actions inside the block, and put back afterwards those that it changed."""
-    before = {name: old for name, value in values.items() if (old := spark.conf.get(name, None)) != value}
+    """Hold SQL settings for the actions inside the block. Of blocks that overlap, the last to end puts them back."""
+    with _settings_lock:
+        for name, value in values.items():
+            _values_before.setdefault((spark, name), spark.conf.get(name, None))
+            spark.conf.set(name, value)
+            _holders[spark, name] += 1
     try:
-        for name in before:
-            spark.conf.set(name, values[name])
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            _holders.subtract((spark, name) for name in values)
+            for name in (name for name in values if not _holders[spark, name]):
+                del _holders[spark, name]
+                if (before := _values_before.pop((spark, name))) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
