@@ -3,6 +3,9 @@
 Items are numbered in their order of application. One succeeds only if everything it needs has
 been offered by an earlier item that succeeded, so a failure can drag a long line of later items
 with it: files that rely on a refused file, or rows that wait for a refused row to free a value.
+
+Spark first boils the needs and offers down to a graph of who depends on whom. A file that takes a
+million parents from another one is a single edge there, and only the edges are walked in order.
 """
 
 from __future__ import annotations
@@ -17,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.operators.frames import union_all
-from onefold.operators.joins import lookup
+from onefold.operators.joins import KeySketch, lookup, stage_sketched
 from onefold.sources.scratch import stage_counted
 
-# The number of needs and offers that one task settles.
-RANGE_EVENTS = 500_000
+# The number of edges that one task settles.
+RANGE_EDGES = 500_000
+
+_SUPPLIERS = ["lead", "mark"]
 
 
 def failed_items(needs: DataFrame, offers: DataFrame) -> DataFrame:
@@ -31,40 +36,53 @@ def failed_items(needs: DataFrame, offers: DataFrame) -> DataFrame:
     remaining items into ranges and settles every range in order, trusting the offers of earlier
     ranges. A chain of failures therefore costs one pass per range border it crosses, not one per item.
     """
-    wanted = lookup(offers, needs.select("thing").distinct(), ["thing"], "left_semi", by="item")
-    events = union_all([needs.withColumn("is_need", F.lit(True)), wanted.withColumn("is_need", F.lit(False))])
-    failures = []
+    edges, failures = dependency_graph(needs, offers).withColumn("first_offer", F.col("lead")), []
     while True:
-        events, remaining = stage_counted(events, "cascade")
-        ranges = max(math.ceil(remaining / RANGE_EVENTS), 1)
-        offered = events.where("NOT is_need")
-        earliest = offered.groupBy("thing").agg(F.min("item").alias("first_offer"))
-        ordered = (
-            union_all([lookup(events.where("is_need"), earliest, ["thing"], by="item"), offered])
-            .select("item", "thing", "is_need", "first_offer")
-            .repartitionByRange(ranges, "item")
-            .sortWithinPartitions("item")
-        )
-        failed, count = stage_counted(ordered.mapInArrow(_settler(), "item bigint"), "failed")
+        sketch = KeySketch(edges, [_SUPPLIERS], by="item")
+        edges, remaining = stage_counted(sketch.rows, "dependencies")
+        ranges = max(math.ceil(remaining / RANGE_EDGES), 1)
+        ordered = edges.select("item", "is_need", "first_offer", *_SUPPLIERS).repartitionByRange(ranges, "item")
+        settled = ordered.sortWithinPartitions("item").mapInArrow(_settler(), "item bigint")
+        failed, count = stage_counted(settled, "failed")
         failures.append(failed)
         if not count or ranges == 1:
             return union_all(failures)
-        events = events.join(failed, "item", "left_anti")
+        edges = sketch.describes(edges.join(failed, "item", "left_anti").drop("first_offer"))
+        earliest = edges.where("NOT is_need").groupBy(*_SUPPLIERS).agg(F.min("item").alias("first_offer"))
+        edges = lookup(edges, earliest, _SUPPLIERS, by="item")
+
+
+def dependency_graph(needs: DataFrame, offers: DataFrame) -> DataFrame:
+    """The edges ``(item, is_need, lead, mark)`` between items and sets of suppliers, each once.
+
+    Things that the same items offer stand or fall together, so they become one node, named by the
+    first supplier and a checksum of all. An item needs such a set or belongs to it. What nobody needs
+    gives no edge, and what nobody offers is the set whose ``lead`` is null.
+    """
+    events = union_all([needs.withColumn("is_need", F.lit(True)), offers.withColumn("is_need", F.lit(False))])
+    events = stage_sketched(events, "needs-and-offers", [["thing"]], by="item")
+    suppliers = events.groupBy("thing").agg(
+        F.max("is_need").alias("is_needed"),
+        F.expr("min(item) FILTER (WHERE NOT is_need) AS lead"),
+        F.expr("xxhash64(sum(CAST(xxhash64(item) AS decimal(19, 0))) FILTER (WHERE NOT is_need)) AS mark"),
+    )
+    edges = lookup(events, suppliers.where("is_needed"), ["thing"], "inner", by="item")
+    return edges.select("item", "is_need", *_SUPPLIERS).distinct()
 
 
 def _settler() -> Callable:
     """The task that walks one range. It is a closure, so executors need not import this package."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        events = (event for batch in batches for event in zip(*batch.to_pydict().values()))
+        edges = (edge for batch in batches for edge in zip(*batch.to_pydict().values()))
         range_start, available, failed = None, set(), []
-        for item, own_events in groupby(events, key=itemgetter(0)):
+        for item, own_edges in groupby(edges, key=itemgetter(0)):
             range_start = item if range_start is None else range_start
             satisfied, brings = True, []
-            for _, thing, is_need, first_offer in own_events:
+            for _, is_need, first_offer, lead, mark in own_edges:
                 if not is_need:
-                    brings.append(thing)
-                elif first_offer is None or (first_offer >= range_start and thing not in available):
+                    brings.append((lead, mark))
+                elif first_offer is None or (first_offer >= range_start and (lead, mark) not in available):
                     satisfied = False
             if satisfied:
                 available.update(brings)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from onefold.operators import cascade, components, joins
+from onefold.operators.frames import union_all
 from onefold.operators.numbering import numbered, numbered_within
 from onefold.operators.upsert import upsert
 from tests.support import assert_same
@@ -50,9 +51,9 @@ def test_components_of_chains_hubs_and_random_graphs(spark, monkeypatch):
     assert all(name in members and len(members) == len(set(members)) for name, members in found.items())
 
 
-@pytest.mark.parametrize("range_events", [600, cascade.RANGE_EVENTS])
-def test_cascade_equals_applying_items_in_order(spark, monkeypatch, range_events):
-    monkeypatch.setattr(cascade, "RANGE_EVENTS", range_events)
+@pytest.mark.parametrize("range_edges", [600, cascade.RANGE_EDGES])
+def test_cascade_equals_applying_items_in_order(spark, monkeypatch, range_edges):
+    monkeypatch.setattr(cascade, "RANGE_EDGES", range_edges)
     chance = random.Random(2)
     needs = [(item, chance.randrange(150)) for item in range(400) for _ in range(chance.randrange(3))]
     offers = [(item, chance.randrange(150)) for item in range(400) for _ in range(chance.randrange(3))]
@@ -69,6 +70,18 @@ def test_cascade_equals_applying_items_in_order(spark, monkeypatch, range_events
     assert_same(cascade.failed_items(*frames), expected)
 
 
+def test_the_graph_has_an_edge_per_set_of_suppliers_and_not_per_thing(spark):
+    def events(*spans):
+        return union_all(spark.range(*things).selectExpr(f"{item}L AS item", "id AS thing") for item, *things in spans)
+
+    # Item 1 lacks a thing. Item 2 can stand in for it with half of what it offers, which is enough for 3 but not for 4.
+    offers = events((1, 0, 20_000), (2, 0, 10_000), (2, 50_000, 60_000))
+    needs = events((1, -1, 0), (3, 0, 10_000), (4, 0, 20_000))
+    edges = cascade.dependency_graph(needs, offers).select("item", "is_need").collect()
+    assert sorted(edges) == [(1, False), (1, False), (1, True), (2, False), (3, True), (4, True), (4, True)]
+    assert sorted(cascade.failed_items(needs, offers).collect()) == [(1,), (4,)]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_join_and_spreads_hot_keys(spark, how):
     rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k")
