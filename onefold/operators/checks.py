@@ -17,6 +17,8 @@ from onefold.sources.tables import Bundle, small_table
 # A source or a full delivery with fewer customers is taken to be incomplete.
 MIN_CUSTOMERS = 1000
 
+Totals = dict[str, Decimal | int]
+
 
 class ChecksFailed(RuntimeError):
     """A gate or a load that was required to succeed did not; the message names the failed checks."""
@@ -98,10 +100,19 @@ def control_totals(tables: Bundle) -> DataFrame:
     return tagged.agg(*sizes, total_of("total").alias("total"))
 
 
+def totals_of(tables: Bundle) -> Totals:
+    return control_totals(tables).first().asDict()
+
+
 def preload_gate(source: Bundle, transformed: Bundle, min_customers: int = MIN_CUSTOMERS) -> Verdict:
     """Check that the source is complete and that the transform lost no invoice, line, money or link."""
-    before, after, orphans = _measure(source, transformed, by_surrogate_key=False)
-    enough = Check.at_least("min_customers", min_customers, before.customers, "The source has enough customers.")
+    before, after, orphans = together(
+        transformed[INVOICES].sparkSession,
+        lambda: totals_of(source),
+        lambda: totals_of(transformed),
+        lambda: dict(link_health(transformed).select("relation", "orphans").collect()),
+    )
+    enough = Check.at_least("min_customers", min_customers, before["customers"], "The source has enough customers.")
     kept = [
         Check.equal(f"{figure}_kept", before[figure], after[figure], f"The transform keeps the source's {figure}.")
         for figure in ("invoices", "lines", "total")
@@ -113,9 +124,8 @@ def preload_gate(source: Bundle, transformed: Bundle, min_customers: int = MIN_C
     return Verdict((enough, *kept, *linked))
 
 
-def reconcile(transformed: Bundle, target: Bundle) -> Verdict:
+def reconcile(before: Totals, after: Totals, orphans: dict[str, int]) -> Verdict:
     """Check that the target holds as many rows and as much money as the transform, and no orphans."""
-    before, after, orphans = _measure(transformed, target, by_surrogate_key=True)
     figures = {f"cantidad_{entity.label}": (entity.plural, f"number of {entity.plural}") for entity in ENTITIES}
     kept = [
         Check.equal(name, before[figure], after[figure], f"The target has the {meaning} that the transform delivered.")
@@ -131,13 +141,3 @@ def reconcile(transformed: Bundle, target: Bundle) -> Verdict:
 def _link_rule(relation: str, state: str) -> str:
     child, parent = RELATIONS[relation]
     return f"Every {state} {child.name} points to a {state} {parent.name}."
-
-
-def _measure(before: Bundle, after: Bundle, by_surrogate_key: bool) -> list:
-    """The control totals of both sides, and the orphans per relation afterwards."""
-    return together(
-        after[INVOICES].sparkSession,
-        lambda: control_totals(before).first(),
-        lambda: control_totals(after).first(),
-        lambda: dict(link_health(after, by_surrogate_key).select("relation", "orphans").collect()),
-    )

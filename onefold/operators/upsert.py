@@ -38,14 +38,17 @@ def action_counts() -> dict[str, Column]:
     return {action: F.count_if(F.col("action") == action) for action in (INSERTED, UPDATED)}
 
 
-def new_keys(entity: Entity, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """``(id, key)`` for the rows that are not stored yet: on from the highest stored key, without gaps, in id order."""
-    highest = stored.agg(F.max(entity.key)).first()[0] or 0
-    return numbered(rows.select(entity.id).join(stored, entity.id, "left_anti"), [entity.id], entity.key, after=highest)
+def highest_key(entity: Entity, stored: DataFrame) -> int:
+    return stored.agg(F.max(entity.key)).first()[0] or 0
+
+
+def new_keys(entity: Entity, rows: DataFrame, after: int) -> DataFrame:
+    """``(id, key)`` for rows that are not stored yet: on from the key ``after``, without gaps, in id order."""
+    return numbered(rows.select(entity.id), [entity.id], entity.key, after)
 
 
 def consecutive_keys(entity: Entity, rows: DataFrame, stored: DataFrame) -> DataFrame:
     """``(id, key, is_new)`` for all the rows: stored keys stay, and the others are ``new_keys``."""
     old = rows.select(entity.id).join(stored.select(entity.id, entity.key), entity.id)
-    fresh = new_keys(entity, rows, stored)
+    fresh = new_keys(entity, rows.join(stored, entity.id, "left_anti"), highest_key(entity, stored))
     return old.withColumn("is_new", F.lit(False)).unionByName(fresh.withColumn("is_new", F.lit(True)))

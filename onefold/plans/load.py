@@ -1,7 +1,8 @@
 """The load: upsert the transform result into the target, parents first, and account for every row.
 
 Each step commits its tables together with the run's progress, so a run that stops can go on from
-there, and no reader ever sees a row without its parent.
+there, and no reader ever sees a row without its parent. Only the key ranges that incoming rows
+fall in are rewritten, and their stored rows are not shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import time
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -36,14 +37,16 @@ from onefold.model import (
     Table,
 )
 from onefold.operators import constraints
-from onefold.operators.checks import ChecksFailed, reconcile
-from onefold.operators.frames import named
+from onefold.operators.checks import ChecksFailed, Totals, reconcile, totals_of
+from onefold.operators.frames import named, union_all
 from onefold.operators.lineage import consolidation_rows, implied_lineage, lineage_rows
-from onefold.operators.upsert import INSERTED, KEPT, UPDATED, action_counts, new_keys, upsert
-from onefold.plans.transform import Transformed, control_amount
+from onefold.operators.upsert import INSERTED, KEPT, UPDATED, action_counts, highest_key, new_keys, upsert
+from onefold.plans.reconciliation import count_orphans, stored_totals
+from onefold.plans.transform import Transformed
 from onefold.session import in_parallel, together, utc_now
+from onefold.sources.ranges import Layout, Part, absent, scan
 from onefold.sources.store import TableStore
-from onefold.sources.tables import Bundle, conform, small_table
+from onefold.sources.tables import Bundle, small_table
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +64,7 @@ Counts = dict[str, Any]
 
 
 def with_action(table: Table) -> Table:
-    """A stored table, including the column that says what its latest rewrite did to each row."""
+    """A stored table, including the column that says what the latest rewrite of its range did to each row."""
     return table.extended(action=TEXT)
 
 
@@ -97,6 +100,11 @@ class Load:
         noted = target.notes.get(PROGRESS_NOTE)
         return Load(target, Progress(**noted) if noted else None)
 
+    @cached_property
+    def before(self) -> TableStore:
+        """The target as this run found it."""
+        return TableStore(self.spark, self.target.folder, self.progress.base_version)
+
     @property
     def refused(self) -> int:
         return sum(counts["failed"] for counts in self.progress.counts.values())
@@ -122,7 +130,7 @@ class Load:
         }
         for entity, audit_step in beside.items():
             self._carry_out({entity.label: partial(self._upsert_entity, entity, tables[entity])} | audit_step)
-        return self.finish(tables)
+        return self.finish(partial(totals_of, tables))
 
     def load_tables(self, tables: Bundle) -> Load:
         """Upsert the given entities. Their parents must be among them or loaded earlier in this run."""
@@ -139,11 +147,14 @@ class Load:
         """Upsert findings, so that a rerun adds none twice. Repaired ones stay on record."""
         return self._carry_out({QUALITY_LABEL: partial(self._upsert_quality_errors, errors)})
 
-    def finish(self, expected: Bundle | None = None) -> Load:
-        """Close the run with its audit rows and, if ``expected`` is given, the reconciliation against that."""
+    def finish(self, expected: Callable[[], Totals] | None = None) -> Load:
+        """Close the run with its audit rows and, given a way to get the ``expected`` totals, the reconciliation."""
         entries = {LOAD_AUDIT: self._counted(LOAD_AUDIT.extended(seconds="double").schema)}
         if expected is not None:
-            verdict = reconcile(expected, target_tables(self.target))
+            grown = [entity for entity in ENTITIES if self.progress.counts.get(entity.label, {}).get(INSERTED)]
+            due, orphans = together(self.spark, expected, partial(count_orphans, self.before, self.target, grown))
+            actual = stored_totals(self.target, {entity: entity.target for entity in ENTITIES})
+            verdict = reconcile(due, actual, orphans)
             entries[RECONCILIATIONS] = verdict.table(self.spark)
             self.progress.failed_checks = verdict.failed
         in_parallel(self.spark, lambda table: self._record(table, entries[table].coalesce(1)), entries)
@@ -155,29 +166,31 @@ class Load:
 
     def stored(self, table: Table) -> DataFrame:
         """An upserted table as it stands, with the ``action`` that this run took on each row."""
-        return self.target.read(with_action(table))
+        written = self._written(table)
+        untouched = scan(self.spark, table, set(self.target.parts(table)) - written).withColumn("action", F.lit(KEPT))
+        return union_all([scan(self.spark, with_action(table), written), untouched])
 
     def accepted(self, table: Table) -> DataFrame:
         """The rows of an upserted table that this run inserted or updated."""
-        return self.stored(table).where(F.col("action") != KEPT)
+        return scan(self.spark, with_action(table), self._written(table)).where(F.col("action") != KEPT)
 
     def recorded(self, table: Table) -> DataFrame:
         """This run's rows of the rejects, the load audit or the reconciliations."""
-        return self.target.read(table).where(F.col("run_id") == self.progress.run_id)
+        return self.target.read_run(table, self.progress.run_id)
 
     def lineage_before(self) -> DataFrame:
         """The lineage at the start of the run; a target without one implies it in its member lists."""
-        before = TableStore(self.spark, self.target.folder, self.progress.base_version)
-        lineage = before.read(LINEAGE)
-        return implied_lineage(before.read(CUSTOMERS.target)) if lineage.isEmpty() else lineage
+        rows, _ = self.before.totals(LINEAGE)
+        return self.before.read(LINEAGE) if rows else implied_lineage(self.before.read(CUSTOMERS.target))
 
     def summary(self) -> DataFrame:
         """The finished run's audit rows, with the size and control amount of each written table."""
-        return self.recorded(LOAD_AUDIT).join(self._sizes(), "table_name").withColumn("run_ok", F.lit(self.ok))
-
-    def _sizes(self) -> DataFrame:
         sizes = self._counted("table_name string, target_rows bigint, amount string")
-        return sizes.withColumn("amount", sizes.amount.cast(MONEY_SUM))
+        sizes = sizes.withColumn("amount", sizes.amount.cast(MONEY_SUM))
+        return self.recorded(LOAD_AUDIT).join(sizes, "table_name").withColumn("run_ok", F.lit(self.ok))
+
+    def _written(self, table: Table) -> set[Part]:
+        return set(self.target.parts(table)) - set(self.before.parts(table))
 
     def _counted(self, schema: str) -> DataFrame:
         rows = [{"table_name": label, **counts} for label, counts in self.progress.counts.items()]
@@ -210,52 +223,68 @@ class Load:
     def _now(self) -> Column:
         return timestamp(datetime.fromisoformat(self.progress.started_at))
 
-    def _stamped(self, rows: DataFrame, table: Table) -> DataFrame:
-        return conform(rows.withColumns({"loaded_at": self._now(), "updated_at": self._now()}), table)
-
     def _record(self, table: Table, rows: DataFrame) -> None:
-        self.target.append(table, rows.withColumns({"run_id": F.lit(self.progress.run_id), "run_at": self._now()}))
+        run_id = self.progress.run_id
+        self.target.append(table, rows.withColumns({"run_id": F.lit(run_id), "run_at": self._now()}), run_id)
 
-    def _possible_parents(self, entity: Entity) -> DataFrame:
+    def _possible_parents(self, entity: Entity, children: DataFrame) -> DataFrame:
         if entity.label not in self.progress.counts:
             raise ValueError(f"Load {entity.plural} before the rows that point to them.")
         return self.accepted(entity.target)
 
-    def _upsert(self, table: Table, incoming: DataFrame, stored: DataFrame, preserve: Iterable[str] = ()) -> Counts:
-        """Rewrite a table with ``incoming`` upserted, and take its counts and control amount during the write."""
-        merged = upsert(stored, self._stamped(incoming, table), table.key, preserve)
+    def _upsert(self, table: Table, incoming: DataFrame, keys: DataFrame, preserve: Iterable[str] = ()) -> Counts:
+        """Upsert rows into the ranges of ``keys``, a cheap frame with at least their keys, and count what happened."""
+        incoming = incoming.withColumns({"loaded_at": self._now(), "updated_at": self._now(), "action": F.lit(None)})
         observation = Observation()
-        size = {"target_rows": F.count("*"), "amount": control_amount(table).cast(TEXT)}
-        self.target.replace(with_action(table), merged.observe(observation, *named(action_counts() | size)))
-        return observation.get
+
+        def change(stored: DataFrame, layout: Layout) -> DataFrame:
+            merged = upsert(stored, layout.dealt(incoming).drop("action"), layout.on, preserve)
+            return merged.observe(observation, *named(action_counts()))
+
+        self.target.rewrite(with_action(table), keys, change)
+        rows, amount = self.target.totals(table)
+        return observation.get | {"target_rows": rows, "amount": str(amount) if table.tally else None}
 
     def _upsert_entity(self, entity: Entity, incoming: DataFrame) -> Counts:
         stored = self.target.read(entity.target)
-        parents = {parent: self._possible_parents(parent) for parent in entity.parents}
+        parents = {parent: self._possible_parents(parent, incoming) for parent in entity.parents}
         # As with a database sequence, a new row uses up its key even if it is then refused.
         (accepted, refused), keys = together(
             self.spark,
             lambda: constraints.judge(entity, incoming, stored, parents),
-            lambda: new_keys(entity, incoming, stored),
+            lambda: self._new_keys(entity, incoming),
         )
         keyed, rejects = accepted.join(keys, entity.id, "left"), Observation()
         counts, _ = together(
             self.spark,
-            lambda: self._upsert(entity.target, keyed, stored, preserve=(entity.key, "loaded_at")),
+            lambda: self._upsert(entity.target, keyed, incoming, preserve=(entity.key, "loaded_at")),
             lambda: self._record(REJECTS, refused.observe(rejects, F.count("*").alias("count"))),
         )
         return {"rows_read": counts[INSERTED] + counts[UPDATED] + rejects.get["count"], **counts}
 
+    def _new_keys(self, entity: Entity, incoming: DataFrame) -> DataFrame:
+        if not self.target.has(entity.target):
+            return new_keys(entity, incoming, after=0)
+        unknown, highest = together(
+            self.spark,
+            lambda: absent(entity.target, self.target.parts(entity.target), incoming),
+            lambda: highest_key(entity, self.target.read(entity.target)),
+        )
+        return new_keys(entity, unknown, after=highest)
+
     def _upsert_lineage(self, members: DataFrame) -> Counts:
         accepted = self.accepted(CUSTOMERS.target)
+        if self.before.has(CUSTOMERS.target) and not self.target.totals(LINEAGE)[0]:
+            self.target.replace(with_action(LINEAGE), self.lineage_before().withColumn("action", F.lit(KEPT)))
+        merges = consolidation_rows(accepted)
         rows_read, counts, _ = together(
             self.spark,
             members.count,
-            lambda: self._upsert(LINEAGE, lineage_rows(members, accepted), self.lineage_before()),
-            lambda: self._upsert(CONSOLIDATIONS, consolidation_rows(accepted), self.target.read(CONSOLIDATIONS)),
+            lambda: self._upsert(LINEAGE, lineage_rows(members, accepted), members),
+            lambda: self._upsert(CONSOLIDATIONS, merges, merges),
         )
         return {"rows_read": rows_read, **counts}
 
     def _upsert_quality_errors(self, errors: DataFrame) -> Counts:
-        counts = self._upsert(STORED_ERRORS, errors, self.target.read(STORED_ERRORS))
+        counts = self._upsert(STORED_ERRORS, errors, errors)
         return {"rows_read": counts[INSERTED] + counts[UPDATED], **counts}

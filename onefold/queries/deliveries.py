@@ -19,12 +19,10 @@ def _staging_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFra
     return deliveries.elements(entity, documents).drop("is_full")
 
 
-def _after_increments(
-    spark: SparkSession, data_dir: str, output_dir: str | None, rewrite: bool = False
-) -> tuple[TableStore, DataFrame]:
+def _after_increments(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[TableStore, DataFrame]:
     source = source_copy(spark, data_dir, output_dir or new_folder(spark, "source"))
     files = read_table(spark, data_dir, BATCH_FILES).where("NOT is_full")
-    return source, load_files(source, files, reset=False, rewrite=rewrite)
+    return source, load_files(source, files, reset=False)
 
 
 def ingest_batch_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +69,8 @@ def source_full_reload(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def source_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the incremental files into the source and write it out whole; return what became of each file."""
-    _, outcomes = _after_increments(spark, data_dir, output_dir, rewrite=True)
+    """Merge the incremental files into the source and return what became of each file."""
+    _, outcomes = _after_increments(spark, data_dir, output_dir)
     return outcomes
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from onefold.model import (
@@ -16,6 +18,7 @@ from onefold.model import (
     REJECTS,
     Entity,
 )
+from onefold.operators.checks import totals_of
 from onefold.operators.frames import with_id_list_as_text
 from onefold.operators.upsert import consecutive_keys
 from onefold.plans import repair
@@ -104,7 +107,7 @@ def consolidation_audit(spark: SparkSession, data_dir: str, output_dir: str | No
 def reconcile_target(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The eight recorded checks of counts, money and links between the transform and the loaded target."""
     load, tables, _ = _load(spark, data_dir, output_dir, *ENTITIES)
-    return load.finish(tables).recorded(RECONCILIATIONS).drop("run_id", "run_at", "description")
+    return load.finish(partial(totals_of, tables)).recorded(RECONCILIATIONS).drop("run_id", "run_at", "description")
 
 
 def retire_absorbed_masters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,32 +2,29 @@
 
 Plain Parquet has no transactions, so jobs write into new folders and then publish one small JSON
 manifest that says which folders make up each table. Readers see the old state or the new one, a
-job that dies leaves no trace in either, and nothing is overwritten or deleted. A folder without
-manifests is read as a plain folder of ``<table>.parquet``. A store has one writer at a time.
+job that dies leaves no trace in either, and nothing is overwritten or deleted. Tables with a key
+have a folder per range of it, and logs have folders per run. A folder without manifests is read as
+a plain folder of ``<table>.parquet``. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable
-from threading import Lock
+from collections.abc import Callable, Iterable
+from decimal import Decimal
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from onefold.model import Table
-from onefold.operators.frames import estimated_bytes, union_all
-from onefold.sources import files
-from onefold.sources.tables import conform, small_table, table_path
-
-# This many patches are folded into one, or into the table if they have grown to REWRITE_SHARE of it.
-MAX_PATCHES = 16
-REWRITE_SHARE = 0.25
-# A log is rewritten whole once this many parts were appended.
-MAX_APPENDS = 256
+from onefold.operators.frames import union_all
+from onefold.sources import files, ranges
+from onefold.sources.ranges import RANGE, Layout, Part
+from onefold.sources.scratch import stage
+from onefold.sources.tables import conform, table_path
 
 
 class SchemaError(ValueError):
@@ -41,135 +38,107 @@ class ReplacedInput(RuntimeError):
 class TableStore:
     """One version of the tables in a folder, the latest by default, plus this writer's changes.
 
-    ``replace``, ``append`` and ``patch`` are visible to this object at once and to everybody else
-    after ``commit``. ``notes`` is job state that is committed together with the tables.
+    Changes are visible to this object at once and to everybody else after ``commit``. ``notes`` is
+    job state that is committed together with the tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
         self.version = self._latest_version() if version is None else version
-        manifest = {"tables": {}, "notes": {}}
+        manifest = {"tables": {}, "notes": {}, "borrowed": {}}
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
-        self._tables: dict[str, dict[str, list[str]]] = manifest["tables"]
+        self._tables = {name: [Part(*part) for part in parts] for name, parts in manifest["tables"].items()}
         self.notes: dict[str, Any] = manifest["notes"]
-        self._borrowed: dict[str, str] = manifest.get("borrowed", {})
-        self._appending = Lock()
+        self._borrowed: dict[str, str] = manifest["borrowed"]
 
     def has(self, table: Table) -> bool:
-        return any(self._folders(table).values())
-
-    def read(self, table: Table) -> DataFrame:
-        """The table with its declared schema; empty if it was never written."""
-        folders = self._folders(table)
-        rows = self._scan(table, folders["data"])
-        if not folders["patches"]:
-            return rows
-        untouched = rows.join(self._scan(table, folders["patches"]), list(table.key), "left_anti")
-        changed = self._last_words(table, folders["patches"]).where("NOT removed")
-        return union_all([untouched, changed]).select(*table.columns)
+        return table.name in self._tables or bool(self.parts(table))
+
+    def parts(self, table: Table) -> list[Part]:
+        if table.name not in self._tables:
+            plain = table_path(self.folder, table)
+            return [Part(plain)] if files.exists(self.spark, plain) else []
+        for folder in self._plain_folders(table):
+            if folder in self._borrowed and files.signature(self.spark, folder) != self._borrowed[folder]:
+                raise ReplacedInput(f"{folder} has changed since {self.folder} was cloned from it.")
+        return list(self._tables[table.name])
+
+    def read(self, table: Table, around: DataFrame | None = None) -> DataFrame:
+        """The table with its declared schema, or only its ranges ``around`` some keys; empty if never written."""
+        parts = self.parts(table)
+        return ranges.scan(self.spark, table, parts if around is None else ranges.holding(table, parts, around))
+
+    def read_run(self, table: Table, run: int) -> DataFrame:
+        """What one run appended to a log."""
+        return ranges.scan(self.spark, table, (part for part in self.parts(table) if part.start == run))
 
     def require(self, table: Table) -> DataFrame:
         """``read``, but a missing table or column is an error and not a source of nulls."""
         if not self.has(table):
             raise SchemaError(f"Table {table.name} is missing from {self.folder}.")
-        for folder in self._folders(table)["data"]:
-            missing = set(table.columns) - set(self.spark.read.parquet(folder).columns)
-            if missing:
+        for folder in self._plain_folders(table):
+            if missing := set(table.columns) - set(self.spark.read.parquet(folder).columns):
                 raise SchemaError(f"Table {table.name} in {folder} lacks {', '.join(sorted(missing))}.")
         return self.read(table)
 
-    def signature(self, tables: Iterable[Table]) -> list[str]:
-        """A value that changes whenever one of the tables does."""
-        parts = [folder for table in tables for kind in self._folders(table).values() for folder in kind]
-        return [files.signature(self.spark, folder) for folder in parts]
+    def totals(self, table: Table) -> tuple[int, Decimal]:
+        return ranges.totals(self.spark, table, self.parts(table))
 
-    def folders_in_use(self) -> set[str]:
-        """The written folders that this version reads. Any others only serve earlier versions."""
-        return {folder for table in self._tables.values() for kind in table.values() for folder in kind}
+    def signature(self, tables: Iterable[Table]) -> str:
+        """A value that changes whenever one of the tables does."""
+        present = [table for table in tables if self.has(table)]
+        plain = [files.signature(self.spark, folder) for table in present for folder in self._plain_folders(table)]
+        return sha256(json.dumps([plain, *map(self.parts, present)]).encode()).hexdigest()
 
     def adopt(self, other: TableStore, tables: Iterable[Table]) -> None:
-        """Start from another store's tables, sharing their files.
-
-        A store never changes its own files, but anybody may replace a plain table. Its signature is
-        kept, and reading it after a change raises ``ReplacedInput``.
-        """
-        self._borrowed |= other._borrowed
-        for table in tables:
-            self._tables[table.name] = other._folders(table)
-            if (plain := table_path(other.folder, table)) in self._tables[table.name]["data"]:
-                self._borrowed[plain] = files.signature(self.spark, plain)
+        """Start from another store's tables, sharing their files. Anybody may replace a plain one, so it is signed."""
+        for table in filter(other.has, tables):
+            self._tables[table.name] = other.parts(table)
+            self._borrowed |= {folder: files.signature(self.spark, folder) for folder in other._plain_folders(table)}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._tables[table.name] = {"data": [self._write(table, rows)], "patches": []}
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a log-like table. Steps that run side by side may add to the same one."""
-        folder = self._write(table, rows)
-        with self._appending:
-            folders = self._folders(table)
-            self._tables[table.name] = folders | {"data": [*folders["data"], folder]}
-            if len(folders["data"]) >= MAX_APPENDS:
-                self.compact(table)
-
-    def patch(self, table: Table, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
-        """Drop the rows with ``removed_keys``, then upsert ``rows`` by key, writing only the change."""
-        change = rows.withColumn("removed", F.lit(False))
-        if removed_keys is not None:
-            gone = removed_keys.select(*table.key, F.lit(True).alias("removed"))
-            change = change.unionByName(gone, allowMissingColumns=True)
-        folders = self._folders(table)
-        patches = [*folders["patches"], self._write(_as_patch(table), change)]
-        self._tables[table.name] = folders | {"patches": patches}
-        if len(patches) < MAX_PATCHES:
-            return
-        patched, base = (estimated_bytes(self._scan(table, parts)) for parts in (patches, folders["data"]))
-        if patched >= REWRITE_SHARE * base:
-            self.compact(table)
-        else:
-            folded = self._write(_as_patch(table), self._last_words(table, patches))
-            self._tables[table.name] = folders | {"patches": [folded]}
-
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as a single folder."""
-        self.replace(table, self.read(table))
+        layout = Layout(table, [], rows)
+        self._tables[table.name] = layout.write(layout.dealt(rows), self._new_folder(table))
+
+    def rewrite(self, table: Table, keys: DataFrame, change: Callable[[DataFrame, Layout], DataFrame]) -> None:
+        """Replace the ranges that the ``keys`` fall in by what ``change`` makes of their rows."""
+        layout = Layout(table, self.parts(table), keys)
+        with layout.stored() as stored:
+            self._tables[table.name] = layout.write(change(stored, layout), self._new_folder(table))
+
+    def merge(self, table: Table, rows: DataFrame, removed_keys: DataFrame | None = None) -> DataFrame:
+        """Drop the rows with ``removed_keys``, then put in ``rows`` by key; return those as staged."""
+        rows = stage(conform(rows, table), f"changed-{table.name}")
+        keys = union_all(given.select(*table.key) for given in (rows, removed_keys) if given is not None)
+
+        def change(stored: DataFrame, layout: Layout) -> DataFrame:
+            kept = stored.join(layout.located(keys), layout.on, "left_anti")
+            return kept.unionByName(layout.located(rows).repartition(RANGE))
+
+        self.rewrite(table, keys, change)
+        return rows
+
+    def append(self, table: Table, rows: DataFrame, run: int) -> None:
+        """Add rows to a log, in the partition of their run. Steps that run side by side may add to the same one."""
+        folder = f"{self.folder}/{table.name}/run={run}/{uuid4().hex}"
+        conform(rows, table).write.parquet(folder)
+        self._tables.setdefault(table.name, self.parts(table)).append(Part(folder, run))
 
     def commit(self) -> None:
         """Publish all changes at once; raise ``FileExistsError`` if another writer got there first."""
-        manifest = json.dumps({"tables": self._tables, "notes": self.notes, "borrowed": self._borrowed}, indent=1)
+        manifest = json.dumps({"tables": self._tables, "notes": self.notes, "borrowed": self._borrowed})
         files.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version += 1
 
-    def _folders(self, table: Table) -> dict[str, list[str]]:
-        if table.name in self._tables:
-            return self._tables[table.name]
-        plain = table_path(self.folder, table)
-        return {"data": [plain] if files.exists(self.spark, plain) else [], "patches": []}
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], table.schema)
-        for folder in self._borrowed.keys() & folders:
-            if files.signature(self.spark, folder) != self._borrowed[folder]:
-                raise ReplacedInput(f"{folder} has changed since {self.folder} was cloned from it.")
-        return self.spark.read.schema(table.schema).parquet(*folders)
-
-    def _last_words(self, table: Table, patches: list[str]) -> DataFrame:
-        """The patches as one, in which every key has the row or the removal that came last."""
-        changes = union_all(
-            self._scan(_as_patch(table), [folder]).withColumn("patch_no", F.lit(number))
-            for number, folder in enumerate(patches)
-        )
-        if len(patches) == 1:
-            return changes
-        last_word = F.max_by(F.struct(*table.columns, "removed"), F.struct("patch_no", ~F.col("removed")))
-        return changes.groupBy(*table.key).agg(last_word.alias("row")).select("row.*")
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{self.folder}/{table.name}/{self.version + 1:08d}-{uuid4().hex}"
-        conform(rows, table).write.parquet(folder)
-        return folder
+    def _plain_folders(self, table: Table) -> list[str]:
+        own = table_path(self.folder, table)
+        folders = [part.folder for part in self._tables.get(table.name, [Part(own)])]
+        return [folder for folder in folders if folder == own or folder in self._borrowed]
+
+    def _new_folder(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}/{self.version + 1:08d}-{uuid4().hex}"
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/manifests/{version:08d}.json"
@@ -186,10 +155,6 @@ class TableStore:
         return bisect_left(range(1, ceiling), True, lo=ceiling // 2, key=is_free)
 
 
-def _as_patch(table: Table) -> Table:
-    return table.extended(removed="boolean")
-
-
 def clone(spark: SparkSession, origin: str, folder: str, tables: Iterable[Table]) -> TableStore:
     """The store in ``folder``. If it is new, it starts as a copy of the given tables of ``origin``."""
     store = TableStore(spark, folder)

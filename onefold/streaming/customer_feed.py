@@ -20,17 +20,17 @@ from onefold.model import COUNT, CUSTOMERS, ID, TEXT, TIME, Table
 from onefold.operators.changes import FED_CUSTOMERS, changed_customers
 from onefold.operators.cleansing import clean
 from onefold.operators.frames import union_all
-from onefold.operators.joins import lookup
+from onefold.operators.joins import lookup, narrowed_to
 from onefold.operators.matching import CONTACT_FIELDS, KEY, key_strength, match_keys
 from onefold.operators.regrouping import members_table, regroup
 from onefold.operators.survivorship import resolve
 from onefold.operators.validation import contact_rules
 from onefold.session import together
-from onefold.sources.scratch import stage, stage_counted
+from onefold.sources.scratch import stage_counted
 from onefold.sources.store import TableStore
 from onefold.streaming import runner
 
-LEDGER = Table("applied_changes", {"change_id": ID})
+LEDGER = Table("applied_changes", {"change_id": ID}, ("change_id",))
 HOURLY_QUALITY = Table(
     "hourly_quality",
     {"hour_start": TIME} | dict.fromkeys(("changes", "bad_email", "bad_phone", "bad_doc", "any_bad"), COUNT),
@@ -46,8 +46,8 @@ MEMBERS = members_table(CUSTOMERS)
 
 
 def upsert_customers(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the raw customers in ``folder`` current, writing only the rows that change."""
-    return _start(feed, folder, "upsert_customers", _patch_customers, every)
+    """Keep the raw customers in ``folder`` current, rewriting only the ranges in which rows change."""
+    return _start(feed, folder, "upsert_customers", _merge_customers, every)
 
 
 def monitor_quality(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -76,30 +76,25 @@ def maintain_masters(feed: DataFrame, folder: str, every: str | None = None) ->
             lambda: store.replace(MEMBERS, resolution.members()),
         )
         store.commit()
-    return _start(feed, folder, "maintain_masters", _patch_masters, every)
+    return _start(feed, folder, "maintain_masters", _merge_masters, every)
 
 
 def _start(
     feed: DataFrame, folder: str, name: str, apply: Callable[[TableStore, DataFrame], object], every: str | None
 ) -> StreamingQuery:
     def apply_new(store: TableStore, arrived: DataFrame) -> None:
-        lowest, highest = arrived.agg(F.min("change_id"), F.max("change_id")).first()
-        # Ids grow with time, so this range lets the scan skip nearly all of the ledger.
-        applied = store.read(LEDGER).where(F.col("change_id").between(lowest, highest))
+        applied = narrowed_to(store.read(LEDGER, around=arrived), arrived, ["change_id"])
         new = arrived.dropDuplicates(["change_id"]).join(applied, "change_id", "left_anti")
         new, count = stage_counted(new, "new-changes")
         if count:
-            apply(store, new)
-            store.append(LEDGER, new)
+            together(store.spark, lambda: apply(store, new), lambda: store.merge(LEDGER, new))
             store.commit()
 
     return runner.start(feed, folder, name, apply_new, every)
 
 
-def _patch_customers(store: TableStore, changes: DataFrame) -> DataFrame:
-    changed = stage(changed_customers(store.read(FED_CUSTOMERS), changes), "changed-customers")
-    store.patch(FED_CUSTOMERS, changed)
-    return changed
+def _merge_customers(store: TableStore, changes: DataFrame) -> DataFrame:
+    return store.merge(FED_CUSTOMERS, changed_customers(store.read(FED_CUSTOMERS, around=changes), changes))
 
 
 def _add_to_hours(store: TableStore, changes: DataFrame) -> None:
@@ -110,7 +105,7 @@ def _add_to_hours(store: TableStore, changes: DataFrame) -> None:
     )
     so_far = store.read(HOURLY_QUALITY).join(added, "hour_start", "left_semi")
     sums = [F.sum(figure).alias(figure) for figure in added.columns if figure != "hour_start"]
-    store.patch(HOURLY_QUALITY, union_all([so_far, added]).groupBy("hour_start").agg(*sums))
+    store.merge(HOURLY_QUALITY, union_all([so_far, added]).groupBy("hour_start").agg(*sums))
 
 
 def _append_verdicts(store: TableStore, changes: DataFrame) -> None:
@@ -123,14 +118,14 @@ def _append_verdicts(store: TableStore, changes: DataFrame) -> None:
     )
     verdicts = changes.join(found, "change_id", "left").fillna({"masters": 0})
     outcome = first_that_holds({"new": F.col("masters") == 0, "matched": F.col("masters") == 1}, "bridge")
-    store.append(MATCH_VERDICTS, verdicts.withColumn("outcome", outcome))
+    store.append(MATCH_VERDICTS, verdicts.withColumn("outcome", outcome), run=store.version + 1)
 
 
-def _patch_masters(store: TableStore, changes: DataFrame) -> None:
-    changed = clean(CUSTOMERS, _patch_customers(store, changes))
+def _merge_masters(store: TableStore, changes: DataFrame) -> None:
+    changed = clean(CUSTOMERS, _merge_customers(store, changes))
     resolution, former_masters = regroup(CUSTOMERS, store.read(MEMBERS), changed)
     together(
         store.spark,
-        lambda: store.patch(MASTERS, resolution.masters(), removed_keys=former_masters),
-        lambda: store.patch(MEMBERS, resolution.members()),
+        lambda: store.merge(MASTERS, resolution.masters(), removed_keys=former_masters),
+        lambda: store.merge(MEMBERS, resolution.members()),
     )

@@ -7,7 +7,6 @@ from urllib.parse import urlparse
 import pytest
 
 from onefold.model import Table
-from onefold.sources import store
 from onefold.sources.scratch import scratch_scope, shared_folder, stage, stage_result
 from onefold.sources.store import ReplacedInput, TableStore, clone
 from tests.support import frame, write_file
@@ -19,15 +18,23 @@ def notes(spark, texts):
     return frame(spark, NOTES, [{"id": note_id, "text": text} for note_id, text in texts.items()])
 
 
-def test_changes_appear_only_on_commit_and_old_versions_stay_readable(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_APPENDS", 3)
+def test_changes_appear_only_on_commit_and_old_versions_stay_readable(spark, tmp_path):
     writer = TableStore(spark, str(tmp_path))
     for version in range(1, 6):
-        writer.append(NOTES, notes(spark, {version: "x"}))
+        writer.merge(NOTES, notes(spark, {version: "x"}))
         assert TableStore(spark, str(tmp_path)).read(NOTES).count() == version - 1
         writer.commit()
     assert TableStore(spark, str(tmp_path), version=2).read(NOTES).count() == 2
-    assert len(writer.folders_in_use()) == 2
+
+
+def test_a_log_is_never_rewritten_and_a_run_is_read_from_its_own_partition(spark, tmp_path):
+    log, files = TableStore(spark, str(tmp_path)), set()
+    for note_id, run in enumerate([1, 2, 2, 3]):
+        log.append(NOTES, notes(spark, {note_id: "x"}), run)
+        assert files < (files := set(log.read(NOTES).inputFiles()))
+    assert sorted(log.read_run(NOTES, 2).collect()) == [(1, "x"), (2, "x")]
+    assert {Path(file).parents[1].name for file in log.read_run(NOTES, 2).inputFiles()} == {"run=2"}
+    assert log.read(NOTES).columns == NOTES.columns and log.read(NOTES).count() == 4
 
 
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
@@ -39,29 +46,17 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert TableStore(spark, str(tmp_path)).notes == {"by": "first"}
 
 
-def test_patches_upsert_remove_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PATCHES", 3)
+def test_merges_upsert_and_remove(spark, tmp_path):
     tables = TableStore(spark, str(tmp_path))
     tables.replace(NOTES, notes(spark, {1: "a", 2: "b", 3: "c"}))
-    tables.patch(NOTES, notes(spark, {1: None, 4: "d"}), removed_keys=notes(spark, {1: None, 2: None}))
-    tables.patch(NOTES, notes(spark, {2: "again"}), removed_keys=notes(spark, {4: None}))
+    tables.merge(NOTES, notes(spark, {1: None, 4: "d"}), removed_keys=notes(spark, {1: None, 2: None}))
+    tables.merge(NOTES, notes(spark, {2: "again"}), removed_keys=notes(spark, {4: None}))
     assert sorted(tables.read(NOTES).collect()) == [(1, None), (2, "again"), (3, "c")]
-    tables.patch(NOTES, notes(spark, {3: "new"}))
+    tables.merge(NOTES, notes(spark, {3: "new"}))
     assert sorted(tables.read(NOTES).collect()) == [(1, None), (2, "again"), (3, "new")]
     assert len({Path(file).parent for file in tables.read(NOTES).inputFiles()}) == 1
 
 
-def test_small_patches_are_folded_and_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PATCHES", 3)
-    tables = TableStore(spark, str(tmp_path))
-    tables.replace(NOTES, spark.range(20_000).selectExpr("id", "md5(string(id)) AS text"))
-    base = tables.folders_in_use()
-    for step in range(5):
-        tables.patch(NOTES, notes(spark, {0: f"v{step}"}), removed_keys=notes(spark, {step + 1: None}))
-        assert base < tables.folders_in_use() and len(tables.folders_in_use()) <= 3
-    assert tables.read(NOTES).where("id < 6").collect() == [(0, "v4")]
-
-
 def test_a_replaced_input_cannot_silently_alter_a_clone(spark, tmp_path):
     write_file(tmp_path / "origin" / "notes.parquet", NOTES, [{"id": 1, "text": "a"}])
     clone(spark, str(tmp_path / "origin"), str(tmp_path / "copy"), [NOTES])
@@ -86,7 +81,7 @@ def test_only_the_result_of_staged_work_is_kept(spark):
 def test_a_clone_leaves_its_origin_alone(spark, tmp_path):
     write_file(tmp_path / "origin" / "notes.parquet", NOTES, [{"id": 1, "text": "a"}])
     copy = clone(spark, str(tmp_path / "origin"), str(tmp_path / "copy"), [NOTES])
-    copy.patch(NOTES, notes(spark, {2: "b"}))
+    copy.merge(NOTES, notes(spark, {2: "b"}))
     copy.commit()
     assert clone(spark, str(tmp_path / "origin"), str(tmp_path / "copy"), [NOTES]).read(NOTES).count() == 2
     assert [path.name for path in (tmp_path / "origin").iterdir()] == ["notes.parquet"]

@@ -12,7 +12,7 @@ from onefold.plans.increment import migrate_changes
 from onefold.plans.migration import changed_rows, migrate
 from onefold.plans.source_load import FILE_LOG, load_files
 from onefold.queries import AS_OF, masters, quality, streams
-from onefold.sources import store
+from onefold.sources import ranges
 from onefold.sources.store import TableStore
 from onefold.sources.tables import stream_table
 from onefold.streaming import customer_feed
@@ -105,7 +105,7 @@ def test_feed_in_one_piece(spark, data_dir, tmp_path, query, expected):
 
 @pytest.mark.parametrize("query, expected", FEED_JOBS)
 def test_feed_shuffled_repeated_and_restarted(spark, odd_dir, tmp_path, monkeypatch, query, expected):
-    monkeypatch.setattr(store, "MAX_PATCHES", 3)
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 25)
     inbox, feed = inbox_like(odd_dir, tmp_path / "inbox"), read_file(odd_dir, "customer_feed")
     random.Random(3).shuffle(feed)
     for number, part in enumerate([feed[:20], feed[15:40], feed[:5], feed[40:60], feed[55:]]):
@@ -139,7 +139,8 @@ def test_a_crash_around_the_commit_counts_nothing_twice(spark, odd_dir, tmp_path
     assert_same(hours, expected_hours(odd_dir, tmp_path / "expected"))
 
 
-def test_files_in_several_deliveries(spark, any_dir, tmp_path):
+def test_files_in_several_deliveries(spark, any_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "RANGE_ROWS", len(read_file(any_dir, "src_customers")) // 4)
     inbox = inbox_like(any_dir, tmp_path / "inbox")
     files = sorted(read_file(any_dir, "batch_files"), key=lambda file: file["batch_id"])
     for number, part in enumerate([files[:50], files[40:]]):
