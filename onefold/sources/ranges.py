@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onefold.model import ID, Table
-from onefold.operators.frames import estimated_bytes, union_all
+from onefold.operators.frames import estimated_bytes
 from onefold.session import settings
 from onefold.sources.scratch import stage
 from onefold.sources.tables import conform, small_table
@@ -125,7 +125,7 @@ class Layout:
         settled = {part for part in self._touched if part.buckets == self._buckets and part.start not in self._cuts}
         moved = self.dealt(scan(self._spark, self._table, (part for part in self._touched if part not in settled)))
         with settings(self._spark, _JOIN_BY_RANGE), self._catalog_name() as name:
-            yield union_all([self._bucketed(name, settled), moved]) if settled else moved
+            yield moved.unionByName(self._bucketed(name, settled)) if settled else moved
 
     def write(self, rows: DataFrame, folder: str) -> list[Part]:
         """Store rows that have their ``RANGE`` in place of the touched parts, and return all parts of the table."""
