@@ -9,6 +9,7 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 
 # Particles of Spanish names, which stay lower case unless they open the name.
 NAME_PARTICLES = ("de", "del", "la", "las", "los", "y")
+ACTIVE, INACTIVE = "ACTIVO", "INACTIVO"
 # Ways of writing that a customer or product is inactive; everything else counts as active.
 INACTIVE_WORDS = ("INACTIVO", "I", "0", "FALSE", "NO")
 # The statuses an invoice can have, and the one it gets if its own is not among them.
@@ -63,7 +64,7 @@ def fold_accents(text: Column) -> Column:
 
 
 def activity_status(text: Column) -> Column:
-    return F.when(F.upper(strip(text)).isin(*INACTIVE_WORDS), "INACTIVO").otherwise("ACTIVO")
+    return F.when(F.upper(strip(text)).isin(*INACTIVE_WORDS), INACTIVE).otherwise(ACTIVE)
 
 
 def invoice_status(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from onefold.operators.frames import with_id_list_as_text
 from onefold.operators.upsert import consecutive_keys
 from onefold.plans import repair
 from onefold.plans.load import Load
+from onefold.plans.target_audit import audit_target
 from onefold.plans.transform import consolidate
 from onefold.queries.inputs import raw, repointed_invoices, resolved, target_copy
 from onefold.reports.loads import bridge, root_causes
@@ -30,6 +32,8 @@ from onefold.reports.target import invoice_drift
 from onefold.sources.scratch import new_folder
 from onefold.sources.tables import Bundle, read_source, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _load(spark: SparkSession, data_dir: str, output_dir: str | None, *entities: Entity) -> tuple[Load, Bundle, Bundle]:
     """``consolidate`` and upsert the given entities; the run is left open for the caller to finish."""
@@ -116,6 +120,14 @@ def retire_absorbed_masters(spark: SparkSession, data_dir: str, output_dir: str
     return repair.retire_absorbed_masters(target, CUSTOMERS, resolved(spark, data_dir, CUSTOMERS).members())
 
 
+def target_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every constraint of the target schema, with the stored rows that it applies to and those that break it."""
+    audit = audit_target(spark, data_dir)
+    if not audit.ok:
+        log.warning("Broken constraints: %s", ", ".join(audit.broken))
+    return audit.results
+
+
 def target_invoice_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored invoices differ from what the source would deliver now."""
     return invoice_drift(repointed_invoices(spark, data_dir), read_table(spark, data_dir, INVOICES.target))
