@@ -22,12 +22,12 @@ from onefold.plans.health import health_report
 from onefold.plans.load import Load, target_tables
 from onefold.plans.migration import Migration, migrate
 from onefold.plans.repair import repair
-from onefold.plans.source_load import FILE_LOG, load_files
+from onefold.plans.source_load import FILE_LOG, load_loose_files
+from onefold.plans.target_audit import audit_target
 from onefold.plans.transform import read_transformed, transform, transform_summary
 from onefold.queries.catalog import all_queries
 from onefold.reports.target import comparison, table_sizes
 from onefold.session import build_session, utc_now
-from onefold.sources.deliveries import read_json_files
 from onefold.sources.jdbc import Database
 from onefold.sources.store import TableStore
 from onefold.sources.tables import stream_table
@@ -102,10 +102,13 @@ def _load(spark: SparkSession, given: Arguments) -> bool:
 def _load_files(spark: SparkSession, given: Arguments) -> bool:
     """Validate JSON files and merge them into the source, or replace the source by them."""
     source = TableStore(spark, given.source)
-    last_batch_id = source.read(FILE_LOG).agg(F.max("batch_id")).first()[0] or 0
-    files = read_json_files(spark, given.files, given.reset, last_batch_id)
-    outcomes = load_files(source, files, reset=given.reset, min_customers=given.min_customers)
-    return _show(outcomes.groupBy("outcome").count()) and outcomes.where(F.col("outcome") != ACCEPTED).isEmpty()
+    outcomes = load_loose_files(source, given.files, reset=given.reset, min_customers=given.min_customers)
+    _show(outcomes.groupBy("outcome").count())
+    refused = source.read(FILE_LOG).where(F.col("outcome") != ACCEPTED).join(outcomes, "batch_id", "left_semi")
+    shown = refused.orderBy("batch_id").take(SHOWN_ROWS)
+    for entry in shown:
+        print(f"{entry.file_name}: {entry.message}")
+    return not shown
 
 
 def _health(spark: SparkSession, given: Arguments) -> bool:
@@ -119,6 +122,12 @@ def _compare(spark: SparkSession, given: Arguments) -> bool:
     return _show(comparison(source, target_tables(target))) and _show(table_sizes(target))
 
 
+def _audit(spark: SparkSession, given: Arguments) -> bool:
+    """Check a target against every constraint of its schema, and show those that are broken."""
+    audit = audit_target(spark, given.target)
+    return _show(audit.results.where("violations > 0")) and audit.ok
+
+
 def _repair(spark: SparkSession, given: Arguments) -> bool:
     """Retire target masters that the source now merges into another one."""
     return _show(repair(TableStore(spark, given.source), TableStore(spark, given.target)))
@@ -169,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         "load-files": (_load_files, "files source --reset --min-customers"),
         "health": (_health, "source output"),
         "compare": (_compare, "source target"),
+        "audit": (_audit, "target"),
         "repair": (_repair, "source target"),
         "stream-files": (_stream_files, "inbox source --target --every"),
         "stream-feed": (_stream_feed, "inbox folder --keep --every"),

@@ -44,7 +44,7 @@ class KeySketch:
 
     def __init__(self, rows: DataFrame, keys: Iterable[list[str]], by: str):
         self._observation, self._keys = Observation(), [_key_hash(on) for on in keys]
-        drawn = f"pmod(xxhash64({by}, 1), {SKETCH_ONE_IN}) = 0"
+        drawn = f"pmod(xxhash64({', '.join([by, *self._keys])}), {SKETCH_ONE_IN}) = 0"
         tops = (f"approx_top_k(if({drawn}, {key}, NULL), {MAX_HOT_KEYS}, {MAX_HOT_KEYS})" for key in self._keys)
         figures = [F.expr(f"to_json({top})").alias(key) for key, top in zip(self._keys, tops)]
         self.rows = rows.observe(self._observation, F.expr(f"count_if({drawn}) AS seen"), *figures) if figures else rows

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onefold.model import BATCH_FILES, CUSTOMERS, INVOICES, LINES, PARENTS, PRODUCTS, Entity
 from onefold.operators.admission import DEFECT_COUNTS, READ_COUNTS, Delivery
-from onefold.plans.source_load import FILE_LOG, load_files, read_traced
+from onefold.operators.frames import union_all
+from onefold.plans.source_load import FILE_CAUSES, FILE_LOG, load_files, read_traced
 from onefold.queries.inputs import raw, source_copy
+from onefold.session import in_parallel
 from onefold.sources import deliveries
 from onefold.sources.scratch import new_folder
 from onefold.sources.store import TableStore
@@ -16,7 +18,7 @@ from onefold.sources.tables import read_table
 
 def _staging_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     documents = deliveries.documents(read_table(spark, data_dir, BATCH_FILES), (entity,))
-    return deliveries.elements(entity, documents).drop("is_full")
+    return deliveries.elements(entity, documents).drop("is_full", "misread")
 
 
 def _after_increments(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[TableStore, DataFrame]:
@@ -81,6 +83,15 @@ def source_merged_invoices(spark: SparkSession, data_dir: str, output_dir: str |
     return read_traced(source, INVOICES).selectExpr(INVOICES.id, *INVOICES.raw, *history)
 
 
+def refused_file_causes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the full and the incremental load apart; return the array, element, id and field behind each refusal."""
+    folder = output_dir or new_folder(spark, "sources")
+    loads = {f"{folder}/full": source_full_reload, f"{folder}/incremental": source_incremental_load}
+    in_parallel(spark, lambda source: loads[source](spark, data_dir, source), loads)
+    causes = union_all(TableStore(spark, source).read(FILE_CAUSES) for source in loads)
+    return causes.withColumn("element_no", causes.element_no.cast("int"))
+
+
 def source_load_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What loading the incremental files writes to the load log, clock times aside."""
     source, _ = _after_increments(spark, data_dir, output_dir)

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onefold.functions.json_values import parse_array, parse_document, parse_object, typed_value
@@ -11,6 +17,7 @@ from onefold.model import BATCH_FILES, CUSTOMERS, ENTITIES, INVOICES, LINES, PRO
 from onefold.operators.frames import named, scattered, spread
 from onefold.operators.joins import lookup
 from onefold.operators.numbering import numbered
+from onefold.sources.json_parts import PIECE, PIECE_BYTES, read_pieces, standalone_parts
 from onefold.sources.scratch import stage
 
 # The JSON key of each source column. The arrays are named after the entities' labels.
@@ -63,7 +70,8 @@ EXCERPT_CHARACTERS = 2000
 def read_json_files(spark: SparkSession, path: str, is_full: bool, after_batch_id: int = 0) -> DataFrame:
     """Loose UTF-8 files as rows of ``batch_files``, numbered by name from ``after_batch_id`` on.
 
-    A file that is not valid UTF-8 gets a null payload and so counts as malformed.
+    A file that is not valid UTF-8 gets a null payload and so counts as malformed. Each file becomes
+    one value; for large ones see ``documents_in_parts``.
     """
     text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
     files = spark.read.load(path, format="binaryFile").select(
@@ -98,18 +106,68 @@ def documents(files: DataFrame, entities: tuple[Entity, ...] = ENTITIES) -> Data
         payload_hash(),
         F.substring("payload", 1, EXCERPT_CHARACTERS).alias("payload_excerpt"),
         parse_document(F.col("payload"), [entity.label for entity in entities]).alias("document"),
+        F.struct(*(F.lit(0).alias(entity.label) for entity in entities)).alias("preceding"),
     )
 
 
+def documents_in_parts(
+    spark: SparkSession, path: str, is_full: bool, after_batch_id: int = 0, piece_bytes: int = PIECE_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Loose UTF-8 files of any size: a row per file, numbered by name, and ``documents`` for their parts.
+
+    Each part says how many elements of every array are ``preceding`` it. A file with a broken part is
+    ``malformed`` and has none. Nothing holds a file whole; only its hash has to be taken in one stream.
+    """
+    pieces, labels = read_pieces(spark, path, piece_bytes), [entity.label for entity in ENTITIES]
+    in_order = pieces.repartition("file_name").sortWithinPartitions(*PIECE).select("file_name", "text")
+    files = in_order.mapInArrow(_file_hasher(), "file_name string, payload_hash string, payload_excerpt string")
+    files = numbered(stage(files, "file-hashes"), ["file_name"], "batch_id", after_batch_id)
+
+    parts = standalone_parts(pieces, labels).withColumn("parsed", parse_document(F.col("payload"), labels))
+    arrays = {label: F.when(~F.array_contains("overridden", label), parts.parsed[label]) for label in labels}
+    sizes = {label: F.coalesce(F.json_array_length(array), F.lit(0)) for label, array in arrays.items()}
+    described = {"broken": parts.parsed.isNull(), "document": F.struct(*named(arrays)), **sizes}
+    parts = stage(parts.select("file_name", "part_no", *named(described)), "documents")
+
+    checked = parts.groupBy("file_name").agg(F.max("broken").alias("malformed"))
+    files = stage(files.join(checked, "file_name").withColumn("is_full", F.lit(is_full)), "files")
+    so_far = Window.partitionBy("file_name").orderBy("part_no")
+    preceding = F.struct(*((F.sum(label).over(so_far) - F.col(label)).alias(label) for label in labels))
+    places = parts.select("file_name", "part_no", preceding.alias("preceding"))
+    places = places.join(files.where("NOT malformed").select("file_name", "batch_id", "is_full"), "file_name")
+    return files, stage(parts.join(stage(places, "part-places"), ["file_name", "part_no"]), "placed-documents")
+
+
+def _file_hasher() -> Callable:
+    """The task that streams files through ``payload_hash``. It is a closure, so executors need not import this."""
+
+    def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
+        for name, own in groupby(pieces, key=itemgetter(0)):
+            digest, excerpt = sha256(), ""
+            try:
+                for text in (data.decode() for _, data in own):
+                    digest.update(text.encode("utf-16-le"))
+                    excerpt += text[: EXCERPT_CHARACTERS - len(excerpt)]
+                described = (name, digest.hexdigest(), excerpt)
+            except UnicodeDecodeError:
+                described = (name, None, None)
+            columns = [pa.array([value], pa.string()) for value in described]
+            yield pa.record_batch(columns, ["file_name", "payload_hash", "payload_excerpt"])
+
+    return hash_files
+
+
 def elements(entity: Entity, parsed_files: DataFrame) -> DataFrame:
     """One typed row per element of the entity's array in each of the ``documents``.
 
     A value that cannot be read as its column's number type becomes null and sets ``unreadable``.
+    The map ``misread`` then has the column, with the value as text.
     """
-    array = parse_array(F.col(f"document.{entity.label}"))
-    listed = parsed_files.select("batch_id", "is_full", F.posexplode_outer(array).alias("element_no", "element"))
+    each = F.posexplode_outer(parse_array(F.col(f"document.{entity.label}"))).alias("place", "element")
+    listed = parsed_files.select("batch_id", "is_full", "preceding", each)
     # A plain explode would be guarded by a filter that parses each file a second and a third time.
-    listed = listed.where("element_no IS NOT NULL")
+    listed = listed.where("place IS NOT NULL").withColumn("element_no", listed.place + listed.preceding[entity.label])
     # One full file can hold the whole source, so its elements are dealt out before they are typed.
     listed = scattered(listed, ["batch_id", "element_no"], like=parsed_files)
     values = listed.withColumn("value", parse_object(F.col("element"), JSON_KEYS[entity].values()))
@@ -121,7 +179,10 @@ def _typed_columns(entity: Entity) -> list[Column]:
     given = {column: F.col(f"value.{key}") for column, key in JSON_KEYS[entity].items()}
     typed = {column: typed_value(value, kinds[column]) for column, value in given.items()}
     numbers = [column for column in given if kinds[column] != TEXT]
-    unreadable = any_of(given[column].isNotNull() & typed[column].isNull() for column in numbers)
+    failed = {column: given[column].isNotNull() & typed[column].isNull() for column in numbers}
+    unreadable = any_of(failed.values())
+    texts = (F.when(failed[name], F.struct(F.lit(name), typed_value(given[name], TEXT))) for name in numbers)
+    misread = F.when(unreadable, F.map_from_entries(F.array_compact(F.array(*texts))))
     if entity is LINES:
         typed["discount"] = F.when(given["discount"].isNull(), 0).otherwise(typed["discount"])
-    return named(typed | {"unreadable": unreadable})
+    return named(typed | {"unreadable": unreadable, "misread": misread})

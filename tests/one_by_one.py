@@ -90,11 +90,22 @@ def parse_file(payload: str | None) -> dict[Entity, list[Record]] | None:
     }
 
 
+def spellings(payload: str, entity: Entity) -> list[dict[str, str | None]]:
+    """Per element of a well-formed payload, its non-null values as a text column would read them."""
+    array = json.loads(payload, parse_int=str, parse_float=str).get(entity.label)
+    objects = [element if isinstance(element, dict) else {} for element in array] if isinstance(array, list) else []
+    return [{key: _as_text(value) for key, value in element.items() if value is not None} for element in objects]
+
+
+def _as_text(value: object) -> str | None:
+    return json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
+
+
 def _parse_element(entity: Entity, element: object) -> Record:
     row = {"unreadable": False}
     for column, key in JSON_KEYS[entity].items():
         value, kind = element.get(key) if isinstance(element, dict) else None, entity.source.types[column]
-        text = json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
+        text = _as_text(value)
         if value is None:
             row[column] = Decimal(0) if column == "discount" else None
         elif kind == "string":

@@ -16,6 +16,7 @@ def test_from_a_file_to_the_target(spark, tmp_path, capsys):
     assert main(["transform", source, saved, "--format", "json"]) == 0
     assert main(["load", saved, target, "--format", "json"]) == 0
     assert main(["repair", source, target]) == 0
+    assert main(["audit", target]) == 0
     assert main(["compare", source, target]) == 0
 
     assert "total_facturado" in capsys.readouterr().out

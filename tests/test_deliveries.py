@@ -58,7 +58,7 @@ def test_json_is_read_strictly_and_exactly(spark):
     malformed = [row.malformed for row in delivery.file_checks().orderBy("batch_id").collect()]
     assert malformed == [True] * len(MALFORMED) + [False] * len(UNUSUAL)
     for entity in ENTITIES:
-        assert_same(delivery.rows[entity].drop("is_full"), expected_elements(files, entity))
+        assert_same(delivery.rows[entity].drop("is_full", "misread"), expected_elements(files, entity))
     prices = [row.price for row in delivery.rows[PRODUCTS].orderBy("batch_id", "element_no").take(3)]
     assert prices == [Decimal("19.64"), Decimal("-19.64"), Decimal("1234567890123456.79")]
 

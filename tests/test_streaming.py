@@ -150,7 +150,7 @@ def test_files_in_several_deliveries(spark, any_dir, tmp_path, monkeypatch):
     source, increments = one_by_one.tables_in(any_dir, "src"), [file for file in files if not file["is_full"]]
     outcomes = one_by_one.apply_files(source, increments)
     assert_same(customers, one_by_one.traced_rows(source, CUSTOMERS))
-    log = TableStore(spark, str(tmp_path / "source")).read(FILE_LOG).selectExpr("batch_id", "message AS outcome")
+    log = TableStore(spark, str(tmp_path / "source")).read(FILE_LOG).select("batch_id", "outcome")
     assert_same(log, one_by_one.only(outcomes, "batch_id", "outcome"))
 
 
