@@ -1,15 +1,14 @@
-"""Near-duplicate detection by Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019).
-
-The k-mers of a text are its runs of k words, each labelled with how often it occurred before. A
-sketch takes the few k-mers with the least hashes and keeps them in text order, so two texts share
-it only if they have those k-mers equally often and in the same order. Texts that share a sketch
-are candidates, and a banded alignment of their words decides.
-
-No bucket is paired up, however large. Copies are folded first. Then the members of a bucket are
-aligned with its shortest one, which settles every bucket that holds a single class. Those left
-with several classes go through a prefix filter on their rarest words or word pairs (Xiao, Wang and
-Lin, 2008), which looks only across classes. Its bound follows from the edits that a link allows, so
-two similar texts that share a bucket end up in one class, whatever else the bucket holds.
+"""Near-duplicate detection: texts that share an Order MinHash sketch are candidates, and alignment decides.
+
+Copies are folded first. Then the members of a bucket are aligned with its shortest one, the hub,
+which settles every bucket that holds a single class. If several classes remain, something common
+such as a shared passage has brought them together. Each member is then sketched again without the
+k-mers that the hub of its largest such bucket has, and the new buckets are treated like the first. A text
+meets one hub per sketch at most, however many texts share a passage.
+
+Texts are compared pair by pair, and only across classes, where sketches cannot part them any further:
+in small buckets of those later rounds, and among texts that consist almost wholly of a hub's k-mers in
+the same order. No bucket is cut short.
 """
 
 from __future__ import annotations
@@ -20,35 +19,39 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.llm.alignment import within_distance
 from onefold.llm.batches import (
     Words,
     as_bytes,
-    as_lists,
     as_structs,
     batch_udf,
     changes,
     codes_within,
+    flattened,
     from_bytes,
     mixed,
-    offsets_of,
     owners_of,
-    places_in_runs,
-    window_hashes,
-    window_starts,
+    sums,
 )
+from onefold.llm.order_minhash import Kmers, bucket_lists, labelled_kmers, only, sketches_by_size, sketches_of
 from onefold.llm.rows import KEY, NO_ID, attach, conclude, keyed, per_document, with_fields
 from onefold.operators.components import connected_components
+from onefold.operators.frames import union_all
 from onefold.operators.joins import lookup, tiled_join
 from onefold.operators.numbering import numbered
-from onefold.sources.scratch import stage, stage_counted
+from onefold.sources.scratch import stage, stage_counted, stage_measured
+
+SKETCH_BYTES = 1 << 19
+# After the first round, a divided bucket of up to this many texts is compared in pairs.
+FEW_TEXTS = 64
+# The sketches of what a text has in common with a hub. They sample more k-mers, to tell their orders apart.
+COMMON_SAMPLED, COMMON_SKETCHES = 8, 8
 
 # Keeps a product such as 0.8 * 15 on the right side of a whole number.
 _ROUNDING = 1e-9
-_RANK_BITS = np.uint64(0xFFFFFFFF00000000)
 
 
 @dataclass(frozen=True)
@@ -57,17 +60,21 @@ class OrderMinHash:
 
     Two texts are linked if their edit similarity, 1 - word edits / words of the longer one, is at
     least ``threshold``. With k-mer Jaccard similarity J and unchanged order they share a sketch
-    with probability 1 - (1 - J ** sampled) ** sketches: by default 99.99% at J = 0.5, which one
-    changed word in thirteen gives, and about 70% for scattered edits right at the threshold.
+    with probability 1 - (1 - J ** sampled) ** sketches. One edit in every five words leaves no k-mer
+    of five intact, so there are ``short_`` sketches of shorter k-mers as well. By default those find
+    96% of such pairs, and 99% if as many edits fall at random.
     """
 
     kmer_words: int = 5
     threshold: float = 0.8
     sampled: int = 2
     sketches: int = 32
+    short_kmer_words: int = 2
+    short_sampled: int = 4
+    short_sketches: int = 96
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.kmer_words, self.sampled, self.sketches) < 1:
+        if not 0 < self.threshold <= 1 or min(vars(self).values()) <= 0:
             raise ValueError("The threshold must be above 0 and at most 1, and all counts must be positive.")
 
 
@@ -77,9 +84,10 @@ def find_near_duplicates(
     """Add ``class_id``, the least id that chains of links reach, ``class_size`` in rows, and ``is_first``.
 
     Words lie between ASCII white space, with A-Z in lower case. Texts with the same words are
-    copies, so all null, empty and blank texts form one class. A text shorter than a k-mer matches
-    only its copies. ``is_first`` marks the document that gives the class its id; among different
-    texts under that id a hash decides. A class of null ids has a null id.
+    copies, so all null, empty and blank texts form one class. ``is_first`` marks the document that
+    gives the class its id; among different texts under that id a hash decides. A class of null ids
+    has a null id. Texts of any length are aligned whole, in linear memory and in time that grows
+    with the square of their edits: some seconds for 30,000.
     """
     return attach(docs, _classes(docs, method, id_col, text_col), id_col, text_col)
 
@@ -95,7 +103,7 @@ def drop_near_duplicates(
 def _classes(docs: DataFrame, method: OrderMinHash, id_col: str, text_col: str) -> DataFrame:
     def work() -> DataFrame:
         texts = keyed(docs, id_col, text_col)
-        sketch = batch_udf(partial(_sketch, method), "digest binary, length bigint, buckets array<bigint>", 1 << 19)
+        sketch = batch_udf(partial(_sketch, method), "digest binary, length long, buckets array<long>", SKETCH_BYTES)
         sketched = stage(with_fields(texts, sketch("text")).drop("text"), "sketches")
         folded = sketched.groupBy("length", "digest").agg(
             F.min(F.struct(*KEY)).alias("first"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
@@ -115,91 +123,129 @@ def _classes(docs: DataFrame, method: OrderMinHash, id_col: str, text_col: str)
 
 def _components(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """``(node, component)`` for the different texts that have a link."""
-    members = nodes.select("node", "length", F.explode("buckets").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(
-        F.min("node").alias("hub"), F.min("length").alias("hub_length"), F.count("*").alias("size")
-    )
-    members = stage(lookup(members, hubs.where("size > 1"), ["bucket"], "inner", by="node"), "shared-buckets")
+    members, _ = _shared_buckets(nodes.select("node", "length", F.explode("buckets").alias("bucket")))
     involved = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "first.*")
     words = texts.join(per_document(involved), KEY).withColumn("words", batch_udf(_word_codes, "binary")("text"))
-    words = stage(words.select("node", "words").dropDuplicates(["node"]), "words")
-
-    spokes = members.where(f"hub != node AND hub_length >= length * {method.threshold - _ROUNDING}D")
-    links, count = stage_counted(_aligned(spokes.selectExpr("hub AS a", "node AS b"), words, method), "links")
-    components = connected_components(links, count)
-
-    placed = _in_classes(members.select("node", "bucket"), components)
-    divided = placed.groupBy("bucket").agg(F.expr("min(class) != max(class)").alias("divided")).where("divided")
-    unsettled = lookup(placed, divided, ["bucket"], "left_semi", by="node", keys_like=members)
-    prefixes = _prefixes(words.join(unsettled.select("node", "class").distinct(), "node"), method)
-    # Stars come first, so that a large group behind an unrelated hub is one class before pairs are formed.
-    for candidates in (_stars, _overlapping):
-        pairs = candidates(_in_classes(prefixes, components).drop("component"))
-        more_links, more = stage_counted(_aligned(pairs, words, method), "links")
-        if more:
-            links, count = links.union(more_links), count + more
-            components = connected_components(links, count)
-    return components
+    links = _Links(stage(words.select("node", "words").dropDuplicates(["node"]), "words"), method)
+
+    members, rounds, inseparable = members.withColumn("is_common", F.lit(False)), [], []
+    while True:
+        links.verify(links.across_classes(_spokes(members, method)))
+        is_final = F.col("is_common") | (F.col("size") <= (FEW_TEXTS if rounds else 0))
+        divided, found = stage_measured(
+            _divided(members, links), "divided-buckets", final=F.count_if(is_final), open=F.count_if(~is_final)
+        )
+        if found["final"]:
+            inseparable.append(divided.where(is_final).select("bucket", "node", "length"))
+        if not found["open"]:
+            break
+        rounds.append(_against_hubs(divided.where(~is_final), links.words, method))
+        members, count = _shared_buckets(_sketched_again(rounds, links.words, method))
+        if not count:
+            break
+    if inseparable:
+        links.verify(_pairs_across_classes(union_all(inseparable).distinct(), links, method))
+    return links.components
+
+
+class _Links:
+    """The links that alignment has confirmed so far among the texts in ``words``, and their ``components``."""
+
+    def __init__(self, words: DataFrame, method: OrderMinHash):
+        self.words, self._threshold, self._found, self._count = words, method.threshold, [], 0
+        self.components = words.selectExpr("node", "node AS component").limit(0)
+
+    def verify(self, candidates: DataFrame) -> None:
+        """Add the pairs ``(a, b)`` whose edit similarity reaches the threshold."""
+        pairs, count = stage_counted(candidates.select("a", "b").distinct(), "candidates")
+        if not count:
+            return
+        similar = batch_udf(partial(_similar, self._threshold), "boolean").asNondeterministic()
+        confirmed = _with_words(pairs, self.words).where(similar("words_b", "words_a")).select("a", "b")
+        confirmed, count = stage_counted(confirmed, "links")
+        if count:
+            self._found.append(confirmed)
+            self._count += count
+            self.components = connected_components(union_all(self._found), self._count)
+
+    def across_classes(self, pairs: DataFrame) -> DataFrame:
+        """Those of the different pairs ``(a, b)`` that no chain of links joins yet."""
+        if not self._found:
+            return pairs
+        placed = lookup(pairs, self.components.toDF("a", "class_a"), ["a"], by="b")
+        placed = placed.join(self.components.toDF("b", "class_b"), "b", "left")
+        return placed.where("coalesce(class_a, a) != coalesce(class_b, b)")
 
 
 def _in_classes(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return nodes.join(components, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    placed = nodes.join(per_document(components), "node", "left")
+    return placed.withColumn("class", F.coalesce("component", "node")).drop("component")
 
 
-def _prefixes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The rarest grams of every text, so many of each width that it shares one with any text it is linked to.
+def _shared_buckets(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members of buckets with several texts, each with the bucket's ``size`` and ``hub``; and their number."""
+    hubs = members.groupBy("bucket").agg(
+        F.min("node").alias("hub"), F.min("length").alias("hub_length"), F.count("*").alias("size")
+    )
+    shared = per_document(hubs.where("size > 1"))
+    return stage_counted(lookup(members, shared, ["bucket"], "inner", by="node"), "shared-buckets")
 
-    A gram is a word or a pair of words. An edit spoils at most ``width`` grams of the longer text,
-    and the rest are ``needed`` in the other; of whole k-mers none may be left. Grams are ordered
-    from rare to common. Two texts overlap by no more than either has left from their first common
-    gram on, so only grams with enough ``behind`` them are kept.
 
-    Either width finds all links, so a text ``probes`` for shorter ones with the one that meets
-    fewer: pairs as a rule, words if it is tiny or mostly a common passage.
-    """
+def _in_reach(shorter: str, longer: str, method: OrderMinHash) -> str:
+    return f"{shorter} >= {longer} * {method.threshold - _ROUNDING}D"
 
-    def needed(width: str) -> str:
-        return f"length - {width} + 1 - {width} * length * {1 - method.threshold + _ROUNDING}D"
-
-    grams_of = batch_udf(_gram_lists, "words array<bigint>, pairs array<bigint>").asNondeterministic()
-    grams = texts.select("node", "class", F.expr("length(words) DIV 4 AS length"), grams_of("words").alias("grams"))
-    grams = grams.selectExpr("node", "class", "length", "stack(2, 1, grams.words, 2, grams.pairs) AS (width, grams)")
-    grams = stage(grams, "grams").withColumn("gram", F.explode("grams")).drop("grams")
-    usage = grams.groupBy("gram").agg(F.count("*").alias("uses"), F.expr("min(class) != max(class)").alias("shared"))
-    usage = stage(usage.where("shared").drop("shared"), "shared-grams")
-    shared = lookup(grams.drop("class"), usage, ["gram"], "inner", by="node")
-    behind = F.row_number().over(Window.partitionBy("node", "width").orderBy(F.desc("uses"), "gram"))
-    prefixes = shared.withColumns({"behind": behind, "needed": F.ceil(F.expr(needed("width")))})
-    saving = "sum(if(width = 1, uses, -uses)) OVER (PARTITION BY node)"
-    probes = F.expr(f"width = if({needed('2')} > 0 AND {saving} > 0, 2, 1)").alias("probes")
-    return stage(prefixes.where("behind >= needed").select("node", "gram", "behind", "needed", probes), "prefixes")
-
-
-def _stars(prefixes: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` from different classes, in which ``a`` is the shortest text with a gram that ``b`` probes."""
-    hubs = prefixes.groupBy("gram").agg(F.min(F.struct("node", "class", "behind")).alias("hub"))
-    pairs = lookup(prefixes.where("probes"), hubs, ["gram"], "inner", by="node")
-    return pairs.where("hub.class != class AND hub.behind >= needed").selectExpr("hub.node AS a", "node AS b")
-
-
-def _overlapping(prefixes: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` from different classes, among them all whose edit similarity reaches the threshold."""
-    prefixes = stage(prefixes, "placed-prefixes")
-    shorter = prefixes.selectExpr("gram", "class AS rival", "node AS a", "behind AS behind_a")
-    rivals = shorter.groupBy("gram", "rival").agg(F.min("a").alias("a"), F.max("behind_a").alias("behind_a"))
-    in_reach = "a < node AND behind_a >= needed"
-    facing = tiled_join(prefixes.where("probes"), rivals, ["gram"]).where(f"class != rival AND {in_reach}")
-    pairs = tiled_join(stage(facing.select("gram", "rival", "node", "needed"), "rivals"), shorter, ["gram", "rival"])
-    return pairs.where(in_reach).selectExpr("a", "node AS b")
-
-
-def _aligned(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The different pairs ``(a, b)`` whose edit similarity reaches the threshold."""
-    pairs = stage(pairs.distinct(), "candidates")
+
+def _spokes(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    spokes = members.where(f"hub != node AND {_in_reach('hub_length', 'length', method)}")
+    return spokes.selectExpr("hub AS a", "node AS b").distinct()
+
+
+def _divided(members: DataFrame, links: _Links) -> DataFrame:
+    """The members of the buckets that still hold several classes, not counting the hub, which has met them all."""
+    others = members.where("size > 2 AND hub != node")
+    classes = _in_classes(others.select("node", "bucket"), links.components).groupBy("bucket")
+    divided = classes.agg(F.expr("min(class) != max(class)").alias("is_divided")).where("is_divided")
+    return lookup(others, per_document(divided), ["bucket"], "left_semi", by="node")
+
+
+def _against_hubs(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``(node, length, spent, common)`` from ``_compare_with_hubs``, for every text's largest bucket."""
+    spokes = members.groupBy(members.node.alias("b")).agg(F.expr("max_by(hub, struct(size, -hub)) AS a"))
+    pairs = _with_words(stage(spokes, "spokes"), words)
+    compare = batch_udf(partial(_compare_with_hubs, method), "spent binary, common array<long>", SKETCH_BYTES)
+    compared = with_fields(pairs, compare("words_b", "words_a"))
+    return stage(compared.selectExpr("b AS node", "length(words_b) DIV 4 AS length", "spent", "common"), "hub-kmers")
+
+
+def _sketched_again(rounds: list[DataFrame], words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The next buckets of the last round's texts, from the k-mers that none of their hubs has had so far.
+
+    A text that one hub covers up to the threshold can be linked through that part alone, so it also
+    gets buckets from there, which are marked ``is_common``.
+    """
+    spent = union_all(rounds).join(rounds[-1].select("node"), "node", "left_semi")
+    spent = spent.groupBy("node", "length").agg(F.collect_list("spent").alias("masks"))
+    sketch = batch_udf(partial(_sketch_rest, method), "array<long>", SKETCH_BYTES)("words", "masks")
+    rest = stage(words.join(per_document(spent), "node").select("node", "length", sketch.alias("buckets")), "sketches")
+    common = rounds[-1].selectExpr("node", "length", "explode(common) AS bucket", "true AS is_common").distinct()
+    return rest.selectExpr("node", "length", "explode(buckets) AS bucket", "false AS is_common").union(common)
+
+
+def _pairs_across_classes(members: DataFrame, links: _Links, method: OrderMinHash) -> DataFrame:
+    """The pairs ``(a, b)`` of different classes in a bucket. Those within its largest class are never formed."""
+    placed = stage(_in_classes(members, links.components), "inseparable-texts")
+    sizes = placed.groupBy("bucket", "class").count().groupBy("bucket")
+    largest = stage(sizes.agg(F.expr("max_by(class, struct(count, class)) AS largest")), "largest-classes")
+    outsiders = lookup(placed, largest, ["bucket"], "inner", by="node").where("class != largest").drop("largest")
+    rivals = placed.selectExpr("bucket", "node AS rival", "length AS rival_length", "class AS rival_class")
+    in_reach = _in_reach("least(length, rival_length)", "greatest(length, rival_length)", method)
+    pairs = tiled_join(outsiders, rivals, ["bucket"]).where(f"class != rival_class AND {in_reach}")
+    return pairs.selectExpr("least(node, rival) AS a", "greatest(node, rival) AS b")
+
+
+def _with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
     both = lookup(pairs, words.toDF("a", "words_a"), ["a"], "inner", by="b")
-    both = lookup(both, words.toDF("b", "words_b"), ["b"], "inner", by="a", keys_like=pairs)
-    similar = batch_udf(partial(_similar, method.threshold), "boolean").asNondeterministic()
-    return both.where(similar("words_a", "words_b")).select("a", "b")
+    return lookup(both, words.toDF("b", "words_b"), ["b"], "inner", by="a", keys_like=pairs)
 
 
 def _similar(threshold: float, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
@@ -217,48 +263,44 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return from_bytes(words.hashes()[0].astype("<u4"), words.bounds)
 
 
-def _gram_lists(word_codes: pa.Array) -> pa.Array:
+def _short_kmers(method: OrderMinHash, word_codes: pa.Array) -> Kmers:
     data, offsets = as_bytes(word_codes)
-    lists = {}
-    for name, width in (("words", 1), ("pairs", 2)):
-        grams, bounds = _labelled_kmers(mixed(data.view("<u4").astype(np.uint64)), offsets // 4, width)
-        lists[name] = as_lists(grams.view(np.int64), bounds)
-    return as_structs(**lists)
-
-
-def _labelled_kmers(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' k-mers with their occurrence numbers, and the texts' bounds among them."""
-    lengths = np.diff(bounds)
-    padded = np.maximum(lengths, size)
-    words = np.insert(words, np.repeat(bounds[1:], padded - lengths), 0)
-    kmers = window_hashes(words, size)[window_starts(offsets_of(padded), size)]
-    bounds = offsets_of(padded - size + 1)
-    codes = codes_within(kmers, owners_of(bounds))
-    recurring = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    recurring = recurring[codes[recurring].argsort(kind="stable")]
-    kmers[recurring] += places_in_runs(changes(codes[recurring])).astype(np.uint64)
-    return mixed(mixed(kmers)), bounds
+    return labelled_kmers(mixed(data.view("<u4").astype(np.uint64)), offsets // 4, method.short_kmer_words)
 
 
 def _sketch(method: OrderMinHash, texts: pa.Array) -> pa.Array:
     words = Words(texts, lower=True)
     hashes = words.hashes()[0]
-    kmers, bounds = _labelled_kmers(hashes, words.bounds, method.kmer_words)
-    upper_halves, places = kmers & _RANK_BITS, np.arange(len(kmers), dtype=np.uint64)
-    buckets = []
-    for seed in mixed(np.arange(1, method.sketches + 1, dtype=np.uint64)) | 1:
-        # A k-mer's rank carries its place in the lower half, so that a minimum says where it lies.
-        ranks = upper_halves * seed | places
-        chosen = []
-        for _ in range(method.sampled):
-            chosen.append(np.minimum.reduceat(ranks, bounds[:-1]) & ~_RANK_BITS)
-            ranks[chosen[-1]] |= _RANK_BITS
-        bucket = np.full(len(texts), seed)
-        for in_text_order in np.sort(chosen, axis=0):
-            bucket = mixed(bucket + kmers[in_text_order])
-        buckets.append(bucket.view(np.int64))
+    long, short = (labelled_kmers(hashes, words.bounds, size) for size in (method.kmer_words, method.short_kmer_words))
+    sketches = sketches_by_size(short, method.short_sampled, method.short_sketches)
     return as_structs(
         digest=pa.array(map(xxhash.xxh3_128_digest, from_bytes(hashes, words.bounds).to_pylist()), pa.binary()),
         length=np.diff(words.bounds),
-        buckets=as_lists(np.stack(buckets, axis=1).ravel(), np.arange(len(texts) + 1) * method.sketches),
+        buckets=bucket_lists([sketches_of(long, method.sampled, method.sketches), *sketches], len(texts)),
     )
+
+
+def _compare_with_hubs(method: OrderMinHash, word_codes: pa.Array, hub_codes: pa.Array) -> pa.Array:
+    """A byte per k-mer that says whether the hub has it too, and the sketches of these if they cover enough."""
+    own, hubs = _short_kmers(method, word_codes), _short_kmers(method, hub_codes)
+    owners = owners_of(own.bounds)
+    codes = codes_within(np.append(own.hashes, hubs.hashes), np.append(owners, owners_of(hubs.bounds)))
+    shared = np.bincount(codes)[codes[: len(owners)]] > 1
+    opens_run = shared & changes(shared, owners)
+    covered = sums(shared, own.bounds) + (method.short_kmer_words - 1) * sums(opens_run, own.bounds)
+    is_covered = covered >= (method.threshold - _ROUNDING) * (np.diff(own.bounds) + method.short_kmer_words - 1)
+    common = sketches_of(only(own, shared & is_covered[owners]), COMMON_SAMPLED, COMMON_SKETCHES)
+    spent = from_bytes(shared.view(np.uint8), own.bounds)
+    return as_structs(spent=spent, common=bucket_lists([common], len(hub_codes)))
+
+
+def _sketch_rest(method: OrderMinHash, word_codes: pa.Array, masks: pa.Array) -> pa.Array:
+    """The buckets of every text from the k-mers that none of its masks marks."""
+    kmers = _short_kmers(method, word_codes)
+    masks, bounds = flattened(masks)
+    marks, offsets = as_bytes(masks)
+    places = np.arange(len(marks)) + (kmers.bounds[owners_of(bounds)] - offsets[:-1])[owners_of(offsets)]
+    is_left = np.ones(len(kmers.hashes), bool)
+    is_left[places[marks > 0]] = False
+    sketches = sketches_by_size(only(kmers, is_left), method.short_sampled, method.short_sketches)
+    return bucket_lists(sketches, len(word_codes))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from itertools import combinations, product
 
@@ -116,6 +117,54 @@ def test_a_divided_bucket_loses_no_link_at_the_threshold(spark, monkeypatch, as_
     assert 50 < len(set(assert_classes_of_all_pairs(spark, texts, OrderMinHash()))) < len(set(texts)) - 10
 
 
+def test_recall_at_the_threshold(spark, data_dir):
+    """Every original gets a made-up copy with a fifth of its words replaced, whatever k-mers that leaves them."""
+    chance, passage = random.Random(1), prose(0, 140).split()
+    given = dict.fromkeys(tuple(row["text"].split()[:200]) for row in read_file(data_dir, "documents"))
+    given = [list(words) for words in given if len(words) == 200]
+    behind = [passage + prose(seed, 60).split() for seed in range(1, 301)]
+    cases = {
+        "random": (given[:150], lambda: chance.sample(range(200), 40)),
+        "even": (given[150:300], lambda: range(2, 200, 5)),
+        "random behind a passage": (behind[:150], lambda: chance.sample(range(200), 40)),
+        "even behind a passage": (behind[150:], lambda: range(chance.randrange(5), 200, 5)),
+    }
+    texts, planted = [" ".join(passage)], defaultdict(list)
+    for name, (originals, places) in cases.items():
+        for words, changed in ((words, set(places())) for words in originals):
+            planted[name].append(len(texts))
+            copy = (f"v{len(texts)}.{at}" if at in changed else word for at, word in enumerate(words))
+            texts += [" ".join(words), " ".join(copy)]
+    found = by("doc_id", find_near_duplicates(documents(spark, enumerate(texts))))
+    classes = np.array([found[doc_id]["class_id"] for doc_id in range(len(texts))])
+    recall = {name: np.mean(classes[own] == classes[1:][own]) for name, own in planted.items()}
+    assert min(recall.values()) >= 0.9, recall
+
+
+def test_work_follows_the_number_of_texts_that_share_a_passage(spark, monkeypatch):
+    chance, passage, listed = random.Random(2), prose(1, 70), [f"w{number}" for number in range(30)]
+    with_words, compared = near_dedup._with_words, []
+
+    def counting_pairs(pairs, words):
+        compared[-1] += pairs.count()
+        return with_words(pairs, words)
+
+    monkeypatch.setattr(near_dedup, "_with_words", counting_pairs)
+    for size in (400, 1600):
+        compared.append(0)
+        texts = (" ".join([passage, *chance.sample(listed, 30)]) for _ in range(size))
+        assert find_near_duplicates(documents(spark, enumerate(texts))).count() == size
+        assert compared[-1] < 64 * size
+    # All pairs would be sixteen times as many.
+    assert compared[1] < 7 * compared[0]
+
+
+def test_a_very_long_near_copy(spark):
+    text = prose(1, 120_000)
+    found = find_near_duplicates(documents(spark, [(1, text), (2, edited(text, 12)), (3, prose(2, 120_000))]))
+    assert sorted(found.select("doc_id", "class_id").collect()) == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_no_documents(spark):
     assert findings(find_near_duplicates(documents(spark, []))) == []
 
