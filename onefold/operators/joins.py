@@ -26,6 +26,8 @@ MAX_SALTS = 16_384
 # often. Keys with fewer rows than the product fit any task.
 SKETCH_ONE_IN = 2048
 SKETCH_SIGHTINGS = 8
+# Even a table that fits a broadcast is narrowed first if it is this many times as large as the keys sought.
+FEW = 32
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 500
 # Row combinations that one task of a many-to-many join should look at.
@@ -80,13 +82,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def narrowed_to(table: DataFrame, changes: DataFrame, on: list[str]) -> DataFrame:
-    """At least the rows of a table that match ``changes``; only those if it is large and the changes are few.
+    """At least the rows of a table that match ``changes``; only those if the changes are few by comparison.
 
     An outer join cannot broadcast the side whose rows it keeps, so it would shuffle the whole table
     for a handful of changes. The semi-join made here can.
     """
     keys = changes.select(*on).distinct()
-    if fits_broadcast(table) or not fits_broadcast(keys):
+    if not fits_broadcast(keys) or (fits_broadcast(table) and estimated_bytes(table) <= FEW * estimated_bytes(keys)):
         return table
     return table.join(keys, on, "left_semi")
 
