@@ -1,15 +1,17 @@
 """Scoring texts with a hashed maximum-entropy language model (Mikolov et al., 2011).
 
-    P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot)
-
-The commonest words have a slot each, and the others share slots by their ending. The first two
-factors are softmaxes over hashed n-gram and skip features of the preceding words and of their slots.
-The last is the word's add-one count within its slot, where an unknown word counts as one. With all
-weights at zero this is the unigram model, and training moves on from there.
-
-Every training text takes part in one of several rounds. In a round, tasks compute gradients, Spark
-adds them up, and one step is taken. The weights have a fixed size. The vocabulary does not, so it
-stays a table: only its head is broadcast, and other words are joined to it.
+    P(word | history) = P(class | history) * P(slot | class, history) * P(cell | slot, history) * P(word | cell)
+
+The commonest words have a slot each. The others share slots by their ending, and a hash deals them
+to the cells of their slot. The first three factors are softmaxes over hashed n-gram and skip features
+of the preceding words and of their slots. The last is the word's add-one count within its cell,
+where an unknown word counts as one. With all weights at zero this is the unigram model, and training
+moves on from there.
+
+Every training text takes part in one of several rounds. In a round, tasks compute gradients for the
+rows of weights that they touch, and other tasks each add up a range of rows and take its step. The
+weights have a fixed size. The vocabulary does not, so it stays a table: only its head is broadcast,
+and other words are joined to it.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ from onefold.llm.batches import (
     sliced,
     sums,
 )
-from onefold.llm.maxent import SLOTS, WIDTH, Maxent
+from onefold.llm.maxent import CELLS, SLOTS, WIDTH, Maxent
 from onefold.llm.rows import FRUGAL, KEY, attach, conclude, keyed, with_fields
 from onefold.operators.joins import lookup
 from onefold.session import settings
@@ -55,10 +57,11 @@ HEAD_WORDS = 1 << 17
 TEXT_BYTES = 1 << 22
 # A task's gradient is as large as the weights, so it should stand for about this many tokens or more.
 TOKENS_PER_GRADIENT = 2_500_000
-GRADIENT_PARTS = 64
+# With this many ranges of rows per gradient, a range receives a fixed share of one gradient's size.
+RANGES_PER_GRADIENT = 8
 
 _SCORED = (
-    "n_tokens bigint, n_known bigint, log_counts double, log_slots double, "
+    "n_tokens bigint, n_known bigint, log_counts double, log_cells double, "
     "rare array<struct<word: binary, times: bigint>>"
 )
 
@@ -107,7 +110,7 @@ def train_language_model(
     """Learn from all tokens of all rows: the words between ASCII white space, A-Z in lower case, and an end.
 
     A null or empty text is just its end, and a repeated row counts again. Features are hashed to
-    ``2 ** hash_bits`` rows of weights for words and as many for slots. Without rows, every word is unknown to the model.
+    ``2 ** hash_bits`` rows of weights for words and as many for slots. Without rows, every word is unknown.
     """
     spark = docs.sparkSession
     texts = keyed(docs, id_col, text_col)
@@ -119,10 +122,10 @@ def train_language_model(
         lexicon = Lexicon(_head(vocabulary))
         shared = broadcast_model(spark, lexicon)
 
-        slot_of = batch_udf(lambda words: pa.array(shared.value.slots(words)), "smallint")
-        masses = (np.arange(SLOTS) >= min(len(lexicon.words), OWN_SLOTS)).astype(float)
-        for slot, mass in vocabulary.groupBy(slot_of("word")).agg(F.expr("sum(count + 1)")).collect():
-            masses[slot] += mass
+        cell_of = batch_udf(lambda words: pa.array(shared.value.codes(words) % CELLS, pa.int32()), "int")
+        masses = (np.arange(CELLS) % SLOTS >= min(len(lexicon.words), OWN_SLOTS)).astype(float)
+        cells, known = vocabulary.groupBy(cell_of("word")).agg(F.expr("sum(count + 1)")).toArrow().columns
+        masses[cells.to_numpy()] += known.to_numpy()
         maxent = Maxent(masses, hash_bits)
 
         with scratch_scope(spark):
@@ -133,7 +136,7 @@ def train_language_model(
             encoded = stage(encoded, "encoded-texts", partition_by="turn")
             for turn in range(rounds):
                 tasks = min(tokens // (rounds * TOKENS_PER_GRADIENT) + 2, 2 * spark.sparkContext.defaultParallelism)
-                _train_on(encoded.where(encoded.turn == turn).coalesce(tasks), maxent)
+                _train_on(encoded.where(encoded.turn == turn), maxent, tasks)
     return LanguageModel(vocabulary, tokens, size["types"], lexicon, maxent)
 
 
@@ -161,7 +164,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
             "n_tokens",
             (whole.n_known + whole.rare_known).alias("n_known"),
             (log_counts - whole.n_tokens * math.log10(model.train_tokens + model.train_types + 1)).alias("base_score"),
-            (log_counts + whole.log_slots).alias("score"),
+            (log_counts + whole.log_cells).alias("score"),
         ).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
     return attach(docs, conclude(docs.sparkSession, "text-scores", scores), id_col, text_col)
@@ -177,32 +180,42 @@ def _head(vocabulary: DataFrame) -> pa.Table:
     return vocabulary.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(HEAD_WORDS).toArrow()
 
 
-def _train_on(encoded: DataFrame, maxent: Maxent) -> None:
-    """One step of training. What is collected is twice the size of the weights, whatever the corpus."""
+def _train_on(encoded: DataFrame, maxent: Maxent, tasks: int) -> None:
+    """One step of training. Only the new values of the rows that it touches are collected."""
     shared = broadcast_model(encoded.sparkSession, maxent)
-    parts = encoded.mapInArrow(partial(_feature_counts, shared), "part int, counts binary")
-    totals = parts.groupBy("part").applyInArrow(_add_up, parts.schema).toArrow().sort_by("part")
-    shared.unpersist()
-    if len(totals):
-        maxent.step(*as_bytes(totals["counts"].combine_chunks())[0].view("<f4").reshape(2, -1, WIDTH))
+    size = math.ceil(len(maxent.weights) / (RANGES_PER_GRADIENT * tasks))
+    gradient = partial(_gradient, shared, size)
+    ranges = encoded.coalesce(tasks).mapInArrow(gradient, "first long, rows binary, counts binary").groupBy("first")
+    stepped = ranges.applyInArrow(lambda parts: _step(shared, size, parts), "rows binary, weights binary").toArrow()
+    shared.destroy()
+    for rows, weights in zip(*stepped.columns):
+        maxent.weights[_array(rows, "<i4")] = _array(weights, "<i2").reshape(-1, WIDTH)
 
 
-def _feature_counts(maxent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often a task observes and expects every feature; the difference is its gradient."""
+def _gradient(maxent: Broadcast, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By range of ``size`` rows, those that a task's features fall in, with what it observes and expects there."""
     counts = np.zeros((2, *maxent.value.weights.shape), "<f4")
     for batch in sliced(batches):
         data, offsets = as_bytes(batch["text"])
         maxent.value.count_features(data.view("<u4"), offsets // 4, *counts)
-    if counts.any():
-        for part, values in enumerate(np.array_split(counts.ravel(), GRADIENT_PARTS)):
-            yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": [values.tobytes()]})
+    for first in range(0, counts.shape[1], size):
+        rows = first + np.flatnonzero(counts[0, first : first + size].any(axis=1)).astype("<i4")
+        if len(rows):
+            yield pa.record_batch({"first": [first], "rows": [rows.tobytes()], "counts": [counts[:, rows].tobytes()]})
+
+
+def _step(maxent: Broadcast, size: int, parts: pa.Table) -> pa.Table:
+    """Add up the tasks' parts of one range, and return its new weights."""
+    first, totals = parts["first"][0].as_py(), np.zeros((2, size, WIDTH))
+    for rows, counts in zip(parts["rows"], parts["counts"]):
+        totals[:, _array(rows, "<i4") - first] += _array(counts, "<f4").reshape(2, -1, WIDTH)
+    touched = np.flatnonzero(totals[0].any(axis=1)).astype("<i4")
+    weights = maxent.value.stepped(first + touched, *totals[:, touched]).astype("<i2")
+    return pa.table({"rows": [(first + touched).tobytes()], "weights": [weights.tobytes()]})
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0.0
-    for batch in batches:
-        total += as_bytes(batch["counts"])[0].view("<f4").reshape(len(batch), -1).sum(axis=0, dtype=float)
-    yield pa.record_batch({"part": batch["part"][:1], "counts": [total.astype("<f4").tobytes()]})
+def _array(packed: pa.Scalar, kind: str) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), kind)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -235,7 +248,7 @@ def _score(model: Broadcast, texts: pa.Array) -> pa.Array:
         n_tokens=np.diff(bounds),
         n_known=sums(in_head, bounds),
         log_counts=sums(np.log10(counts + 1)[index], bounds),
-        log_slots=sums(np.log10(maxent.probabilities(codes, bounds) / maxent.masses[codes % SLOTS]), bounds),
+        log_cells=sums(np.log10(maxent.probabilities(codes, bounds) / maxent.masses[codes % CELLS]), bounds),
         rare=as_lists(
             as_structs(word=different.take(rare & 0xFFFFFFFF), times=times),
             rare.searchsorted(np.arange(len(bounds)) << 32),

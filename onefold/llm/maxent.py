@@ -3,84 +3,122 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 
 from onefold.llm.batches import mixed, owners_of
 
-# The number of classes, and of slots in a class.
+# The number of classes, of slots in a class, and of cells in a slot.
 WIDTH = 32
 SLOTS = WIDTH * WIDTH
+CELLS = SLOTS * WIDTH
 # How far back the tokens of each feature lie: a bigram, a trigram and two skip bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
-BATCH_TOKENS = 30_000
+# Few enough for their rows of weights to stay in the CPU's cache.
+BATCH_TOKENS = 1 << 13
 STEP_SIZE = 0.4
 # Added to every weight's curvature, so that a feature seen a few times moves only a little.
 DAMPING = 4.0
-# No weight grows beyond this, which keeps every exponential finite.
+# Weights are 16-bit multiples of UNIT. None grows beyond MAX_WEIGHT, so those of a token add up in 16
+# bits too, and the exponential of their sum can be looked up.
+UNIT = 0.002
 MAX_WEIGHT = 8.0
 
+_EXPONENTIALS = np.exp(np.arange(1 << 16, dtype=np.uint16).view(np.int16) * UNIT).astype(np.float32)
+_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+
+
+class Factor(NamedTuple):
+    """One softmax for some ``tokens``: their weight rows by feature, their rows of priors, and their outcomes."""
+
+    tokens: np.ndarray
+    features: np.ndarray
+    given: np.ndarray
+    outcomes: np.ndarray
+
 
 class Maxent:
-    """Predicts slots from the words before them. ``masses`` are their smoothed counts, which act as the bias.
+    """Predicts cells from the words before them. ``masses`` are their smoothed counts, which act as the bias.
 
-    A word comes as a 32-bit code: its slot plus a multiple of ``SLOTS`` that tells it from others there.
+    A word comes as a 32-bit code. Modulo ``SLOTS`` that is its slot, modulo ``CELLS`` its cell, and the
+    rest tells it from others there.
 
     A feature is hashed to one row of ``weights``, which has a value for each of the ``WIDTH``
-    outcomes. For the second softmax the class goes into the hash too. Every template is filled once
-    with slots, which generalise to rare words, and once with the words. Each kind has its own
-    ``2 ** hash_bits`` rows, so that the many word features do not drown the others.
+    outcomes. For the later softmaxes the class or slot goes into the hash too. Every template is filled
+    once with slots, which generalise to rare words, and once with the words. Each kind has its own
+    ``2 ** hash_bits`` rows, so that the many word features do not drown the others. The last softmax is
+    left out for a slot with a single cell. Its words are rare, so it uses the bigram alone.
     """
 
     def __init__(self, masses: np.ndarray, hash_bits: int):
         self.masses = masses
-        self.weights = np.zeros((2 << hash_bits, WIDTH), np.float32)
-        by_class = masses.reshape(WIDTH, WIDTH) / masses.sum()
-        self._biases = np.log(np.vstack([by_class, by_class.sum(axis=1)])).astype(np.float32)
+        self.weights = np.zeros((2 << hash_bits, WIDTH), np.int16)
+        by_slot = masses.reshape(WIDTH, SLOTS).T
+        by_class = by_slot.sum(axis=1).reshape(WIDTH, WIDTH)
+        self._priors = np.vstack([by_class, by_class.sum(axis=1), by_slot]).astype(np.float32)
+        self._priors /= self._priors.sum(axis=1, keepdims=True)
+        self._is_shared = np.count_nonzero(by_slot, axis=1) > 1
 
     def probabilities(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The probability of every slot of some texts, given the words before it."""
+        """The probability of every cell of some texts, given the words before it."""
         product = np.ones(len(codes))
-        for tokens, _, outcomes, softmax in self._softmaxes(codes, bounds):
-            product[tokens] *= softmax[np.arange(len(outcomes)), outcomes]
+        for factor in self._factors(codes, bounds):
+            product[factor.tokens] *= self._softmax(factor)[np.arange(len(factor.tokens)), factor.outcomes]
         return product
 
     def count_features(self, codes: np.ndarray, bounds: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often every weight's feature fires in the texts, and how often the model expects it to."""
         # Pairs of floats are added as complex numbers, which halves the scattered additions.
-        expected, pairs = expected.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for _, features, outcomes, softmax in self._softmaxes(codes, bounds):
-            for rows in features:
-                np.add.at(observed.ravel(), rows * WIDTH + outcomes, np.float32(1))
-                np.add.at(expected, (rows[:, None] * len(pairs) + pairs).ravel(), softmax.view(np.complex64).ravel())
-
-    def step(self, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Climb the log-likelihood along its gradient, scaled by an estimate of each weight's curvature."""
+        pairs = list(expected.view(np.complex64).T)
+        for factor in self._factors(codes, bounds):
+            np.add.at(observed.ravel(), (factor.features * WIDTH + factor.outcomes).ravel(), np.float32(1))
+            predicted = list(self._softmax(factor).view(np.complex64).T.copy())
+            for rows in factor.features:
+                for totals, pair in zip(pairs, predicted):
+                    np.add.at(totals, rows, pair)
+
+    def stepped(self, rows: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """Some rows of weights after a step up the gradient, scaled by an estimate of each weight's curvature."""
         # The two kinds of feature fire together, so they share the step.
-        self.weights += STEP_SIZE / 2 * (observed - expected) / ((observed + expected) / 2 + DAMPING)
-        self.weights.clip(-MAX_WEIGHT, MAX_WEIGHT, out=self.weights)
+        step = STEP_SIZE / 2 * (observed - expected) / ((observed + expected) / 2 + DAMPING)
+        return np.rint((self.weights[rows] * UNIT + step).clip(-MAX_WEIGHT, MAX_WEIGHT) / UNIT).astype(np.int16)
 
-    def _softmaxes(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """For both factors of every batch: its tokens, their rows of weights, their outcomes and the predictions."""
+    def _factors(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[Factor]:
         slots, half = codes.astype(np.int64) % SLOTS, len(self.weights) // 2
         # Counted from 1, so that 0 stands for the start of the text.
         kinds = np.stack([slots, codes]).astype(np.uint64) + 1
         position = np.arange(len(slots)) - bounds[owners_of(bounds)]
-        earlier = {back: np.where(position < back, 0, np.roll(kinds, back, 1)) for back in set().union(*TEMPLATES)}
+
+        def factor(tokens: np.ndarray, contexts: np.ndarray, given: np.ndarray, outcomes: np.ndarray) -> Factor:
+            features = contexts + given.view(np.uint64)
+            features *= _MULTIPLIER
+            features >>= 65 - half.bit_length()
+            features[:, 1] += half
+            return Factor(tokens, features.view(np.int64).reshape(2 * len(contexts), len(tokens)), given, outcomes)
+
         for start in range(0, len(slots), BATCH_TOKENS):
-            tokens = slice(start, start + BATCH_TOKENS)
-            classes, members = np.divmod(slots[tokens], WIDTH)
-            contexts = np.zeros((len(TEMPLATES), 2, len(classes)), np.uint64)
+            tokens = np.arange(start, min(start + BATCH_TOKENS, len(slots)))
+            earlier = {
+                back: kinds.take(tokens - back, axis=1, mode="clip") * (position[tokens] >= back)
+                for back in set().union(*TEMPLATES)
+            }
+            contexts = np.empty((len(TEMPLATES), 2, len(tokens)), np.uint64)
             for number, template in enumerate(TEMPLATES):
-                for back in template:
-                    contexts[number] = mixed(contexts[number] + earlier[back][:, tokens])
-                contexts[number] = contexts[number] * len(TEMPLATES) + number
-            for given, outcomes in ((np.full_like(classes, WIDTH), classes), (classes, members)):
-                features = mixed(contexts * (WIDTH + 1) + given.view(np.uint64)).view(np.int64)
-                features = ((features & (half - 1)) + [[0], [half]]).reshape(-1, len(classes))
-                scores = self._biases.take(given, axis=0)
-                for rows in features:
-                    scores += self.weights.take(rows, axis=0)
-                np.exp(scores, out=scores)
-                scores /= np.einsum("ij->i", scores)[:, None]
-                yield tokens, features, outcomes, scores
+                contexts[number] = reduce(lambda context, back: mixed(context + earlier[back]), template, number << 40)
+            classes, members = np.divmod(slots[tokens], WIDTH)
+            yield factor(tokens, contexts, np.full_like(classes, WIDTH), classes)
+            yield factor(tokens, contexts, classes, members)
+            shared = tokens[self._is_shared[slots[tokens]]]
+            cells = codes[shared].astype(np.int64) // SLOTS % WIDTH
+            yield factor(shared, contexts[:1].take(shared - start, axis=2), WIDTH + 1 + slots[shared], cells)
+
+    def _softmax(self, factor: Factor) -> np.ndarray:
+        scores = self.weights.take(factor.features[0], axis=0)
+        for rows in factor.features[1:]:
+            scores += self.weights.take(rows, axis=0)
+        odds = _EXPONENTIALS.take(scores.view(np.uint16), mode="wrap")
+        odds *= self._priors.take(factor.given, axis=0)
+        odds *= 1 / np.einsum("ij->i", odds)[:, None]
+        return odds
