@@ -142,13 +142,18 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur more than once."""
-    return remove_repeated_bytes(read(spark, folder, "documents"), min_bytes=400).select(
+    """What is left of each document without the strings of 400 bytes that occur more than once.
+
+    A repeated passage of over 50 words can be shorter than that, so the words in those are counted beside.
+    """
+    cut = remove_repeated_bytes(read(spark, folder, "documents"), min_bytes=400, min_words=51, cut_passages=False)
+    return cut.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_passage_words",
     )
 
 

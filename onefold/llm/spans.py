@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onefold.llm.batches import SPANS, as_lists, as_structs, batch_udf, flattened, owners_of
@@ -19,21 +19,26 @@ def merged_spans(spans: DataFrame) -> DataFrame:
     # Start and length, not start and end: the JVM hashes a long by the XOR of its halves, which would collide.
     packed = F.expr("shiftleft(bigint(start), 32) + (end - start)")
     gathered = spans.groupBy(*KEY).agg(F.collect_set(packed).alias("packed"))
-    return gathered.select(*KEY, batch_udf(_merge, SPANS)("packed").alias("removed_spans"))
+    return gathered.select(*KEY, batch_udf(merge_packed, SPANS)("packed").alias("removed_spans"))
 
 
 def attach_spans(docs: DataFrame, merged: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Add ``removed_spans`` and their total length ``n_removed`` to all documents."""
     docs = attach(docs, merged, id_col, text_col).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
-    return docs.withColumn("n_removed", F.expr("aggregate(removed_spans, 0L, (n, span) -> n + span.end - span.start)"))
+    return docs.withColumn("n_removed", total_length("removed_spans"))
 
 
-def _merge(packed: pa.Array) -> pa.Array:
+def total_length(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (n, span) -> n + span.end - span.start)")
+
+
+def merge_packed(packed: pa.Array) -> pa.Array:
+    """The maximal runs of lists of spans, each with its start in the upper half and its length in the lower."""
     values, offsets = flattened(packed)
     starts, lengths = np.divmod(values.to_numpy(), 1 << 32)
     starts |= owners_of(offsets) << 32
     starts, ends = np.sort(starts), np.sort(starts + lengths)
-    opens = np.append(True, starts[1:] > ends[:-1])
+    opens = starts > np.append(-1, ends)[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
     runs = as_structs(start=starts.astype(np.int32), end=ends.astype(np.int32))
     return as_lists(runs, starts.searchsorted(np.arange(len(offsets)) << 32))

@@ -11,6 +11,8 @@ partitioned by minimizer. Consecutive ones mostly share it and travel as one seg
 
 A minimizer with too many different segments, as at the edges of a passage that is everywhere, is
 partitioned again by longer q-grams, at last by the whole string. So every task's input is bounded.
+
+Repeated runs of words are found in the same way, in texts that have a code of fixed size per word.
 """
 
 from __future__ import annotations
@@ -27,12 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onefold.llm.batches import (
+    SPANS,
     Words,
     as_bytes,
+    as_lists,
     batch_udf,
     changes,
     consecutive,
     flattened,
+    from_bytes,
     mixed,
     owners_of,
     sliced,
@@ -41,7 +46,7 @@ from onefold.llm.batches import (
     window_starts,
 )
 from onefold.llm.rows import KEY, broadcast_if_few, conclude, keyed, per_document, text_or_empty
-from onefold.llm.spans import attach_spans, merged_spans
+from onefold.llm.spans import attach_spans, merge_packed, merged_spans, total_length
 from onefold.operators.joins import lookup
 from onefold.sources.scratch import stage, stage_counted
 
@@ -52,6 +57,7 @@ FAN_OUT = 7
 SCAN_BYTES = 1 << 16
 SORT_BYTES = 1 << 17
 REFINE_SUFFIXES = 1 << 14
+WORD_CODE = np.dtype("<u4")
 
 _DIGEST = ["high", "low"]
 _PLACES = "doc long, version long, copies long, start int, end int, minimizer long, hits long, high long, low long"
@@ -60,15 +66,21 @@ _RUNS = "doc long, version long, start int, end int"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 400, id_col: str = "doc_id", text_col: str = "text", min_words: int | None = None
+    docs: DataFrame,
+    min_bytes: int = 400,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int | None = None,
+    cut_passages: bool = True,
 ) -> DataFrame:
     """Cut out every UTF-8 byte inside a string of ``min_bytes`` that also starts anywhere else.
 
     All occurrences go, overlapping ones and those in the same text too, always judged on the input.
     Strings never cross documents. A repeated row is another place, so such rows cut each other.
 
-    With ``min_words``, a run of so many words between ASCII white space that is repeated byte for
-    byte goes too, however short. Each run under ``min_bytes`` costs a row, so most should be longer.
+    With ``min_words``, a run of so many words between ASCII white space that occurs twice is a
+    passage, however few its bytes and whatever spaces part its words. These are added as ``passages``
+    (word positions) and ``n_passage_words``, and go too unless ``cut_passages`` is off.
 
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (byte offsets from ``start`` up to ``end``),
     ``kept_bytes`` and ``kept_text``, which also lacks the rest of any character that a cut divides.
@@ -78,17 +90,18 @@ def remove_repeated_bytes(
     if min_words is not None and min_words < 1:
         raise ValueError("A repeated run must have at least one word.")
     texts = keyed(docs, id_col, text_col).selectExpr(*KEY, "1L AS copies", "binary(text) AS text")
-    choices = min_bytes - min_bytes // 3
-
-    def work() -> DataFrame:
-        repeats = _repeats(texts, min_bytes, choices)
-        if min_words:
-            repeats = repeats.unionByName(_short_repeats(texts, min_bytes, min_words))
-        return merged_spans(repeats)
-
-    spans = conclude(docs.sparkSession, "repeated-bytes", work)
-    text = text_or_empty(text_col).cast("binary")
-    return attach_spans(docs, spans, id_col, text_col).withColumns(
+    spans = conclude(docs.sparkSession, "repeated-bytes", lambda: merged_spans(_repeats(texts, min_bytes)))
+    if min_words:
+        passages = conclude(docs.sparkSession, "repeated-words", lambda: _passages(texts, min_words))
+        spans = spans.join(passages.withColumnRenamed("removed_spans", "passages").hint("merge"), KEY, "full")
+    docs, text = attach_spans(docs, spans, id_col, text_col), text_or_empty(text_col).cast("binary")
+    if min_words and cut_passages:
+        both = batch_udf(_with_passages, SPANS).asNondeterministic()(text, "removed_spans", "passages")
+        docs = docs.withColumn("removed_spans", both).withColumn("n_removed", total_length("removed_spans"))
+    if min_words:
+        docs = docs.withColumn("passages", F.coalesce("passages", F.array()))
+        docs = docs.withColumn("n_passage_words", total_length("passages"))
+    return docs.withColumns(
         {
             "n_bytes": F.octet_length(text).cast("bigint"),
             "kept_bytes": batch_udf(_kept_bytes, "binary")(text, "removed_spans"),
@@ -97,12 +110,13 @@ def remove_repeated_bytes(
     )
 
 
-def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
+def _repeats(texts: DataFrame, length: int, choices: int | None = None) -> DataFrame:
     """The spans of ``texts (doc, version, copies, text)`` that repeated strings cover; they may overlap.
 
     The q-grams are so long that a string has ``choices`` of them to take its minimizer from. Segments
     are texts in their turn, with the halves of their 128-bit digest as ``doc`` and ``version``.
     """
+    choices = choices or length - length // 3
     places = stage(texts.mapInArrow(partial(_list_segments, length, choices), _PLACES), "segments")
     shared = places.groupBy("minimizer").agg(F.expr("sum(copies * hits)").alias("all")).where("all > 1").drop("all")
     places = stage(lookup(places.drop("hits"), shared, ["minimizer"], "left_semi", by="doc"), "shared-segments")
@@ -128,28 +142,27 @@ def _repeats(texts: DataFrame, length: int, choices: int) -> DataFrame:
     return found.selectExpr(*KEY, "start + run_start AS start", "start + run_end AS end")
 
 
-def _short_repeats(texts: DataFrame, length: int, width: int) -> DataFrame:
-    """The spans of the repeated runs of ``width`` words that have fewer than ``length`` bytes."""
-    runs = texts.mapInArrow(partial(_list_short_runs, length, width), f"{_RUNS}, high long, low long")
-    runs = stage(runs, "short-runs")
-    repeated = runs.groupBy(*_DIGEST).count().where("count > 1").drop("count")
-    return lookup(runs, repeated, _DIGEST, "left_semi", by="doc").select(*KEY, "start", "end")
+def _passages(texts: DataFrame, width: int) -> DataFrame:
+    """``merged_spans`` of the repeated runs of ``width`` words. Only codes that match whole count."""
+    size = WORD_CODE.itemsize
+    repeats = _repeats(texts.withColumn("text", batch_udf(_word_codes, "binary")("text")), width * size)
+    whole = repeats.selectExpr(*KEY, f"(start + {size - 1}) DIV {size} AS start", f"end DIV {size} AS end")
+    return merged_spans(whole.where(whole.end - whole.start >= width))
 
 
-def _list_short_runs(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches):
-        words = Words(batch["text"])
-        first = window_starts(words.bounds, width)
-        first = first[words.ends[first + width - 1] - words.starts[first] < length]
-        start, end = words.starts[first], words.ends[first + width - 1]
-        view = memoryview(words.data)
-        digests = b"".join(xxhash.xxh3_128_digest(view[low:high]) for low, high in zip(start.tolist(), end.tolist()))
-        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        owner = words.bounds.searchsorted(first, "right") - 1
-        start, end = ((edge - words.offsets[owner]).astype(np.int32) for edge in (start, end))
-        yield pa.record_batch(
-            {name: batch[name].take(owner) for name in KEY} | {"start": start, "end": end, "high": high, "low": low}
-        )
+def _word_codes(texts: pa.Array) -> pa.Array:
+    words = Words(texts)
+    return from_bytes(words.hashes()[0].astype(WORD_CODE), words.bounds)
+
+
+def _with_passages(texts: pa.Array, spans: pa.Array, passages: pa.Array) -> pa.Array:
+    """The union of the spans of bytes and the passages, each of which runs from its first word to its last."""
+    words, (spans, span_bounds), (passages, bounds) = Words(texts), flattened(spans), flattened(passages)
+    first, last = (edge.to_numpy() + words.bounds[owners_of(bounds)] for edge in passages.flatten())
+    starts = np.append(spans.field("start"), words.starts[first] - words.offsets[owners_of(bounds)])
+    ends = np.append(spans.field("end"), words.ends[last - 1] - words.offsets[owners_of(bounds)])
+    by_text = np.append(owners_of(span_bounds), owners_of(bounds)).argsort()
+    return merge_packed(as_lists((starts << 32 | ends - starts)[by_text], span_bounds + bounds))
 
 
 def _sorted_and_compared(segments: DataFrame, length: int) -> DataFrame:

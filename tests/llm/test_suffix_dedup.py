@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 from hashlib import md5, sha256
 
@@ -15,15 +16,30 @@ from tests.support import assert_same, read_file
 PASSAGE = prose(1, 200)
 
 
-def by_counting(docs, length):
+def passages_by_counting(docs, width):
+    """Per document, the runs of words that repeated windows cover."""
+    split = [(text or "").encode().split() for _, text in docs]
+    listed = [[hash(tuple(words[at : at + width])) for at in range(len(words) - width + 1)] for words in split]
+    counts = Counter(window for own in listed for window in own)
+    for words, own in zip(split, listed):
+        covered = np.zeros(len(words), bool)
+        for start in (start for start, window in enumerate(own) if counts[window] > 1):
+            covered[start : start + width] = True
+        yield runs(covered.tolist())
+
+
+def by_counting(docs, length, min_words=None):
     def strings(raw):
         return [md5(raw[start : start + length]).digest() for start in range(len(raw) - length + 1)]
 
     encoded = [(text or "").encode() for _, text in docs]
     listed = [strings(raw) for raw in encoded]
     counts = Counter(string for own in listed for string in own)
-    for (doc_id, text), raw, own in zip(docs, encoded, listed):
-        gone = np.zeros(len(raw), bool)
+    passages = passages_by_counting(docs, min_words) if min_words else [[]] * len(docs)
+    for (doc_id, text), raw, own, word_runs in zip(docs, encoded, listed, passages):
+        gone, words = np.zeros(len(raw), bool), word_runs and list(re.finditer(rb"\S+", raw))
+        for run in word_runs:
+            gone[words[run["start"]].start() : words[run["end"] - 1].end()] = True
         for start in (start for start, string in enumerate(own) if counts[string] > 1):
             gone[start : start + length] = True
         figures = {"n_bytes": len(raw), "n_removed": int(gone.sum()), "removed_spans": runs(gone.tolist())}
@@ -69,6 +85,15 @@ def test_crowded_minimizers_are_split_without_loss(spark, monkeypatch):
     assert_rows(findings(cut), list(by_counting(docs, 30)))
 
 
+def test_passages_of_words_equal_those_found_by_counting(spark):
+    docs = [(seed, prose(seed, 60, "a é")) for seed in range(40)] + ODD_DOCS
+    docs += [(100 + seed, f"<{seed}>\n" + docs[seed][1][seed : seed + 45].replace(" ", "\t ")) for seed in range(20)]
+    cut = findings(remove_repeated_bytes(documents(spark, docs), min_bytes=60, min_words=10))
+    expected = [row | {"passages": own} for row, own in zip(by_counting(docs, 60, 10), passages_by_counting(docs, 10))]
+    assert 10 < sum(bool(row["passages"]) for row in expected[:40]) < 40
+    assert_rows(cut, expected)
+
+
 def test_no_documents(spark):
     assert findings(remove_repeated_bytes(documents(spark, []))) == []
 
@@ -78,6 +103,7 @@ def test_query_reports_what_counting_finds(spark, data_dir):
     expected = [
         {name: row[name] for name in ("doc_id", "n_bytes", "n_removed")}
         | {"n_spans": len(row["removed_spans"]), "kept_sha256": sha256(row["kept_bytes"]).hexdigest()}
-        for row in by_counting(docs, 400)
+        | {"n_passage_words": sum(run["end"] - run["start"] for run in passages)}
+        for row, passages in zip(by_counting(docs, 400), passages_by_counting(docs, 51))
     ]
     assert_same(queries.suffix_dedup(spark, data_dir), expected)
