@@ -85,10 +85,9 @@ def sketches_by_size(kmers: Kmers, sampled: int, count: int) -> list[Sketches]:
 
     A text near such a limit gets both kinds, so it meets every text of up to twice its size.
     """
-    sizes = np.diff(kmers.bounds)[owners_of(kmers.bounds)]
-    smallest, found = min(2, sampled), []
-    for sample in range(smallest, sampled + 1):
-        fits = ((sizes <= 4**sample) | (sample == sampled)) & ((8 * sizes > 4**sample) | (sample == smallest))
+    sizes, found = np.diff(kmers.bounds)[owners_of(kmers.bounds)], []
+    for sample in range(1, sampled + 1):
+        fits = ((sizes <= 4**sample) | (sample == sampled)) & (8 * sizes > 4**sample)
         found.append(sketches_of(only(kmers, fits), sample, count * fits.any()))
     return found
 
