@@ -14,9 +14,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onefold.functions.logic import translated
 from onefold.llm.batches import as_structs, batch_udf
 from onefold.llm.rows import text_or_empty, with_fields
+from onefold.sources.scratch import stage_measured
 
 UNDETERMINED = "und"
 # Texts are encoded in pieces of this size. In a longer frame a text would become its own dictionary.
@@ -37,18 +37,28 @@ def learn_dictionaries(
     lang_col: str = "lang",
     sample_texts: int = 1000,
     excerpt_chars: int = 256,
-    max_languages: int = 256,
+    sample_rows: int = 100_000,
+    min_share: float = 0.01,
 ) -> dict[str, bytes]:
     """A dictionary per label, commonest first, from a bounded sample that a hash picks from all labelled rows.
 
-    It holds the middle ``excerpt_chars`` of at most ``sample_texts`` texts, each different excerpt
-    once. Rows with a null label or without a letter teach nothing. More than ``max_languages``
-    labels are an error, so the model never exceeds the product of the three bounds.
+    The sample has at most ``sample_rows`` rows. Each label gets its share of them, rounded down, but
+    no more than ``sample_texts``, so there may be any number of labels. One that gets less than
+    ``min_share`` of what the commonest gets is taken for a stray, since so few texts cannot describe a
+    language. A dictionary holds the middle ``excerpt_chars`` of its texts, each different excerpt
+    once. Rows with a null label or without a letter teach nothing.
     """
     text, lang = F.col(text_col), F.col(lang_col).cast("string").alias("lang")
-    labels = docs.groupBy(lang).count().dropna().orderBy(F.desc("count"), "lang").take(max_languages + 1)
-    if len(labels) > max_languages:
-        raise ValueError(f"{lang_col} has more than {max_languages} different labels.")
+    labels = docs.groupBy(lang).count().dropna()
+    labels, rows = stage_measured(labels, "labels", all=F.sum("count"), most=F.max("count"))
+
+    def quota(count: str | int) -> str:
+        share = f"CAST({count} AS decimal(19, 0)) * {sample_rows} DIV {rows['all'] or 1}"
+        return f"least({share}, {sample_texts}, {count})"
+
+    # Every quota is at least one row of the sample, which bounds the broadcast.
+    quotas = labels.withColumn("quota", F.expr(quota("count")))
+    quotas = F.broadcast(quotas.where(f"quota >= greatest({min_share} * {quota(rows['most'] or 0)}, 1)"))
     middle = F.greatest((F.length(text) - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
     labelled = docs.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}")).select(
         lang,
@@ -56,13 +66,13 @@ def learn_dictionaries(
         F.substring(text, middle, F.lit(excerpt_chars)).alias("excerpt"),
     )
     # A few times the sample pass this draw, however large a language is, so none becomes a hot key.
-    size = translated(labelled.lang, dict(labels)) if labels else F.lit(1)
-    drawn = labelled.where(F.pmod("lot", size) < 4 * sample_texts)
+    drawn = labelled.join(quotas, "lang").where("pmod(lot, count) < 4 * quota")
     drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt")))
-    excerpts = {label.lang: {} for label in labels}
-    for row in sorted(drawn.where(drawn.place <= sample_texts).collect()):
-        excerpts[row.lang][_normalised(row.excerpt)] = None
-    return {name: b" ".join(different) for name, different in excerpts.items() if different}
+    sample = drawn.where("place <= quota").selectExpr("-count", "lang", "place", "excerpt")
+    excerpts: dict[str, dict[bytes, None]] = {}
+    for _, name, _, excerpt in sorted(sample.collect()):
+        excerpts.setdefault(name, {})[_normalised(excerpt)] = None
+    return {name: b" ".join(different) for name, different in excerpts.items()}
 
 
 def identify_language(

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
+import re
 from zlib import crc32
 
-import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from onefold.llm import queries
@@ -44,8 +45,33 @@ def test_learning_is_bounded_and_independent_of_partitioning(spark):
     assert list(learned) == ["a", "b"] and all(80 < len(content) <= 5 * 21 for content in learned.values())
     assert learn_dictionaries(docs.repartition(7), sample_texts=5, excerpt_chars=20) == learned
     assert learn_dictionaries(docs.limit(0)) == {}
-    with pytest.raises(ValueError, match="more than 2"):
-        learn_dictionaries(docs, max_languages=2)
+    assert all(len(content) <= 3 * 21 for content in learn_dictionaries(docs, sample_rows=8, excerpt_chars=20).values())
+
+
+def test_stray_labels_leave_the_main_languages_intact(spark):
+    docs = documents(spark, [(i, prose(i, 40, HARSH) if i % 2 else prose(i, 40)) for i in range(1000)])
+    docs = docs.withColumn("lang", F.expr("if(doc_id < 300, 'stray' || doc_id, array('soft', 'harsh')[doc_id % 2])"))
+    learned = learn_dictionaries(docs.where("doc_id < 900"))
+    assert list(learned) == ["harsh", "soft"] and len(learn_dictionaries(docs, min_share=0)) == 302
+    held_out = identify_language(docs.where("doc_id >= 900"), learned)
+    assert held_out.where("lang_pred = lang AND NOT lang_rejected").count() == 100
+
+
+def test_a_direct_loop_gives_the_same_labels_and_margins(spark):
+    def encoded_size(text, content):
+        data = b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+        frame = {"min_match": 4, "format": zstandard.FORMAT_ZSTD1_MAGICLESS, "write_content_size": False}
+        options = zstandard.ZstdCompressionParameters.from_level(5, source_size=4096, dict_size=len(content), **frame)
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=options)
+        encoder = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=options)
+        return sum(len(encoder.compress(data[at : at + 4096] + bytes(64))) for at in range(0, len(data), 4096))
+
+    docs = [(i, f"{prose(i, 3**i)}, 7 É! {prose(i, 90, HARSH)}") for i in range(2, 9)]
+    for row in findings(identify_language(documents(spark, docs), DICTIONARIES)):
+        sizes = ((encoded_size(row["text"], content), name) for name, content in DICTIONARIES.items())
+        (least, lang), (second, _) = sorted(sizes)
+        assert (row["lang_pred"], row["lang_margin"]) == (lang, 1 - least / second)
 
 
 def test_held_out_accuracy(spark, data_dir):
