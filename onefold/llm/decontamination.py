@@ -4,7 +4,8 @@ The index holds a posting for every word of the corpus. A phrase is looked up by
 posting list of each of its terms back by the term's offset and intersecting the lists, rarest
 first: the two rarest leave so few places that the long lists of common words are cut down to a
 few documents before anything is shuffled. Lists meet on document and position, never on the term,
-so a common word is no hot key.
+so a common word is no hot key. The first two lists are intersected once for all the phrases that
+have the same two terms at the same distance.
 """
 
 from __future__ import annotations
@@ -17,10 +18,24 @@ from pyspark.sql import functions as F
 from onefold.llm import rows
 from onefold.llm.rows import KEY, attach, broadcast_if_few, conclude, keyed, text_or_empty
 from onefold.operators.joins import lookup
-from onefold.sources.scratch import stage, stage_counted
+from onefold.sources.scratch import stage, stage_counted, stage_measured
 
 # Words are made of ASCII letters and digits, and of everything beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# The term that follows a document's last word, so that its list has all their lengths. No word is empty.
+END = ""
+
+# The terms take, one after the other, the first of their options that is still free. All have equally
+# wide ranges, so this finds a position of its own for each whenever that is possible.
+_OWN_POSITIONS = """aggregate(
+    options,
+    struct(-1 AS offset, anchor AS taken),
+    (so_far, next) -> if(
+        next.offset = so_far.offset OR array_contains(so_far.taken, next.position),
+        so_far,
+        struct(next.offset AS offset, array_append(so_far.taken, next.position) AS taken)
+    )
+).taken"""
 
 
 def decontaminate(
@@ -35,14 +50,15 @@ def decontaminate(
     """Add what every document shares with the ``benchmark (item_id, text)``.
 
     Every ``window`` consecutive words of an item are a phrase; an item with fewer is one phrase,
-    and one without words is none. For ``slop``, see ``find_phrases``. A stored ``index`` of the
-    same documents saves building it again. The new columns are:
+    and one without words is none. A stored ``index`` of the same documents saves building it
+    again. The new columns are:
 
-    - ``n_words``, and ``n_hit`` for the words inside any match;
+    - ``n_words``, and ``n_hit`` for the words inside any exact match;
     - ``hit_spans``: the runs of those words, as positions from ``start`` up to ``end``;
     - ``items``: the ids of the matching items, ascending, each once. An item with a null id hits
       words but is not listed;
-    - ``contaminated``: whether any word is hit.
+    - ``contaminated``: whether any word is hit;
+    - ``n_near``: the words inside any match within ``slop``, exact ones included; see ``find_phrases``.
     """
     if window < 1 or slop < 0:
         raise ValueError("The window must be positive, and the slop must not be negative.")
@@ -52,24 +68,27 @@ def decontaminate(
         windows = stage(benchmark_windows(benchmark, window), "benchmark-windows")
         matches = stage(find_phrases(postings, windows.select("phrase_id", "terms").distinct(), slop), "matches")
         sources = windows.select("phrase_id", "item_id").distinct()
-        items = lookup(matches, sources, ["phrase_id"], "inner", by="doc").groupBy(*KEY)
-        lengths = postings.groupBy(*KEY).agg((F.max("position") + 1).cast("bigint").alias("n_words"))
-        return lengths.join(_hit_spans(matches), KEY, "left").join(
-            items.agg(F.sort_array(F.collect_set("item_id")).alias("items")), KEY, "left"
-        )
+        exact = matches.where("exact")
+        items = lookup(exact, sources, ["phrase_id"], "inner", by="doc").groupBy(*KEY)
+        items = items.agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        near = _hit_spans(matches).selectExpr(*KEY, "n_hit AS n_near")
+        ends = postings.where((postings.term_hash == F.xxhash64(F.lit(END))) & (postings.term == END))
+        lengths = ends.groupBy(*KEY).agg(F.max("position").cast("bigint").alias("n_words"))
+        return lengths.join(_hit_spans(exact), KEY, "left").join(items, KEY, "left").join(near, KEY, "left")
 
     found = attach(docs, conclude(docs.sparkSession, "contamination", findings), id_col, text_col)
     lists = {name: F.coalesce(name, F.array()) for name in ("hit_spans", "items")}
-    return found.fillna(0, ["n_words", "n_hit"]).withColumns(lists | {"contaminated": F.col("n_hit") > 0})
+    return found.fillna(0, ["n_words", "n_hit", "n_near"]).withColumns(lists | {"contaminated": F.col("n_hit") > 0})
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The postings ``(term_hash, term, doc, version, position)`` of all words, with A-Z in lower case.
+    """The postings ``(term_hash, term, doc, version, position)`` of all words, A-Z in lower case, and each ``END``.
 
     Every partition is a segment in order of ``term_hash``. So the index needs no shuffle, and in
     its Parquet files a term's list is one run. The hash serves to find lists; the term decides.
     """
-    words = keyed(docs, id_col, text_col).select(*KEY, F.posexplode(_words(F.col("text"))).alias("position", "word"))
+    each = F.posexplode(F.array_append(_words(F.col("text")), END)).alias("position", "word")
+    words = keyed(docs, id_col, text_col).select(*KEY, each)
     postings = words.withColumn("term", _term(words.word)).withColumn("term_hash", F.xxhash64("term"))
     return postings.select("term_hash", "term", *KEY, "position").sortWithinPartitions("term_hash")
 
@@ -87,38 +106,63 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every match of the ``phrases (phrase_id, terms)``, as ``(phrase_id, doc, version, start, end, exact)``.
 
-    Without ``slop`` the terms follow one another exactly. With it, this is a proximity search: each
-    term may lie that many words from where the rarest term of the phrase would put it.
+    Without ``slop`` the terms follow one another exactly. With it, this is a proximity search: every
+    occurrence of the phrase's rarest term, the first of equally rare ones, is a match if each other term
+    has an occurrence of its own within that many words of where it belongs. A match that is not
+    ``exact`` extends over the earliest such occurrences.
     """
     terms, term_count = _by_rarity(index, phrases)
 
-    def postings_of(wanted: DataFrame, postings: DataFrame, how: str) -> DataFrame:
+    def joined(postings: DataFrame, wanted: DataFrame, on: list[str], how: str) -> DataFrame:
         if term_count <= rows.BROADCAST_ROWS:
-            return postings.join(F.broadcast(wanted), "term_hash", how)
-        return lookup(postings, wanted, ["term_hash"], how, by="doc")
-
-    def intersect(candidates: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The postings of the wanted terms that lie where a candidate needs them."""
-        holders, count = stage_counted(candidates.select("doc").distinct(), "candidate-documents")
-        postings = index.join(broadcast_if_few(holders, count), "doc", "left_semi")
-        postings = postings_of(wanted.select("term_hash").distinct(), postings, "left_semi")
-        needed = candidates.join(broadcast_if_few(wanted.drop("term_hash"), term_count), "phrase_id")
-        needed = needed.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
-        needed = needed.withColumn("position", F.expr("origin + offset + shift"))
-        return needed.join(postings.drop("term_hash"), [*KEY, "position", "term"], "left_semi")
-
+            return postings.join(F.broadcast(wanted), on, how)
+        return lookup(postings, wanted, on, how, by="doc")
+
+    def postings_of(wanted: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+        postings = index
+        if candidates is not None:
+            holders, count = stage_counted(candidates.select("doc").distinct(), "candidate-documents")
+            postings = index.join(broadcast_if_few(holders, count), "doc", "left_semi")
+        return joined(postings, wanted.select("term_hash").distinct(), ["term_hash"], "left_semi")
+
+    pairs, widest = stage_measured(_rarest_pairs(terms), "term-pairs", gap=F.max(F.abs("gap")))
+    rare = postings_of(terms.where("rarity <= 2"), postings_of(terms.where("rarity = 1")))
+    met = joined(_neighbours(rare, widest["gap"] or 0, slop), pairs, ["term_hash", "second_hash", "gap"], "inner")
     candidate = ["phrase_id", *KEY, "origin"]
-    rarest = postings_of(terms.where("rarity = 1").select("term_hash", "phrase_id", "offset"), index, "inner")
-    seeds = stage(rarest.withColumn("origin", F.expr("position - offset")).select(*candidate), "seeds")
-    pairs = stage(intersect(seeds, terms.where("rarity = least(2, length)")).select(*candidate).distinct(), "pairs")
-    matches = intersect(pairs, terms).groupBy(*candidate, "length")
-    matches = matches.agg(
-        F.count_distinct("offset").alias("found"),
-        F.expr("count_if(shift = 0)").alias("in_place"),
-        F.min("position").alias("start"),
-        (F.max("position") + 1).alias("end"),
+    seeds = met.select(*KEY, "position", F.inline("phrases")).withColumn("origin", F.expr("position - offset"))
+    seeds = stage(seeds.select(*candidate).distinct(), "seeds")
+
+    needed = seeds.join(broadcast_if_few(terms.drop("term_hash"), term_count), "phrase_id")
+    needed = needed.withColumn("shift", F.expr(f"explode(if(rarity = 1, array(0), sequence({-slop}, {slop})))"))
+    needed = needed.withColumn("position", F.expr("origin + offset + shift"))
+    found = needed.join(postings_of(terms, seeds).drop("term_hash"), [*KEY, "position", "term"], "left_semi")
+    found = found.groupBy(*candidate, "length").agg(
+        F.expr("count_if(shift = 0) = length AS exact"),
+        F.expr("collect_list(position) FILTER (WHERE rarity = 1) AS anchor"),
+        F.expr("sort_array(collect_list(struct(offset, position)) FILTER (WHERE rarity > 1)) AS options"),
     )
-    return matches.where("found = length").selectExpr("phrase_id", *KEY, "start", "end", "in_place = length AS exact")
+    matches = found.withColumn("taken", F.expr(f"if(exact, sequence(origin, origin + length - 1), {_OWN_POSITIONS})"))
+    edges = ["array_min(taken) AS start", "array_max(taken) + 1 AS end"]
+    return matches.where("size(taken) = length").selectExpr("phrase_id", *KEY, *edges, "exact")
+
+
+def _rarest_pairs(terms: DataFrame) -> DataFrame:
+    """``(term_hash, second_hash, gap, phrases)``: each pair of rarest terms once. A lone term is both."""
+    two = terms.where("rarity <= 2").selectExpr("phrase_id", "struct(rarity, term_hash, offset) AS term")
+    pairs = two.groupBy("phrase_id").agg(F.min("term").alias("a"), F.max("term").alias("b"))
+    pairs = pairs.selectExpr("phrase_id", "a.*", "b.term_hash AS second_hash", "b.offset - a.offset AS gap")
+    phrases = F.collect_list(F.struct("phrase_id", "offset")).alias("phrases")
+    return pairs.groupBy("term_hash", "second_hash", "gap").agg(phrases)
+
+
+def _neighbours(postings: DataFrame, reach: int, slop: int) -> DataFrame:
+    """Every posting with the ``second_hash`` of each one nearby, and the ``gap`` between the two, give or take."""
+    around = Window.partitionBy(*KEY).orderBy("position").rangeBetween(-reach - slop, reach + slop)
+    postings = postings.select(*KEY, "position", "term_hash").distinct()
+    nearby = postings.withColumn("others", F.collect_list(F.struct("term_hash", "position")).over(around))
+    gaps = f"explode(sequence(other.position - position - {slop}, other.position - position + {slop})) AS gap"
+    each = nearby.withColumn("other", F.explode("others"))
+    return each.selectExpr(*postings.columns, "other.term_hash AS second_hash", gaps)
 
 
 def _by_rarity(index: DataFrame, phrases: DataFrame) -> tuple[DataFrame, int]:

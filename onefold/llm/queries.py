@@ -57,8 +57,8 @@ def default_tokenizer(folder: str | None = None) -> bpe.ByteBpe:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of benchmark items, and of which items."""
-    found = decontaminate(read(spark, folder, "documents"), read(spark, folder, "benchmark"), window=10)
+    """How many words of each document lie in ten-word windows of benchmark items, of which, and how many nearly."""
+    found = decontaminate(read(spark, folder, "documents"), read(spark, folder, "benchmark"), window=10, slop=1)
     return found.select(
         "doc_id",
         "n_words",
@@ -66,6 +66,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join(F.sort_array(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
         "contaminated",
+        "n_near",
     )
 
 
@@ -120,7 +121,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archive_pages(read(spark, folder, "pages"), archives)
     digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
     restored = restore_pages(spark, archives, with_payloads=False)
-    return restored.selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
+    return restored.selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to", "intact")
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

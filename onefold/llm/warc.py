@@ -78,21 +78,28 @@ def restore_pages(spark: SparkSession, location: str, with_payloads: bool = True
     A revisit gets the payload of its response, and ``refers_to`` is that response's page id. These
     are null if the response is not in the archives. Of responses that share a record id, one is taken.
     Without ``with_payloads`` they are only measured, which decodes each of them once.
+
+    ``payload_digest`` is taken from the payload as read. The further column ``intact`` says whether the
+    record's header states the same; it is null if that has no SHA-1 or the payload is missing.
     """
 
     def records(kind: str) -> DataFrame:
         found = read_warc(spark, location, where=F.col("record_type") == kind)
+        found = found.withColumnRenamed("payload_digest", "stated_digest")
         return found.withColumn("page_id", F.try_element_at("headers", F.lit(PAGE_ID)).try_cast("bigint"))
 
-    own = ["page_id", "url", "record_type", "payload_digest"]
-    content = ["payload_bytes", "payload"] if with_payloads else ["payload_bytes"]
-    responses = records("response").withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+    own = ["page_id", "url", "record_type", "stated_digest"]
+    content = ["payload_digest", "payload_bytes", *(["payload"] if with_payloads else [])]
+    measured = {"payload_digest": _labelled_base32("sha1"), "payload_bytes": F.octet_length("payload").cast("bigint")}
+    responses = records("response").withColumn("sha1", F.sha1("payload")).withColumns(measured)
     if not with_payloads:
         responses = stage(responses.select("record_id", *own, *content), "responses")
     originals = responses.selectExpr("record_id", "page_id AS refers_to", *content).dropDuplicates(["record_id"])
     revisits = stage(records("revisit").selectExpr(*own, "refers_to AS record_id", "record_id AS visit"), "revisits")
     resolved = lookup(revisits, originals, ["record_id"], by="visit").select(*own, "refers_to", *content)
-    return union_all([resolved, responses.select(*own, *content)])
+    pages = union_all([resolved, responses.select(*own, *content)])
+    intact = F.when(pages.stated_digest.startswith("sha1:"), pages.stated_digest == pages.payload_digest)
+    return pages.withColumn("intact", intact).drop("stated_digest")
 
 
 def _largest_of_each_content(pages: DataFrame) -> DataFrame:

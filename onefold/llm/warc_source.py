@@ -221,6 +221,12 @@ class WarcWriter(source.DataSourceArrowWriter):
         for path in chain.from_iterable(message.paths for message in messages):
             system.move(path, path.removesuffix(".open"))
 
+    def abort(self, messages: list[Files | None]) -> None:
+        """Remove the files that this job's finished tasks wrote."""
+        system, _ = fs.FileSystem.from_uri(self.location)
+        for path in chain.from_iterable(message.paths for message in messages if message):
+            system.delete_file(path)
+
     def _format(self, record: Record) -> bytes:
         given = {column: value for column, value in record.items() if value is not None}
         kind, block = given.get("record_type", "response"), given.get("payload", b"")

@@ -1,14 +1,18 @@
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
+from hashlib import sha256
+from itertools import product
 
 import pytest
 
-from onefold.llm import queries, rows
+from onefold.llm import decontamination, queries, rows
 from onefold.llm.decontamination import build_index, decontaminate, find_phrases
 from onefold.sources.tables import small_table
 from tests.llm.corpus import ODD_DOCS, assert_rows, defined_result, documents, findings, prose, runs
-from tests.support import assert_same
+from tests.support import assert_same, read_file
 
 LEAK = prose(1, 30)
 ITEMS = [
@@ -73,6 +77,48 @@ def test_proximity_allows_words_to_be_shifted(spark):
     assert sorted(matches.collect()) == [(0, 0, 4, True), (1, 1, 7, False)]
 
 
+def proximity_by_trying(texts, phrases, slop):
+    """Try every placement of the other terms around every occurrence of the rarest."""
+    counts = Counter(word for words in texts for word in words)
+    for (doc, words), (phrase_id, terms) in product(enumerate(texts), enumerate(phrases)):
+        rarest = min(range(len(terms)), key=lambda offset: counts[terms[offset]])
+        for origin in (at - rarest for at, word in enumerate(words) if word == terms[rarest]):
+            ranges = ((origin + offset, slop * (offset != rarest)) for offset in range(len(terms)))
+            options = [
+                [at for at, word in enumerate(words) if word == term and abs(at - due) <= leeway]
+                for term, (due, leeway) in zip(terms, ranges)
+            ]
+            if placements := [places for places in product(*options) if len(set(places)) == len(terms)]:
+                exact = (in_place := tuple(range(origin, origin + len(terms)))) in placements
+                places = in_place if exact else placements[0]
+                yield {"phrase_id": phrase_id, "doc": doc, "start": min(places), "end": max(places) + 1, "exact": exact}
+
+
+def test_proximity_equals_trying_every_placement(spark):
+    chance = random.Random(3)
+    texts = [["bye", "now"], ["bye", "so", "bye", "now"], *(chance.choices("abcdef", k=40) for _ in range(20))]
+    phrases = [["bye", "bye", "now"], *(chance.choices("abcde", k=1 + size % 5) for size in range(25))]
+    index = build_index(documents(spark, enumerate(map(" ".join, texts))))
+    matches = find_phrases(index, spark.createDataFrame(enumerate(phrases), "phrase_id int, terms array<string>"), 2)
+    expected = list(proximity_by_trying(texts, phrases, 2))
+    assert [match["doc"] for match in expected if match["phrase_id"] == 0] == [1]
+    assert_same(matches.drop("version"), expected)
+
+
+def test_items_of_common_words_do_not_multiply_the_staged_rows(spark, monkeypatch):
+    chance, common, staged, stage = random.Random(4), prose(1, 25).split(), {}, decontamination.stage
+
+    def counting_stage(table, purpose):
+        staged[purpose] = (table := stage(table, purpose)).count()
+        return table
+
+    monkeypatch.setattr(decontamination, "stage", counting_stage)
+    docs = documents(spark, [(i, " ".join(chance.choices(common + ["other"] * 50, k=200))) for i in range(100)])
+    items = benchmark(spark, [(i, " ".join(chance.choices(common, k=30))) for i in range(100)])
+    assert decontaminate(docs, items).where("contaminated").isEmpty()
+    assert staged.pop("postings") > 2 * max(staged.values())
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], ITEMS), (DOCS[:2], [])])
 def test_empty_tables(spark, docs, items):
     found = findings(decontaminate(documents(spark, docs), benchmark(spark, items)))
@@ -82,4 +128,11 @@ def test_empty_tables(spark, docs, items):
 def test_query_matches_its_definition(spark, data_dir):
     expected = defined_result(data_dir, "benchmark_contamination")
     assert any(row["contaminated"] for row in expected)
-    assert_same(queries.benchmark_contamination(spark, data_dir), expected)
+    found = queries.benchmark_contamination(spark, data_dir)
+    assert_same(found.drop("n_near"), expected)
+    assert found.where("n_near < n_hit").isEmpty()
+
+    docs = [(row["doc_id"], row["text"]) for row in read_file(data_dir, "documents")]
+    items = [(row["item_id"], row["text"]) for row in read_file(data_dir, "benchmark")]
+    listed = {row["doc_id"]: ",".join(sorted(map(str, row["items"]))) for row in by_scanning(docs, items)}
+    assert all(row["items_sha256"] == sha256(listed[row["doc_id"]].encode()).hexdigest() for row in expected)
