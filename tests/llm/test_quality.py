@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from onefold.llm import queries
+from onefold.llm import quality, queries
 from onefold.llm.quality import Rule, estimate_accuracies, score_quality
 from onefold.sources.tables import small_table
 from tests.llm.corpus import ODD_DOCS, assert_rows, documents, findings, prose
@@ -32,10 +33,10 @@ def test_figures_and_verdicts(spark):
     docs = [*spam, (3, "a b\n\n \n \na b\na b \na b"), *((i, prose(i, 80)) for i in range(10, 50)), *ODD_DOCS]
     scored = findings(score_quality(documents(spark, docs)))
     assert_rows(scored, [{"doc_id": doc_id, "text": text} | counted(text) for doc_id, text in docs])
-    quality = {row["doc_id"]: row["quality"] for row in scored}
-    assert all(quality[doc_id] > 0.9 for doc_id in [*range(10, 50), 9008, 9009])
-    assert all(quality[doc_id] < 0.1 for doc_id in (1, 2, 9004, 9006, 9007))
-    assert quality[9001] == quality[9002] == quality[9003] == 0
+    scores = {row["doc_id"]: row["quality"] for row in scored}
+    assert all(scores[doc_id] > 0.9 for doc_id in [*range(10, 50), 9008, 9009])
+    assert all(scores[doc_id] < 0.1 for doc_id in (1, 2, 9004, 9006, 9007))
+    assert scores[9001] == scores[9002] == scores[9003] == 0
 
 
 def test_accuracies_are_recovered_and_a_noisy_rule_has_no_veto(spark):
@@ -51,6 +52,38 @@ def test_accuracies_are_recovered_and_a_noisy_rule_has_no_veto(spark):
     assert outvoted > 0.95 and condemned < 0.05
 
 
+def posteriors_by_looping(ballots):
+    """Expectation-maximisation over a list of votes by rule name, one text at a time."""
+    rules, weight = quality.RULES, quality.PRIOR_TEXTS
+    labels = ["good", *{rule.defect for rule in rules}]
+    beliefs = [dict.fromkeys(labels, 0.0) for _ in ballots]
+    for _ in range(60):
+        joints = [{} for _ in ballots]
+        for label in labels:
+            prior = quality.PRIOR_GOOD_SHARE if label == "good" else (1 - quality.PRIOR_GOOD_SHARE) / (len(labels) - 1)
+            share, chances = sum(belief[label] for belief in beliefs) + weight * prior, {}
+            for rule in rules:
+                cast, aimed = Counter(), rule.defect == label
+                for ballot, belief in zip(ballots, beliefs):
+                    cast[ballot[rule.name]] += belief[label]
+                alarms = cast[-1] + weight * (quality.PRIOR_DETECTION if aimed else quality.PRIOR_FALSE_ALARM)
+                alarm = max(alarms / (cast[-1] + cast[1] + weight), aimed * quality.MIN_DETECTION)
+                chances |= {(rule.name, -1): alarm, (rule.name, 0): 1, (rule.name, 1): 1 - alarm}
+            for ballot, joint in zip(ballots, joints):
+                joint[label] = share * math.prod(chances[vote] for vote in ballot.items())
+        beliefs = [{label: joint[label] / sum(joint.values()) for label in labels} for joint in joints]
+    return [belief["good"] for belief in beliefs]
+
+
+def test_a_plain_loop_gives_the_same_posteriors_and_verdicts(spark, data_dir):
+    voted = score_quality(queries.read(spark, data_dir, "documents")).select("doc_id", "votes").collect()
+    judged = by("doc_id", queries.document_quality(spark, data_dir))
+    for row, posterior in zip(voted, posteriors_by_looping([row.votes for row in voted])):
+        found = judged[row.doc_id]
+        assert found["quality"] == pytest.approx(posterior * (found["n_words"] > 0), abs=1e-3)
+        assert found["kept"] == (posterior >= 0.5 and not found["base_failed"])
+
+
 def test_no_documents(spark):
     assert findings(score_quality(documents(spark, []))) == []
 

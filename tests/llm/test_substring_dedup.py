@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import re
+from hashlib import sha256
 
 import pyarrow as pa
 
 from onefold.llm import queries, substring_dedup
 from onefold.llm.substring_dedup import remove_repeated_windows
 from tests.llm.corpus import ODD_DOCS, assert_rows, defined_result, documents, findings, prose, runs
-from tests.support import assert_same
+from tests.support import assert_same, read_file
 
 PASSAGE = prose(1, 60)
 DOCS = [
@@ -83,5 +84,12 @@ def test_no_documents_or_no_windows(spark):
     assert_rows(findings(remove_repeated_windows(documents(spark, ODD_DOCS[:2]))), one_by_one(ODD_DOCS[:2], 20))
 
 
-def test_query_matches_its_definition(spark, data_dir):
-    assert_same(queries.substring_dedup(spark, data_dir), defined_result(data_dir, "substring_dedup"))
+def test_query_matches_its_definition_and_a_plain_loop(spark, data_dir):
+    docs = [(row["doc_id"], row["text"]) for row in read_file(data_dir, "documents")]
+    expected = [
+        {name: row[name] for name in ("doc_id", "n_words", "n_removed")}
+        | {"kept_sha256": sha256(b" ".join(row["kept_text"].encode().split())).hexdigest()}
+        for row in one_by_one(docs, 20)
+    ]
+    assert_same(queries.substring_dedup(spark, data_dir), expected)
+    assert_same(defined_result(data_dir, "substring_dedup"), expected)
