@@ -13,8 +13,11 @@ def within_distance(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
 
     For 0, 1, 2, ... edits, this keeps how far each diagonal of the alignment gets. The band holds
     only the diagonals that can still reach the end within the limit, so memory is linear and
-    similar sequences are done quickly. Items are unsigned numbers of up to 32 bits.
+    similar sequences are done quickly. Items are unsigned numbers of up to 32 bits. The search is
+    spared where one likely path through the band already stays within the limit, or where no path can.
     """
+    if _edits_along_anchors(first, second) <= limit:
+        return True
     if max(len(first), len(second)) - _shared_items(first, second) > limit:
         return False
     goal = len(second) - len(first)
@@ -47,6 +50,28 @@ def _slide(rows: np.ndarray, columns: np.ndarray, row: np.ndarray, diagonals: np
     return row
 
 
+def _edits_along_anchors(first: np.ndarray, second: np.ndarray) -> int:
+    """The edits of one alignment, which follows the pairs of items that each sequence has once."""
+    pairs = [items[:-1].astype(np.uint64) << 32 | items[1:] for items in (first, second)]
+    order = (both := np.concatenate(pairs)).argsort(kind="stable")
+    same = np.concatenate([[False], both[order[1:]] == both[order[:-1]], [False]])
+    twins = np.flatnonzero(same[1:-1] & ~same[:-2] & ~same[2:])
+    twins = twins[(order[twins] < len(pairs[0])) & (order[twins + 1] >= len(pairs[0]))]
+    twins = twins[order[twins].argsort()]
+    rows, columns = order[twins], order[twins + 1] - len(pairs[0])
+    # A chance match lies on a diagonal of its own, and would block the anchors behind it.
+    steady = np.flatnonzero(np.diff(columns - rows) == 0)
+    steady = steady[columns[steady] == np.maximum.accumulate(columns[steady])]
+    rows, columns = np.append(0, rows[steady]), np.append(0, columns[steady])
+
+    # From each anchor the path goes down its diagonal, and makes up for the difference before the next.
+    down, across = np.diff(rows, append=len(first)), np.diff(columns, append=len(second))
+    steps = np.minimum(down, across)
+    ahead = np.arange(steps.sum()) - np.repeat(steps.cumsum() - steps, steps)
+    matched = np.count_nonzero(first[rows.repeat(steps) + ahead] == second[columns.repeat(steps) + ahead])
+    return np.maximum(down, across).sum() - matched
+
+
 def _shared_items(first: np.ndarray, second: np.ndarray) -> int:
     """How many items could be matched if order did not count. Every other item costs an edit."""
     first, second = np.sort(first), np.sort(second)
