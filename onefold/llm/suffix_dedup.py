@@ -42,6 +42,7 @@ from onefold.llm.batches import (
     owners_of,
     sliced,
     slices,
+    sums,
     window_hashes,
     window_starts,
 )
@@ -232,9 +233,17 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _repeated_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The spans of repeated strings in the segments. A few whole partitions are sorted together."""
     for batch in batches:
+        # Where every segment has a copy, all suffixes are known to have an equal neighbour.
         members, bounds = flattened(batch["members"])
+        has_single = sums(members.field("copies").to_numpy() == 1, bounds) > 0
+        doc, version, _, texts = batch["members"].filter(~has_single).flatten().flatten()
+        sizes = np.diff(as_bytes(texts)[1]).astype(np.int32)
+        yield pa.record_batch({"doc": doc, "version": version, "start": np.zeros_like(sizes), "end": sizes})
+
+        partitions = batch["members"].filter(has_single)
+        members, bounds = flattened(partitions)
         for rows in slices(as_bytes(members.field("text"))[1][bounds], SORT_BYTES):
-            doc, version, copies, texts = batch["members"][rows].flatten().flatten()
+            doc, version, copies, texts = partitions[rows].flatten().flatten()
             data, offsets = as_bytes(texts)
             is_start = np.zeros(len(data), bool)
             is_start[window_starts(offsets, length)] = True
