@@ -33,6 +33,7 @@ from onefold.llm.batches import (
     Words,
     as_bytes,
     as_lists,
+    as_structs,
     batch_udf,
     changes,
     consecutive,
@@ -46,7 +47,7 @@ from onefold.llm.batches import (
     window_hashes,
     window_starts,
 )
-from onefold.llm.rows import KEY, broadcast_if_few, conclude, keyed, per_document, text_or_empty
+from onefold.llm.rows import KEY, broadcast_if_few, conclude, keyed, per_document, text_or_empty, with_fields
 from onefold.llm.spans import attach_spans, merge_packed, merged_spans, total_length
 from onefold.operators.joins import lookup
 from onefold.sources.scratch import stage, stage_counted
@@ -96,15 +97,17 @@ def remove_repeated_bytes(
         passages = conclude(docs.sparkSession, "repeated-words", lambda: _passages(texts, min_words))
         spans = spans.join(passages.withColumnRenamed("removed_spans", "passages").hint("merge"), KEY, "full")
     docs, text = attach_spans(docs, spans, id_col, text_col), text_or_empty(text_col).cast("binary")
-    if min_words and cut_passages:
-        both = batch_udf(_with_passages, SPANS).asNondeterministic()(text, "removed_spans", "passages")
-        docs = docs.withColumn("removed_spans", both).withColumn("n_removed", total_length("removed_spans"))
+    docs = docs.withColumn("n_bytes", F.octet_length(text).cast("bigint"))
     if min_words:
         docs = docs.withColumn("passages", F.coalesce("passages", F.array()))
         docs = docs.withColumn("n_passage_words", total_length("passages"))
+    if min_words and cut_passages:
+        # One function does it all, since every further one would keep another Python worker alive per core.
+        cut = batch_udf(_cut_with_passages, f"removed_spans {SPANS}, kept_bytes binary, kept_text string")
+        docs = with_fields(docs, cut.asNondeterministic()(text, "removed_spans", "passages"))
+        return docs.withColumn("n_removed", total_length("removed_spans"))
     return docs.withColumns(
         {
-            "n_bytes": F.octet_length(text).cast("bigint"),
             "kept_bytes": batch_udf(_kept_bytes, "binary")(text, "removed_spans"),
             "kept_text": batch_udf(_kept_text, "string").asNondeterministic()(text, "removed_spans"),
         }
@@ -146,7 +149,8 @@ def _repeats(texts: DataFrame, length: int, choices: int | None = None) -> DataF
 def _passages(texts: DataFrame, width: int) -> DataFrame:
     """``merged_spans`` of the repeated runs of ``width`` words. Only codes that match whole count."""
     size = WORD_CODE.itemsize
-    repeats = _repeats(texts.withColumn("text", batch_udf(_word_codes, "binary")("text")), width * size)
+    coded = stage(texts.withColumn("text", batch_udf(_word_codes, "binary")("text")), "word-codes")
+    repeats = _repeats(coded, width * size)
     whole = repeats.selectExpr(*KEY, f"(start + {size - 1}) DIV {size} AS start", f"end DIV {size} AS end")
     return merged_spans(whole.where(whole.end - whole.start >= width))
 
@@ -156,14 +160,15 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return from_bytes(words.hashes()[0].astype(WORD_CODE), words.bounds)
 
 
-def _with_passages(texts: pa.Array, spans: pa.Array, passages: pa.Array) -> pa.Array:
-    """The union of the spans of bytes and the passages, each of which runs from its first word to its last."""
+def _cut_with_passages(texts: pa.Array, spans: pa.Array, passages: pa.Array) -> pa.Array:
+    """The union of the spans and the passages, each from its first word to its last, and what that leaves."""
     words, (spans, span_bounds), (passages, bounds) = Words(texts), flattened(spans), flattened(passages)
     first, last = (edge.to_numpy() + words.bounds[owners_of(bounds)] for edge in passages.flatten())
     starts = np.append(spans.field("start"), words.starts[first] - words.offsets[owners_of(bounds)])
     ends = np.append(spans.field("end"), words.ends[last - 1] - words.offsets[owners_of(bounds)])
     by_text = np.append(owners_of(span_bounds), owners_of(bounds)).argsort()
-    return merge_packed(as_lists((starts << 32 | ends - starts)[by_text], span_bounds + bounds))
+    spans = merge_packed(as_lists((starts << 32 | ends - starts)[by_text], span_bounds + bounds))
+    return as_structs(removed_spans=spans, kept_bytes=_kept_bytes(texts, spans), kept_text=_kept_text(texts, spans))
 
 
 def _sorted_and_compared(segments: DataFrame, length: int) -> DataFrame:
