@@ -9,6 +9,10 @@
 Blocks send a window once however often they have it. The sketch also tells which windows very many
 blocks have. Those are settled by a partial aggregate and a salted join, so the occurrences that
 meet in one task are bounded even for a passage in a third of all documents.
+
+Every block with such a passage would still write to the same shards. So the sketches of a large corpus
+are merged in a tree: one of n relays adds up n shards for an n-th of the blocks, stands in for those
+blocks on the next level, and passes the answers back. No task has more than about a shard's worth of entries.
 """
 
 from __future__ import annotations
@@ -47,6 +51,8 @@ from onefold.sources.scratch import stage, stage_measured, stage_result
 BLOCK_BYTES = 1 << 21
 # The sketch gets one shard for this much text.
 SHARD_BYTES = 1 << 23
+# A task merges the sketches of about this many blocks or relays at most.
+FAN_IN = 4096
 # A shard consists of pages with DEPTH rows of counters. A window counts in one page, once in each
 # row, so its counters can be named by one 32-bit address: the page and a column per row.
 DEPTH, COLUMN_BITS = 3, 4
@@ -54,8 +60,9 @@ PAGE_BITS = 32 - DEPTH * COLUMN_BITS
 # A window with a higher estimate is crowded: its occurrences are never brought together.
 CROWD_COUNT = 10_000
 
-_SKETCHES = "block bigint, shard bigint, addresses binary, counts binary"
-_ESTIMATES = "block bigint, shard bigint, addresses binary, crowded binary"
+_COUNT = np.dtype("<u2")
+_SKETCHES = "block bigint, shard int, addresses binary, counts binary"
+_ESTIMATES = "block bigint, shard int, addresses binary, crowded binary"
 _WINDOWS = "doc bigint, version bigint, start int, end int, high bigint, low bigint, crowded boolean"
 _FINGERPRINT = ["high", "low"]
 
@@ -78,15 +85,12 @@ def remove_repeated_windows(
     def suspect_windows() -> DataFrame:
         packed = keyed(docs, id_col, text_col).mapInArrow(partial(_pack, BLOCK_BYTES), "texts binary, size bigint")
         blocks = packed.withColumn("block", F.monotonically_increasing_id())
-        blocks, corpus = stage_measured(blocks, "text-blocks", size=F.sum("size"))
-        shards = max(math.ceil((corpus["size"] or 0) / SHARD_BYTES), 1)
+        blocks, corpus = stage_measured(blocks, "text-blocks", size=F.sum("size"), count=F.count("*"))
+        shards, span = max(math.ceil((corpus["size"] or 0) / SHARD_BYTES), 1), _relays_for(corpus["count"])
 
-        sketches = blocks.mapInArrow(partial(_sketch, window, shards), _SKETCHES)
-        estimates = sketches.groupBy("shard").applyInArrow(_estimated_repeats, _ESTIMATES)
-        answers = F.collect_list(F.struct("shard", "addresses", "crowded"))
-        suspects = estimates.groupBy("block").agg(answers.alias("suspects"))
-        second_pass = blocks.join(stage(suspects, "suspects").hint("merge"), "block")
-        return second_pass.mapInArrow(partial(_suspect_windows, window, shards), _WINDOWS)
+        sketches = blocks.mapInArrow(partial(_sketch, window, shards, span=span), _SKETCHES)
+        second_pass = blocks.join(_suspects(sketches, span).hint("merge"), "block")
+        return second_pass.mapInArrow(partial(_suspect_windows, window, shards, span), _WINDOWS)
 
     def repeats() -> DataFrame:
         windows = stage_result(docs.sparkSession, "suspect-windows", suspect_windows)
@@ -99,6 +103,28 @@ def remove_repeated_windows(
     return with_fields(docs, cut(text_or_empty(text_col), "removed_spans"))
 
 
+def _relays_for(senders: int) -> int:
+    """How many tasks share the senders of a shard. Each takes as many shards, so a single one is the shard's own."""
+    return max(math.ceil(senders / FAN_IN), 1)
+
+
+def _suspects(sketches: DataFrame, span: int) -> DataFrame:
+    """``(block, suspects)``: the merged sketch's answers to each sender, whose parts cover ``span`` shards each."""
+    if span == 1:
+        # Shards are equally full, so dealing them out in turn is more even than hashing them.
+        tasks = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = sketches.repartitionById(tasks, "shard").groupBy("shard")
+        estimates = parts.applyInArrow(_estimated_repeats, _ESTIMATES)
+    else:
+        dealt = sketches.withColumn("relay", F.expr(f"shard + pmod(xxhash64(block), {span})"))
+        parts, onward = stage(dealt, "sketches").groupBy("relay"), _relays_for(span)
+        heard = _suspects(parts.applyInArrow(lambda own: _merged(own, span, onward), _SKETCHES), onward)
+        both = parts.cogroup(heard.groupBy("block"))
+        estimates = both.applyInArrow(lambda own, told: _passed_back(own, span, told, onward), _ESTIMATES)
+    answers = F.collect_list(F.struct("shard", "addresses", "crowded"))
+    return stage(estimates.groupBy("block").agg(answers.alias("suspects")), "suspects")
+
+
 def _all_but_the_earliest(windows: DataFrame) -> DataFrame:
     """``(doc, version, start)`` of the occurrences whose fingerprint also has an earlier place."""
     place = [*KEY, "start"]
@@ -133,28 +159,56 @@ def _entries(hashes: np.ndarray, shards: int) -> np.ndarray:
     return (hashes >> 32) % shards << 32 | hashes & 0xFFFFFFFF
 
 
-def _sketch(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every block's sketch in sparse form, by shard. Counts stop at two, which is all that matters."""
+def _address_type(span: int) -> np.dtype:
+    return np.dtype("<u4" if span == 1 else "<u8")
+
+
+def _numbers(packed: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = as_bytes(packed)
+    return data.view(kind), offsets // kind.itemsize
+
+
+def _as_parts(sender: pa.Scalar, entries: np.ndarray, counts: np.ndarray, span: int) -> pa.RecordBatch:
+    """Sorted entries and their counts, in a row per ``span`` shards. Addresses count from the first of those."""
+    firsts = (entries >> 32) // span * span
+    offsets = np.append(np.flatnonzero(changes(firsts)), len(entries))
+    return pa.record_batch(
+        {
+            "block": pa.repeat(sender, len(offsets) - 1),
+            "shard": firsts[offsets[:-1]].astype(np.int32),
+            "addresses": from_bytes((entries - (firsts << 32)).astype(_address_type(span)), offsets),
+            "counts": from_bytes(counts.astype(_COUNT), offsets),
+        }
+    )
+
+
+def _as_entries(shards: pa.Array, addresses: pa.Array, span: int) -> np.ndarray:
+    """The reverse of ``_as_parts``."""
+    addresses, offsets = _numbers(addresses, _address_type(span))
+    return (shards.to_numpy().astype(np.uint64)[owners_of(offsets)] << 32) + addresses
+
+
+def _sketch(window: int, shards: int, batches: Iterator[pa.RecordBatch], span: int = 1) -> Iterator[pa.RecordBatch]:
+    """Every block's sketch in sparse form. Counts stop at two, which is all that matters."""
     for row, block in _unpacked(batches):
         words = Words(block["text"])
         hashes = window_hashes(words.hashes()[0], window)[window_starts(words.bounds, window)]
         entries, counts = np.unique(_entries(hashes, shards), return_counts=True)
-        offsets = np.append(np.flatnonzero(changes(entries >> 32)), len(entries))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(row["block"][0], len(offsets) - 1),
-                "shard": (entries[offsets[:-1]] >> 32).astype(np.int64),
-                "addresses": from_bytes(entries.astype("<u4"), offsets),
-                "counts": from_bytes(np.minimum(counts, 2).astype(np.uint8), offsets),
-            }
-        )
+        yield _as_parts(row["block"][0], entries, np.minimum(counts, 2), span)
+
 
+def _merged(parts: pa.Table, span: int, onward: int) -> pa.Table:
+    """The sum of a relay's parts, in parts of ``onward`` shards. Counts stop once they mean a crowd."""
+    entries = _as_entries(parts["shard"], parts["addresses"].combine_chunks(), span)
+    entries, index = np.unique(entries, return_inverse=True)
+    counts = np.bincount(index, _numbers(parts["counts"].combine_chunks(), _COUNT)[0])
+    return pa.table(_as_parts(parts["relay"][0], entries, np.minimum(counts, CROWD_COUNT + 1), onward))
 
-def _estimated_repeats(sketches: pa.Table) -> pa.Table:
-    """Merge the blocks' parts of one shard, and return of each part what may occur twice, and what is crowded."""
-    addresses = as_bytes(sketches["addresses"].combine_chunks())[0].view("<u4")
-    counts, offsets = as_bytes(sketches["counts"].combine_chunks())
-    counts = counts.astype(np.uint32)
+
+def _estimated_repeats(parts: pa.Table) -> pa.Table:
+    """Add up the parts of one shard in its counters, and answer each of them."""
+    addresses, _ = _numbers(parts["addresses"].combine_chunks(), _address_type(1))
+    counts = _numbers(parts["counts"].combine_chunks(), _COUNT)[0].astype(np.uint32)
     pages = addresses >> DEPTH * COLUMN_BITS << COLUMN_BITS
     estimates = np.full(len(addresses), np.iinfo(np.uint32).max, np.uint32)
     for row in range(DEPTH):
@@ -162,20 +216,33 @@ def _estimated_repeats(sketches: pa.Table) -> pa.Table:
         counters = np.zeros(1 << PAGE_BITS + COLUMN_BITS, np.uint32)
         np.add.at(counters, cells, counts)
         np.minimum(estimates, counters[cells], out=estimates)
-    answers = sketches.select(["block", "shard"])
-    for name, chosen in (("addresses", estimates > 1), ("crowded", estimates > CROWD_COUNT)):
+    return _answers(parts, 1, estimates > 1, estimates > CROWD_COUNT)
+
+
+def _passed_back(parts: pa.Table, span: int, told: pa.Table, onward: int) -> pa.Table:
+    """A relay's answers to its parts, from what it was told about their sum."""
+    entries = _as_entries(parts["shard"], parts["addresses"].combine_chunks(), span)
+    shard, suspects, crowded = told["suspects"].combine_chunks().flatten().flatten()
+    return _answers(parts, span, _listed(entries, shard, suspects, onward), _listed(entries, shard, crowded, onward))
+
+
+def _answers(parts: pa.Table, span: int, repeated: np.ndarray, crowded: np.ndarray) -> pa.Table:
+    """Of each part, the addresses that may occur twice and those that are crowded; no row if it has none."""
+    addresses, offsets = _numbers(parts["addresses"].combine_chunks(), _address_type(span))
+    answers = parts.select(["block", "shard"])
+    for name, chosen in (("addresses", repeated), ("crowded", crowded)):
         answers = answers.append_column(name, from_bytes(addresses[chosen], offsets_of(sums(chosen, offsets))))
-    return answers.filter(sums(estimates > 1, offsets) > 0)
+    return answers.filter(sums(repeated, offsets) > 0)
 
 
-def _listed(entries: np.ndarray, shards: pa.Array, addresses: pa.Array) -> np.ndarray:
+def _listed(entries: np.ndarray, shards: pa.Array, addresses: pa.Array, span: int) -> np.ndarray:
     """Which entries are among the packed addresses that the shards have answered with."""
-    packed, offsets = as_bytes(addresses)
-    answered = shards.to_numpy().astype(np.uint64)[owners_of(offsets // 4)] << 32 | packed.view("<u4")
-    return pc.is_in(entries, pa.array(answered)).to_numpy(zero_copy_only=False)
+    return pc.is_in(entries, pa.array(_as_entries(shards, addresses, span))).to_numpy(zero_copy_only=False)
 
 
-def _suspect_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suspect_windows(
+    window: int, shards: int, span: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A block's first occurrence of every suspect window, with its fingerprint ``(high, low)``.
 
     Its later occurrences are removed in any case, and come as runs without a fingerprint.
@@ -185,7 +252,7 @@ def _suspect_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]
         words = Words(block["text"])
         high, low = (window_hashes(half, window) for half in words.hashes())
         starts = window_starts(words.bounds, window)
-        starts = starts[_listed(_entries(high[starts], shards), shard, suspects)]
+        starts = starts[_listed(_entries(high[starts], shards), shard, suspects, span)]
         high, low, owners = high[starts].view(np.int64), low[starts].view(np.int64), owners_of(words.bounds)[starts]
         doc, version = (block[name].to_numpy()[owners] for name in KEY)
         start = (starts - words.bounds[owners]).astype(np.int32)
@@ -207,7 +274,7 @@ def _suspect_windows(window: int, shards: int, batches: Iterator[pa.RecordBatch]
                 "end": start[np.concatenate([first, run_to])] + window,
                 "high": pa.array(high[chosen], mask=is_run),
                 "low": pa.array(low[chosen], mask=is_run),
-                "crowded": _listed(_entries(high[chosen].view(np.uint64), shards), shard, crowded),
+                "crowded": _listed(_entries(high[chosen].view(np.uint64), shards), shard, crowded, span),
             }
         ).take(np.argsort(chosen))
 

@@ -65,6 +65,26 @@ def test_crowded_windows_are_never_ranked_in_one_task(spark, as_on_a_cluster, mo
     assert largest[False] <= 5 and largest[True] > 50
 
 
+def test_relays_bound_what_a_shard_hears_and_change_no_result(spark, monkeypatch):
+    for name, value in {"BLOCK_BYTES": 500, "SHARD_BYTES": 4000, "FAN_IN": 5, "CROWD_COUNT": 20}.items():
+        monkeypatch.setattr(substring_dedup, name, value)
+    suspects, settle, most_parts, largest = substring_dedup._suspects, substring_dedup._all_but_the_earliest, [], {}
+
+    def counted(sketches, span):
+        most_parts.append(sketches.groupBy("shard").count().groupBy().max("count").first()[0])
+        return suspects(sketches, span)
+
+    def measured(windows):
+        largest.update(windows.groupBy("crowded", "high", "low").count().groupBy("crowded").max("count").collect())
+        return settle(windows)
+
+    monkeypatch.setattr(substring_dedup, "_suspects", counted)
+    monkeypatch.setattr(substring_dedup, "_all_but_the_earliest", measured)
+    assert_rows(findings(remove_repeated_windows(documents(spark, DOCS))), one_by_one(DOCS, 20))
+    assert len(most_parts) == 3 and most_parts[0] > 50 and most_parts[-1] <= 5
+    assert largest[False] <= 20 and largest[True] > 50
+
+
 def test_windows_of_one_word(spark):
     docs = [(2, "a b c"), (1, "c c d"), (3, "a"), (4, "b e")]
     assert_rows(findings(remove_repeated_windows(documents(spark, docs), window=1)), one_by_one(docs, 1))
