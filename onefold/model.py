@@ -17,12 +17,16 @@ CONTROL_AMOUNTS = ("total", "line_total")
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its column types in order, the columns that identify a row, and SQL for a figure to sum."""
+    """A table's name, its column types in order, and the columns that identify a row.
+
+    ``tally`` is SQL for a figure to sum, and ``counter`` a column whose values grow from run to run.
+    """
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...] = ()
     tally: str | None = None
+    counter: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -105,7 +109,7 @@ class Entity:
             types |= {column: kind} | {parent.key: ID for parent in self.parents if parent.id == column}
         types |= {"source_ids": ID_LIST} if self.merged else {}
         types |= {"loaded_at": TIME, "updated_at": TIME}
-        return Table(f"dst_{self.plural}", types, (self.id,), self.control_amount)
+        return Table(f"dst_{self.plural}", types, (self.id,), self.control_amount, counter=self.key)
 
 
 def _texts(*columns: str) -> dict[str, str]:

@@ -40,7 +40,7 @@ from onefold.operators import constraints
 from onefold.operators.checks import ChecksFailed, Totals, reconcile, totals_of
 from onefold.operators.frames import named, union_all
 from onefold.operators.lineage import consolidation_rows, implied_lineage, lineage_rows
-from onefold.operators.upsert import INSERTED, KEPT, UPDATED, action_counts, highest_key, new_keys, upsert
+from onefold.operators.upsert import INSERTED, KEPT, UPDATED, action_counts, new_keys, upsert
 from onefold.plans.reconciliation import count_orphans, stored_totals
 from onefold.plans.transform import Transformed
 from onefold.session import in_parallel, together, utc_now
@@ -268,7 +268,7 @@ class Load:
         unknown, highest = together(
             self.spark,
             lambda: absent(entity.target, self.target.parts(entity.target), incoming),
-            lambda: highest_key(entity, self.target.read(entity.target)),
+            lambda: self.target.highest(entity.target),
         )
         return new_keys(entity, unknown, after=highest)
 

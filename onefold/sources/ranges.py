@@ -42,13 +42,17 @@ _JOIN_BY_RANGE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 class Part(NamedTuple):
-    """A folder of a table. For a range: its first id, its table's buckets, its rows and the sum of their ``tally``."""
+    """A folder of a table. For a range: its first id, its table's buckets, its rows and the sum of their ``tally``.
+
+    ``highest`` is the greatest value of its ``counter``: ``LOWEST`` if it has none, and ``None`` if not measured.
+    """
 
     folder: str
     start: int = LOWEST
     buckets: int = 0
     rows: int = 0
     tally: str = "0"
+    highest: int | None = None
 
 
 def scan(spark: SparkSession, table: Table, parts: Iterable[Part]) -> DataFrame:
@@ -89,6 +93,14 @@ def totals(spark: SparkSession, table: Table, parts: list[Part]) -> tuple[int, D
     return sum(part.rows for part in parts), sum((Decimal(part.tally) for part in parts), Decimal(0))
 
 
+def highest(spark: SparkSession, table: Table, parts: list[Part]) -> int:
+    """The greatest value of the ``counter``, or 0 without any. Only parts that were not measured are read."""
+    values = {part.highest for part in parts}
+    if unmeasured := [part for part in parts if part.highest is None]:
+        values.add(scan(spark, table, unmeasured).agg(_highest(table)).first()[0])
+    return max(values - {None, LOWEST}, default=0)
+
+
 class Layout:
     """The ranges of a table once rows with the ``keys`` are in it, and the way to rewrite those that they touch.
 
@@ -133,7 +145,8 @@ class Layout:
         writer = conform(rows, ranged).withColumn(_FOLDER, F.col(RANGE)).write.partitionBy(_FOLDER)
         with self._catalog_name() as name:
             writer.bucketBy(self._buckets, RANGE).saveAsTable(name, "parquet", path=folder)
-        measured = scan(self._spark, ranged, [Part(folder)]).groupBy(RANGE).agg(*_measures(ranged)).collect()
+        by_range = scan(self._spark, ranged, [Part(folder)]).groupBy(RANGE)
+        measured = by_range.agg(*_measures(ranged), _highest(ranged)).collect()
         written = [Part(f"{folder}/{_FOLDER}={start}", start, self._buckets, *size) for start, *size in measured]
         return sorted(self._untouched + written, key=lambda part: part.start)
 
@@ -193,5 +206,9 @@ def _measures(table: Table) -> list[Column]:
     return [F.count("*"), F.expr(f"string(coalesce(sum({table.tally or 0}), 0))")]
 
 
+def _highest(table: Table) -> Column:
+    return F.coalesce(F.max(table.counter), F.lit(LOWEST)) if table.counter else F.lit(None)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -70,6 +70,12 @@ class TableStore:
         parts = self.parts(table)
         return ranges.scan(self.spark, table, parts if around is None else ranges.holding(table, parts, around))
 
+    def read_since(self, table: Table, least: int | None) -> DataFrame:
+        """The rows whose ``counter`` has reached ``least``, without opening other ranges; none for ``None``."""
+        parts = [] if least is None else self.parts(table)
+        recent = ranges.scan(self.spark, table, (p for p in parts if p.highest is None or p.highest >= least))
+        return recent.where(recent[table.counter] >= least)
+
     def read_run(self, table: Table, run: int) -> DataFrame:
         """What one run appended to a log."""
         return ranges.scan(self.spark, table, (part for part in self.parts(table) if part.start == run))
@@ -86,6 +92,9 @@ class TableStore:
     def totals(self, table: Table) -> tuple[int, Decimal]:
         return ranges.totals(self.spark, table, self.parts(table))
 
+    def highest(self, table: Table) -> int:
+        return ranges.highest(self.spark, table, self.parts(table))
+
     def signature(self, tables: Iterable[Table]) -> str:
         """A value that changes whenever one of the tables does."""
         present = [table for table in tables if self.has(table)]

@@ -92,6 +92,26 @@ def test_ranges_follow_any_sequence_of_changes(spark, tmp_path):
         assert max(part.rows for part in store.parts(SALES)) <= 2 * ranges.RANGE_ROWS
 
 
+def test_the_counter_is_known_per_range_and_leads_to_the_latest_changes(spark, tmp_path, monkeypatch):
+    stamped = Table("stamped", {"id": "bigint", "run": "bigint"}, ("id",), counter="run")
+    store = TableStore(spark, str(tmp_path))
+    assert store.highest(stamped) == 0
+    write_file(tmp_path / "stamped.parquet", stamped, [{"id": n, "run": -2 if n == 3 else None} for n in range(40)])
+    assert store.highest(stamped) == -2 and store.read_since(stamped, -2).collect() == [(3, -2)]
+
+    store.merge(stamped, frame(spark, stamped, [{"id": 15, "run": 7}, {"id": 25, "run": 6}]))
+    store.merge(stamped, frame(spark, stamped, [{"id": 26, "run": 8}]))
+    store.commit()
+    store = TableStore(spark, str(tmp_path))
+    recent = store.read_since(stamped, 7)
+    assert sorted(recent.collect()) == [(15, 7), (26, 8)]
+    assert {Path(file).parent.name for file in recent.inputFiles()} == {"range_start=10", "range_start=20"}
+    assert store.read_since(stamped, 9).collect() == store.read_since(stamped, None).collect() == []
+
+    monkeypatch.setattr(ranges, "scan", lambda *_: pytest.fail("A measured table was read."))
+    assert store.highest(stamped) == 8
+
+
 def test_a_key_without_an_id_is_ranged_by_its_hash(spark, tmp_path):
     words, store = Table("words", {"word": "string", "n": "int"}, ("word",)), TableStore(spark, str(tmp_path))
     store.replace(words, spark.range(50).selectExpr("string(id) AS word", "1 AS n"))
