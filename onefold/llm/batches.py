@@ -22,15 +22,23 @@ def batch_udf(function: Callable[..., pa.Array], returns: str, size: int = SLICE
     """A column function that calls ``function`` on slices whose first argument has about ``size`` bytes or items."""
 
     def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        _release_memory()
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             _, offsets = flattened(columns[0]) if hasattr(columns[0], "value_lengths") else as_bytes(columns[0])
             for rows in slices(offsets, size):
                 yield function(*(column[rows] for column in columns))
+        _release_memory()
 
     return arrow_udf(in_slices, returns)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and the allocators of Arrow and NumPy would each keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size along with its class, which executors cannot import."""
 

@@ -118,7 +118,7 @@ def _classes(docs: DataFrame, method: OrderMinHash, id_col: str, text_col: str)
             *KEY, f"nullif(head.doc, {NO_ID}) AS class_id", "class_size", "head = struct(doc, version) AS is_first"
         )
 
-    return conclude(docs.sparkSession, "near-duplicate-classes", work)
+    return conclude(docs.sparkSession, "near-duplicate-classes", work, small_batches=True)
 
 
 def _components(nodes: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:

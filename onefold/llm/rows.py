@@ -22,6 +22,9 @@ NO_ID = 2**63 - 1
 # Tables of a few numbers per row are broadcast up to this counted size.
 BROADCAST_ROWS = 1_000_000
 
+# A task holds several copies of its Arrow batch, all outside the JVM's heap. Operators that gain
+# nothing from large batches ask for these.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Intermediate results are about as large as the corpus. These keep them compact and short-lived.
 FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -77,9 +80,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def conclude(spark: SparkSession, purpose: str, work: Callable[[], DataFrame]) -> DataFrame:
+def conclude(
+    spark: SparkSession, purpose: str, work: Callable[[], DataFrame], small_batches: bool = False
+) -> DataFrame:
     """Run the passes of an operator and keep only their result in the shared folder."""
-    with settings(spark, FRUGAL):
+    with settings(spark, FRUGAL | SMALL_BATCHES if small_batches else FRUGAL):
         return stage_result(spark, purpose, work)
 
 

@@ -92,9 +92,10 @@ def remove_repeated_bytes(
     if min_words is not None and min_words < 1:
         raise ValueError("A repeated run must have at least one word.")
     texts = keyed(docs, id_col, text_col).selectExpr(*KEY, "1L AS copies", "binary(text) AS text")
-    spans = conclude(docs.sparkSession, "repeated-bytes", lambda: merged_spans(_repeats(texts, min_bytes)))
+    search = partial(conclude, docs.sparkSession, small_batches=True)
+    spans = search("repeated-bytes", lambda: merged_spans(_repeats(texts, min_bytes)))
     if min_words:
-        passages = conclude(docs.sparkSession, "repeated-words", lambda: _passages(texts, min_words))
+        passages = search("repeated-words", lambda: _passages(texts, min_words))
         spans = spans.join(passages.withColumnRenamed("removed_spans", "passages").hint("merge"), KEY, "full")
     docs, text = attach_spans(docs, spans, id_col, text_col), text_or_empty(text_col).cast("binary")
     docs = docs.withColumn("n_bytes", F.octet_length(text).cast("bigint"))
