@@ -3,6 +3,9 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents.parquet``
 and ``benchmark.parquet``. All but the last return the columns that they were given, whatever their
 names. In every stage a null text counts as empty, a null id as the largest, and no rows give no rows.
+
+Executors live through all stages, so their memory is kept low: unless the session has a size for Arrow
+batches, the stages whose result still passes through Python when it is written give it a small one.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from onefold.llm.decontamination import decontaminate
 from onefold.llm.language_id import identify_language, learn_dictionaries
 from onefold.llm.near_dedup import drop_near_duplicates
 from onefold.llm.queries import default_tokenizer, read
+from onefold.llm.rows import SMALL_BATCHES
 from onefold.llm.suffix_dedup import remove_repeated_bytes
 from onefold.sources.scratch import stage_result
 
@@ -27,6 +31,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Rows without a label are judged like the others, and repeated rows stay or go together.
     """
+    _prefer_small_batches(spark)
     return _unwrapped(identify_language(_wrapped(docs), learn_dictionaries(docs)).where("NOT lang_rejected"))
 
 
@@ -40,6 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows a changed text. A row from which nothing is cut stays exactly as it is.
     """
+    _prefer_small_batches(spark)
     cut = remove_repeated_bytes(_wrapped(docs), min_bytes=250, min_words=51)
     changed = {"text": cut.kept_text}
     if "n_chars" in docs.columns:
@@ -55,6 +61,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens, decodes_to_text)`` for every row."""
+    _prefer_small_batches(spark)
     return bpe.round_trip(docs.select("doc_id", "text"), default_tokenizer()).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "decoded = coalesce(text, '') AS decodes_to_text"
     )
@@ -77,6 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Id and text beside the rest of the row, so that no finding of an operator replaces one of its columns."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
