@@ -4,6 +4,8 @@ import pyarrow as pa
 
 import corpus_pipeline
 from onefold.llm.queries import read
+from onefold.llm.rows import SMALL_BATCHES
+from onefold.session import settings
 from onefold.sources.scratch import stage
 from tests.llm.corpus import CLASHING, ODD_DOCS, edited, prose, write_tables
 from tests.support import records_of
@@ -77,3 +79,13 @@ def test_passages_of_over_fifty_words_are_cut_however_short_the_words(spark, tmp
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, corpus(tmp_path, []))
     assert tokens.columns == ["doc_id", "token_ids", "n_tokens", "decodes_to_text"] and tokens.isEmpty()
+
+
+def test_batches_are_small_unless_the_session_has_its_own_size(spark):
+    [(name, small)] = SMALL_BATCHES.items()
+    with settings(spark, {name: "32m"}):
+        corpus_pipeline._prefer_small_batches(spark)
+        assert spark.conf.get(name) == "32m"
+        spark.conf.unset(name)
+        corpus_pipeline._prefer_small_batches(spark)
+        assert spark.conf.get(name) == small
