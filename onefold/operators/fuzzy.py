@@ -7,6 +7,7 @@ with a signature in common are compared, and the pairs found are unfolded again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 from string import ascii_lowercase
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from onefold.operators.frames import spread, union_all
+from onefold.operators.frames import union_all
 from onefold.operators.joins import lookup, pairs_in_blocks, tiled_join
 from onefold.session import together
 from onefold.sources.scratch import stage, stage_measured
@@ -30,6 +31,13 @@ MAX_SPLITS = 4
 BANDS = 112
 BAND_HASHES = 14
 POOL_HASHES = 512
+# Each band is searched in shards of about this many texts, and a task takes a few shards.
+SHARD_TEXTS = 2_000_000
+SHARDS_PER_TASK = 2
+# The Arrow batches of texts whose band hashes are packed together.
+PACKED_BATCHES = 8
+# A text in one band, as it is shuffled. Its id is given as the step from the id before it.
+_ENTRY = np.dtype([("bucket", "<u4"), ("id_step", "<i8"), ("size", "<u4")])
 
 
 def near_name_pairs(members: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -169,23 +177,73 @@ def _trigrams(text: str) -> Column:
 
 def _minhash_candidates(texts: DataFrame, threshold: float) -> DataFrame:
     """The distinct pairs ``(id_a, id_b)`` of texts that agree in a band and whose sizes allow the threshold."""
-    hash_bands = _band_hasher(BANDS, BAND_HASHES, POOL_HASHES)
-    sketches = spread(texts, "original_id").mapInArrow(hash_bands, "original_id long, size long, bands array<long>")
-    buckets = stage(sketches, "minhash").select("original_id", "size", F.explode("bands").alias("bucket"))
-    pairs = pairs_in_blocks(buckets, ["bucket"], "original_id")
+    pairs = pairs_in_blocks(_shared_buckets(texts), ["bucket"], "original_id")
     pairs = pairs.where(F.expr("least(a.size, b.size) / greatest(a.size, b.size)") >= threshold)
     return pairs.selectExpr("a.original_id AS id_a", "b.original_id AS id_b").distinct()
 
 
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """``(original_id, size, bucket)`` for each band in which a text is not alone in its bucket.
+
+    Nearly all buckets hold one text, and a row per text and band would be a hundred times the input.
+    So the entries are shuffled once, packed by shard, and only those with company become rows. A
+    bucket is known by its shard and 32 bits; a chance match merely proposes a pair that is refuted.
+    """
+    count, cores = texts.count(), texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, count * BANDS // (SHARD_TEXTS * SHARDS_PER_TASK))
+    pack = _band_packer(_band_hasher(BANDS, BAND_HASHES, POOL_HASHES), count // SHARD_TEXTS + 1, PACKED_BATCHES, _ENTRY)
+    by_id = texts.repartitionByRange("original_id").sortWithinPartitions("original_id")
+    shards = by_id.mapInArrow(pack, "shard long, entries binary").repartition(tasks, "shard").groupBy("shard")
+    shared = shards.applyInArrow(_shard_searcher(_ENTRY), "original_id long, size long, bucket long")
+    return stage(shared, "shared-buckets")
+
+
+def _band_packer(hash_bands: Callable, shards: int, packed_batches: int, entry: np.dtype) -> Callable:
+    """The task that packs entries by shard, with all first bytes, then all second ones and so on, to compress well."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketches = hash_bands(batches)
+        while held := list(islice(sketches, packed_batches)):
+            ids, sizes, bands = (np.concatenate(arrays, axis=-1) for arrays in zip(*held))
+            for band, hashes in enumerate(bands):
+                shard_of = ((hashes & 0xFFFFFFFF) * shards >> 32).astype(np.min_scalar_type(shards))
+                order = np.argsort(shard_of, kind="stable")
+                numbers, packed = [], []
+                for own in np.split(order, np.flatnonzero(np.diff(shard_of[order])) + 1):
+                    entries = np.rec.fromarrays([hashes[own] >> 32, np.diff(ids[own], prepend=0), sizes[own]], entry)
+                    numbers.append(band * shards + int(shard_of[own[0]]))
+                    packed.append(np.frombuffer(entries, np.uint8).reshape(len(own), -1).T.tobytes())
+                yield pa.record_batch({"shard": numbers, "entries": packed})
+
+    return pack
+
+
+def _shard_searcher(entry: np.dtype) -> Callable:
+    """The task that unpacks a shard and keeps the entries whose bucket occurs more than once."""
+
+    def search(shard: pa.Table) -> pa.Table:
+        packed = (np.frombuffer(block.as_buffer(), np.uint8) for block in shard["entries"])
+        blocks = [np.frombuffer(block.reshape(entry.itemsize, -1).T.tobytes(), entry) for block in packed]
+        ids = np.concatenate([np.cumsum(block["id_step"]) for block in blocks])
+        sizes, buckets = (np.concatenate([block[field] for block in blocks]) for field in ("size", "bucket"))
+        order = np.argsort(buckets)
+        repeats = np.flatnonzero(np.diff(buckets[order]) == 0)
+        shared = order[np.union1d(repeats, repeats + 1)]
+        bucket = shard["shard"][0].as_py() << 32 | buckets[shared].astype(np.int64)
+        return pa.table({"original_id": ids[shared], "size": sizes[shared].astype(np.int64), "bucket": bucket})
+
+    return search
+
+
 def _band_hasher(bands: int, band_hashes: int, pool_hashes: int) -> Callable:
-    """The task that sketches texts. It is a closure, so that executors need not import this package."""
+    """Gives each batch's ids, set sizes and hashes by band. A closure, so executors need not import this package."""
 
-    def hash_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         golden = np.uint64(0x9E3779B97F4A7C15)
         chance = np.random.RandomState(0)
         multipliers = chance.randint(2**32, size=pool_hashes, dtype=np.uint32) | 1
         draws = np.array([chance.choice(pool_hashes, band_hashes, replace=False) for _ in range(bands)])
-        for batch in batches:
+        for batch in filter(len, batches):
             texts = [text.ljust(3) for text in batch["text"].to_pylist()]
             points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
             counts = np.array([len(text) - 2 for text in texts], np.int64)
@@ -201,8 +259,6 @@ def _band_hasher(bands: int, band_hashes: int, pool_hashes: int) -> Callable:
             hashes = np.arange(1, bands + 1, dtype=np.uint64)[:, None] * golden
             for drawn in draws.T:
                 hashes = (hashes ^ pool[drawn]) * golden
-            lists = pa.FixedSizeListArray.from_arrays(hashes.T.ravel().view(np.int64), bands).cast(pa.list_(pa.int64()))
-            sizes = np.bincount(different >> 32)
-            yield pa.record_batch({"original_id": batch["original_id"], "size": sizes, "bands": lists})
+            yield batch["original_id"].to_numpy(), np.bincount(different >> 32), hashes
 
     return hash_bands

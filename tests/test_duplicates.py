@@ -104,6 +104,28 @@ def test_similar_pairs_are_true_and_nearly_complete(spark, any_dir):
     assert len(unequal & found.keys()) >= 0.98 * len(unequal) > 0
 
 
+@pytest.mark.parametrize("shard_texts", [1000, 40], ids=["one shard", "many shards"])
+def test_texts_that_are_alone_in_their_buckets_never_become_bucket_rows(spark, monkeypatch, shard_texts):
+    chance, paired, pairs_in_blocks = random.Random(1), [], fuzzy.pairs_in_blocks
+
+    def counting(rows, block, row_id):
+        if row_id == "original_id":
+            paired.append(rows.count())
+        return pairs_in_blocks(rows, block, row_id)
+
+    monkeypatch.setattr(fuzzy, "pairs_in_blocks", counting)
+    monkeypatch.setattr(fuzzy, "SHARD_TEXTS", shard_texts)
+    people = [(n, *("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=20)) for _ in range(3))) for n in range(200)]
+    near = {-(2**63): 7, 2**63 - 1: 150}
+    people += [(new_id, *people[like][1:3], people[like][3] + "x") for new_id, like in near.items()]
+    customers = spark.createDataFrame(people, "customer_id long, first_name string, last_name string, address string")
+
+    found = fuzzy.similar_pairs(customers).select("id_a", "id_b").collect()
+
+    assert sorted(found) == [(-(2**63), 7), (150, 2**63 - 1)]
+    assert 0 < sum(paired) <= 4 * fuzzy.BANDS
+
+
 def test_spoiled_copies_and_the_keys_they_keep(spark, tmp_path):
     contacts = {"doc_no": "1700000001", "email": "a@x.example", "phone": "0990000001"}
     stored = [{"customer_id": n, **contacts} for n in (1, 13 * 17 * 19, -200, 0)] + [{"customer_id": 247, "phone": "1"}]
