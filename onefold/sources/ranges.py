@@ -9,6 +9,7 @@ read, merged and written back in one task without a shuffle.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -20,7 +21,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onefold.model import ID, Table
+from onefold.model import ID, ID_LIST, TEXT, Table
 from onefold.operators.frames import estimated_bytes
 from onefold.session import settings
 from onefold.sources.scratch import stage
@@ -31,10 +32,14 @@ RANGE = "key_range"
 LOWEST = -(2**63)
 # Ranges are cut to about this many rows once they hold twice as many.
 RANGE_ROWS = 1_000_000
+# A task sorts its range, so one of wide rows gets only as many as take about this much memory.
+RANGE_BYTES = 48 << 20
 # A border is chosen from this many sampled ids per range.
 DRAWS_PER_RANGE = 32
 # A table gets about two buckets per range, and more only once its ranges outnumber them.
 MAX_BUCKETS = 8192
+# A new border is one of this many consecutive ids: the first that gives its range a bucket of its own.
+BORDER_CHOICES = 32
 
 _FOLDER = "range_start"
 # Rows with one key share a range, so a join on both needs only the range to bring them together.
@@ -115,11 +120,11 @@ class Layout:
         self._untouched = [part for part in parts if part.start not in arriving]
         borders = sorted({LOWEST, *(part.start for part in parts)})
         self._cuts = self._cuts_of_crowded_ranges(borders, arriving, keys)
-        borders += [border for new in self._cuts.values() for border in new]
-        self._range = range_of(table, borders)
+        added = [border for new in self._cuts.values() for border in new]
         self._buckets = max((part.buckets for part in parts), default=0)
-        if self._buckets < len(borders):
-            self._buckets = min(2 * len(borders) - 1, MAX_BUCKETS)
+        if self._buckets < (count := len(borders) + len(added)):
+            self._buckets = min(2 * count - 1, MAX_BUCKETS)
+        self._range = range_of(table, borders + self._in_free_buckets(added, borders))
 
     def located(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(RANGE, self._range)
@@ -159,16 +164,37 @@ class Layout:
             return scan(self._spark, self._table, parts).select(*self._table.key)
 
         held = {part.start: part.rows if part.buckets else estimated_bytes(ids_in([part])) for part in self._touched}
-        crowded = {start for start, rows in arriving.items() if rows + held.get(start, 0) > 2 * RANGE_ROWS}
+        size = _range_rows(self._table)
+        crowded = {start for start, rows in arriving.items() if rows + held.get(start, 0) > 2 * size}
         if not crowded:
             return {}
-        draws = min(DRAWS_PER_RANGE, RANGE_ROWS)
+        draws = min(DRAWS_PER_RANGE, size)
         ids = ids_in(part for part in self._touched if part.start in crowded).union(keys.select(*self._table.key))
-        drawn = ids.where(F.pmod(F.xxhash64(*ids.columns), F.lit(RANGE_ROWS // draws)) == 0).distinct()
+        drawn = ids.where(F.pmod(F.xxhash64(*ids.columns), F.lit(size // draws)) == 0).distinct()
         drawn = sorted(drawn.selectExpr(_position(self._table)).dropna().toArrow()[0].to_pylist())
         samples = {at: list(own) for at, own in groupby(drawn, lambda place: borders[bisect_right(borders, place) - 1])}
         return {at: sorted(set(own[draws::draws]) - {at}) for at, own in samples.items() if len(own) > 2 * draws}
 
+    def _in_free_buckets(self, added: list[int], borders: list[int]) -> list[int]:
+        """The ``added`` borders, each moved down by a few ids so that its range lies in as empty a bucket as can be.
+
+        Buckets go by the hash of the border, and left to chance some task would have to sort several ranges.
+        """
+        choices = min(BORDER_CHOICES, _range_rows(self._table) // BORDER_CHOICES)
+        if not added or choices < 2:
+            return added
+        ordered = sorted(borders + added)
+        below = dict(zip(ordered[1:], ordered))
+        options = {border: range(border, max(border - choices, below[border]), -1) for border in added}
+        starts = [{RANGE: start} for own in (borders, *options.values()) for start in own]
+        hashed = small_table(self._spark, starts, f"{RANGE} {ID}").select(RANGE, F.hash(RANGE))
+        bucket = {start: value % self._buckets for start, value in hashed.collect()}
+        loads, chosen = Counter(bucket[border] for border in borders), []
+        for own in options.values():
+            chosen.append(min(own, key=lambda start: loads[bucket[start]]))
+            loads[bucket[chosen[-1]]] += 1
+        return chosen
+
     def _bucketed(self, name: str, parts: set[Part]) -> DataFrame:
         """Spark learns of buckets only from its catalog, so the folders are declared as an external table."""
         self._spark.sql(
@@ -190,6 +216,12 @@ class Layout:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _range_rows(table: Table) -> int:
+    """The rows that a range is cut to. In a sort, a value takes 8 bytes, a text or list about 32, and a row 32 more."""
+    width = 32 + sum(32 if kind in (TEXT, ID_LIST) else 8 for kind in table.types.values())
+    return min(RANGE_ROWS, RANGE_BYTES // width)
+
+
 def _position(table: Table) -> str:
     """SQL for what a table's ranges divide: the id in its key, or failing that a hash of the key."""
     return next((column for column in table.key if table.types[column] == ID), f"xxhash64({', '.join(table.key)})")

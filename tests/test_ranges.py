@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from onefold.model import Table
+from onefold.model import CUSTOMERS, Table
 from onefold.operators.upsert import upsert
 from onefold.sources import ranges
 from onefold.sources.store import TableStore
@@ -119,3 +119,22 @@ def test_a_key_without_an_id_is_ranged_by_its_hash(spark, tmp_path):
     store.merge(words, frame(spark, words, [{"word": "7", "n": 2}]))
     assert len(before) == 5 and len(before - set(store.parts(words))) == 1
     assert dict(store.read(words).groupBy("n").count().collect()) == {1: 49, 2: 1}
+
+
+def test_a_task_writes_one_range_and_wide_rows_get_short_ones(spark, tmp_path, monkeypatch):
+    def rows_by_bucket(table, count):
+        store = TableStore(spark, str(tmp_path / table.name))
+        empty = (f"NULL AS {column}" for column in table.columns[1:])
+        store.replace(table, spark.range(count).selectExpr(f"id AS {table.key[0]}", *empty))
+        bucket = r"regexp_extract(_metadata.file_name, '_(\\d+)[.]', 1) AS bucket"
+        sizes = [size for _, size in store.read(table).selectExpr(bucket).groupBy("bucket").count().collect()]
+        assert sum(sizes) == count
+        return sizes, store.parts(table)
+
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 1024)
+    sizes, parts = rows_by_bucket(SALES, 30_000)
+    assert len(sizes) == len(parts) > 20
+
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 1_000_000)
+    sizes, _ = rows_by_bucket(CUSTOMERS.target, 600_000)
+    assert max(sizes) < 300_000
