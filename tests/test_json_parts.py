@@ -62,3 +62,12 @@ def test_a_large_file_is_shared_among_tasks_and_never_held_whole(spark, tmp_path
     assert pieces.select("split_start").distinct().count() > 5 and max(len(part.payload) for part in parts) < 2500
     assert [element for part in parts[:-1] for element in json.loads(part.payload)["clientes"]] == customers
     assert parts[-1].file_name.endswith("stray.json") and not parts[-1].payload
+
+
+def test_small_files_share_a_task(spark, tmp_path):
+    for number in range(200):
+        (tmp_path / f"{number:03d}.json").write_text(f'{{"clientes": [{ONE}]}}')
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        pieces = json_parts.read_pieces(spark, str(tmp_path))
+    assert pieces.count() == 200
+    assert sum("json-pieces" in file for file in pieces.inputFiles()) == 1
