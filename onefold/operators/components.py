@@ -14,10 +14,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from onefold.operators.joins import lookup
+from onefold.operators.frames import named
+from onefold.operators.joins import fits_broadcast, is_hot, lookup
 from onefold.sources.scratch import stage, stage_measured
 
 # A task holds no more than about this many edges in memory at a time.
@@ -33,10 +34,9 @@ def linked_by_keys(keys: DataFrame, row_id: str, key: list[str]) -> DataFrame:
 
     Holders of a key are tied to its lowest holder only, so a key yields fewer edges than it has holders.
     """
-    hubs = keys.groupBy(*key).agg(F.min(row_id).alias("hub"), F.count("*").alias("holders")).where("holders > 1")
     # Edges travel with their end b: those of an ordinary key stay together, those of a crowd disperse.
     crowded = f"holders > {CROWD_HOLDERS}"
-    edges = lookup(keys, hubs, key, "inner", by=row_id).selectExpr(
+    edges = _with_hubs(keys, row_id, key).selectExpr(
         f"if({crowded}, hub, {row_id}) AS a", f"if({crowded}, {row_id}, hub) AS b"
     )
     return connected_components(edges).withColumnRenamed("node", row_id)
@@ -75,6 +75,28 @@ def connected_components(edges: DataFrame, most_edges: int | None = None) -> Dat
     return components
 
 
+def _with_hubs(keys: DataFrame, row_id: str, key: list[str]) -> DataFrame:
+    """The rows whose key is shared, with its lowest holder as ``hub`` and its number of ``holders``.
+
+    Keys are most of what grouping moves, so they are shuffled only once. A window would put a hot
+    key into one task; those few are aggregated and broadcast back instead.
+    """
+    figures = {"hub": F.min(row_id), "holders": F.count("*")}
+
+    def hubs(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*named(figures)).where("holders > 1")
+
+    def windowed(rows: DataFrame) -> DataFrame:
+        over_key = {name: figure.over(Window.partitionBy(*key)) for name, figure in figures.items()}
+        return rows.dropna(subset=key).withColumns(over_key).where("holders > 1")
+
+    if fits_broadcast(hubs(keys)):
+        return keys.join(hubs(keys), key)
+    if (hot := is_hot(keys, key)) is None:
+        return windowed(keys)
+    return windowed(keys.where(~hot)).unionByName(keys.where(hot).join(F.broadcast(hubs(keys.where(hot))), key))
+
+
 def _collapser(seed: int, slice_edges: int) -> Callable:
     """The task that turns edges into stars. It is a closure, so executors need not import this package."""
 

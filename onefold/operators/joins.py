@@ -116,6 +116,12 @@ def lookup(
     return salted.join(repeated, [*on, "salt"], how).drop("salt")
 
 
+def is_hot(rows: DataFrame, on: list[str]) -> Column | None:
+    """Whether a row has one of the at most ``MAX_HOT_KEYS`` values that ``lookup`` would salt; ``None`` if none has."""
+    hot = list(_salts_of_hot_keys(rows, on))
+    return F.expr(_key_hash(on)).isin(hot) if hot else None
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """An inner join where a key can have many rows on both sides.
 
