@@ -232,13 +232,28 @@ class Load:
             raise ValueError(f"Load {entity.plural} before the rows that point to them.")
         return self.accepted(entity.target)
 
-    def _upsert(self, table: Table, incoming: DataFrame, keys: DataFrame, preserve: Iterable[str] = ()) -> Counts:
-        """Upsert rows into the ranges of ``keys``, a cheap frame with at least their keys, and count what happened."""
+    def _upsert(
+        self,
+        table: Table,
+        incoming: DataFrame,
+        keys: DataFrame,
+        preserve: Iterable[str] = (),
+        surrogates: DataFrame | None = None,
+    ) -> Counts:
+        """Upsert rows into the ranges of ``keys``, a cheap frame with at least their keys, and count what happened.
+
+        ``surrogates`` has the ``counter`` of new rows. They meet it in their range, which spares them a shuffle.
+        """
         incoming = incoming.withColumns({"loaded_at": self._now(), "updated_at": self._now(), "action": F.lit(None)})
         observation = Observation()
 
         def change(stored: DataFrame, layout: Layout) -> DataFrame:
-            merged = upsert(stored, layout.dealt(incoming).drop("action"), layout.on, preserve)
+            if surrogates is None:
+                arriving = layout.dealt(incoming)
+            else:
+                arriving = layout.dealt(incoming.withColumn(table.counter, F.lit(None))).drop(table.counter)
+                arriving = arriving.join(layout.alongside(surrogates).hint("merge"), layout.on, "left")
+            merged = upsert(stored, arriving.drop("action"), layout.on, preserve)
             return merged.observe(observation, *named(action_counts()))
 
         self.target.rewrite(with_action(table), keys, change)
@@ -254,10 +269,10 @@ class Load:
             lambda: constraints.judge(entity, incoming, stored, parents),
             lambda: self._new_keys(entity, incoming),
         )
-        keyed, rejects = accepted.join(keys, entity.id, "left"), Observation()
+        rejects = Observation()
         counts, _ = together(
             self.spark,
-            lambda: self._upsert(entity.target, keyed, incoming, preserve=(entity.key, "loaded_at")),
+            lambda: self._upsert(entity.target, accepted, incoming, (entity.key, "loaded_at"), surrogates=keys),
             lambda: self._record(REJECTS, refused.observe(rejects, F.count("*").alias("count"))),
         )
         return {"rows_read": counts[INSERTED] + counts[UPDATED] + rejects.get["count"], **counts}

@@ -131,7 +131,11 @@ class Layout:
 
     def dealt(self, rows: DataFrame) -> DataFrame:
         """New rows with their ``RANGE``, each in the task that has the stored rows of that range."""
-        return self.located(conform(rows, self._table)).repartition(self._buckets, RANGE)
+        return self.alongside(conform(rows, self._table))
+
+    def alongside(self, rows: DataFrame) -> DataFrame:
+        """``dealt`` for any rows that have the table's key."""
+        return self.located(rows).repartition(self._buckets, RANGE)
 
     @contextmanager
     def stored(self) -> Iterator[DataFrame]:

@@ -4,7 +4,13 @@ import re
 
 import pytest
 
+from onefold.model import PRODUCTS
 from onefold.operators import components
+from onefold.plans.load import Load
+from onefold.sources.ranges import RANGE, Layout
+from onefold.sources.scratch import stage
+from onefold.sources.store import TableStore
+from tests.support import frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -34,3 +40,21 @@ def test_hot_and_ordinary_keys_link_alike_and_null_keys_do_not(spark):
         groups.setdefault(row.component, []).append(row.id)
 
     assert sorted(map(sorted, groups.values())) == [list(range(101)), [200, 201]]
+
+
+def test_new_rows_get_their_keys_without_a_shuffle_of_their_own(spark, tmp_path, monkeypatch):
+    shuffles, write = [], Layout.write
+
+    def recording(layout, rows, folder):
+        shuffles.extend(shuffled_by(rows))
+        return write(layout, rows, folder)
+
+    monkeypatch.setattr(Layout, "write", recording)
+    masters = [{"product_id": 10 * n, "product_code": f"P{n}", "source_ids": [10 * n]} for n in range(1, 6)]
+    incoming = stage(frame(spark, PRODUCTS.transformed, masters), "products")
+
+    load = Load(TableStore(spark, str(tmp_path))).load_tables({PRODUCTS: incoming})
+
+    stored = load.target.read(PRODUCTS.target).select("product_id", "product_key").collect()
+    assert sorted(stored) == [(10 * n, n) for n in range(1, 6)]
+    assert set(shuffles) <= {RANGE}
