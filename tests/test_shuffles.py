@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from onefold.model import PRODUCTS
-from onefold.operators import components
+from onefold.operators import components, joins
+from onefold.operators.survivorship import resolve_cleaned
 from onefold.plans.load import Load
 from onefold.sources.ranges import RANGE, Layout
 from onefold.sources.scratch import stage
 from onefold.sources.store import TableStore
-from tests.support import frame
+from tests.support import assert_same, frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -20,6 +22,29 @@ def shuffled_by(rows):
     return re.findall(r"Exchange hashpartitioning\((\w+)#", rows._jdf.queryExecution().executedPlan().toString())
 
 
+def rows_shuffled_with(column, rows):
+    """Compute the rows, and count those that passed a shuffle together with a column."""
+
+    def below(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        own = 0
+        if plan.nodeName() == "Exchange" and column in plan.schema().fieldNames():
+            own = plan.metrics().apply("shuffleRecordsWritten").value()
+        return own + sum(below(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def generated(spark, table, count, **values):
+    """A stored table of ``count`` rows, with SQL over their ``id`` for some columns and nulls in the others."""
+    columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in table.types.items())
+    return stage(spark.range(count).selectExpr(*columns), table.name)
+
+
 def test_match_keys_are_shuffled_once(spark, monkeypatch):
     plans, connect = [], components.connected_components
     monkeypatch.setattr(components, "connected_components", lambda edges: plans.append(edges) or connect(edges))
@@ -58,3 +83,31 @@ def test_new_rows_get_their_keys_without_a_shuffle_of_their_own(spark, tmp_path,
     stored = load.target.read(PRODUCTS.target).select("product_id", "product_key").collect()
     assert sorted(stored) == [(10 * n, n) for n in range(1, 6)]
     assert set(shuffles) <= {RANGE}
+
+
+@pytest.mark.parametrize(
+    ("most_words", "key"),
+    [(1, "id"), (1000, "int(id)"), (1000, "CASE WHEN id > 100 THEN 7 WHEN id % 50 != 0 THEN id END")],
+)
+def test_a_sieve_never_changes_a_join(spark, monkeypatch, most_words, key):
+    monkeypatch.setattr(joins, "MAX_SIEVE_WORDS", most_words)
+    rows = spark.range(-300, 300).selectExpr("id", f"{key} AS k")
+    table = spark.range(-280, 40, 7).selectExpr("nullif(id, 14) AS k", "string(id) AS found")
+
+    for how in ("left", "inner", "left_semi", "left_anti"):
+        assert_same(joins.sparse_lookup(rows, table, ["k"], how, by="id"), rows.join(table, "k", how))
+
+
+def test_records_without_a_duplicate_and_their_children_are_not_shuffled(spark):
+    products = generated(spark, PRODUCTS.transformed, 2000, product_id="id", product_code="if(id < 100, id div 2, id)")
+    resolution = resolve_cleaned(PRODUCTS, products.drop("source_ids"))
+    lines = spark.range(2000).selectExpr("id AS line_id", "id AS product_id")
+    masters, members, repointed = resolution.masters(), resolution.members(), resolution.repoint(lines, "line_id")
+
+    assert 100 <= rows_shuffled_with("product_code", masters) < 600
+    assert 100 <= rows_shuffled_with("product_code", members) < 300
+    assert 50 <= rows_shuffled_with("line_id", repointed) < 300
+    survivors = {n: n - n % 2 if n < 100 else n for n in range(2000)}
+    assert dict(members.select("product_id", "survivor_id").collect()) == survivors
+    assert dict(repointed.select("line_id", "product_id").collect()) == survivors
+    assert sorted(masters.select(F.explode("source_ids"), "product_id").collect()) == sorted(survivors.items())
