@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from onefold.model import PRODUCTS
+from onefold.model import LINEAGE, PRODUCTS
 from onefold.operators import components, joins
 from onefold.operators.survivorship import resolve_cleaned
-from onefold.plans.load import Load
+from onefold.plans.load import LINEAGE_LABEL, Load
+from onefold.plans.migration import changed_rows
+from onefold.sources import ranges
 from onefold.sources.ranges import RANGE, Layout
 from onefold.sources.scratch import stage
 from onefold.sources.store import TableStore
@@ -111,3 +113,22 @@ def test_records_without_a_duplicate_and_their_children_are_not_shuffled(spark):
     assert dict(members.select("product_id", "survivor_id").collect()) == survivors
     assert dict(repointed.select("line_id", "product_id").collect()) == survivors
     assert sorted(masters.select(F.explode("source_ids"), "product_id").collect()) == sorted(survivors.items())
+
+
+@pytest.mark.parametrize("added", [0, 400])
+def test_two_versions_are_compared_within_their_ranges(spark, tmp_path, monkeypatch, added):
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 100)
+    store = TableStore(spark, str(tmp_path))
+    store.replace(LINEAGE, generated(spark, LINEAGE, 1000, customer_id="id", survivor_id="id"))
+    store.commit()
+    before = TableStore(spark, store.folder)
+    altered = generated(spark, LINEAGE, 10, customer_id="100 * id")
+    new = generated(spark, LINEAGE, added, customer_id="1000 + id")
+    store.merge(LINEAGE, altered.union(new), removed_keys=generated(spark, LINEAGE, 3, customer_id="id + 1"))
+    kind, shuffled, count = type(new), [], type(new).count
+    monkeypatch.setattr(kind, "count", lambda rows: shuffled.append(rows_shuffled_with("old", rows)) or count(rows))
+
+    changes = changed_rows(before, store)
+
+    assert sum(shuffled) + rows_shuffled_with("old", changes) <= (300 if added else 0)
+    assert dict(changes.where("rows_changed > 0").collect()) == {LINEAGE_LABEL: 10 + 3 + added}
