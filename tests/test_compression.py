@@ -1,5 +1,8 @@
 """Whole records are written tightly packed. All records are made up for the tests."""
 
+import gzip
+import json
+
 import pyarrow.parquet as pq
 
 from onefold.model import PRODUCTS
@@ -23,3 +26,12 @@ def test_tables_ranges_logs_and_staged_records_use_zstandard(spark, tmp_path):
         assert_same(copy, rows)
         footers = [pq.read_metadata(file) for file in copy.inputFiles()]
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_json_is_gzipped_and_loses_nothing(spark, tmp_path):
+    rows = frame(spark, PRODUCTS.transformed, MASTERS)
+
+    assert_same(write_table(rows, str(tmp_path), PRODUCTS.transformed, "json"), rows)
+
+    lines = [line for file in tmp_path.glob("*/part-*") for line in gzip.decompress(file.read_bytes()).splitlines()]
+    assert_same(map(json.loads, lines), MASTERS)
