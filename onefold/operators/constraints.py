@@ -13,7 +13,7 @@ from onefold.functions.money import amount_faults
 from onefold.model import Entity
 from onefold.operators.cascade import failed_items
 from onefold.operators.frames import melt, union_all
-from onefold.operators.joins import KeySketch, lookup, narrowed_to
+from onefold.operators.joins import KeySketch, Sieve, lookup, narrowed_to, sparse_lookup
 from onefold.session import in_parallel
 from onefold.sources.scratch import stage, stage_measured, stage_records
 from onefold.sources.tables import Bundle
@@ -56,7 +56,9 @@ def judge(entity: Entity, incoming: DataFrame, stored: DataFrame, parents: Bundl
     sound = judged.where("fault IS NULL").select(entity.id, turn.alias("turn"), *entity.unique)
     clashes = uniqueness_violations(sound, stored, entity.id, list(entity.unique))
     clashes = clashes.selectExpr(entity.id, f"{_fault('duplicate', 'field', 'value', 'holder_id')} AS clash")
-    judged = judged.join(clashes, entity.id, "left").withColumn("fault", F.coalesce("fault", "clash"))
+    sieve = Sieve(clashes, [entity.id])
+    judged = sieve.with_others(sieve.candidates(judged).join(clashes, entity.id, "left"), judged)
+    judged = judged.withColumn("fault", F.coalesce("fault", "clash"))
     return Judgement(judged.where("fault IS NULL"), _rejects(entity, judged))
 
 
@@ -115,11 +117,11 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     if len(unique) == 1 and not values["held"]:
         # No row waits for the fate of another, so every value goes to its first claimant.
         holders = contested.selectExpr(*_VALUE, "first_claimant AS holder_id")
-        late = lookup(sketch.describes(claims), holders, _VALUE, "inner", by=row_id).where(f"{row_id} != holder_id")
-        return stage(late.select(row_id, *_VALUE, "holder_id"), "clashes")
+        late = sparse_lookup(sketch.describes(claims), holders, _VALUE, "inner", by=row_id)
+        return stage(late.where(f"{row_id} != holder_id").select(row_id, *_VALUE, "holder_id"), "clashes")
 
     parties = (
-        lookup(sketch.describes(interests), contested.select(*_VALUE), _VALUE, "left_semi", by=row_id)
+        sparse_lookup(sketch.describes(interests), contested.select(*_VALUE), _VALUE, "left_semi", by=row_id)
         .groupBy(*_VALUE, row_id)
         .agg(F.max("is_claim").alias("claims"), (~F.min("is_claim")).alias("holds"))
         .join(incoming.select(row_id, "turn"), row_id, "left")
@@ -149,7 +151,8 @@ def _with_own_defects(entity: Entity, incoming: DataFrame, parents: Bundle) -> D
     marked = incoming
     for parent, ids in in_parallel(incoming.sparkSession, absent, parents).items():
         stand_in = F.when(F.isnotnull(parent.id) & F.isnull(parent.key), 0)
-        marked = lookup(marked, ids, [parent.id], by=entity.id, keys_like=incoming).withColumn(parent.key, stand_in)
+        marked = sparse_lookup(marked, ids, [parent.id], by=entity.id, keys_like=incoming)
+        marked = marked.withColumn(parent.key, stand_in)
     return marked.withColumn("fault", own_defect(entity))
 
 

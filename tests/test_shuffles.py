@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from onefold.model import LINEAGE, PRODUCTS
 from onefold.operators import components, joins
+from onefold.operators.constraints import judge
 from onefold.operators.survivorship import resolve_cleaned
 from onefold.plans.load import LINEAGE_LABEL, Load
 from onefold.plans.migration import changed_rows
@@ -132,3 +133,14 @@ def test_two_versions_are_compared_within_their_ranges(spark, tmp_path, monkeypa
 
     assert sum(shuffled) + rows_shuffled_with("old", changes) <= (300 if added else 0)
     assert dict(changes.where("rows_changed > 0").collect()) == {LINEAGE_LABEL: 10 + 3 + added}
+
+
+def test_rows_that_clash_with_nothing_are_not_shuffled_to_be_judged(spark):
+    incoming = generated(spark, PRODUCTS.transformed, 2000, product_id="id", product_code="id", source_ids="array(id)")
+    stored = generated(spark, PRODUCTS.target, 50, product_id="5000 + id", product_code="id")
+
+    accepted, refused = judge(PRODUCTS, incoming, stored, {})
+
+    assert rows_shuffled_with("product_code", accepted) < 300 and rows_shuffled_with("product_code", refused) < 300
+    assert sorted(row.product_id for row in accepted.collect()) == list(range(50, 2000))
+    assert dict(refused.select("source_id", "holder_id").collect()) == {n: 5000 + n for n in range(50)}
