@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from onefold.model import COUNT, CUSTOMERS, ID, TIME
 from onefold.operators.frames import union_all
-from onefold.operators.joins import narrowed_to
+from onefold.operators.joins import sifted
 
 # The source customers, each with the change that it comes from and the number of its changes.
 FED_CUSTOMERS = CUSTOMERS.source.extended(last_changed_at=TIME, last_change_id=ID, changes=COUNT)
@@ -30,7 +30,7 @@ def changed_customers(stored: DataFrame, new_changes: DataFrame) -> DataFrame:
 
     Any change beats a row that never changed. A late one is counted but overwrites nothing newer.
     """
-    stored = narrowed_to(stored, new_changes, ["customer_id"])
+    stored = sifted(stored, new_changes, ["customer_id"])
     known = stored.select("customer_id", F.struct(*_VERSION).alias("stored"), "created_at", "changes")
     merged = _latest(new_changes).join(known, "customer_id", "left").selectExpr(
         "customer_id",

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from onefold.model import LINEAGE, PRODUCTS
-from onefold.operators import components, joins
+from onefold.model import CUSTOMER_FEED, LINEAGE, PRODUCTS
+from onefold.operators import components, joins, regrouping
+from onefold.operators.changes import FED_CUSTOMERS, changed_customers
 from onefold.operators.constraints import judge
 from onefold.operators.survivorship import resolve_cleaned
 from onefold.plans.load import LINEAGE_LABEL, Load
@@ -144,3 +145,25 @@ def test_rows_that_clash_with_nothing_are_not_shuffled_to_be_judged(spark):
     assert rows_shuffled_with("product_code", accepted) < 300 and rows_shuffled_with("product_code", refused) < 300
     assert sorted(row.product_id for row in accepted.collect()) == list(range(50, 2000))
     assert dict(refused.select("source_id", "holder_id").collect()) == {n: 5000 + n for n in range(50)}
+
+
+def test_customers_that_do_not_change_are_not_shuffled(spark):
+    stored = generated(spark, FED_CUSTOMERS, 2000, customer_id="id", changes="id")
+    changed = changed_customers(stored, generated(spark, CUSTOMER_FEED, 50, change_id="id", customer_id="40 * id"))
+
+    assert 50 <= rows_shuffled_with("stored", changed) < 300
+    assert dict(changed.select("customer_id", "changes").collect()) == {n: n + 1 for n in range(0, 2000, 40)}
+
+
+def test_groups_that_a_change_does_not_touch_are_not_shuffled(spark, monkeypatch):
+    staged, table = {}, regrouping.members_table(PRODUCTS)
+    monkeypatch.setattr(regrouping, "stage", lambda rows, purpose: stage(staged.setdefault(purpose, rows), purpose))
+    monkeypatch.setattr(regrouping, "resolve_cleaned", lambda entity, records: records)
+    members = generated(spark, table, 2000, product_id="id", survivor_id="id - id % 2", product_code="id div 2")
+    changed = generated(spark, table, 20, product_id="2 * id", product_code="500 + id").drop("survivor_id")
+
+    records, _ = regrouping.regroup(PRODUCTS, members, changed)
+
+    assert rows_shuffled_with("key_value", staged["affected-groups"]) < 600
+    assert rows_shuffled_with("product_code", records) < 600
+    assert sorted(row.product_id for row in records.collect()) == [*range(40), *range(1000, 1040)]
