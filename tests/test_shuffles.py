@@ -5,17 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from onefold.model import CUSTOMER_FEED, LINEAGE, PRODUCTS
+from onefold.model import BATCH_FILES, CUSTOMER_FEED, LINEAGE, PRODUCTS
 from onefold.operators import components, joins, regrouping
 from onefold.operators.changes import FED_CUSTOMERS, changed_customers
 from onefold.operators.constraints import judge
 from onefold.operators.survivorship import resolve_cleaned
 from onefold.plans.load import LINEAGE_LABEL, Load
 from onefold.plans.migration import changed_rows
+from onefold.plans.source_load import load_files, traced
 from onefold.sources import ranges
 from onefold.sources.ranges import RANGE, Layout
 from onefold.sources.scratch import stage
 from onefold.sources.store import TableStore
+from tests.odd_data import payload
 from tests.support import assert_same, frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -167,3 +169,19 @@ def test_groups_that_a_change_does_not_touch_are_not_shuffled(spark, monkeypatch
     assert rows_shuffled_with("key_value", staged["affected-groups"]) < 600
     assert rows_shuffled_with("product_code", records) < 600
     assert sorted(row.product_id for row in records.collect()) == [*range(40), *range(1000, 1040)]
+
+
+def test_stored_rows_that_no_file_names_are_not_shuffled(spark, tmp_path, monkeypatch):
+    source, shuffled, merge = TableStore(spark, str(tmp_path)), {}, TableStore.merge
+    source.replace(traced(PRODUCTS), generated(spark, traced(PRODUCTS), 2000, product_id="id"))
+    products = [{"product_id": 40 * n, "product_code": f"P{n}", "product_name": "Lamp", "price": 1} for n in range(60)]
+    files = frame(spark, BATCH_FILES, [{"batch_id": 1, "is_full": False, "payload": payload(products=products)}])
+
+    def recording(store, table, rows):
+        shuffled[table.name] = rows_shuffled_with("old", rows)
+        return merge(store, table, rows)
+
+    monkeypatch.setattr(TableStore, "merge", recording)
+
+    assert load_files(source, files, reset=False).select("inserted", "updated").collect() == [(10, 50)]
+    assert 50 <= shuffled[PRODUCTS.source.name] < 300
