@@ -252,7 +252,11 @@ class Load:
                 arriving = layout.dealt(incoming)
             else:
                 arriving = layout.dealt(incoming.withColumn(table.counter, F.lit(None))).drop(table.counter)
-                arriving = arriving.join(layout.alongside(surrogates).hint("merge"), layout.on, "left")
+                # Spark replaces two bare shuffles under a join by its own, which would scatter every range
+                # over all tasks and move the stored rows too. Renaming a column after one keeps both.
+                fresh = layout.alongside(surrogates).withColumnRenamed(table.counter, "new_key")
+                arriving = arriving.join(fresh.hint("merge"), layout.on, "left")
+                arriving = arriving.withColumnRenamed("new_key", table.counter)
             merged = upsert(stored, arriving.drop("action"), layout.on, preserve)
             return merged.observe(observation, *named(action_counts()))
 

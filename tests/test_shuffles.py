@@ -1,6 +1,8 @@
 """Large tables must not be shuffled more often than the work needs. All records are made up for the tests."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,12 +15,14 @@ from onefold.operators.survivorship import resolve_cleaned
 from onefold.plans.load import LINEAGE_LABEL, Load
 from onefold.plans.migration import changed_rows
 from onefold.plans.source_load import load_files, traced
+from onefold.session import settings
 from onefold.sources import ranges
 from onefold.sources.ranges import RANGE, Layout
 from onefold.sources.scratch import stage
 from onefold.sources.store import TableStore
 from tests.odd_data import payload
 from tests.support import assert_same, frame
+from tests.test_ranges import exchanges_above_bucketed_scans
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -91,6 +95,30 @@ def test_new_rows_get_their_keys_without_a_shuffle_of_their_own(spark, tmp_path,
     assert set(shuffles) <= {RANGE}
 
 
+def test_a_load_keeps_each_range_in_one_task_and_stored_rows_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 100)
+    store, shuffles, write = TableStore(spark, str(tmp_path)), [], Layout.write
+
+    def load(count):
+        values = {"product_id": "id", "product_code": "id", "source_ids": "array(id)"}
+        Load(store).load_tables({PRODUCTS: generated(spark, PRODUCTS.transformed, count, **values)})
+        return [len(list(Path(urlparse(part.folder).path).glob("*.parquet"))) for part in store.parts(PRODUCTS.target)]
+
+    def recording(layout, rows, folder):
+        shuffles.extend(exchanges_above_bucketed_scans(rows._jdf.queryExecution().executedPlan()))
+        return write(layout, rows, folder)
+
+    monkeypatch.setattr(Layout, "write", recording)
+    # Fewer buckets than shuffle partitions, as with any table of moderate size.
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        files = load(300) + load(310)
+
+    assert len(files) > 2 and set(files) == {1}
+    assert shuffles == [0]
+    stored = store.read(PRODUCTS.target).select("product_id", "product_key").collect()
+    assert sorted(stored) == [(n, n + 1) for n in range(310)]
+
+
 @pytest.mark.parametrize(
     ("most_words", "key"),
     [(1, "id"), (1000, "int(id)"), (1000, "CASE WHEN id > 100 THEN 7 WHEN id % 50 != 0 THEN id END")],
