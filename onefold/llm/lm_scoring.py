@@ -42,7 +42,7 @@ from onefold.llm.batches import (
     sliced,
     sums,
 )
-from onefold.llm.maxent import CELLS, SLOTS, WIDTH, Maxent
+from onefold.llm.maxent import CELLS, SLOTS, WIDTH, Maxent, aligned_zeros
 from onefold.llm.rows import FRUGAL, KEY, attach, conclude, keyed, with_fields
 from onefold.operators.joins import lookup
 from onefold.session import settings
@@ -194,7 +194,7 @@ def _train_on(encoded: DataFrame, maxent: Maxent, tasks: int) -> None:
 
 def _gradient(maxent: Broadcast, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """By range of ``size`` rows, those that a task's features fall in, with what it observes and expects there."""
-    counts = np.zeros((2, *maxent.value.weights.shape), "<f4")
+    counts = aligned_zeros((2, *maxent.value.weights.shape), np.float32)
     for batch in sliced(batches):
         data, offsets = as_bytes(batch["text"])
         maxent.value.count_features(data.view("<u4"), offsets // 4, *counts)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
-from onefold.llm.batches import mixed, owners_of
+from onefold.llm.batches import changes, mixed, owners_of
 
 # The number of classes, of slots in a class, and of cells in a slot.
 WIDTH = 32
@@ -16,8 +17,12 @@ SLOTS = WIDTH * WIDTH
 CELLS = SLOTS * WIDTH
 # How far back the tokens of each feature lie: a bigram, a trigram and two skip bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
-# Few enough for their rows of weights to stay in the CPU's cache.
-BATCH_TOKENS = 1 << 13
+# Enough for many of them to share a feature, whose row is then updated once.
+BATCH_TOKENS = 1 << 14
+# Few enough rows to stay in the CPU's cache while they are worked on.
+BLOCK_ROWS = 1 << 11
+# Tables of rows start at a multiple of this many bytes, which is a pair of cache lines.
+ALIGNMENT = 128
 STEP_SIZE = 0.4
 # Added to every weight's curvature, so that a feature seen a few times moves only a little.
 DAMPING = 4.0
@@ -30,6 +35,14 @@ _EXPONENTIALS = np.exp(np.arange(1 << 16, dtype=np.uint16).view(np.int16) * UNIT
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 
 
+def aligned_zeros(shape: tuple[int, ...], kind: type) -> np.ndarray:
+    """Zeros whose rows start on cache lines. Otherwise every row that is read at random costs one line more."""
+    size = math.prod(shape) * np.dtype(kind).itemsize
+    spare = np.zeros(size + ALIGNMENT, np.uint8)
+    start = -spare.ctypes.data % ALIGNMENT
+    return spare[start : start + size].view(kind).reshape(shape)
+
+
 class Factor(NamedTuple):
     """One softmax for some ``tokens``: their weight rows by feature, their rows of priors, and their outcomes."""
 
@@ -54,30 +67,42 @@ class Maxent:
 
     def __init__(self, masses: np.ndarray, hash_bits: int):
         self.masses = masses
-        self.weights = np.zeros((2 << hash_bits, WIDTH), np.int16)
+        self.weights = aligned_zeros((2 << hash_bits, WIDTH), np.int16)
         by_slot = masses.reshape(WIDTH, SLOTS).T
         by_class = by_slot.sum(axis=1).reshape(WIDTH, WIDTH)
         self._priors = np.vstack([by_class, by_class.sum(axis=1), by_slot]).astype(np.float32)
         self._priors /= self._priors.sum(axis=1, keepdims=True)
         self._is_shared = np.count_nonzero(by_slot, axis=1) > 1
 
+    def __setstate__(self, state: dict) -> None:
+        """Unpickled arrays lie anywhere, so the weights are aligned again."""
+        vars(self).update(state, weights=aligned_zeros(state["weights"].shape, np.int16))
+        self.weights[:] = state["weights"]
+
     def probabilities(self, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability of every cell of some texts, given the words before it."""
         product = np.ones(len(codes))
         for factor in self._factors(codes, bounds):
-            product[factor.tokens] *= self._softmax(factor)[np.arange(len(factor.tokens)), factor.outcomes]
+            for block, odds in self._odds(factor):
+                chosen = odds.take(np.arange(0, odds.size, WIDTH) + factor.outcomes[block])
+                product[factor.tokens[block]] *= chosen * (1 / np.einsum("ij->i", odds))
         return product
 
     def count_features(self, codes: np.ndarray, bounds: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often every weight's feature fires in the texts, and how often the model expects it to."""
-        # Pairs of floats are added as complex numbers, which halves the scattered additions.
-        pairs = list(expected.view(np.complex64).T)
+        # While all weights are zero a softmax is its prior. The classes and their slots have few priors,
+        # so it is enough to count how often a row meets each.
+        few = self._priors[: WIDTH + 1]
+        meetings = None if self.weights.any() else np.zeros((len(self.weights), len(few)), np.float32)
         for factor in self._factors(codes, bounds):
-            np.add.at(observed.ravel(), (factor.features * WIDTH + factor.outcomes).ravel(), np.float32(1))
-            predicted = list(self._softmax(factor).view(np.complex64).T.copy())
-            for rows in factor.features:
-                for totals, pair in zip(pairs, predicted):
-                    np.add.at(totals, rows, pair)
+            _count(observed, factor.features, factor.outcomes)
+            if meetings is not None and (factor.given < len(few)).all():
+                _count(meetings, factor.features, factor.given)
+            else:
+                _add_rows(expected, factor.features, self._softmax(factor))
+        if meetings is not None:
+            for block in _blocks(len(expected)):
+                expected[block] += meetings[block] @ few
 
     def stepped(self, rows: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
         """Some rows of weights after a step up the gradient, scaled by an estimate of each weight's curvature."""
@@ -86,9 +111,12 @@ class Maxent:
         return np.rint((self.weights[rows] * UNIT + step).clip(-MAX_WEIGHT, MAX_WEIGHT) / UNIT).astype(np.int16)
 
     def _factors(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[Factor]:
-        slots, half = codes.astype(np.int64) % SLOTS, len(self.weights) // 2
+        slots, half = (codes & SLOTS - 1).astype(np.int64), len(self.weights) // 2
+        reach = max(map(max, TEMPLATES))
         # Counted from 1, so that 0 stands for the start of the text.
-        kinds = np.stack([slots, codes]).astype(np.uint64) + 1
+        kinds = np.zeros((2, reach + len(slots)), np.uint64)
+        kinds[0, reach:], kinds[1, reach:] = slots, codes
+        kinds += 1
         position = np.arange(len(slots)) - bounds[owners_of(bounds)]
 
         def factor(tokens: np.ndarray, contexts: np.ndarray, given: np.ndarray, outcomes: np.ndarray) -> Factor:
@@ -99,26 +127,73 @@ class Maxent:
             return Factor(tokens, features.view(np.int64).reshape(2 * len(contexts), len(tokens)), given, outcomes)
 
         for start in range(0, len(slots), BATCH_TOKENS):
-            tokens = np.arange(start, min(start + BATCH_TOKENS, len(slots)))
+            end = min(start + BATCH_TOKENS, len(slots))
+            tokens = np.arange(start, end)
             earlier = {
-                back: kinds.take(tokens - back, axis=1, mode="clip") * (position[tokens] >= back)
+                back: kinds[:, start + reach - back : end + reach - back] * (position[start:end] >= back)
                 for back in set().union(*TEMPLATES)
             }
             contexts = np.empty((len(TEMPLATES), 2, len(tokens)), np.uint64)
             for number, template in enumerate(TEMPLATES):
                 contexts[number] = reduce(lambda context, back: mixed(context + earlier[back]), template, number << 40)
-            classes, members = np.divmod(slots[tokens], WIDTH)
+            classes, members = slots[start:end] // WIDTH, slots[start:end] & WIDTH - 1
             yield factor(tokens, contexts, np.full_like(classes, WIDTH), classes)
             yield factor(tokens, contexts, classes, members)
-            shared = tokens[self._is_shared[slots[tokens]]]
-            cells = codes[shared].astype(np.int64) // SLOTS % WIDTH
+            shared = start + np.flatnonzero(self._is_shared[slots[start:end]])
+            cells = codes[shared].astype(np.int64) // SLOTS & WIDTH - 1
             yield factor(shared, contexts[:1].take(shared - start, axis=2), WIDTH + 1 + slots[shared], cells)
 
+    def _odds(self, factor: Factor) -> Iterator[tuple[slice, np.ndarray]]:
+        """Block by block, the tokens' softmaxes before they are scaled to a sum of one."""
+        for block in _blocks(len(factor.tokens)):
+            scores = self.weights.take(factor.features[0, block], axis=0)
+            for rows in factor.features[1:, block]:
+                scores += self.weights.take(rows, axis=0)
+            odds = _EXPONENTIALS.take(scores.view(np.uint16), mode="wrap")
+            odds *= self._priors.take(factor.given[block], axis=0)
+            yield block, odds
+
     def _softmax(self, factor: Factor) -> np.ndarray:
-        scores = self.weights.take(factor.features[0], axis=0)
-        for rows in factor.features[1:]:
-            scores += self.weights.take(rows, axis=0)
-        odds = _EXPONENTIALS.take(scores.view(np.uint16), mode="wrap")
-        odds *= self._priors.take(factor.given, axis=0)
-        odds *= 1 / np.einsum("ij->i", odds)[:, None]
-        return odds
+        softmax = aligned_zeros((len(factor.tokens), WIDTH), np.float32)
+        for block, odds in self._odds(factor):
+            np.einsum("ij,i->ij", odds, 1 / np.einsum("ij->i", odds), out=softmax[block])
+        return softmax
+
+
+def _blocks(rows: int) -> Iterator[slice]:
+    return (slice(start, start + BLOCK_ROWS) for start in range(0, rows, BLOCK_ROWS))
+
+
+def _count(counts: np.ndarray, features: np.ndarray, columns: np.ndarray) -> None:
+    """Add one in every token's column to the rows of all its features."""
+    np.add.at(counts.ravel(), (features * counts.shape[1] + columns).ravel(), np.float32(1))
+
+
+def _add_rows(totals: np.ndarray, features: np.ndarray, values: np.ndarray) -> None:
+    """Add every token's row of ``values`` to the ``totals`` of all its features.
+
+    A sort brings together the tokens of each row of totals. Rows with equally many tokens then form
+    a regular array, which is summed in whole rows instead of number by number.
+    """
+    bits = max(len(values) - 1, 1).bit_length()
+    keys = features.astype(np.promote_types(np.uint32, np.min_scalar_type((len(totals) << bits) - 1)))
+    keys <<= bits
+    keys |= np.arange(len(values), dtype=keys.dtype)
+    keys = keys.ravel()
+    keys.sort()
+    rows, tokens = keys >> bits, keys & (1 << bits) - 1
+    starts = np.flatnonzero(changes(rows))
+    sizes = np.diff(starts, append=len(rows))
+    order = np.argsort(sizes.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")
+    starts, sizes = starts[order], sizes[order]
+    rows = rows[starts].astype(np.intp)
+    whole_rows = totals.view(f"V{totals.strides[0]}")
+    done = 0
+    while done < len(rows):
+        size = int(sizes[done])
+        block = slice(done, min(sizes.searchsorted(size, "right"), done + BLOCK_ROWS // size + 1))
+        added = values.take(tokens.take(starts[block] + np.arange(size)[:, None]), axis=0)
+        updated = totals.take(rows[block], axis=0)
+        updated += added[0] if size == 1 else added.sum(axis=0)
+        whole_rows.put(rows[block], updated.view(whole_rows.dtype))
+        done = block.stop
