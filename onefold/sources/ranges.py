@@ -87,7 +87,11 @@ def absent(table: Table, parts: list[Part], keys: DataFrame) -> DataFrame:
     """The keys that no stored row has, found without shuffling those that are stored."""
     layout = Layout(replace(table, types={column: table.types[column] for column in table.key}), parts, keys)
     with layout.stored() as stored:
-        return stage(layout.dealt(keys).join(stored, layout.on, "left_anti").drop(RANGE), "absent-keys")
+        # Spark replaces two bare shuffles under a join by its own, whose tasks grow with the table.
+        # Renaming the columns after one keeps both.
+        held = stored.select(*(F.col(column).alias(f"held_{column}") for column in layout.on))
+        same = [F.col(column) == F.col(f"held_{column}") for column in layout.on]
+        return stage(layout.dealt(keys).join(held, same, "left_anti").drop(RANGE), "absent-keys")
 
 
 def totals(spark: SparkSession, table: Table, parts: list[Part]) -> tuple[int, Decimal]:

@@ -1,6 +1,7 @@
 """Tables in key ranges: what a change rewrites, what it shuffles, and how ranges follow the data."""
 
 import random
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -77,6 +78,18 @@ def test_stored_rows_pass_no_exchange(spark, store, as_on_a_cluster, monkeypatch
     assert len(store.read(SALES).inputFiles()) <= 2 * len(store.parts(SALES))
 
 
+def test_absent_keys_of_a_plain_table_are_found_range_by_range(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    write_file(tmp_path / "sales.parquet", SALES, [{"id": sale_id, "amount": 1} for sale_id in [None, *range(20)]])
+    monkeypatch.setattr(ranges, "stage", lambda rows, purpose: rows)
+    keys = sales(spark, dict.fromkeys([None, *range(10, 30)]))
+
+    missing = ranges.absent(SALES, TableStore(spark, str(tmp_path)).parts(SALES), keys)
+
+    plan = missing._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", plan) == [ranges.RANGE] * 2
+    assert {row.id for row in missing.collect()} == {None, *range(20, 30)}
+
+
 def test_ranges_follow_any_sequence_of_changes(spark, tmp_path):
     chance = random.Random(4)
     expected = {sale_id: Decimal(1) for sale_id in [-(2**63), 2**63 - 1, *range(30)]}
