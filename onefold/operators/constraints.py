@@ -13,9 +13,9 @@ from onefold.functions.money import amount_faults
 from onefold.model import Entity
 from onefold.operators.cascade import failed_items
 from onefold.operators.frames import melt, union_all
-from onefold.operators.joins import KeySketch, Sieve, lookup, narrowed_to, sparse_lookup
+from onefold.operators.joins import KeySketch, Sieve, fits_broadcast, lookup, narrowed_to, sparse_lookup
 from onefold.session import in_parallel
-from onefold.sources.scratch import stage, stage_measured, stage_records
+from onefold.sources.scratch import stage, stage_counted, stage_measured, stage_records
 from onefold.sources.tables import Bundle
 
 # What the load-error table says for each reason, given the column, its value and the rival row's id.
@@ -104,7 +104,7 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     holds = melt(stored, [row_id], columns, *_VALUE).withColumn("is_claim", F.lit(False))
     interests = union_all([claims, narrowed_to(holds, claims, _VALUE)])
     sketch = KeySketch(interests, [_VALUE], by=row_id)
-    rivals = sketch.rows.groupBy(*_VALUE).agg(
+    rivals = _possibly_contested(interests, sketch, row_id).groupBy(*_VALUE).agg(
         (F.min(row_id) != F.max(row_id)).alias("contested"),
         (~F.min("is_claim")).alias("is_held"),
         F.min_by(row_id, "turn").alias("first_claimant"),
@@ -141,6 +141,22 @@ def uniqueness_violations(incoming: DataFrame, stored: DataFrame, row_id: str, u
     return _with_holders(parties, union_all([hopeless, let_down]), row_id, unique)
 
 
+def _possibly_contested(interests: DataFrame, sketch: KeySketch, row_id: str) -> DataFrame:
+    """All interests in the values that several rows have, and in a few others. The ``sketch`` is taken on the way.
+
+    Nearly every value has a single row, so a large table is grouped by a digest first, which is much
+    smaller than the value. Equal digests only let more rows through, so they never change the result.
+    """
+    if fits_broadcast(interests):
+        return sketch.rows
+    digest = F.xxhash64(*_VALUE)
+    rivals = sketch.rows.groupBy(digest.alias("digest")).agg((F.min(row_id) != F.max(row_id)).alias("contested"))
+    shared, count = stage_counted(rivals.where("contested").select("digest"), "shared-digests")
+    if not count:
+        return interests.limit(0)
+    return Sieve(shared, ["digest"], always=True).candidates(interests.withColumn("digest", digest))
+
+
 def _with_own_defects(entity: Entity, incoming: DataFrame, parents: Bundle) -> DataFrame:
     """The rows with their ``fault``. Joining them to the few absent parents spares staging or shuffling them all."""
 

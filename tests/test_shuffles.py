@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from onefold.model import BATCH_FILES, CUSTOMER_FEED, LINEAGE, PRODUCTS
-from onefold.operators import components, joins, regrouping
+from onefold.operators import components, constraints, joins, regrouping
 from onefold.operators.changes import FED_CUSTOMERS, changed_customers
 from onefold.operators.constraints import judge
 from onefold.operators.survivorship import resolve_cleaned
@@ -213,3 +213,18 @@ def test_stored_rows_that_no_file_names_are_not_shuffled(spark, tmp_path, monkey
 
     assert load_files(source, files, reset=False).select("inserted", "updated").collect() == [(10, 50)]
     assert 50 <= shuffled[PRODUCTS.source.name] < 300
+
+
+@pytest.mark.parametrize("last_code, clashes", [("c7", [(4999, "code", "c7", 7)]), ("c4999", [])])
+def test_values_that_only_one_row_has_are_not_shuffled(spark, monkeypatch, last_code, clashes):
+    staged, measure = [], constraints.stage_measured
+    monkeypatch.setattr(
+        constraints, "stage_measured", lambda rows, *args, **named: staged.append(rows) or measure(rows, *args, **named)
+    )
+    code = f"if(id = 4999, '{last_code}', concat('c', id)) AS code"
+    incoming = stage(spark.range(5000).selectExpr("id", "id AS turn", code), "incoming")
+
+    found = constraints.uniqueness_violations(incoming, incoming.where("id BETWEEN 100 AND 1000"), "id", ["code"])
+
+    assert found.collect() == clashes
+    assert rows_shuffled_with("value", staged[0]) < 100
