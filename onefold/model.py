@@ -20,6 +20,7 @@ class Table:
     """A table's name, its column types in order, and the columns that identify a row.
 
     ``tally`` is SQL for a figure to sum, and ``counter`` a column whose values grow from run to run.
+    ``records`` are the text columns that hold a whole record each.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Table:
     key: tuple[str, ...] = ()
     tally: str | None = None
     counter: str | None = None
+    records: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -241,6 +243,7 @@ CONSOLIDATIONS = Table(
     {"survivor_id": ID, "customer_key": ID, "source_ids": ID_LIST, "group_size": COUNT}
     | {"master_json": TEXT, "updated_at": TIME},
     ("survivor_id",),
+    records=("master_json",),
 )
 
 _RUN = {"run_id": ID, "run_at": TIME}

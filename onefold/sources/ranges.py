@@ -34,6 +34,8 @@ LOWEST = -(2**63)
 RANGE_ROWS = 1_000_000
 # A task sorts its range, so one of wide rows gets only as many as take about this much memory.
 RANGE_BYTES = 48 << 20
+# A text that holds a whole record takes about this much more than any other.
+RECORD_BYTES = 384
 # A border is chosen from this many sampled ids per range.
 DRAWS_PER_RANGE = 32
 # A table gets about two buckets per range, and more only once its ranges outnumber them.
@@ -260,6 +262,7 @@ def _catalog_name(spark: SparkSession) -> Iterator[str]:
 def _range_rows(table: Table) -> int:
     """The rows that a range is cut to. In a sort, a value takes 8 bytes, a text or list about 32, and a row 32 more."""
     width = 32 + sum(32 if kind in (TEXT, ID_LIST) else 8 for kind in table.types.values())
+    width += RECORD_BYTES * len(table.records)
     return min(RANGE_ROWS, RANGE_BYTES // width)
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from onefold.model import CUSTOMERS, Table
+from onefold.model import CONSOLIDATIONS, CUSTOMERS, Table
 from onefold.operators.upsert import upsert
 from onefold.sources import ranges
 from onefold.sources.store import TableStore
@@ -151,3 +151,16 @@ def test_a_task_writes_one_range_and_wide_rows_get_short_ones(spark, tmp_path, m
     monkeypatch.setattr(ranges, "RANGE_ROWS", 1_000_000)
     sizes, _ = rows_by_bucket(CUSTOMERS.target, 600_000)
     assert max(sizes) < 300_000
+
+
+def test_rows_that_hold_a_whole_record_get_ranges_of_the_usual_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 1_000_000)
+    monkeypatch.setattr(ranges, "RANGE_BYTES", 1 << 20)
+    values = {"survivor_id": "id", "master_json": "repeat('x', 400)"}
+    audit = spark.range(30_000).selectExpr(*(f"{values.get(name, 'NULL')} AS {name}" for name in CONSOLIDATIONS.types))
+    store = TableStore(spark, str(tmp_path))
+
+    store.replace(CONSOLIDATIONS, audit)
+
+    sizes = [part.rows for part in store.parts(CONSOLIDATIONS)]
+    assert sum(sizes) == 30_000 and 400 * max(sizes) <= 2 * ranges.RANGE_BYTES
