migrate_resume: do not repeat finished steps after a restart

Symptom: A resumed migration saved the whole transform and measured the gate again, although its source was unchanged and three of four tables were stored.
Evidence: At sf0.1 the two sittings read 10,993,962 rows in 164 scans; the second one rewrote customers, products and invoices only to count them and check two dates.
Fix: An open run keeps the gate's figures with its progress. A restart on the same source judges the gate by them and saves only the tables that it has yet to load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4851 -> 3213 s, shuffle 10.57 -> 9.43 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 8.25 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 18593 -> 14593 s, shuffle 67.58 -> 60.10 GB, spill 0.74 -> 0.00 GB, read 60.15 -> 49.99 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 907 -> 907 MB; with hot keys, at 1 GB of input CPU 4765 -> 4347 s, shuffle 10.53 -> 9.40 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 8.21 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -67,9 +67,22 @@ class Verdict:
 
 @dataclass(frozen=True)
 class Gate(Verdict):
-    """The verdict of ``preload_gate``, with the control ``totals`` that it took of the transformed tables."""
+    """The verdict of ``preload_gate``, with the control totals ``before`` and ``after`` the transform."""
 
-    totals: Totals
+    before: Totals
+    after: Totals
+    orphans: Totals
+
+    def noted(self) -> dict[str, dict[str, str]]:
+        """The gate's figures as text, for a run to keep in its progress."""
+        figures = {"before": self.before, "after": self.after, "orphans": self.orphans}
+        return {kind: {name: str(value) for name, value in own.items()} for kind, own in figures.items()}
+
+    @staticmethod
+    def from_noted(noted: dict[str, dict[str, str]], min_customers: int = MIN_CUSTOMERS) -> Gate:
+        """The verdict on figures that were ``noted``, without reading a table."""
+        figures = {kind: {name: Decimal(text) for name, text in own.items()} for kind, own in noted.items()}
+        return _judged_gate(**figures, min_customers=min_customers)
 
 
 def link_health(tables: Bundle, by_surrogate_key: bool = False) -> DataFrame:
@@ -119,6 +132,10 @@ def preload_gate(source: Bundle, transformed: Bundle, min_customers: int = MIN_C
         lambda: totals_of(transformed),
         lambda: dict(link_health(transformed).select("relation", "orphans").collect()),
     )
+    return _judged_gate(before, after, orphans, min_customers)
+
+
+def _judged_gate(before: Totals, after: Totals, orphans: Totals, min_customers: int) -> Gate:
     enough = Check.at_least("min_customers", min_customers, before["customers"], "The source has enough customers.")
     kept = [
         Check.equal(f"{figure}_kept", before[figure], after[figure], f"The transform keeps the source's {figure}.")
@@ -128,7 +145,7 @@ def preload_gate(source: Bundle, transformed: Bundle, min_customers: int = MIN_C
         Check.equal(f"{child.plural}_without_{parent.name}", 0, orphans[relation], _link_rule(relation, "transformed"))
         for relation, (child, parent) in RELATIONS.items()
     ]
-    return Gate((enough, *kept, *linked), after)
+    return Gate((enough, *kept, *linked), before, after, orphans)
 
 
 def reconcile(before: Totals, after: Totals, orphans: dict[str, int]) -> Verdict:

@@ -107,6 +107,11 @@ class Load:
         """The target as this run found it."""
         return TableStore(self.spark, self.target.folder, self.progress.base_version)
 
+    @property
+    def loaded(self) -> list[Entity]:
+        """The entities that this run has committed."""
+        return [entity for entity in ENTITIES if entity.label in self.progress.counts]
+
     @property
     def refused(self) -> int:
         return sum(counts["failed"] for counts in self.progress.counts.values())
@@ -122,7 +127,10 @@ class Load:
             raise ChecksFailed(self._shortfall())
 
     def run(self, transformed: Transformed) -> Load:
-        """Carry out every step that is not done yet, then record audit and reconciliation."""
+        """Carry out every step that is not done yet, then record audit and reconciliation.
+
+        If ``transformed`` brings its totals, it need not have the tables that are ``loaded`` already.
+        """
         tables = transformed.tables
         self.load_tables({entity: rows for entity, rows in tables.items() if not entity.parents})
         # Judging a table is a chain of small jobs, so an audit table is written beside each.
@@ -131,7 +139,8 @@ class Load:
             LINES: {LINEAGE_LABEL: partial(self._upsert_lineage, transformed.members)},
         }
         for entity, audit_step in beside.items():
-            self._carry_out({entity.label: partial(self._upsert_entity, entity, tables[entity])} | audit_step)
+            step = {} if entity in self.loaded else {entity.label: partial(self._upsert_entity, entity, tables[entity])}
+            self._carry_out(step | audit_step)
         return self.finish(lambda: transformed.totals or totals_of(tables))
 
     def load_tables(self, tables: Bundle) -> Load:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,7 +30,7 @@ from onefold.operators.lineage import listed_members
 from onefold.operators.survivorship import resolve
 from onefold.operators.validation import date_errors, source_errors
 from onefold.session import in_parallel, together
-from onefold.sources.tables import Bundle, read_table, write_table
+from onefold.sources.tables import Bundle, conform, read_table, write_table
 
 ERRORS_LABEL = "errores"
 # The entity whose rows are re-pointed when duplicates are merged.
@@ -60,28 +61,33 @@ def transform(source: Bundle, folder: str, as_of: date, file_format: str = "parq
     return Transformed(tables, errors, members[CUSTOMERS])
 
 
-def consolidate(source: Bundle, folder: str, file_format: str = "parquet") -> tuple[Bundle, Bundle]:
+def consolidate(
+    source: Bundle, folder: str, file_format: str = "parquet", loaded: Collection[Entity] = ()
+) -> tuple[Bundle, Bundle]:
     """Save the masters of the given customers and products, and the given invoices and lines re-pointed.
 
-    Returns the saved tables, and for the merged entities every record with its survivor.
+    Returns the saved tables, and for the merged entities every record with its survivor. Entities that are
+    ``loaded`` already are not saved: such children are left out, and such masters are computed only if read.
     """
     spark = next(iter(source.values())).sparkSession
     members: Bundle = {}
 
     def save(entity: Entity, rows: DataFrame) -> DataFrame:
+        if entity in loaded:
+            return conform(rows, entity.transformed)
         sketch = KeySketch(rows, entity.links, by=entity.id)
         return sketch.describes(write_table(sketch.rows, folder, entity.transformed, file_format))
 
     def merge(entity: Entity) -> Bundle:
         resolution, child = resolve(entity, source[entity]), REPOINTED[entity]
         results, members[entity] = {entity: resolution.masters()}, resolution.members()
-        if child in source:
+        if child in source and child not in loaded:
             results[child] = resolution.repoint(clean(child, source[child]), child.id)
         return in_parallel(spark, lambda done: save(done, results[done]), results)
 
     branches = in_parallel(spark, merge, [entity for entity in source if entity.merged])
     saved = {entity: rows for branch in branches.values() for entity, rows in branch.items()}
-    return {entity: saved[entity] for entity in source}, members
+    return {entity: saved[entity] for entity in source if entity in saved}, members
 
 
 def read_transformed(spark: SparkSession, folder: str, file_format: str = "parquet") -> Transformed:

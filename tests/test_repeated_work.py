@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from onefold.model import CUSTOMERS, LINEAGE, QUALITY_ERRORS, STORED_ERRORS
+from onefold.model import CUSTOMERS, INVOICES, LINEAGE, LINES, QUALITY_ERRORS, RECONCILIATIONS, STORED_ERRORS
 from onefold.operators import checks
+from onefold.plans import transform
 from onefold.plans.load import LINEAGE_LABEL, QUALITY_LABEL, Load
 from onefold.plans.migration import migrate
 from onefold.sources import ranges
@@ -57,3 +58,21 @@ def totalled(monkeypatch):
 def test_source_and_transform_are_totalled_once_each(spark, tmp_path, totalled):
     run = migrate(spark, write_folder(tmp_path / "source", **SHOP), str(tmp_path / "target"), min_customers=1)
     assert run.ok and len(totalled) == 2
+
+
+def test_a_resumed_run_repeats_neither_the_gate_nor_the_stored_tables(spark, tmp_path, monkeypatch, totalled):
+    odd = [{"customer_id": None}, *[{"customer_id": 9, "birth_text": "2999-01-01"}] * 2]
+    source = write_folder(tmp_path / "source", **SHOP | {"src_customers": SHOP["src_customers"] + odd})
+    whole = migrate(spark, source, str(tmp_path / "whole"), min_customers=1)
+    migrate(spark, source, str(tmp_path / "target"), min_customers=1, stop_after=INVOICES)
+    saved, write = [], transform.write_table
+    monkeypatch.setattr(transform, "write_table", lambda *given: saved.append(given[2].name) or write(*given))
+    totalled.clear()
+
+    run = migrate(spark, source, str(tmp_path / "target"), min_customers=1)
+
+    assert run.resumed and run.gate == whole.gate
+    for table in (LINES.target, LINEAGE, STORED_ERRORS, RECONCILIATIONS):
+        assert_same(*(done.load.target.read(table).drop("loaded_at", "updated_at", "run_at") for done in (run, whole)))
+    assert saved == [LINES.plural] and not totalled
+    assert checks.Gate.from_noted(run.gate.noted(), min_customers=8).failed == ["min_customers"]
