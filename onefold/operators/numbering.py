@@ -10,18 +10,26 @@ from onefold.sources.scratch import stage
 
 
 def numbered(
-    rows: DataFrame, order: list[Column | str], name: str, after: int = 0, range_name: str | None = None
+    rows: DataFrame,
+    order: list[Column | str],
+    name: str,
+    after: int = 0,
+    range_name: str | None = None,
+    own_range: Column | None = None,
 ) -> DataFrame:
     """Add the column ``name``, counting on from ``after`` in the given order; ties fall at random.
 
     Rows are sorted into ranges and counted within each. They are staged before the ranges are
     measured, because range borders come from a sample and would move if they were computed again.
     Only one figure per partition is collected. ``range_name`` adds each row's range as a column.
+
+    Rows that lie in ranges of the order already, each in one task, need neither sample nor shuffle.
+    For them, ``own_range`` gives the place of a row's range, from 0 on.
     """
+    if own_range is None:
+        rows, own_range = rows.repartitionByRange(*order), F.spark_partition_id()
     ranges = stage(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"range_no": F.spark_partition_id(), "slot": F.monotonically_increasing_id()}),
+        rows.sortWithinPartitions(*order).withColumns({"range_no": own_range, "slot": F.monotonically_increasing_id()}),
         "numbering",
     )
     extents = sorted(ranges.groupBy("range_no").agg(F.min("slot"), F.count("*")).collect())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from onefold.model import Entity
 from onefold.operators.numbering import numbered
+from onefold.sources.ranges import Layout
 
 # What an upsert did to a row.
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -42,9 +43,13 @@ def highest_key(entity: Entity, stored: DataFrame) -> int:
     return stored.agg(F.max(entity.key)).first()[0] or 0
 
 
-def new_keys(entity: Entity, rows: DataFrame, after: int) -> DataFrame:
-    """``(id, key)`` for rows that are not stored yet: on from the key ``after``, without gaps, in id order."""
-    return numbered(rows.select(entity.id), [entity.id], entity.key, after)
+def new_keys(entity: Entity, rows: DataFrame, after: int, layout: Layout | None = None) -> DataFrame:
+    """``(id, key)`` for rows that are not stored yet: on from the key ``after``, without gaps, in id order.
+
+    Rows that a ``layout`` has dealt out are numbered where they lie.
+    """
+    order, own_range = (layout.on, layout.range_no) if layout else ([entity.id], None)
+    return numbered(rows.select(*order), order, entity.key, after, own_range=own_range).select(entity.id, entity.key)
 
 
 def consecutive_keys(entity: Entity, rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -247,12 +247,13 @@ class Load:
         self,
         table: Table,
         incoming: DataFrame,
-        keys: DataFrame,
+        keys: DataFrame | Layout,
         preserve: Iterable[str] = (),
         surrogates: DataFrame | None = None,
     ) -> Counts:
-        """Upsert rows into the ranges of ``keys``, a cheap frame with at least their keys, and count what happened.
+        """Upsert rows into the ranges of ``keys``, and count what happened.
 
+        ``keys`` is a cheap frame with at least their keys, or the layout that was made for one.
         ``surrogates`` has the ``counter`` of new rows. They meet it in their range, which spares them a shuffle.
         """
         incoming = incoming.withColumns({"loaded_at": self._now(), "updated_at": self._now(), "action": F.lit(None)})
@@ -279,7 +280,7 @@ class Load:
         stored = self.target.read(entity.target)
         parents = {parent: self._possible_parents(parent, incoming) for parent in entity.parents}
         # As with a database sequence, a new row uses up its key even if it is then refused.
-        (accepted, refused), keys = together(
+        (accepted, refused), (layout, keys) = together(
             self.spark,
             lambda: constraints.judge(entity, incoming, stored, parents),
             lambda: self._new_keys(entity, incoming),
@@ -287,20 +288,22 @@ class Load:
         rejects = Observation()
         counts, _ = together(
             self.spark,
-            lambda: self._upsert(entity.target, accepted, incoming, (entity.key, "loaded_at"), surrogates=keys),
+            lambda: self._upsert(entity.target, accepted, layout, (entity.key, "loaded_at"), surrogates=keys),
             lambda: self._record(REJECTS, refused.observe(rejects, F.count("*").alias("count"))),
         )
         return {"rows_read": counts[INSERTED] + counts[UPDATED] + rejects.get["count"], **counts}
 
-    def _new_keys(self, entity: Entity, incoming: DataFrame) -> DataFrame:
-        if not self.target.has(entity.target):
-            return new_keys(entity, incoming, after=0)
-        unknown, highest = together(
+    def _new_keys(self, entity: Entity, incoming: DataFrame) -> tuple[Layout, DataFrame]:
+        """The layout for the upsert, and the keys of the new rows, which are found and numbered in its ranges."""
+        layout, highest = together(
             self.spark,
-            lambda: absent(entity.target, self.target.parts(entity.target), incoming),
+            lambda: self.target.layout(with_action(entity.target), incoming),
             lambda: self.target.highest(entity.target),
         )
-        return new_keys(entity, unknown, after=highest)
+        number = partial(new_keys, entity, after=highest, layout=layout)
+        if not self.target.has(entity.target):
+            return layout, number(layout.alongside(incoming))
+        return layout, absent(entity.target, self.target.parts(entity.target), incoming, layout, save=number)
 
     def _upsert_lineage(self, members: DataFrame) -> Counts:
         accepted = self.accepted(CUSTOMERS.target)

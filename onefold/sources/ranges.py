@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from decimal import Decimal
@@ -70,11 +70,8 @@ def scan(spark: SparkSession, table: Table, parts: Iterable[Part]) -> DataFrame:
 
 def range_of(table: Table, starts: Iterable[int]) -> Column:
     """The greatest of the ``starts`` that a row's id reaches, by binary search."""
-    borders = sorted({LOWEST, *starts})
-    listed = f"CAST(split('{','.join(map(str, borders))}', ',') AS array<bigint>)"
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(borders).bit_length())))
-    advance = f"(at, step) -> if(get({listed}, at + step) <= {_position(table)}, at + step, at)"
-    return F.expr(f"get({listed}, aggregate(array({steps}), 0, {advance}))")
+    listed, place = _border_search(table, starts)
+    return F.expr(f"get({listed}, {place})")
 
 
 def holding(table: Table, parts: list[Part], keys: DataFrame) -> list[Part]:
@@ -85,15 +82,27 @@ def holding(table: Table, parts: list[Part], keys: DataFrame) -> list[Part]:
     return [part for part in parts if part.start in arriving]
 
 
-def absent(table: Table, parts: list[Part], keys: DataFrame) -> DataFrame:
-    """The keys that no stored row has, found without shuffling those that are stored."""
-    layout = Layout(replace(table, types={column: table.types[column] for column in table.key}), parts, keys)
+def absent(
+    table: Table,
+    parts: list[Part],
+    keys: DataFrame,
+    layout: Layout | None = None,
+    save: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The keys that no stored row has, found without shuffling those that are stored.
+
+    A ``layout`` for these keys spares the passes that making one takes. The result is staged, unless
+    there is another way to ``save`` it, which gets the keys with their ``RANGE``, each range in one task.
+    """
+    bare = replace(table, types={column: table.types[column] for column in table.key})
+    layout = layout or Layout(bare, parts, keys)
     with layout.stored() as stored:
         # Spark replaces two bare shuffles under a join by its own, whose tasks grow with the table.
         # Renaming the columns after one keeps both.
         held = stored.select(*(F.col(column).alias(f"held_{column}") for column in layout.on))
         same = [F.col(column) == F.col(f"held_{column}") for column in layout.on]
-        return stage(layout.dealt(keys).join(held, same, "left_anti").drop(RANGE), "absent-keys")
+        missing = layout.alongside(conform(keys, bare)).join(held, same, "left_anti")
+        return save(layout.by_range(missing)) if save else stage(missing.drop(RANGE), "absent-keys")
 
 
 def totals(spark: SparkSession, table: Table, parts: list[Part]) -> tuple[int, Decimal]:
@@ -140,6 +149,7 @@ class Layout:
     """The ranges of a table once rows with the ``keys`` are in it, and the way to rewrite those that they touch.
 
     ``keys`` is scanned up to twice for its key columns. A plain table is one range that has yet to be laid out.
+    ``range_no`` is the place of a row's range among all of them, from 0 on.
     """
 
     def __init__(self, table: Table, parts: list[Part], keys: DataFrame):
@@ -154,7 +164,8 @@ class Layout:
         self._buckets = max((part.buckets for part in parts), default=0)
         if self._buckets < (count := len(borders) + len(added)):
             self._buckets = min(2 * count - 1, MAX_BUCKETS)
-        self._range = range_of(table, borders + self._in_free_buckets(added, borders))
+        starts = borders + self._in_free_buckets(added, borders)
+        self._range, self.range_no = range_of(table, starts), F.expr(_border_search(table, starts)[1])
 
     def located(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(RANGE, self._range)
@@ -165,7 +176,11 @@ class Layout:
 
     def alongside(self, rows: DataFrame) -> DataFrame:
         """``dealt`` for any rows that have the table's key."""
-        return self.located(rows).repartition(self._buckets, RANGE)
+        return self.by_range(self.located(rows))
+
+    def by_range(self, rows: DataFrame) -> DataFrame:
+        """``alongside`` for rows that have their ``RANGE``. Spark drops the shuffle if they are in place already."""
+        return rows.repartition(self._buckets, RANGE)
 
     @contextmanager
     def stored(self) -> Iterator[DataFrame]:
@@ -271,6 +286,15 @@ def _position(table: Table) -> str:
     return next((column for column in table.key if table.types[column] == ID), f"xxhash64({', '.join(table.key)})")
 
 
+def _border_search(table: Table, starts: Iterable[int]) -> tuple[str, str]:
+    """SQL for the sorted borders, and for the place among them of the greatest one that a row's id reaches."""
+    borders = sorted({LOWEST, *starts})
+    listed = f"CAST(split('{','.join(map(str, borders))}', ',') AS array<bigint>)"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(borders).bit_length())))
+    advance = f"(at, step) -> if(get({listed}, at + step) <= {_position(table)}, at + step, at)"
+    return listed, f"aggregate(array({steps}), 0, {advance})"
+
+
 def _rows_by_range(table: Table, parts: list[Part], keys: DataFrame) -> dict[int, int]:
     """How many keys fall in each range. With a single range, their bytes serve as an estimate and spare a job."""
     if all(part.start == LOWEST for part in parts):

@@ -111,9 +111,13 @@ class TableStore:
         layout = Layout(table, [], rows)
         self._tables[table.name] = layout.write(layout.dealt(rows), self._new_folder(table))
 
-    def rewrite(self, table: Table, keys: DataFrame, change: Callable[[DataFrame, Layout], DataFrame]) -> None:
-        """Replace the ranges that the ``keys`` fall in by what ``change`` makes of their rows."""
-        layout = Layout(table, self.parts(table), keys)
+    def layout(self, table: Table, keys: DataFrame) -> Layout:
+        """The table's ranges once rows with the ``keys`` are in it. It holds until the table changes."""
+        return Layout(table, self.parts(table), keys)
+
+    def rewrite(self, table: Table, keys: DataFrame | Layout, change: Callable[[DataFrame, Layout], DataFrame]) -> None:
+        """Replace the ranges of the ``keys``, or of their ``layout``, by what ``change`` makes of their rows."""
+        layout = keys if isinstance(keys, Layout) else self.layout(table, keys)
         with layout.stored() as stored:
             self._tables[table.name] = layout.write(change(stored, layout), self._new_folder(table))
 

@@ -3,15 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from onefold.model import CUSTOMERS, INVOICES, LINEAGE, LINES, QUALITY_ERRORS, RECONCILIATIONS, STORED_ERRORS
-from onefold.operators import checks
+from onefold.model import CUSTOMERS, INVOICES, LINEAGE, LINES, PRODUCTS, QUALITY_ERRORS, RECONCILIATIONS, STORED_ERRORS
+from onefold.operators import checks, numbering
 from onefold.plans import transform
 from onefold.plans.load import LINEAGE_LABEL, QUALITY_LABEL, Load
 from onefold.plans.migration import migrate
 from onefold.sources import ranges
 from onefold.sources.store import TableStore
 from tests.odd_data import SHOP
-from tests.support import assert_same, frame, write_folder
+from tests.support import assert_same, frame, write_file, write_folder
+from tests.test_shuffles import shuffled_by
 
 
 def tallied(rows):
@@ -76,3 +77,30 @@ def test_a_resumed_run_repeats_neither_the_gate_nor_the_stored_tables(spark, tmp
         assert_same(*(done.load.target.read(table).drop("loaded_at", "updated_at", "run_at") for done in (run, whole)))
     assert saved == [LINES.plural] and not totalled
     assert checks.Gate.from_noted(run.gate.noted(), min_customers=8).failed == ["min_customers"]
+
+
+@pytest.mark.parametrize("stored_as", ["nothing", "plain", "ranges"])
+def test_new_keys_are_numbered_in_the_ranges_of_the_upsert(spark, tmp_path, as_on_a_cluster, monkeypatch, stored_as):
+    monkeypatch.setattr(ranges, "RANGE_ROWS", 10)
+    held = {} if stored_as == "nothing" else {n: 100 - n for n in range(0, 90, 3)}
+    stored = [{"product_id": n, "product_key": key, "product_code": f"P{n}"} for n, key in held.items()]
+    target = TableStore(spark, str(tmp_path))
+    if stored_as == "plain":
+        write_file(tmp_path / "dst_products.parquet", PRODUCTS.target, stored)
+    elif stored_as == "ranges":
+        target.replace(PRODUCTS.target, frame(spark, PRODUCTS.target, stored))
+    ids = [None, *range(-5, 45), 44]
+    masters = [{"product_id": n, "product_code": f"P{n}", "source_ids": [n]} for n in reversed(ids)]
+    layouts, shuffles, lay_out, stage = [], [], ranges.Layout.__init__, numbering.stage
+    monkeypatch.setattr(ranges.Layout, "__init__", lambda *given: layouts.append(given[1]) or lay_out(*given))
+    monkeypatch.setattr(numbering, "stage", lambda rows, name: shuffles.extend(shuffled_by(rows)) or stage(rows, name))
+
+    load = Load(target).load_tables({PRODUCTS: frame(spark, PRODUCTS.transformed, masters)})
+    rows = load.target.read(PRODUCTS.target).select("product_id", "product_key").collect()
+
+    # A null id uses up the first key without getting it, and each copy of a repeated id meets the keys of both.
+    fresh = list(enumerate((n for n in ids if n not in held), max(held.values(), default=0) + 1))
+    expected = [*held.items(), (None, None), *((n, key) for key, n in fresh[1:] + fresh[-2:])]
+    assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
+    assert len(layouts) == 1 and len(target.parts(PRODUCTS.target)) > 3
+    assert shuffles == [ranges.RANGE] * (2 if held else 1)
